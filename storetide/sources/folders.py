@@ -9,6 +9,11 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def scheme_of(spark: SparkSession, path: str) -> str:
+    """The kind of file system that ``path`` is on, such as 'file' or 'hdfs'."""
+    return locate(spark, path)[0].getUri().getScheme()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)

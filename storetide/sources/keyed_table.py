@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.functions import sums
-from storetide.session import persisted
 from storetide.sources.folders import children, is_finished
 from storetide.sources.tables import empty_table
 
@@ -64,8 +63,8 @@ class KeyedTable:
             # Spreading by the whole key frees Spark to split the join where a part of the key is hot.
             rows = rows.join(matching, matching.columns, "left_semi").repartition(*self.keys)
         if len(folders) > 1:
-            newest = [F.max_by(name, "version").alias(name) for name in (*self._values, "deleted")]
-            rows = rows.groupBy(*self.keys).agg(*newest)
+            values = [self._current(name).alias(name) for name in self._values]
+            rows = rows.groupBy(*self.keys).agg(*values, F.max_by("deleted", "version").alias("deleted"))
         return rows.where(~F.col("deleted")).select(*self._empty.columns)
 
     def changes(self, version: int) -> DataFrame:
@@ -95,19 +94,21 @@ class KeyedTable:
     def add(self, version: int, increments: DataFrame, derived: Sequence[Column] = ()) -> bool:
         """Add ``increments`` to the stored counters and upsert the new totals, with columns ``derived`` from them.
 
-        The last key should be the time: stored rows older than every increment are not even read.
+        This reads the whole table, which suits one with a row per day; see ``CounterTable`` for larger ones.
         """
         counters = [name for name in increments.columns if name not in self.keys]
-        time = self.keys[-1]
-        with persisted(increments):
-            stored = self.read(where=F.col(time) >= increments.agg(F.min(time)).scalar())
-            totals = (
-                stored.select(*increments.columns, F.lit(False).alias("touched"))
-                .unionByName(increments.withColumn("touched", F.lit(True)))
-                .groupBy(*self.keys)
-                .agg(*sums(*counters), F.max("touched").alias("touched"))
-            )
-            return self.commit(version, totals.where("touched").select("*", *derived))
+        totals = (
+            self.read()
+            .select(*increments.columns, F.lit(False).alias("touched"))
+            .unionByName(increments.withColumn("touched", F.lit(True)))
+            .groupBy(*self.keys)
+            .agg(*sums(*counters), F.max("touched").alias("touched"))
+        )
+        return self.commit(version, totals.where("touched").select("*", *derived))
+
+    def _current(self, column: str) -> Column:
+        """Aggregate over a key's versions that gives the column's current value."""
+        return F.max_by(column, "version")
 
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
@@ -129,5 +130,12 @@ class KeyedTable:
         return live
 
 
+class CounterTable(KeyedTable):
+    """A keyed table of counters whose commits are increments, so that a batch never reads the table."""
+
+    def _current(self, column: str) -> Column:
+        return F.sum(column)
+
+
 def _prefix(version: int, kind: str) -> str:
     return f"{version:020d}-{kind}-"

@@ -72,12 +72,12 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that results from loading the log files as they land, each line exactly once."""
     output_dir = fresh_folder(spark, "ingest")
     feed = Feed(read_table(spark, data_dir, "log_lines"), F.col("line_id"), ["line_text"], partial(watch_log, spark))
-    replay(lambda lines: start_ingest(lines, output_dir), feed)
+    replay(partial(start_ingest, output_dir=output_dir), feed)
     return read_ingested(spark, output_dir)
 
 
 def stream_dedup_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The timely sightings of the live log without their re-sent copies."""
     output_dir = fresh_folder(spark, "deduplication")
-    replay(lambda log: start_deduplication(log, output_dir), probe_log_feed(spark, data_dir))
+    replay(partial(start_deduplication, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return read_unique_sightings(spark, output_dir)

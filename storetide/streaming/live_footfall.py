@@ -1,8 +1,10 @@
 """Who is being heard right now: exact device counts per time window, and each device's last sighting.
 
-Counts are upserted with every batch rather than held back until their window is final.
+Counts are written with every batch rather than held back until their window is final.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.plans.records import in_shops, sightings_in
 from storetide.rules import MAX_DELAY
 from storetide.sources import schemas
-from storetide.sources.keyed_table import KeyedTable
+from storetide.sources.keyed_table import CounterTable, KeyedTable
 from storetide.sources.scratch import fresh_folder
 from storetide.sources.tables import read_table
 from storetide.streaming.live_log import first_arrivals, probe_log_feed, timely_sightings
@@ -18,9 +20,9 @@ from storetide.streaming.replay import replay
 from storetide.streaming.sinks import maintain
 
 
-def minute_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def minute_table(spark: SparkSession, output_dir: str) -> CounterTable:
     """The table of ``start_minute_footfall``."""
-    return KeyedTable(spark, f"{output_dir}/minutes", schemas.FLOW, ["time"])
+    return CounterTable(spark, f"{output_dir}/minutes", schemas.FLOW, ["time"])
 
 
 def start_minute_footfall(
@@ -31,10 +33,10 @@ def start_minute_footfall(
     return [_count_devices(timely_sightings(log, max_delay), minute, table, "num", every)]
 
 
-def crowd_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def crowd_table(spark: SparkSession, output_dir: str) -> CounterTable:
     """The table of ``start_crowd_gauge``."""
     schema = "shop_id bigint, window_start bigint, devices bigint"
-    return KeyedTable(spark, f"{output_dir}/crowds", schema, ["shop_id", "window_start"])
+    return CounterTable(spark, f"{output_dir}/crowds", schema, ["shop_id", "window_start"])
 
 
 def start_crowd_gauge(
@@ -46,7 +48,7 @@ def start_crowd_gauge(
 
 
 def _count_devices(
-    sightings: DataFrame, window: Column, table: KeyedTable, counter: str, every: str | None
+    sightings: DataFrame, window: Column, table: CounterTable, counter: str, every: str | None
 ) -> StreamingQuery:
     """Raise a window's counter by the macs that each batch brings to it for the first time."""
     *groups, start = table.keys
@@ -55,7 +57,7 @@ def _count_devices(
     )
 
     def add_newcomers(batch_id: int, batch: DataFrame) -> None:
-        table.add(batch_id, batch.groupBy(*table.keys).agg(F.count("*").alias(counter)))
+        table.commit(batch_id, batch.groupBy(*table.keys).agg(F.count("*").alias(counter)))
 
     return maintain(table, newcomers, add_newcomers, every)
 
@@ -88,19 +90,19 @@ def start_last_seen(
 def stream_footfall_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact number of devices heard in each clock minute of the live log."""
     output_dir = fresh_folder(spark, "live-footfall")
-    replay(lambda log: start_minute_footfall(log, output_dir), probe_log_feed(spark, data_dir))
+    replay(partial(start_minute_footfall, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return minute_table(spark, output_dir).read()
 
 
 def stream_shop_footfall_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """A crowd gauge per shop: the devices heard in 15 minutes, refreshed every five."""
     output_dir, probes = fresh_folder(spark, "crowd-gauge"), read_table(spark, data_dir, "probes")
-    replay(lambda log: start_crowd_gauge(log, probes, output_dir), probe_log_feed(spark, data_dir))
+    replay(partial(start_crowd_gauge, probes=probes, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return crowd_table(spark, output_dir).read()
 
 
 def stream_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where and when each device was last heard."""
     output_dir, probes = fresh_folder(spark, "last-seen"), read_table(spark, data_dir, "probes")
-    replay(lambda log: start_last_seen(log, probes, output_dir), probe_log_feed(spark, data_dir))
+    replay(partial(start_last_seen, probes=probes, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return last_seen_table(spark, output_dir).read()

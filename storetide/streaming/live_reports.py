@@ -4,6 +4,8 @@ Nothing can be forgotten without a limit on lateness, so what grows with the cus
 tables rather than in the stream's state.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -138,14 +140,14 @@ def _record_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
 def stream_bounce_departures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute bounce and departure figures, as kept current while visits arrive."""
     output_dir = fresh_folder(spark, "live-buckets")
-    replay(lambda records: start_bounces_and_departures(records, output_dir), _record_feed(spark, data_dir, "out_time"))
+    replay(partial(start_bounces_and_departures, output_dir=output_dir), _record_feed(spark, data_dir, "out_time"))
     return bucket_table(spark, output_dir).read()
 
 
 def stream_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily new and returning customers, as kept current while visits arrive."""
     output_dir = fresh_folder(spark, "live-customers")
-    replay(lambda records: start_new_returning(records, output_dir), _record_feed(spark, data_dir, "mac", "shop_id"))
+    replay(partial(start_new_returning, output_dir=output_dir), _record_feed(spark, data_dir, "mac", "shop_id"))
     return new_returning_table(spark, output_dir).read()
 
 
@@ -153,5 +155,5 @@ def stream_entry_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entry rate per shop and minute, as kept current from a stream of visits and one of flow counts."""
     output_dir, flow = fresh_folder(spark, "live-entry-rate"), read_table(spark, data_dir, "people_flow")
     feeds = _record_feed(spark, data_dir, "mac", "shop_id"), Feed(flow, F.col("flow_time"), flow.columns)
-    replay(lambda records, counts: start_entry_rate(records, counts, output_dir), *feeds)
+    replay(partial(start_entry_rate, output_dir=output_dir), *feeds)
     return entry_rate_table(spark, output_dir).read()

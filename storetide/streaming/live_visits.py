@@ -5,6 +5,8 @@ the stream's state, and the ``read_*`` functions fetch it from there. So they ar
 last batch without forcing any visit shut, and the stream can go on afterwards.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -96,12 +98,12 @@ def _day_totals(visits: DataFrame) -> DataFrame:
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visit table as built continuously from the live log."""
     output_dir = fresh_folder(spark, "live-visits")
-    replay(lambda log: start_visits(log, output_dir), probe_log_feed(spark, data_dir))
+    replay(partial(start_visits, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return read_live_visits(spark, output_dir)
 
 
 def stream_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visits, bounce rate, deep-visit rate and mean stay per date, as kept current from the live log."""
     output_dir = fresh_folder(spark, "live-days")
-    replay(lambda log: start_day_figures(log, output_dir), probe_log_feed(spark, data_dir))
+    replay(partial(start_day_figures, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return read_day_figures(spark, output_dir)

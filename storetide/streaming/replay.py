@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storetide.session import run_together
-from storetide.sources.folders import children, make_folder, move
+from storetide.sources.folders import children, make_folder, move, scheme_of
 from storetide.sources.scratch import temporary_folder
 from storetide.streaming.sinks import await_all
 
 # A delivery is one micro-batch; this keeps a task's share of it, and of the state it adds, moderate.
-_ROWS_PER_CORE = 2_000_000
+_ROWS_PER_CORE = 500_000
+
+_ATOMIC_RENAME = ("file", "hdfs", "viewfs")
 
 
 @dataclass(frozen=True)
@@ -47,6 +49,7 @@ class Feed:
 
     def watch(self, inbox: str) -> DataFrame:
         """The stream of what is delivered to ``inbox``."""
+        make_folder(self.rows.sparkSession, inbox)
         if self.read_text:
             return self.read_text(inbox)
         reader = self.rows.sparkSession.readStream.schema(self.rows.select(*self.columns).schema)
@@ -54,21 +57,29 @@ class Feed:
 
 
 def replay(start: Callable[..., Sequence[StreamingQuery]], *feeds: Feed, deliveries: int | None = None) -> None:
-    """Deliver the feeds piece by piece, and after each piece let ``start(*streams)`` work it off.
+    """Deliver the feeds piece by piece to the job ``start(*streams, every=...)``, a micro-batch per piece.
 
-    The job resumes from its checkpoint for every delivery, as it does under a scheduler, so the order
-    holds on any file system. By default the number of deliveries follows the size of the data.
+    By default the number of deliveries follows the size of the data. The job must never see half a
+    delivery, so where folders can't be renamed atomically it is stopped for each and resumed after.
     """
     spark = feeds[0].rows.sparkSession
     with temporary_folder(spark, "replay") as root:
         folders = [f"{root}/{index}" for index in range(len(feeds))]
         packing = [partial(feed.pack, f"{folder}/packed", deliveries) for feed, folder in zip(feeds, folders)]
-        packed = run_together(spark, *packing)
-        for folder in folders:
-            make_folder(spark, f"{folder}/inbox")
+        schedule = list(zip_longest(*run_together(spark, *packing))) or [()]
         streams = [feed.watch(f"{folder}/inbox") for feed, folder in zip(feeds, folders)]
-        for step, names in enumerate(list(zip_longest(*packed)) or [()]):
-            for folder, name in zip(folders, names):
-                if name:
-                    move(spark, f"{folder}/packed/{name}", f"{folder}/inbox/{step}")
-            await_all(start(*streams))
+        queries: Sequence[StreamingQuery] = []
+        try:
+            for step, names in enumerate(schedule):
+                for folder, name in zip(folders, names):
+                    if name:
+                        move(spark, f"{folder}/packed/{name}", f"{folder}/inbox/{step}")
+                if scheme_of(spark, root) not in _ATOMIC_RENAME:
+                    await_all(start(*streams, every=None))
+                    continue
+                queries = queries or start(*streams, every="0 seconds")
+                for query in queries:
+                    query.processAllAvailable()
+        finally:
+            for query in queries:
+                query.stop()

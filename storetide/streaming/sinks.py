@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storetide.session import default_settings
-from storetide.sources.folders import locate, make_folder
+from storetide.sources.folders import make_folder, scheme_of
 from storetide.sources.keyed_table import KeyedTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -82,7 +82,7 @@ def _start(
     spark: SparkSession, writer: DataStreamWriter, path: str, every: str | None, emits_on_watermark: bool = True
 ) -> StreamingQuery:
     settings = {**_DEFAULTS, "spark.sql.streaming.noDataMicroBatches.enabled": str(emits_on_watermark).lower()}
-    if locate(spark, path)[0].getUri().getScheme() == "file":
+    if scheme_of(spark, path) == "file":
         settings |= _PLAIN_FILE_DEFAULTS
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # A query copies the session's settings when it starts, so they need not outlast this call.
