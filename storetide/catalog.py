@@ -115,9 +115,9 @@ _ALL = (
 QUERIES: dict[str, Query] = {query.__name__: query for query in _ALL}
 
 
-def purpose(query: Query) -> str:
-    """What a query returns, in one line."""
-    return inspect.getdoc(query).splitlines()[0]
+def purpose(function: Callable) -> str:
+    """What a query returns or a job does, in one line."""
+    return inspect.getdoc(function).splitlines()[0].replace("``", "'")
 
 
 def sql_statement(query: Query) -> str | None:

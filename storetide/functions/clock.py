@@ -1,5 +1,7 @@
 """UTC calendar arithmetic on epoch seconds, independent of the session's time zone."""
 
+from datetime import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,11 @@ def day_to_date(day: Column | str) -> Column:
     return F.date_from_unix_date(as_column(day).cast("int"))
 
 
+def moment(value: datetime) -> Column:
+    """A zoneless timestamp literal; ``lit`` alone would read ``value`` in the local time zone."""
+    return F.lit(value.isoformat()).cast("timestamp_ntz")
+
+
 def epoch_seconds(timestamp: Column | str) -> Column:
     """A zoneless UTC timestamp, floored to epoch seconds."""
     return F.floor(_since_epoch(timestamp).cast("decimal(18,6)")).cast("bigint")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.clock import epoch_day
+from storetide.operators.sessions import extent
 from storetide.plans.records import load_records
 from storetide.rules import VISIT_GAP
 from storetide.sources.scratch import fresh_folder
@@ -24,16 +25,10 @@ def find_faults(records: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     """
     rows = records.groupBy(*_DEVICE, *_TIMES).agg(F.count("*").alias("copies"))
     complete = rows.dropna().withColumn("day", epoch_day("in_time"))
-    earlier_days = Window.partitionBy(*_DEVICE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        complete.groupBy(*_DEVICE, "day")
-        .agg(F.max("out_time").alias("carried"))
-        .withColumn("carried", F.max("carried").over(earlier_days))
-    )
     same_day = Window.partitionBy(*_DEVICE, "day").orderBy("in_time")
     same_visit = Window.partitionBy(*_DEVICE, "day", "in_time")
     reached = F.greatest("carried", F.max("out_time").over(same_day.rangeBetween(Window.unboundedPreceding, -1)))
-    examined = complete.join(carried, [*_DEVICE, "day"]).select(
+    examined = complete.join(_carried_over(records, gap), [*_DEVICE, "day"], "left").select(
         *rows.columns,
         F.row_number().over(same_visit.orderBy("out_time", "stay_time")).alias("variant"),
         (F.col("out_time") < F.col("in_time")).alias("backwards"),
@@ -51,8 +46,21 @@ def find_faults(records: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
     )
 
 
+def _carried_over(records: DataFrame, gap: int) -> DataFrame:
+    """The few days of a device into which its earlier days reach, with their latest end as ``carried``."""
+    earlier_days = Window.partitionBy(*_DEVICE).orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        records.dropna(subset=[*_DEVICE, *_TIMES])
+        .groupBy(*_DEVICE, epoch_day("in_time").alias("day"))
+        .agg(*extent())
+        .withColumn("carried", F.max("out_time").over(earlier_days))
+        .where(F.col("in_time") - gap <= F.col("carried"))
+        .select(*_DEVICE, "day", "carried")
+    )
+
+
 def run_audit(records: DataFrame, output_dir: str, gap: int = VISIT_GAP) -> DataFrame:
-    """Write the faulty rows to ``findings``, and count per shop its rows and each kind of fault."""
+    """Write the faulty rows to ``findings``, and each shop's count of rows and of each fault to ``summary``."""
     findings = write_table(find_faults(records, gap), f"{output_dir}/findings")
 
     def total(fault: str, weight: Column) -> Column:
@@ -64,7 +72,7 @@ def run_audit(records: DataFrame, output_dir: str, gap: int = VISIT_GAP) -> Data
         *(total(fault, (F.col("variant") == 1).cast("int")) for fault in ("conflicting", "too_close")),
     )
     sizes = records.groupBy("shop_id").agg(F.count("*").alias("n_rows"))
-    return sizes.join(faults, "shop_id", "left").fillna(0, _FAULTS)
+    return write_table(sizes.join(faults, "shop_id", "left").fillna(0, _FAULTS), f"{output_dir}/summary")
 
 
 def audit_visit_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetide.operators.sessions import sessionize, sessionize_until_next
+from storetide.operators.sessions import as_intervals, condense, extend_until_next, join_spans
 from storetide.rules import VISIT_GAP
 from storetide.session import persisted
 from storetide.sources import exports
@@ -11,11 +11,13 @@ from storetide.sources.json_lines import write_json_lines
 from storetide.sources.log_files import read_log
 from storetide.sources.scratch import fresh_folder
 
+_REJECTION = ("file_name", "fault", "line_text")
+
 
 def screen_log(spark: SparkSession, log_path: str) -> DataFrame:
-    """The non-blank lines of a log, cut down to what is worth caching.
+    """The non-blank lines of a log, cut down to what is worth keeping, each with an ``n_rows`` of 1.
 
-    A sighting keeps only ``mac`` and ``t``. Any other line keeps only ``rejected``: its file, fault and text.
+    A sighting keeps only ``mac`` and ``t``. Any other line keeps only its file, fault and text.
     """
     accepted = F.col("fault").isNull()
     return (
@@ -24,19 +26,20 @@ def screen_log(spark: SparkSession, log_path: str) -> DataFrame:
         .select(
             F.when(accepted, F.col("mac")).alias("mac"),
             F.when(accepted, F.col("seen_time").try_cast("bigint")).alias("t"),
-            F.when(~accepted, F.struct("file_name", "fault", "line_text")).alias("rejected"),
+            *(F.when(~accepted, F.col(name)).alias(name) for name in _REJECTION),
+            F.lit(1).alias("n_rows"),
         )
     )
 
 
 def accepted_lines(screened: DataFrame) -> DataFrame:
     """The sightings of a screened log."""
-    return screened.where(F.col("t").isNotNull()).select("mac", "t")
+    return screened.where(F.col("fault").isNull()).drop(*_REJECTION)
 
 
 def rejected_lines(screened: DataFrame) -> DataFrame:
-    """The lines of a screened log that belong in quarantine."""
-    return screened.where(F.col("t").isNull()).select("rejected.*")
+    """What belongs in quarantine: file_name, fault, line_text, and how many such lines the row stands for."""
+    return screened.where(F.col("fault").isNotNull()).select(*_REJECTION, "n_rows")
 
 
 def run_extraction(
@@ -44,12 +47,14 @@ def run_extraction(
 ) -> DataFrame:
     """Write a log's ``visits`` and the ``quarantine`` of its rejected lines, and return the visits as read back.
 
-    With ``legacy``, a visit lasts until the first sighting after the gap.
+    With ``legacy``, a visit lasts until the first sighting after the gap. The rejected lines travel
+    through the first shuffle with the sightings, so the log is parsed once and only its spans are cached.
     """
-    build_visits = sessionize_until_next if legacy else sessionize
-    with persisted(screen_log(spark, log_path)) as screened:
-        visits = build_visits(accepted_lines(screened), gap=gap)
-        write_json_lines(rejected_lines(screened), f"{output_dir}/quarantine")
+    lines = as_intervals(screen_log(spark, log_path))
+    with persisted(condense(lines, ["mac", *_REJECTION], gap, totals=["n_rows"])) as spans:
+        write_json_lines(rejected_lines(spans), f"{output_dir}/quarantine")
+        visits = join_spans(accepted_lines(spans), ["mac"], gap, totals=["n_rows"])
+        visits = extend_until_next(visits, ["mac"]) if legacy else visits.drop("n_rows")
         return write_json_lines(visits, f"{output_dir}/visits")
 
 

@@ -9,11 +9,12 @@ from storetide.jobs.extraction import accepted_lines, rejected_lines, screen_log
 from storetide.operators.sessions import sessionize
 from storetide.plans.traffic import daily, intraday
 from storetide.rules import VISIT_GAP
-from storetide.session import persisted, run_together
+from storetide.session import run_together
 from storetide.sources import exports
 from storetide.sources.folders import is_finished
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.scratch import fresh_folder
+from storetide.sources.tables import write_table_once
 
 # The count and the rate that stand for each report in the overview.
 _HEADLINES = {
@@ -30,13 +31,17 @@ def run_all_reports(spark: SparkSession, log_path: str, output_dir: str, gap: in
 
     Buckets exclude their end, so nothing counts twice, and rates keep their full precision. The output
     folder belongs to one log: running again keeps the finished outputs and writes only the others.
+    The parsed lines are the first output, so a restart sees the same lines even if the log has grown.
     """
-    with persisted(screen_log(spark, log_path)) as screened:
-        sightings = accepted_lines(screened)
-        _complete(spark, output_dir, quarantine=rejected_lines(screened))
-        outputs = _complete(
-            spark, output_dir, visits=sessionize(sightings, gap=gap), flow=intraday.footfall(sightings).orderBy("time")
-        )
+    screened = write_table_once(screen_log(spark, log_path), f"{output_dir}/parsed")
+    sightings = accepted_lines(screened)
+    outputs = _complete(
+        spark,
+        output_dir,
+        quarantine=rejected_lines(screened),
+        visits=sessionize(sightings, gap=gap),
+        flow=intraday.footfall(sightings).orderBy("time"),
+    )
     visits = outputs["visits"]
     outputs |= _complete(
         spark,

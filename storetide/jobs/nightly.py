@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storetide.functions.clock import day_to_date, epoch_day
+from storetide.functions.clock import day_to_date, epoch_day, moment
 from storetide.functions.stays import STAY_TOTALS, is_entry, stay_rates, stay_totals
 from storetide.operators.buckets import earliest
 from storetide.plans.records import entry_rows, load_records
@@ -23,8 +23,8 @@ _TICK = timedelta(microseconds=1)
 def pending_batches(records: DataFrame, reached: int | None, batches: int) -> Iterator[tuple[int, DataFrame]]:
     """Split the rows loaded after version ``reached`` into equal periods: each one's version and rows."""
 
-    def loaded_by(moment: datetime) -> Column:
-        return F.col("loaded_at") <= F.lit(moment.isoformat()).cast("timestamp_ntz")
+    def loaded_by(end: datetime) -> Column:
+        return F.col("loaded_at") <= moment(end)
 
     if batches < 1:
         raise ValueError(f"batches must be positive, got {batches}")
@@ -147,11 +147,21 @@ class ShopDayReport:
         self.report.add(version, differences, stay_rates())
 
 
+def run_registry(records: DataFrame, output_dir: str, batches: int = 1) -> DataFrame:
+    """Upsert into the registry ``customers`` the loads that it has not seen, and return it."""
+    return CustomerRegistry(records.sparkSession, output_dir).catch_up(records, batches)
+
+
+def run_shop_days(records: DataFrame, output_dir: str, batches: int = 1) -> DataFrame:
+    """Bring ``visits`` and each shop's day ``report`` up to date with the loads, and return the report."""
+    return ShopDayReport(records.sparkSession, output_dir).catch_up(records, batches)
+
+
 def customer_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The registry of known customers, built up from the stored visits in two batches of loads."""
-    return CustomerRegistry(spark, fresh_folder(spark, "registry")).catch_up(load_records(spark, data_dir), batches=2)
+    return run_registry(load_records(spark, data_dir), fresh_folder(spark, "registry"), batches=2)
 
 
 def shop_day_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """The day report of each shop, built up from the stored visits in two batches of loads."""
-    return ShopDayReport(spark, fresh_folder(spark, "shop-days")).catch_up(load_records(spark, data_dir), batches=2)
+    return run_shop_days(load_records(spark, data_dir), fresh_folder(spark, "shop-days"), batches=2)

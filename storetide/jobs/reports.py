@@ -1,7 +1,8 @@
 """The five published reports, each as a job of its own.
 
-Reports from the stored visit table keep their established definition: a bucket includes both its
-ends, and repeated rows count each time. Files show rates with two decimals; the returned rows are exact.
+Reports from the stored visit table keep their established definition by default: a bucket is ``closed``,
+so it includes both its ends, and repeated rows count each time. Files show rates with two decimals;
+the returned rows are exact.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,32 +10,54 @@ from pyspark.sql import DataFrame, SparkSession
 from storetide.jobs.extraction import accepted_lines, screen_log
 from storetide.plans.records import load_sightings
 from storetide.plans.traffic import daily, intraday
+from storetide.rules import BOUNCE_STAY, DAY, DEEP_STAY, FIVE_MINUTES
 from storetide.sources import exports
 from storetide.sources.json_lines import publish_report, read_flow, read_visits
 from storetide.sources.scratch import fresh_folder
 
 
-def run_day_report(spark: SparkSession, visits_path: str, output_dir: str) -> DataFrame:
+def run_day_report(
+    spark: SparkSession,
+    visits_path: str,
+    output_dir: str,
+    width: int = DAY,
+    closed: bool = True,
+    bounce: int = BOUNCE_STAY,
+    deep: int = DEEP_STAY,
+) -> DataFrame:
     """Write the ``day`` report of a visit table."""
-    figures = daily.day_figures(read_visits(spark, visits_path), closed=True)
+    figures = daily.day_figures(read_visits(spark, visits_path), width=width, closed=closed, bounce=bounce, deep=deep)
     return publish_report(daily.as_day_report(figures), f"{output_dir}/day")
 
 
-def run_entry_rate_report(spark: SparkSession, visits_path: str, flow_path: str, output_dir: str) -> DataFrame:
+def run_entry_rate_report(
+    spark: SparkSession, visits_path: str, flow_path: str, output_dir: str, closed: bool = True
+) -> DataFrame:
     """Write the ``entry`` report of a visit table against a flow table on the same minutes."""
-    entries = intraday.entry_counts(read_visits(spark, visits_path), closed=True)
+    entries = intraday.entry_counts(read_visits(spark, visits_path), closed=closed)
     rates = intraday.entry_rate(entries, intraday.pooled_flow(read_flow(spark, flow_path)))
     return publish_report(rates.drop("flow"), f"{output_dir}/entry")
 
 
-def run_bounce_report(spark: SparkSession, visits_path: str, output_dir: str) -> DataFrame:
+def run_bounce_report(
+    spark: SparkSession,
+    visits_path: str,
+    output_dir: str,
+    width: int = FIVE_MINUTES,
+    closed: bool = True,
+    bounce: int = BOUNCE_STAY,
+) -> DataFrame:
     """Write the ``bounce`` report of a visit table."""
-    return publish_report(intraday.bounces(read_visits(spark, visits_path), closed=True), f"{output_dir}/bounce")
+    report = intraday.bounces(read_visits(spark, visits_path), width, closed, bounce)
+    return publish_report(report, f"{output_dir}/bounce")
 
 
-def run_departure_report(spark: SparkSession, visits_path: str, output_dir: str) -> DataFrame:
+def run_departure_report(
+    spark: SparkSession, visits_path: str, output_dir: str, width: int = FIVE_MINUTES, closed: bool = True
+) -> DataFrame:
     """Write the ``departure`` report of a visit table."""
-    return publish_report(intraday.departures(read_visits(spark, visits_path), closed=True), f"{output_dir}/departure")
+    report = intraday.departures(read_visits(spark, visits_path), width, closed)
+    return publish_report(report, f"{output_dir}/departure")
 
 
 def run_flow_report(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:

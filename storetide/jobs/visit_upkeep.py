@@ -1,7 +1,8 @@
 """Keeping a stored visit table in step with new and late sightings, without the old log.
 
 A stored visit stands in for the sightings it was built from, since none of them was more than a gap
-from the next. So new sightings are merged with stored intervals, and only for the devices they name.
+from the next. So new sightings are merged with stored intervals: only those of the devices they name,
+and only from their first time on, which lets the scan skip the files of older visits.
 """
 
 from datetime import timedelta
@@ -9,19 +10,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetide.functions.clock import moment
 from storetide.functions.fields import is_filled
-from storetide.operators.buckets import latest
+from storetide.operators.buckets import earliest
 from storetide.operators.changes import visit_changes
 from storetide.operators.sessions import as_intervals, merge_intervals, sessionize, stay_time
-from storetide.plans.records import load_records, load_shop_sightings, sightings_in
+from storetide.plans.records import in_shops, sightings_in
 from storetide.rules import VISIT_GAP
 from storetide.sources import schemas
-from storetide.sources.folders import is_finished
 from storetide.sources.keyed_table import KeyedTable
 from storetide.sources.scratch import fresh_folder
-from storetide.sources.tables import read_table, write_table
-
-_CHANGE_SET = "mac string, in_time bigint, change_kind string, old_out_time bigint, new_out_time bigint"
+from storetide.sources.tables import read_table, write_table_once
 
 
 class ShopVisitTable:
@@ -49,8 +48,8 @@ class ShopVisitTable:
         The first merge goes over the whole table, because imported visits may overlap each other.
         """
         version = self.visits.version() or 0
-        heard = shop_sightings.select(*self._DEVICE).distinct() if version else None
-        changes = _changes_from(self.visits.read(matching=heard), shop_sightings, self._DEVICE, self.gap)
+        stored = _within_reach(self.visits, shop_sightings, self._DEVICE, self.gap) if version else self.visits.read()
+        changes = _changes_from(stored, shop_sightings, self._DEVICE, self.gap)
         kind = F.when(F.col("stored") > 0, "updated").otherwise("inserted")
         self.visits.commit(version + 1, _as_upserts(changes).withColumn("change_kind", kind))
 
@@ -75,15 +74,20 @@ class PooledVisitTable:
         reached = self.visits.version() or 0
         if not 1 <= load_no <= reached + 1:
             raise ValueError(f"the next load is {reached + 1}, got {load_no}")
-        spark, path = self.visits.spark, f"{self.output_dir}/changes/{load_no}"
-        if not is_finished(spark, path):
-            stored = self.visits.read(matching=sightings.select("mac").distinct())
-            write_table(_changes_from(stored, sightings, ["mac"], self.gap).drop("stay_time", "stored"), path)
-        changes = spark.read.schema(_CHANGE_SET).parquet(path)
+        stored = _within_reach(self.visits, sightings, ["mac"], self.gap)
+        found = _changes_from(stored, sightings, ["mac"], self.gap)
+        change_set = found.select("mac", "in_time", "change_kind", "old_out_time", "new_out_time")
+        changes = write_table_once(change_set, f"{self.output_dir}/changes/{load_no}")
         self.visits.commit(load_no, _as_upserts(changes))
         return changes
 
 
+def _within_reach(visits: KeyedTable, sightings: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """The stored visits that ``sightings`` may touch. A visit's end never moves back, so it is safe to select by."""
+    recent = F.col("out_time") >= earliest(sightings, F.col("t") - gap)
+    return visits.read(where=recent, matching=sightings.select(*keys).distinct())
+
+
 def _changes_from(stored: DataFrame, sightings: DataFrame, keys: list[str], gap: int) -> DataFrame:
     """What merging ``sightings`` does to ``stored``; a new row's ``stored`` counts the old visits in it."""
     interval = [*keys, "in_time", "out_time"]
@@ -93,22 +97,36 @@ def _changes_from(stored: DataFrame, sightings: DataFrame, keys: list[str], gap:
 
 
 def _as_upserts(changes: DataFrame) -> DataFrame:
-    rows = changes.withColumnRenamed("new_out_time", "out_time")
+    """A removed visit keeps its end, so that a selection by end finds the removal with the visit."""
+    rows = changes.withColumn("out_time", F.coalesce("new_out_time", "old_out_time"))
     return rows.withColumns({"stay_time": stay_time(), "deleted": F.col("change_kind") == "delete"})
 
 
+def run_merge(
+    records: DataFrame, log: DataFrame, probes: DataFrame, output_dir: str, gap: int = VISIT_GAP
+) -> DataFrame:
+    """Merge a stretch of log into each shop's ``visits``, which the first run fills from ``records``."""
+    table = ShopVisitTable(log.sparkSession, output_dir, gap)
+    table.start_from(records)
+    table.merge(in_shops(sightings_in(log), probes))
+    return table.visits.read()
+
+
+def run_repair(log: DataFrame, output_dir: str, load_no: int, gap: int = VISIT_GAP) -> DataFrame:
+    """Apply one load of the log to the pooled ``visits``, and return its change set."""
+    return PooledVisitTable(log.sparkSession, output_dir, gap).apply_load(load_no, sightings_in(log))
+
+
 def merge_log_into_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored visits after the probe log has been merged into them."""
-    table = ShopVisitTable(spark, fresh_folder(spark, "merge"))
-    table.start_from(load_records(spark, data_dir))
-    table.merge(load_shop_sightings(spark, data_dir))
-    return table.visits.read()
+    records, log, probes = (read_table(spark, data_dir, name) for name in ("visit_records", "probe_log", "probes"))
+    return run_merge(records, log, probes, fresh_folder(spark, "merge"))
 
 
 def repair_visits_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits that the last 24 hours of receipts, late sightings included, insert, update or delete."""
-    log = read_table(spark, data_dir, "probe_log")
-    is_recent = F.col("received_at") > latest(log, F.col("received_at") - F.lit(timedelta(hours=24)))
-    table = PooledVisitTable(spark, fresh_folder(spark, "repair"))
-    table.start_from(sightings_in(log.where(~is_recent)))
-    return table.apply_load(1, sightings_in(log.where(is_recent)))
+    log, output_dir = read_table(spark, data_dir, "probe_log"), fresh_folder(spark, "repair")
+    last_receipt = log.agg(F.max("received_at")).first()[0]
+    is_recent = F.col("received_at") > moment(last_receipt - timedelta(hours=24)) if last_receipt else F.lit(True)
+    PooledVisitTable(spark, output_dir).start_from(sightings_in(log.where(~is_recent)))
+    return run_repair(log.where(is_recent), output_dir, load_no=1)

@@ -18,6 +18,15 @@ def latest(rows: DataFrame, time: Column | str) -> Column:
     return rows.agg(F.max(time)).scalar()
 
 
+def earliest_of_aggregate(aggregate: DataFrame, time: str) -> Column:
+    """Like ``earliest``, for an aggregate that the outer plan also reads: both then share one scan and shuffle.
+
+    Taking the first whole row keeps every column in the subquery, without which the two plans would differ.
+    """
+    others = [name for name in aggregate.columns if name != time]
+    return aggregate.agg(F.min(F.struct(time, *others))[time]).scalar()
+
+
 def in_buckets(rows: DataFrame, column: str, width: int, origin: Column, closed: bool = False) -> DataFrame:
     """Add ``time``, the start of the bucket that holds ``column``.
 
@@ -47,6 +56,5 @@ def count_per_bucket(
         .groupBy(column)
         .agg(*(F.count_if(condition).alias(name) for name, condition in conditions.items()))
     )
-    # Taking the first whole row keeps every column in the subquery, which lets Spark reuse the shuffle.
-    origin = per_second.agg(F.min(F.struct(column, *conditions))[column]).scalar()
+    origin = earliest_of_aggregate(per_second, column)
     return in_buckets(per_second, column, width, origin, closed).groupBy("time").agg(*sums(*conditions))

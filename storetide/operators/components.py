@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetide.operators.joins import join_back
-from storetide.sources.scratch import stash
+from storetide.sources.scratch import PassStore
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """One row per node that is linked to another: ``node`` and ``root``, its component's smallest node."""
-    edges = stash(_downward(links, left, right).distinct(), "edges")
+    passes = PassStore("edges")
+    edges = passes.advance(_downward(links, left, right).distinct())
     while not _all_stars(edges):
-        edges = stash(_small_star(_large_star(edges)), "edges")
+        edges = passes.advance(_small_star(_large_star(edges)))
     roots = edges.select("root").distinct()
     return edges.unionByName(roots.withColumn("node", F.col("root")))
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from storetide.operators.joins import join_back
-from storetide.sources.scratch import stash
+from storetide.sources.scratch import PassStore, stash
 
 # Runs of this many consecutive ids stay in one block.
 _RUN = 256
@@ -50,12 +50,13 @@ def pagerank(
         by_block = fed.withColumn("block", block_of("node")).groupBy("block")
         return by_block.cogroup(inner).applyInArrow(settle, "node bigint, mass double, change double")
 
-    masses = stash(settled(nodes.selectExpr("node", "1d AS inflow", "1d AS mass")), "rank")
+    passes = PassStore("rank")
+    masses = passes.advance(settled(nodes.selectExpr("node", "1d AS inflow", "1d AS mass")))
     converged = blocks == 1
     while not converged:
         progress = Observation()
         passed = settled(_fed_from_other_blocks(masses, shares.where(~is_inner)))
-        masses = stash(passed.observe(progress, (F.sum("change") / F.sum("mass")).alias("change")), "rank")
+        masses = passes.advance(passed.observe(progress, (F.sum("change") / F.sum("mass")).alias("change")))
         converged = progress.get["change"] < tolerance
     return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
 

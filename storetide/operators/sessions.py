@@ -32,12 +32,16 @@ def sessionize_until_next(sightings: DataFrame, keys: Sequence[str] = ("mac",),
     Time away thus counts as stay, and a key's visits tile the time from its first sighting to its
     last. The very last sighting only ever closes a visit, so a key seen once has none.
     """
-    counted = as_intervals(sightings).withColumn("sightings", F.lit(1))
+    counted = as_intervals(sightings).withColumn("n_rows", F.lit(1))
+    return extend_until_next(merge_intervals(counted, keys, gap, totals=["n_rows"]), keys)
+
+
+def extend_until_next(visits: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Apply the legacy closing rule to ordinary visits that have their number of sightings in ``n_rows``."""
     next_start = F.lead("in_time").over(Window.partitionBy(*keys).orderBy("in_time"))
     return (
-        merge_intervals(counted, keys, gap, totals=["sightings"])
-        .withColumn("next_start", next_start)
-        .where(F.col("next_start").isNotNull() | (F.col("sightings") > 1))
+        visits.withColumn("next_start", next_start)
+        .where(F.col("next_start").isNotNull() | (F.col("n_rows") > 1))
         .select(*keys, "in_time", F.coalesce("next_start", "out_time").alias("out_time"))
         .withColumn("stay_time", stay_time())
     )

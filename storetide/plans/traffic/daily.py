@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from storetide.functions import sums
 from storetide.functions.stays import STAY_TOTALS, is_entry, stay_rates, stay_totals
-from storetide.operators.buckets import earliest, in_buckets
+from storetide.operators.buckets import earliest, earliest_of_aggregate, in_buckets
 from storetide.operators.series import fill_gaps
-from storetide.operators.sessions import sessionize
+from storetide.operators.sessions import as_intervals, condense, join_spans
 from storetide.plans.records import events_as_sightings, load_records, load_sightings
 from storetide.plans.traffic.visit_tables import EVENT_GAP
 from storetide.rules import BOUNCE_STAY, DAY, DEEP_STAY, VISIT_GAP
@@ -45,8 +45,9 @@ def day_figures(
 
 
 def day_figures_from_log(sightings: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
-    """``day_figures`` of the visits in a log. The visits are built once and never shuffled again."""
-    return day_figures(sessionize(sightings, gap=gap), origin=earliest(sightings, "t"))
+    """``day_figures`` of the visits in a log, which is read once. The visits are never shuffled again."""
+    spans = condense(as_intervals(sightings), ["mac"], gap)
+    return day_figures(join_spans(spans, ["mac"], gap), origin=earliest_of_aggregate(spans.drop("mac"), "in_time"))
 
 
 def as_day_report(figures: DataFrame) -> DataFrame:

@@ -50,8 +50,8 @@ class KeyedTable:
     ) -> DataFrame:
         """The current rows, or those that were current just ``before`` a version.
 
-        ``where`` and ``matching`` (a semi-join) select by key columns, ahead of the shuffle that
-        picks the newest rows.
+        ``where`` and ``matching`` (a semi-join) select ahead of the shuffle that picks the newest rows.
+        So they must keep a key's later rows whenever they keep an earlier one, as tests on the key do.
         """
         folders = [path for _, path in self._live_folders(before)]
         if not folders:

@@ -36,8 +36,7 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
     try:
         yield path
     finally:
-        file_system, location = locate(spark, path)
-        file_system.delete(location, True)
+        _remove(spark, path)
 
 
 def stash(rows: DataFrame, label: str) -> DataFrame:
@@ -46,3 +45,24 @@ def stash(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage, and later plans see the true size and read only the columns they need.
     """
     return write_table(rows, fresh_folder(rows.sparkSession, label))
+
+
+class PassStore:
+    """``stash`` for an iteration: once a pass is stored, the folder it made for the pass before is removed."""
+
+    def __init__(self, label: str) -> None:
+        self._label = label
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows``, which may be computed from the previous pass, and return them as read back."""
+        previous, self._path = self._path, fresh_folder(rows.sparkSession, self._label)
+        stored = write_table(rows, self._path)
+        if previous:
+            _remove(rows.sparkSession, previous)
+        return stored
+
+
+def _remove(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)

@@ -3,12 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetide.sources.folders import is_finished
 from storetide.sources.schemas import TABLES
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return read_table_at(spark, f"{data_dir}/{name}.parquet", name)
+
+
+def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The Parquet files at ``path``, which have the columns of the input table ``name``."""
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def watch_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Like ``read_table_at``, as a stream of the files that land under ``path``."""
+    return spark.readStream.schema(TABLES[name]).parquet(path, recursiveFileLookup=True)
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -17,6 +28,12 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_table_once(rows: DataFrame, path: str) -> DataFrame:
+    """Like ``write_table``, but a table that an earlier attempt finished is kept and ``rows`` are not computed."""
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(path) if is_finished(spark, path) else write_table(rows, path)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table that the optimizer knows to be empty, so that joins and unions with it cost nothing."""
     return spark.range(0).select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*").limit(0)

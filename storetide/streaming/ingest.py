@@ -19,14 +19,14 @@ _UNIQUE_SIGHTING = "probe_id string, mac string, t bigint"
 _LINE = f"{_UNIQUE_SIGHTING}, rssi int, range_m int, file_name string, fault string, line_text string, status string"
 
 
-def start_ingest(lines: DataFrame, output_dir: str, every: str | None = None) -> list[StreamingQuery]:
+def start_ingest(log_files: DataFrame, output_dir: str, every: str | None = None) -> list[StreamingQuery]:
     """Append the lines from ``watch_log`` to ``lines``: sightings typed, other non-blank lines with their text.
 
     Accepted and quarantined lines are two partitions of one table, so that a line is parsed once and
     a single commit covers both.
     """
     accepted = F.col("fault").isNull()
-    rows = typed(lines.where(F.trim("line_text") != "")).select(
+    rows = typed(log_files.where(F.trim("line_text") != "")).select(
         *SIGHTING_COLUMNS,
         "file_name",
         "fault",

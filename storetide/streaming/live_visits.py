@@ -14,16 +14,16 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.functions import sums
 from storetide.functions.clock import day_to_date, epoch_day
 from storetide.functions.stays import STAY_TOTALS, stay_rates, stay_totals
+from storetide.operators.buckets import earliest
 from storetide.operators.sessions import stay_time
 from storetide.rules import MAX_DELAY, VISIT_GAP
 from storetide.sources import schemas
-from storetide.sources.folders import children
 from storetide.sources.keyed_table import KeyedTable
 from storetide.sources.scratch import fresh_folder, stash
 from storetide.sources.tables import empty_table
 from storetide.streaming.live_log import probe_log_feed, set_aside_untimely, timely_sightings
 from storetide.streaming.replay import replay
-from storetide.streaming.sinks import append_to, checkpoint_of, maintain
+from storetide.streaming.sinks import append_to, checkpoint_of, last_batch, maintain
 
 
 def start_visits(
@@ -37,9 +37,15 @@ def start_visits(
 
 
 def read_live_visits(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The visits of ``start_visits``, finished and open."""
+    """The visits of ``start_visits``, finished and open.
+
+    The table can be a batch ahead of the state. Visits finish in the order of their ends, so those
+    that would then appear twice are left out by taking only what ended before every open visit.
+    """
     path = f"{output_dir}/visits"
-    return spark.read.schema(schemas.VISIT).parquet(path).unionByName(_open_visits(spark, path))
+    still_open = _open_visits(spark, path, last_batch(spark, path))
+    ended_before = F.coalesce(F.col("out_time") < earliest(still_open, "out_time"), F.lit(True))
+    return spark.read.schema(schemas.VISIT).parquet(path).where(ended_before).unionByName(still_open)
 
 
 def start_day_figures(
@@ -57,9 +63,10 @@ def start_day_figures(
 def read_day_figures(spark: SparkSession, output_dir: str) -> DataFrame:
     """The day table of ``start_day_figures`` with the open visits counted as they stand."""
     days = _day_table(spark, output_dir)
+    batch_id = last_batch(spark, days.path)
     return (
-        days.read()
-        .unionByName(_day_totals(_open_visits(spark, days.path)), allowMissingColumns=True)
+        days.read(before=batch_id + 1)
+        .unionByName(_day_totals(_open_visits(spark, days.path, batch_id)), allowMissingColumns=True)
         .groupBy("visit_date")
         .agg(*sums(*STAY_TOTALS))
         .select("visit_date", F.col("visit_num").alias("customer_num"), *stay_rates())
@@ -75,12 +82,11 @@ def _finished_visits(log: DataFrame, gap: int, max_delay: int) -> DataFrame:
     )
 
 
-def _open_visits(spark: SparkSession, table_path: str) -> DataFrame:
-    """The sessions in the state of ``_finished_visits``, copied out so that they outlast that state."""
-    checkpoint = checkpoint_of(table_path)
-    if not any(name.isdigit() for name in children(spark, f"{checkpoint}/commits")):
+def _open_visits(spark: SparkSession, table_path: str, batch_id: int) -> DataFrame:
+    """The sessions in the state of ``_finished_visits`` after a batch, copied out so that they outlast it."""
+    if batch_id < 0:
         return empty_table(spark, schemas.VISIT)
-    state = spark.read.format("statestore").load(checkpoint)
+    state = spark.read.format("statestore").option("batchId", batch_id).load(checkpoint_of(table_path))
     sessions = state.selectExpr("value.mac", "value.min AS in_time", "value.max AS out_time")
     return stash(sessions.select("*", stay_time()), "open-visits")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storetide.session import default_settings
-from storetide.sources.folders import make_folder, scheme_of
+from storetide.sources.folders import children, make_folder, scheme_of
 from storetide.sources.keyed_table import KeyedTable
 
 _STREAMING = "org.apache.spark.sql.execution.streaming"
@@ -31,6 +31,12 @@ def checkpoint_of(table_path: str) -> str:
     return f"{table_path}.checkpoint"
 
 
+def last_batch(spark: SparkSession, table_path: str) -> int:
+    """The last batch that the stream writing a table has completed, or -1 before the first."""
+    commits = children(spark, f"{checkpoint_of(table_path)}/commits")
+    return max((int(name) for name in commits if name.isdigit()), default=-1)
+
+
 def append_to(rows: DataFrame, path: str, every: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append an append-mode stream to a Parquet table."""
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
