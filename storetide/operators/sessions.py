@@ -59,10 +59,14 @@ def as_intervals(sightings: DataFrame) -> DataFrame:
 
 def condense(intervals: DataFrame, keys: Sequence[str], gap: int, totals: Sequence[str] = ()) -> DataFrame:
     """One span per key and slot: intervals that start at most ``gap`` apart are in the same visit."""
+    return intervals.groupBy(*keys, slot_of("in_time", gap)).agg(*extent(), *sums(*totals)).drop("slot")
+
+
+def slot_of(time: str, gap: int) -> Column:
+    """The ``slot`` of a time. No two times of one slot lie more than ``gap`` apart."""
     if gap < 0:
         raise ValueError(f"gap must not be negative, got {gap}")
-    slot = floor_div("in_time", gap + 1).alias("slot")
-    return intervals.groupBy(*keys, slot).agg(*extent(), *sums(*totals)).drop("slot")
+    return floor_div(time, gap + 1).alias("slot")
 
 
 def number_visits(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
@@ -77,11 +81,30 @@ def number_visits(spans: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
 
 
 def join_spans(spans: DataFrame, keys: Sequence[str], gap: int, totals: Sequence[str] = ()) -> DataFrame:
-    """Visits from condensed spans. The result stays partitioned by ``keys``."""
+    """Visits from condensed spans. The result stays partitioned by ``keys`` and in time order within each.
+
+    Only the span that starts a visit is kept. The visit's end and totals are read off the running
+    figures at the next start, which spares a second aggregation.
+    """
+    in_order = Window.partitionBy(*keys).orderBy("in_time")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole_key = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    running = {"out_time": F.max("out_time"), **{name: F.sum(name) for name in totals}}
+
+    def at_next_start(name: str) -> Column:
+        return F.coalesce(F.lead(f"earlier_{name}").over(in_order), f"final_{name}")
+
     return (
-        number_visits(spans, keys, gap)
-        .groupBy(*keys, "visit_no")
-        .agg(*extent(), *sums(*totals))
+        spans.fillna(0, list(totals))
+        .select(
+            *keys,
+            "in_time",
+            *(figure.over(earlier).alias(f"earlier_{name}") for name, figure in running.items()),
+            *(figure.over(whole_key).alias(f"final_{name}") for name, figure in running.items()),
+        )
+        .where(F.col("earlier_out_time").isNull() | (F.col("in_time") - gap > F.col("earlier_out_time")))
+        .withColumns({name: at_next_start(name) for name in running})
+        .withColumns({name: F.col(name) - F.zeroifnull(f"earlier_{name}") for name in totals})
         .select(*keys, "in_time", "out_time", stay_time(), *totals)
     )
 

@@ -7,7 +7,7 @@ from storetide.functions.clock import day_to_date, epoch_day, floor_to
 from storetide.functions.stays import is_entry
 from storetide.plans.records import entry_rows, load_records, load_sightings
 from storetide.rules import HOUR
-from storetide.sources.scratch import fresh_folder
+from storetide.sources.scratch import fresh_folder, stash
 from storetide.sources.tables import read_table, write_table
 
 # 2**13 HyperLogLog registers: about 1.2% standard error in at most 8 KB, and nearly exact for small counts.
@@ -22,8 +22,11 @@ def _device_sketch() -> Column:
 
 
 def city_footfall(sightings: DataFrame, probes: DataFrame, shops: DataFrame) -> DataFrame:
-    """Per city and hour, the exact number of sightings and an estimate of the distinct macs."""
-    cities = probes.join(shops.where(F.col("city").isNotNull()), "shop_id").select("probe_id", "city")
+    """Per city and hour, the exact number of sightings and an estimate of the distinct macs.
+
+    The probes' cities are stored first: knowing their size, Spark leaves the log unshuffled if they are few.
+    """
+    cities = stash(probes.join(shops.where(F.col("city").isNotNull()), "shop_id").select("probe_id", "city"), "cities")
     return (
         sightings.join(cities, "probe_id")
         .groupBy("city", floor_to("t", HOUR).alias("hour_start"))

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetide.functions import sums
 from storetide.functions.clock import day_to_date, epoch_day
 from storetide.functions.stays import is_entry
-from storetide.operators.sessions import as_intervals, condense, join_spans
+from storetide.operators.sessions import as_intervals, condense, join_spans, slot_of
 from storetide.plans.records import load_sightings, ranged_sightings_in
 from storetide.rules import BOUNCE_STAY, DEEP_STAY, VISIT_GAP
 from storetide.sources.tables import read_table
@@ -53,18 +53,23 @@ def compare_gaps(sightings: DataFrame, gaps: Sequence[int] = GAPS) -> DataFrame:
 def compare_cutoffs(ranged: DataFrame, cutoffs_m: Sequence[int] = CUTOFFS_M, gap: int = VISIT_GAP) -> DataFrame:
     """Daily visit figures for each distance, counting only the sightings within it.
 
-    Sightings are condensed once, under the nearest cutoff they pass, before they are copied to the wider ones.
+    A slot carries its span under every cutoff in one row, which is taken apart only after the shuffles.
     """
-    cutoffs_m = sorted(set(cutoffs_m))
-    nearest = F.coalesce(*(F.when(F.col("range_m") <= cutoff, cutoff) for cutoff in cutoffs_m))
-    near = ranged.where(F.col("range_m") <= cutoffs_m[-1]).withColumn("nearest", nearest)
+
+    def span_within(cutoff: int) -> Column:
+        t = F.when(F.col("range_m") <= cutoff, F.col("t"))
+        return F.struct(F.lit(cutoff).alias("cutoff_m"), F.min(t).alias("in_time"), F.max(t).alias("out_time"))
+
     spans = (
-        condense(as_intervals(near), ["mac", "nearest"], gap)
-        .withColumn("cutoff_m", F.explode(F.lit(cutoffs_m)))
-        .where(F.col("cutoff_m") >= F.col("nearest"))
+        ranged.where(F.col("range_m") <= max(cutoffs_m))
+        .groupBy("mac", slot_of("t", gap))
+        .agg(F.array(*map(span_within, sorted(set(cutoffs_m)))).alias("spans"))
+        .repartition("mac")
+        .select("mac", F.inline("spans"))
+        .where(F.col("in_time").isNotNull())
     )
     return (
-        join_spans(spans, ["cutoff_m", "mac"], gap)
+        join_spans(spans, ["mac", "cutoff_m"], gap)
         .groupBy("cutoff_m", "mac", day_to_date(epoch_day("in_time")).alias("visit_date"))
         .agg(F.count("*").alias("visits"), F.count_if(is_entry()).alias("entries"), *sums("stay_time"))
         .groupBy("cutoff_m", "visit_date")

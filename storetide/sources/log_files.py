@@ -1,15 +1,18 @@
 """The probes' log files: one JSON object of string fields per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetide.functions.fields import is_epoch, is_filled
+from storetide.functions.fields import is_epoch, is_filled, matches
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.schemas import LOG_FIELDS
 
 _RECORDS = "array<struct<" + ", ".join(f"`{field}` string" for field in LOG_FIELDS) + ">>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# A line as a healthy probe writes it: the five fields in order, with nothing in them that needs escaping.
+_REGULAR_LINE = r"\{" + ", ?".join(f'"{field}": ?"[-:0-9a-fA-F]*+"' for field in LOG_FIELDS) + r"\}"
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The parsed lines of the log files under ``path``; see ``parse_lines``."""
@@ -31,31 +34,49 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add to each ``line_text`` the probe log's five text columns and the line's ``fault``.
 
     The fault is the first of 'blank', 'malformed', 'no_mac' and 'bad_time' that fits, and null for
-    a sighting. An unquoted number counts as its text, and unknown fields are ignored.
+    a sighting. An unquoted number counts as its text, and unknown fields are ignored. Parsing is most
+    of what a log costs, so regular lines are just cut at their quotes and the JSON parser gets the rest.
     """
+    is_regular = F.col("values").isNull()
+    record = F.when(F.get("values", 1)["mac"] == _seal(), F.get("values", 0))
+    fields = [
+        F.when(is_regular, _quoted_value(position)).otherwise(record[field]).alias(column)
+        for position, (field, column) in enumerate(LOG_FIELDS.items())
+    ]
     fault = (
         F.when(F.trim("line_text") == "", "blank")
-        .when(F.col("record").isNull(), "malformed")
-        .when(~is_filled("record.mac"), "no_mac")
-        .when(~is_epoch("record.time"), "bad_time")
+        .when(~F.col("is_object"), "malformed")
+        .when(~is_filled("mac"), "no_mac")
+        .when(~is_epoch("seen_time"), "bad_time")
+    )
+    # Filters can't be pushed through explode, so each line is parsed once, not once per filter.
+    values = F.explode(F.array(F.when(~matches("line_text", _REGULAR_LINE), _sealed_values())))
+    return (
+        lines.withColumn("values", values)
+        .select(*lines.columns, *fields, (is_regular | record.isNotNull()).alias("is_object"))
+        .withColumn("fault", fault)
+        .drop("is_object")
     )
-    columns = [F.col("record")[field].alias(column) for field, column in LOG_FIELDS.items()]
-    return _with_record(lines).select(*lines.columns, *columns, fault.alias("fault"))
 
 
-def _with_record(lines: DataFrame) -> DataFrame:
-    """Add the line's ``record``, null unless the line is exactly one JSON object.
+def _quoted_value(position: int) -> Column:
+    """A value of a regular line, in which every field takes four quotes."""
+    return F.substring_index(F.substring_index("line_text", '"', 4 * (position + 1)), '"', -1)
+
 
-    ``from_json`` ignores whatever follows the first value, and would take two lines that ran together
-    for one. So the line is parsed inside an array that ends with a seal: the seal comes out second
-    only if the parser got there with one value behind it. A line can't forge it, as it is its hash.
+def _sealed_values() -> Column:
+    """The line and a seal, parsed as one array; the seal is second only if the line is exactly one value.
+
+    ``from_json`` alone ignores whatever follows the first value, and would take two lines that ran
+    together for one.
     """
-    seal = F.xxhash64("line_text").cast("string")
-    sealed = F.concat(F.lit("["), "line_text", F.lit(',{"mac":"'), "seal", F.lit('"}]'))
-    # Filters can't be pushed through explode, so each line is parsed once, not once per filter.
-    values = F.explode(F.array(F.from_json(sealed, _RECORDS, _STRICT_JSON)))
-    record = F.when(F.get("values", 1)["mac"] == F.col("seal"), F.get("values", 0))
-    return lines.withColumn("seal", seal).withColumn("values", values).withColumn("record", record)
+    sealed = F.concat(F.lit("["), "line_text", F.lit(',{"mac":"'), _seal(), F.lit('"}]'))
+    return F.coalesce(F.from_json(sealed, _RECORDS, _STRICT_JSON), F.array())
+
+
+def _seal() -> Column:
+    """A text that a line can't forge, as it is the line's own hash."""
+    return F.xxhash64("line_text").cast("string")
 
 
 def _with_file_name(text: DataFrame) -> DataFrame:
