@@ -1,7 +1,7 @@
 """Shoppers, staff and fixed equipment, told apart by their visits after the example of hand-labelled devices."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from storetide.functions.stays import is_bounce
 from storetide.plans.records import entries_in, load_records
 from storetide.rules import HOUR
-from storetide.sources.scratch import stash
+from storetide.sources.scratch import stash, temporary_folder
 from storetide.sources.tables import read_table
 
 # What every device is taken for when there is no label to learn from.
@@ -54,10 +54,19 @@ def classify_devices(records: DataFrame, labels: DataFrame, held_out_endings: st
         indexer = StringIndexer(inputCol="known_kind", outputCol="label")
         forest = RandomForestClassifier(numTrees=15, maxDepth=4, minInstancesPerNode=2, bootstrap=False, seed=seed)
         kinds, model = Pipeline(stages=[indexer, forest]).fit(training).stages
+        if model.numClasses <= 2:
+            model = _without_summary(records.sparkSession, model)
         devices, predicted = model.transform(devices), F.lit(kinds.labels)[F.col("prediction").cast("int")]
     return devices.select("mac", "known_kind", "held_out", predicted.alias("predicted_kind"))
 
 
+def _without_summary(spark: SparkSession, model: RandomForestClassificationModel) -> RandomForestClassificationModel:
+    """The model as saved and loaded. A two-class training summary holds the session, which tasks can't be sent."""
+    with temporary_folder(spark, "model") as folder:
+        model.save(f"{folder}/forest")
+        return RandomForestClassificationModel.load(f"{folder}/forest")
+
+
 def classify_device_kind(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every device as shopper, staff or fixture; about a quarter of the labels are held out as a test."""
     labels = read_table(spark, data_dir, "device_labels")

@@ -1,7 +1,7 @@
 """The probability that a customer comes back."""
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,16 +22,19 @@ def return_chances(records: DataFrame, horizon_days: int = 14, holdout_days: int
     """
     lesson = holdout_days + horizon_days
     histories = stash(_histories(records, [holdout_days, lesson], horizon_days), "histories")
-    examples = histories.withColumns({"features": array_to_vector("features"), "label": F.col("returned").cast("int")})
-    training, scoring = (examples.where(F.col("cut") == cut) for cut in (lesson, holdout_days))
+    training, scoring = (histories.where(F.col("cut") == cut) for cut in (lesson, holdout_days))
+    return scoring.select("mac", "past_visits", "returned", _learned_chance(training).alias("p_return"))
 
+
+def _learned_chance(training: DataFrame) -> Column:
+    """The fitted model as a plain expression over ``features``, so that no model object is sent to the tasks."""
     known, returned = training.agg(F.count("*"), F.count_if("returned")).first()
-    if 0 < returned < known:
-        model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(training)
-        scoring, chance = model.transform(scoring), vector_to_array("probability")[1]
-    else:
-        chance = F.lit((returned + 1) / (known + 2))
-    return scoring.select("mac", "past_visits", "returned", chance.alias("p_return"))
+    if not 0 < returned < known:
+        return F.lit((returned + 1) / (known + 2))
+    examples = training.select(array_to_vector("features"), F.col("returned").cast("int")).toDF("features", "label")
+    model = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4).fit(examples)
+    terms = [F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients.toArray())]
+    return 1 / (1 + F.exp(-sum(terms, model.intercept)))
 
 
 def _histories(records: DataFrame, cuts: list[int], horizon_days: int) -> DataFrame:

@@ -44,15 +44,14 @@ def solve(centres: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarra
     """Best point and its misfit for each column of circles; points of the plane are complex numbers.
 
     The misfit has local minima, such as the mirror image across a row of probes. So the descent starts
-    from several points on the smallest circle, near which the best point lies, and the best end wins.
+    from the middle of the probes and from all sides of it, at the mean range, and the best end wins.
     """
     columns = np.arange(centres.shape[1])
-    smallest = radii.argmin(axis=0)
-    origin = centres[smallest, columns]
+    origin = centres.mean(axis=0)
     unit = np.maximum(np.maximum(np.abs(centres - origin), radii).max(axis=0), 1.0)
     centres, radii = (centres - origin) / unit, radii / unit
-    compass = np.exp(2j * np.pi * (np.arange(_STARTS)[:, None] + 0.25) / _STARTS)
-    starts = compass * np.maximum(radii[smallest, columns], 0.05)
+    compass = np.append(np.exp(2j * np.pi * (np.arange(_STARTS) + 0.25) / _STARTS), 0)
+    starts = compass[:, None] * np.maximum(radii.mean(axis=0), 0.05)
     points, costs = _descend(starts, centres[:, None], radii[:, None])
     best = costs.argmin(axis=0)
     return origin + unit * points[best, columns], unit * np.sqrt(costs[best, columns])
