@@ -1,14 +1,24 @@
-"""One local session for all tests, and the folders of sample tables."""
+"""One local session for all tests, and the data folders that they share."""
 
 import os
 
 import pytest
 
-from storetide.session import build_session
+from storetide.session import build_session, default_settings
+from tests.builders import write_data_folder
+from tests.odd_tables import odd_tables
+
+_PLAN_EVENTS = ("SQLExecutionStart", "SQLAdaptiveExecutionUpdate", "SQLAdaptiveSQLMetricUpdates")
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def event_dir(tmp_path_factory):
+    """Where Spark logs its tasks, for the tests that check how evenly work is spread."""
+    return tmp_path_factory.mktemp("events")
+
+
+@pytest.fixture(scope="session", autouse=True)
+def spark(tmp_path_factory, event_dir):
     session = build_session(
         "storetide-tests",
         {
@@ -18,6 +28,11 @@ def spark(tmp_path_factory):
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(event_dir),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": ",".join(f"SparkListener{name}" for name in _PLAN_EVENTS),
             # Results are defined in UTC; a zone with daylight saving shows any that lean on the session's.
             "spark.sql.session.timeZone": "America/Los_Angeles",
         },
@@ -27,11 +42,33 @@ def spark(tmp_path_factory):
     session.stop()
 
 
-@pytest.fixture(scope="session")
-def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+@pytest.fixture
+def unmerged_partitions(spark):
+    """Keep Spark from merging small partitions, so that small inputs are spread as large ones would be."""
+    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
 
 
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def odd_rows():
+    return odd_tables()
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory, odd_rows):
+    return write_data_folder(tmp_path_factory.mktemp("odd"), **odd_rows)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"))

@@ -1,6 +1,8 @@
 """Comparing results, with each other and with SQL."""
 
+import json
 import math
+from pathlib import Path
 
 import duckdb
 
@@ -49,3 +51,22 @@ def assert_matches_sql(frame, sql, data_dir):
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
         assert frame.dtypes == list(zip(result.columns, types))
         assert_same_rows(frame.collect(), result.fetchall())
+
+
+def sql_rows(sql, data_dir):
+    with open_tables(data_dir) as connection:
+        return connection.sql(sql).fetchall()
+
+
+def written_lines(folder):
+    """The lines of a folder that Spark wrote, in the order of its part files."""
+    return [line for part in sorted(Path(folder).glob("part-*")) for line in part.read_text("utf-8").splitlines()]
+
+
+def written_objects(folder):
+    return [json.loads(line) for line in written_lines(folder)]
+
+
+def files_in(folder):
+    """Every file under a folder with the time it was written, to tell whether a run touched it."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}

@@ -1,9 +1,9 @@
-"""Every query that has a SQL statement returns what the statement says."""
+"""Every query that has a SQL statement returns what the statement says, and all cope with empty tables."""
 
 import pytest
 
 from storetide.catalog import QUERIES, sql_statement
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, sql_rows
 
 STATED = [name for name, query in QUERIES.items() if sql_statement(query)]
 
@@ -11,3 +11,19 @@ STATED = [name for name, query in QUERIES.items() if sql_statement(query)]
 @pytest.mark.parametrize("name", STATED)
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(QUERIES[name](spark, sample_dir), sql_statement(QUERIES[name]), sample_dir)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_tables(spark, odd_dir, name):
+    sql = sql_statement(QUERIES[name])
+    assert sql_rows(sql, odd_dir), "the odd tables give this query nothing to do"
+    assert_matches_sql(QUERIES[name](spark, odd_dir), sql, odd_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, empty_dir, name):
+    result, sql = QUERIES[name](spark, empty_dir), sql_statement(QUERIES[name])
+    if sql:
+        assert_matches_sql(result, sql, empty_dir)
+    else:
+        assert result.collect() == []
