@@ -74,6 +74,8 @@ def read_day_figures(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def _finished_visits(log: DataFrame, gap: int, max_delay: int) -> DataFrame:
+    if gap < 1:
+        raise ValueError(f"a stream needs a gap of at least a second, got {gap}")
     return (
         timely_sightings(log, max_delay)
         .groupBy("mac", F.session_window("heard_at", f"{gap} seconds"))

@@ -63,11 +63,14 @@ def maintain(
     """Call ``apply(batch_id, batch)``, which is to commit that version of ``table``, once per batch."""
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        if table.has(batch_id):
+        reached = table.version()
+        if reached is None or reached < batch_id:
+            apply(batch_id, batch)
+        elif reached == batch_id:
             # The table got this batch before a stop, but the stream's state moves on only if it is computed.
             batch.write.format("noop").mode("append").save()
         else:
-            apply(batch_id, batch)
+            raise RuntimeError(f"{table.path} is at batch {reached}, but its checkpoint is at {batch_id}")
 
     writer = rows.writeStream.outputMode(mode).foreachBatch(apply_once)
     return _start(rows.sparkSession, writer, table.path, every, mode == "append")

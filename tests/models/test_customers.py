@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from storetide.models.device_kinds import DEFAULT_KIND, classify_device_kind, classify_devices
@@ -16,6 +17,12 @@ from tests.support import rows_of
 UNUSABLE = [record(None, MONDAY, 60), record("passer-by", MONDAY, 0), ("untimed", None, None, 60, 1, at(0))]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def session_that_has_observed_metrics(spark):
+    """Such a session can't be serialised, so a model that still refers to it would fail in every task."""
+    spark.range(1).observe(Observation(), F.count("*")).collect()
+
+
 def area_under_curve(scored):
     ranks, positives = scored.p_return.rank(), scored.returned.sum()
     return (ranks[scored.returned].mean() - (positives + 1) / 2) / (len(scored) - positives)

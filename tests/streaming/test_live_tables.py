@@ -6,11 +6,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from storetide.sources import schemas
 from storetide.sources.log_files import watch_log
 from storetide.sources.tables import watch_table_at
 from storetide.streaming import ingest, live_footfall, live_visits, replay
 from storetide.streaming.sinks import append_to, await_all
-from tests.builders import at, log_line, probe_log, table, write_lines
+from tests.builders import at, frame, log_line, probe_log, table, write_lines
 from tests.support import rows_of
 
 
@@ -54,6 +55,14 @@ def test_a_replay_without_atomic_renames_resumes_the_job_for_each_delivery(spark
     assert spark.conf.getAll == settings
 
 
+def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream_instead_of_losing_batches(spark, tmp_path):
+    live_footfall.minute_table(spark, str(tmp_path)).commit(5, frame(schemas.FLOW, [(0, 1)]))
+    probe_log(a=[60]).write.parquet(f"{tmp_path}/inbox")
+    log = watch_table_at(spark, f"{tmp_path}/inbox", "probe_log")
+    with pytest.raises(StreamingQueryException, match="checkpoint is at 0"):
+        await_all(live_footfall.start_minute_footfall(log, str(tmp_path)))
+
+
 def test_when_one_query_fails_the_others_are_stopped(spark, tmp_path):
     lines = watch_log(spark, write_lines(tmp_path / "inbox" / "1.log", [log_line("a", 1)]))
     sound = append_to(lines, f"{tmp_path}/sound", "1 second")
