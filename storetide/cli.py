@@ -16,9 +16,11 @@ from storetide.catalog import QUERIES, purpose
 from storetide.jobs import audit, extraction, full_run, intake, nightly, reports, visit_upkeep
 from storetide.session import build_session
 from storetide.sources.log_files import watch_log
+from storetide.sources.scratch import own_scratch
 from storetide.sources.tables import read_table_at, watch_table_at
 from storetide.streaming import ingest, live_footfall, live_reports, live_visits
 from storetide.streaming.sinks import await_all
+from storetide.views import register_views
 
 JOBS = {
     "extract": extraction.run_extraction,
@@ -65,12 +67,13 @@ _ARGUMENTS = {
     **{name: {"help": f"Parquet files with the columns of {table}"} for name, table in _TABLES.items()},
     "log_files": {"help": "the folder in which JSON-lines log files land"},
     "log_path": {"help": "JSON-lines log files"},
-    "visits_path": {"help": "a JSON-lines visit table"},
+    "visits_path": {"help": "a visit table, as JSON lines or Parquet"},
     "flow_path": {"help": "a JSON-lines flow table"},
     "output_dir": {"help": "the folder under which each output gets a subfolder"},
     "load_no": {"type": int, "help": "the number of this load, counted from 1"},
     "gap": {"type": int, "help": "seconds of silence beyond which a new visit starts"},
     "legacy": {"action": "store_true", "help": "let a visit last until the first sighting after the gap"},
+    "parquet": {"action": "store_true", "help": "write the visits as Parquet, which is cheaper to report on"},
     "width": {"type": int, "help": "seconds per bucket"},
     "closed": {"action": argparse.BooleanOptionalAction, "help": "count a visit on an edge in both buckets"},
     "bounce": {"type": int, "help": "the longest stay of a bounce, in seconds"},
@@ -102,9 +105,12 @@ def _parser() -> argparse.ArgumentParser:
     add_command("list", _list_queries, _list_queries)
     query = add_command("query", _run_query, _run_query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' prints")
-    query.add_argument("data_dir", help="the folder with the input tables")
-    query.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
-    query.add_argument("--format", dest="file_format", choices=("parquet", "json", "csv"), default="parquet")
+    sql = add_command("sql", _run_sql, _run_sql)
+    sql.add_argument("statement", help="Spark SQL over the tables, sightings, visits, shop_visits and entries")
+    for command in (query, sql):
+        command.add_argument("data_dir", help="the folder with the input tables")
+        command.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
+        command.add_argument("--format", dest="file_format", choices=("parquet", "json", "csv"), default="parquet")
 
     for functions, run in ((JOBS, _run_job), (STREAMS, _run_stream)):
         for name, function in functions.items():
@@ -128,7 +134,19 @@ def _list_queries() -> None:
 
 def _run_query(name: str, data_dir: str, output: str | None, file_format: str) -> None:
     """Run a named query over the tables of a data folder."""
-    result = QUERIES[name](build_session(), data_dir)
+    spark = build_session()
+    with own_scratch(spark):
+        _deliver(QUERIES[name](spark, data_dir), output, file_format)
+
+
+def _run_sql(statement: str, data_dir: str, output: str | None, file_format: str) -> None:
+    """Run a SQL statement over the tables of a data folder and the visits in them."""
+    spark = build_session()
+    register_views(spark, data_dir)
+    _deliver(spark.sql(statement), output, file_format)
+
+
+def _deliver(result: DataFrame, output: str | None, file_format: str) -> None:
     if output:
         result.write.option("header", True).save(output, format=file_format)
     else:
@@ -140,7 +158,8 @@ def _run_job(job: Callable, **arguments) -> None:
     arguments |= {name: read_table_at(spark, arguments[name], _TABLES[name]) for name in arguments.keys() & _TABLES}
     if "spark" in inspect.signature(job).parameters:
         arguments["spark"] = spark
-    job(**arguments)
+    with own_scratch(spark):
+        job(**arguments)
 
 
 def _run_stream(start: Callable, **arguments) -> None:

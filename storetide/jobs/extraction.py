@@ -10,6 +10,7 @@ from storetide.sources import exports
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.log_files import read_log
 from storetide.sources.scratch import fresh_folder
+from storetide.sources.tables import write_table
 
 _REJECTION = ("file_name", "fault", "line_text")
 
@@ -43,19 +44,25 @@ def rejected_lines(screened: DataFrame) -> DataFrame:
 
 
 def run_extraction(
-    spark: SparkSession, log_path: str, output_dir: str, gap: int = VISIT_GAP, legacy: bool = False
+    spark: SparkSession,
+    log_path: str,
+    output_dir: str,
+    gap: int = VISIT_GAP,
+    legacy: bool = False,
+    parquet: bool = False,
 ) -> DataFrame:
     """Write a log's ``visits`` and the ``quarantine`` of its rejected lines, and return the visits as read back.
 
-    With ``legacy``, a visit lasts until the first sighting after the gap. The rejected lines travel
-    through the first shuffle with the sightings, so the log is parsed once and only its spans are cached.
+    With ``legacy``, a visit lasts until the first sighting after the gap. With ``parquet``, the visits are
+    written as Parquet instead of JSON lines. The rejected lines travel through the first shuffle with the
+    sightings, so the log is parsed once and only its spans are cached.
     """
     lines = as_intervals(screen_log(spark, log_path))
     with persisted(condense(lines, ["mac", *_REJECTION], gap, totals=["n_rows"])) as spans:
         write_json_lines(rejected_lines(spans), f"{output_dir}/quarantine")
         visits = join_spans(accepted_lines(spans), ["mac"], gap, totals=["n_rows"])
         visits = extend_until_next(visits, ["mac"]) if legacy else visits.drop("n_rows")
-        return write_json_lines(visits, f"{output_dir}/visits")
+        return (write_table if parquet else write_json_lines)(visits, f"{output_dir}/visits")
 
 
 def extract_visits(spark: SparkSession, data_dir: str) -> DataFrame:

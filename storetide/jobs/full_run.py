@@ -32,36 +32,29 @@ def run_all_reports(spark: SparkSession, log_path: str, output_dir: str, gap: in
     Buckets exclude their end, so nothing counts twice, and rates keep their full precision. The output
     folder belongs to one log: running again keeps the finished outputs and writes only the others.
     The parsed lines are the first output, so a restart sees the same lines even if the log has grown.
+    They and the visits, which are read many times, are Parquet; the rest is JSON lines.
     """
     screened = write_table_once(screen_log(spark, log_path), f"{output_dir}/parsed")
     sightings = accepted_lines(screened)
-    outputs = _complete(
-        spark,
-        output_dir,
-        quarantine=rejected_lines(screened),
-        visits=sessionize(sightings, gap=gap),
-        flow=intraday.footfall(sightings).orderBy("time"),
-    )
-    visits = outputs["visits"]
-    outputs |= _complete(
-        spark,
-        output_dir,
-        day=daily.as_day_report(daily.day_figures(visits)).orderBy("time"),
-        entry=intraday.entry_rate(intraday.entry_counts(visits), outputs["flow"]).orderBy("time"),
-        bounce=intraday.bounces(visits).orderBy("time"),
-        departure=intraday.departures(visits).orderBy("time"),
-    )
-    return reduce(DataFrame.unionByName, (_headline(name, outputs[name]) for name in _HEADLINES))
 
-
-def _complete(spark: SparkSession, output_dir: str, **outputs: DataFrame) -> dict[str, DataFrame]:
-    """Write the outputs that no earlier attempt finished, each to its own folder, and read all back."""
-
-    def write_unless_finished(rows: DataFrame, path: str) -> DataFrame:
+    def write_once(name: str, rows: DataFrame) -> DataFrame:
+        path = f"{output_dir}/{name}"
         return spark.read.schema(rows.schema).json(path) if is_finished(spark, path) else write_json_lines(rows, path)
 
-    writes = [partial(write_unless_finished, rows, f"{output_dir}/{name}") for name, rows in outputs.items()]
-    return dict(zip(outputs, run_together(spark, *writes)))
+    visits, flow, _ = run_together(
+        spark,
+        partial(write_table_once, sessionize(sightings, gap=gap), f"{output_dir}/visits"),
+        partial(write_once, "flow", intraday.footfall(sightings).orderBy("time")),
+        partial(write_once, "quarantine", rejected_lines(screened)),
+    )
+    reports = {
+        "day": daily.as_day_report(daily.day_figures(visits)),
+        "entry": intraday.entry_rate(intraday.entry_counts(visits), flow),
+        "bounce": intraday.bounces(visits),
+        "departure": intraday.departures(visits),
+    }
+    written = run_together(spark, *(partial(write_once, name, rows.orderBy("time")) for name, rows in reports.items()))
+    return reduce(DataFrame.unionByName, map(_headline, ["flow", *reports], [flow, *written]))
 
 
 def _headline(name: str, report: DataFrame) -> DataFrame:

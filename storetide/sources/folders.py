@@ -25,6 +25,12 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def holds_parquet(spark: SparkSession, path: str) -> bool:
+    """Whether, going by names, ``path`` is a Parquet file or a folder of them."""
+    file_system, pattern = locate(spark, f"{path}/*.parquet")
+    return path.endswith(".parquet") or bool(file_system.globStatus(pattern))
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder, sorted; none if the folder does not exist."""
     file_system, location = locate(spark, path)

@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storetide.sources import schemas
+from storetide.sources.folders import holds_parquet
 from storetide.sources.scratch import stash
 
 
 def read_visits(spark: SparkSession, path: str) -> DataFrame:
-    """A visit table: mac, in_time, out_time, stay_time."""
+    """A visit table: mac, in_time, out_time, stay_time. One that is kept as Parquet is read as such."""
+    if holds_parquet(spark, path):
+        return spark.read.schema(schemas.VISIT).parquet(path)
     return _read_numbers_quoted_or_not(spark, path, schemas.VISIT)
 
 

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from storetide.sources.folders import locate, make_folder
 from storetide.sources.tables import write_table
 
+# The session setting through which ``own_scratch`` redirects the working space.
+_SCOPE = "spark.storetide.scratch"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -25,7 +28,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
+    return f"{spark.conf.get(_SCOPE, None) or shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -39,6 +42,22 @@ def temporary_folder(spark: SparkSession, label: str) -> Iterator[str]:
         _remove(spark, path)
 
 
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Give the session a working space of its own, and remove it when the block ends.
+
+    Results may be read from that space, so write them out inside the block. Without it, working tables
+    stay in the shared folder as checkpoints do.
+    """
+    outer = spark.conf.get(_SCOPE, "")
+    with temporary_folder(spark, "run") as folder:
+        spark.conf.set(_SCOPE, folder)
+        try:
+            yield
+        finally:
+            spark.conf.set(_SCOPE, outer)
+
+
 def stash(rows: DataFrame, label: str) -> DataFrame:
     """Compute ``rows`` once into a table in the shared folder, and carry on from that table.
 

@@ -7,9 +7,14 @@ from storetide.sources.folders import is_finished
 from storetide.sources.schemas import TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a data folder keeps an input table, as a file or as a folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The input table ``<data_dir>/<name>.parquet``, a file or a folder."""
-    return read_table_at(spark, f"{data_dir}/{name}.parquet", name)
+    """An input table of a data folder."""
+    return read_table_at(spark, table_path(data_dir, name), name)
 
 
 def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from storetide.sources.scratch import PassStore, shared_root, stash, temporary_folder
+from storetide.sources.scratch import PassStore, own_scratch, shared_root, stash, temporary_folder
 from tests.support import rows_of
 
 
@@ -30,6 +30,15 @@ def test_a_temporary_folder_is_removed_after_a_failure_too(spark):
     assert set(Path(shared_root(spark)).iterdir()) == before
 
 
+def test_a_run_takes_its_own_working_tables_with_it_and_no_others(spark):
+    earlier = stash(spark.range(1), "earlier")
+    before = set(Path(shared_root(spark)).iterdir())
+    with own_scratch(spark):
+        assert rows_of(stash(earlier, "passing")) == [(0,)]
+    assert set(Path(shared_root(spark)).iterdir()) == before
+    assert rows_of(stash(earlier, "later")) == [(0,)]
+
+
 def test_an_iteration_keeps_only_its_last_pass(spark):
     passes, rows = PassStore("counting"), spark.range(1)
     for _ in range(3):

@@ -7,7 +7,7 @@ from storetide.catalog import QUERIES
 from storetide.streaming.ingest import read_ingested
 from storetide.streaming.live_footfall import last_seen_table
 from tests.builders import log_line, probe_log, write_lines
-from tests.support import rows_of, written_objects
+from tests.support import rows_of, written_lines, written_objects
 
 
 @pytest.fixture
@@ -16,7 +16,7 @@ def storetide(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-@pytest.mark.parametrize("command", [*cli.JOBS, *cli.STREAMS, "query"])
+@pytest.mark.parametrize("command", [*cli.JOBS, *cli.STREAMS, "query", "sql"])
 def test_every_command_explains_itself(storetide, capsys, command):
     with pytest.raises(SystemExit, match="0"):
         storetide(command, "--help")
@@ -33,9 +33,17 @@ def test_a_query_is_written_in_the_chosen_format(storetide, odd_dir, tmp_path):
     assert len(written_objects(tmp_path / "gaps")) == 7
 
 
-def test_options_reach_the_jobs(storetide, tmp_path):
+def test_sql_sees_the_visits_of_a_folder_that_holds_only_a_log(storetide, tmp_path):
+    probe_log(a=[0, 100, 900]).write.parquet(f"{tmp_path}/probe_log.parquet")
+    statement = "SELECT count(*) AS visits, max(stay_time) AS longest FROM visits"
+    storetide("sql", statement, tmp_path, "--output", tmp_path / "answer", "--format", "csv")
+    assert written_lines(tmp_path / "answer") == ["visits,longest", "2,100"]
+
+
+@pytest.mark.parametrize("visit_format", [[], ["--parquet"]])
+def test_options_reach_the_jobs(storetide, tmp_path, visit_format):
     log_path = write_lines(tmp_path / "log" / "a.log", [log_line("a", t) for t in (0, 100)])
-    storetide("extract", log_path, tmp_path, "--gap", 99)
+    storetide("extract", log_path, tmp_path, "--gap", 99, *visit_format)
     storetide("departure-report", tmp_path / "visits", tmp_path, "--width", 100, "--no-closed")
     assert written_objects(tmp_path / "departure") == [{"time": 0, "num": 1}, {"time": 100, "num": 1}]
 
