@@ -11,8 +11,8 @@ from storetide.models import device_kinds, forecast, returns, rotation, segments
 from storetide.plans.customers import companions, habits, residents, retention
 from storetide.plans.estimates import sketches
 from storetide.plans.movement import between_shops, in_shop
-from storetide.plans.probes import coverage, health
-from storetide.plans.shops import occupancy, performance, trends
+from storetide.plans.probes import calibration, coverage, health, placement
+from storetide.plans.shops import flow, occupancy, performance, scorecard, trends
 from storetide.plans.traffic import daily, intraday, tuning, visit_tables
 from storetide.streaming import ingest, live_footfall, live_reports, live_visits
 
@@ -66,6 +66,7 @@ _ALL = (
     retention.cohort_retention,
     retention.rolling_active_customers,
     retention.customer_lifecycle_weekly,
+    retention.return_curve,
     residents.resident_devices,
     residents.daily_kpis_without_residents,
     companions.companion_pairs,
@@ -74,22 +75,29 @@ _ALL = (
     performance.stay_duration_profile,
     performance.shop_entry_rate_ranking,
     performance.customer_rollup,
+    scorecard.shop_scorecard,
+    flow.completed_people_flow,
     trends.weekday_hour_profile,
     trends.week_over_week,
     trends.unusual_shop_days,
     occupancy.occupancy_per_5min,
     occupancy.shop_peak_occupancy,
     between_shops.shop_overlap,
+    between_shops.mall_trips,
     between_shops.shop_transitions,
     between_shops.shop_flow_rank,
     in_shop.zone_dwell,
     in_shop.zone_paths,
     in_shop.device_positions,
+    in_shop.floor_heatmap,
     health.probe_outages,
     health.probe_health_daily,
-    health.calibrate_probe_signal,
+    calibration.calibrate_probe_signal,
+    calibration.estimate_missing_ranges,
+    placement.probe_placement_hints,
     coverage.footfall_map,
     coverage.random_mac_share,
+    coverage.shared_addresses,
     sketches.approx_hourly_footfall,
     sketches.approx_customer_reach,
     sketches.approx_stay_quantiles,

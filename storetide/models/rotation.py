@@ -15,7 +15,7 @@ from storetide.functions.stays import is_deep
 from storetide.operators.components import connected_components
 from storetide.operators.neighbours import overlapping_blocks
 from storetide.operators.sessions import as_intervals, extent, merge_intervals, stay_time
-from storetide.plans.probes.health import path_loss
+from storetide.plans.probes.calibration import path_loss
 from storetide.plans.records import in_shops, sightings_in
 from storetide.rules import VISIT_GAP
 from storetide.sources.scratch import stash

@@ -6,14 +6,13 @@ from pyspark.sql import functions as F
 from storetide.operators.coincidence import recurring_pairs
 from storetide.operators.components import connected_components
 from storetide.operators.joins import join_back
-from storetide.plans.records import entries_in, load_records
+from storetide.plans.records import entry_intervals, load_records
 from storetide.rules import MINUTE
 
 
 def companions(records: DataFrame, tolerance: int = MINUTE, min_days: int = 3) -> DataFrame:
     """Pairs of macs that entered and left a shop within ``tolerance`` of each other on ``min_days`` dates."""
-    entries = entries_in(records).withColumn("out_time", F.col("in_time") + F.col("stay_time"))
-    return recurring_pairs(entries, tolerance, min_days)
+    return recurring_pairs(entry_intervals(records), tolerance, min_days)
 
 
 def parties(pairs: DataFrame) -> DataFrame:

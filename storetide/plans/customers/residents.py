@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.clock import day_to_date
-from storetide.functions.stays import STAY_TOTALS, stay_rates, stay_totals
+from storetide.functions.stays import STAY_TOTALS, stay_rates
 from storetide.operators.joins import join_back
-from storetide.plans.records import entries_in, load_records
+from storetide.plans.records import device_days, entries_in, load_records
 from storetide.rules import HOUR
 
 LONG_DAY = 3 * HOUR
@@ -19,7 +19,7 @@ MIN_LONG_DAYS = 5
 def residents(records: DataFrame, long_day: int = LONG_DAY, min_days: int = MIN_LONG_DAYS) -> DataFrame:
     """Per shop and resident: its long days, its total stay, and that stay's share of the shop's."""
     devices = (
-        _device_days(records)
+        device_days(records)
         .groupBy("shop_id", "mac")
         .agg(F.count_if(F.col("stay_sum") >= long_day).alias("long_days"), F.sum("stay_sum").alias("total_stay"))
     )
@@ -33,7 +33,7 @@ def days_without_residents(records: DataFrame, long_day: int = LONG_DAY, min_day
     long_days = F.count_if(F.col("stay_sum") >= long_day).over(Window.partitionBy("shop_id", "mac"))
     is_guest = F.col("long_days") < min_days
     return (
-        _device_days(records)
+        device_days(records)
         .withColumn("long_days", long_days)
         .groupBy("day")
         .agg(
@@ -51,10 +51,6 @@ def days_without_residents(records: DataFrame, long_day: int = LONG_DAY, min_day
     )
 
 
-def _device_days(records: DataFrame) -> DataFrame:
-    return entries_in(records).groupBy("shop_id", "mac", "day").agg(*stay_totals())
-
-
 def resident_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The devices that spend hours in a shop day after day: staff phones and fixed equipment."""
     return residents(load_records(spark, data_dir))

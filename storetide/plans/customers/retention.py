@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storetide.functions import sums
 from storetide.functions.clock import day_to_date, monday_of
 from storetide.operators.buckets import latest
 from storetide.operators.series import fill_gaps
 from storetide.plans.records import entry_rows, load_records
+from storetide.sources.tables import read_table
 
 _WINDOW_DAYS = (1, 7, 30)
 
@@ -86,6 +88,30 @@ def lifecycle(records: DataFrame) -> DataFrame:
     )
 
 
+def time_to_return(records: DataFrame, shops: DataFrame) -> DataFrame:
+    """Per line of trade, the share of customers who are back in the same shop within so many ``days``.
+
+    A mean cycle leaves out everyone who has not come back yet. This Kaplan-Meier estimate counts them
+    as ``at_risk`` for as long as the data could have shown their return.
+    """
+    daily = entry_rows(records).select("shop_id", "mac", "day")
+    by_days = Window.partitionBy("category").orderBy("days")
+    return (
+        daily.distinct()
+        .withColumn("next_day", F.lead("day").over(Window.partitionBy("shop_id", "mac").orderBy("day")))
+        .withColumn("days", F.coalesce("next_day", latest(daily, "day")) - F.col("day"))
+        .groupBy("shop_id", "days")
+        .agg(F.count("*").alias("ended"), F.count("next_day").alias("returned"))
+        .join(shops.where(F.col("category").isNotNull()), "shop_id")
+        .groupBy("category", "days")
+        .agg(*sums("ended", "returned"))
+        .withColumn("at_risk", F.sum("ended").over(Window.partitionBy("category").orderBy(F.desc("days"))))
+        .where(F.col("returned") > 0)
+        .withColumn("share_back", 1 - F.product(1 - F.col("returned") / F.col("at_risk")).over(by_days))
+        .select("category", "days", "at_risk", "returned", "share_back")
+    )
+
+
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of the customers first seen in each week, the share that comes back in each later week."""
     return cohorts(load_records(spark, data_dir))
@@ -99,3 +125,8 @@ def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_lifecycle_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each shop's weekly customers as new, retained or won back, and how many stayed away."""
     return lifecycle(load_records(spark, data_dir))
+
+
+def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon customers come back to a shop in each line of trade, allowing for those who haven't yet."""
+    return time_to_return(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetide.functions import sums
-from storetide.functions.clock import floor_div
+from storetide.functions.clock import day_to_date, epoch_day, floor_div
 from storetide.operators.neighbours import with_previous
 from storetide.operators.pagerank import pagerank
-from storetide.plans.records import entries_in, entry_rows, load_records
+from storetide.operators.sessions import merge_intervals
+from storetide.plans.records import entries_in, entry_intervals, entry_rows, load_records
 from storetide.rules import MINUTE
 from storetide.sources.scratch import stash
 from storetide.sources.tables import read_table
@@ -48,6 +49,21 @@ def shared_customers(records: DataFrame, shops: DataFrame) -> DataFrame:
     )
 
 
+def trips(records: DataFrame, shops: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
+    """Per mall and date, its trips: runs of a mac's entries with at most ``max_pause`` between two stops."""
+    stops = entry_intervals(records).join(shops.where(F.col("mall_id").isNotNull()), "shop_id")
+    return (
+        merge_intervals(stops.withColumn("stops", F.lit(1)), ["mall_id", "mac"], max_pause, totals=["stops"])
+        .groupBy("mall_id", day_to_date(epoch_day("in_time")).alias("visit_date"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.count_if(F.col("stops") > 1).alias("multi_stop_trips"),
+            F.avg("stops").alias("avg_stops"),
+            F.avg("stay_time").alias("avg_trip_seconds"),
+        )
+    )
+
+
 def arrivals(records: DataFrame) -> DataFrame:
     """Per entry: mac, to_shop, and the from_shop and seconds since the mac's previous entry that day."""
     ordered = with_previous(entries_in(records), ["mac", "day"], ["in_time", "shop_id"], floor_div("in_time", MINUTE))
@@ -95,6 +111,11 @@ def shop_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared_customers(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))
 
 
+def mall_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each mall's daily shopping trips, how long they last and how many stops they make."""
+    return trips(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))
+
+
 def shop_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where customers go next: their moves from one shop to another on the same day."""
     return transitions(load_records(spark, data_dir))

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from storetide.functions.clock import floor_div
 from storetide.operators.neighbours import overlapping_blocks
 from storetide.operators.ranking import top_per_group
 from storetide.operators.trilateration import best_fit
@@ -87,6 +88,15 @@ def positions(ranged: DataFrame, probes: DataFrame, min_probes: int = 3) -> Data
     )
 
 
+def heat(located: DataFrame, cell_m: int = 2, max_misfit_m: float = 3) -> DataFrame:
+    """Per shop and square of its floor plan, the ``fixes`` and distinct macs among the positions that fit well."""
+    return (
+        located.where(F.col("misfit_m") <= max_misfit_m)
+        .groupBy("shop_id", floor_div("x_m", cell_m).alias("cell_x"), floor_div("y_m", cell_m).alias("cell_y"))
+        .agg(F.count("*").alias("fixes"), F.count_distinct("mac").alias("devices"))
+    )
+
+
 def zone_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that devices spend in each zone of each shop."""
     return dwell_times(zone_track(*_ranges_and_probes(spark, data_dir)))
@@ -102,5 +112,10 @@ def device_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions(*_ranges_and_probes(spark, data_dir))
 
 
+def floor_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often devices were located in each two-metre square of each shop's floor."""
+    return heat(device_positions(spark, data_dir))
+
+
 def _ranges_and_probes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return ranged_sightings_in(read_table(spark, data_dir, "probe_log")), read_table(spark, data_dir, "probes")

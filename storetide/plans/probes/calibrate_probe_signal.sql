@@ -1,16 +1,10 @@
 -- The least-squares line of each probe, with its residuals worked out one by one.
-WITH measured AS (
-    SELECT probe_id, TRY_CAST(rssi AS INTEGER) AS y, log10(greatest(TRY_CAST(range_m AS INTEGER), 1)) AS x
-    FROM probe_log
-    WHERE probe_id <> '' AND regexp_full_match(rssi, '-?[0-9]{1,9}')
-      AND regexp_full_match(range_m, '[0-9]{1,9}') AND TRY_CAST(range_m AS INTEGER) >= 1
-),
-fits AS (
+WITH fits AS (
     SELECT probe_id, count(*) AS points, regr_intercept(y, x) AS intercept, regr_slope(y, x) AS slope
-    FROM measured
+    FROM signal_points
     GROUP BY probe_id
     HAVING count(*) >= 10 AND count(DISTINCT x) >= 2
 )
 SELECT probe_id, points, intercept, slope, sqrt(avg(pow(y - intercept - slope * x, 2))) AS rmse
-FROM fits JOIN measured USING (probe_id)
+FROM fits JOIN signal_points USING (probe_id)
 GROUP BY ALL

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from storetide.functions.clock import day_to_date, epoch_day, floor_to
 from storetide.functions.fields import is_epoch
 from storetide.functions.macs import hex_digits, mac_kind
-from storetide.plans.records import load_sightings
-from storetide.rules import HOUR
+from storetide.plans.records import entry_rows, load_records, load_sightings
+from storetide.rules import HOUR, MINUTE
 from storetide.sources.tables import read_table
 
 
@@ -41,6 +41,19 @@ def address_kinds(sightings: DataFrame) -> DataFrame:
     )
 
 
+def city_clashes(records: DataFrame, shops: DataFrame, period: int = 15 * MINUTE) -> DataFrame:
+    """Per mac that has any, the clock periods in which it entered shops of two cities, which no one phone can."""
+    return (
+        entry_rows(records)
+        .join(shops.where(F.col("city").isNotNull()), "shop_id")
+        .groupBy("mac", floor_to("in_time", period).alias("time"))
+        .agg((F.min("city") < F.max("city")).alias("is_clash"))
+        .where("is_clash")
+        .groupBy("mac")
+        .agg(F.count("*").alias("clashes"), F.min("time").alias("first_clash"), F.max("time").alias("last_clash"))
+    )
+
+
 def footfall_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly footfall on a grid of hundredths of a degree, from the positions in the uploads."""
     return grid_footfall(read_table(spark, data_dir, "probe_uploads"))
@@ -49,3 +62,8 @@ def footfall_map(spark: SparkSession, data_dir: str) -> DataFrame:
 def random_mac_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """The part of daily footfall that is randomised addresses, which inflate the count of new visitors."""
     return address_kinds(load_sightings(spark, data_dir))
+
+
+def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses that turn up in two cities at once, and so stand for several phones rather than one regular."""
+    return city_clashes(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))

@@ -1,14 +1,13 @@
-"""Outages, delays and signal calibration, so that a faulty probe isn't read as an empty shop."""
+"""Outages and delays, so that a faulty probe isn't read as an empty shop."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.clock import epoch_seconds
-from storetide.functions.fields import is_filled, is_sighting
+from storetide.functions.fields import is_sighting
 from storetide.operators.buckets import earliest, latest
 from storetide.operators.ranking import cumulative_histogram, quantile, rows_where
 from storetide.operators.sessions import as_intervals, condense
-from storetide.plans.records import typed
 from storetide.rules import HOUR, MAX_DELAY
 from storetide.sources.tables import read_table
 
@@ -55,30 +54,6 @@ def daily_health(log: DataFrame, probes: DataFrame, max_delay: int = MAX_DELAY)
     )
 
 
-def path_loss(log: DataFrame, min_points: int = 10) -> DataFrame:
-    """Per probe, the least-squares line ``rssi = intercept + slope * log10(range_m)`` and its ``rmse``.
-
-    The fit needs only running moments, which combine before the shuffle.
-    """
-    distance = F.log10("range_m")
-    return (
-        typed(log)
-        .where(is_filled("probe_id") & F.col("rssi").isNotNull() & (F.col("range_m") >= 1))
-        .groupBy("probe_id")
-        .agg(
-            F.count("*").alias("points"),
-            F.regr_intercept("rssi", distance).alias("intercept"),
-            F.regr_slope("rssi", distance).alias("slope"),
-            F.var_pop("rssi").alias("variance"),
-            F.covar_pop("rssi", distance).alias("covariance"),
-            (F.min("range_m") < F.max("range_m")).alias("has_spread"),
-        )
-        .where((F.col("points") >= min_points) & F.col("has_spread"))
-        .withColumn("rmse", F.expr("sqrt(greatest(variance - slope * covariance, 0))"))
-        .select("probe_id", "points", "intercept", "slope", "rmse")
-    )
-
-
 def probe_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods of more than two hours in which a probe uploaded nothing."""
     return silences(read_table(spark, data_dir, "probe_uploads"), read_table(spark, data_dir, "probes"))
@@ -87,8 +62,3 @@ def probe_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def probe_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, unusable rows and delivery delay of each probe on each day."""
     return daily_health(read_table(spark, data_dir, "probe_log"), read_table(spark, data_dir, "probes"))
-
-
-def calibrate_probe_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each probe's loss of signal over distance, which makes strengths comparable between probes."""
-    return path_loss(read_table(spark, data_dir, "probe_log"))

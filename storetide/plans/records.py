@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from storetide.functions.clock import epoch_day, epoch_seconds
 from storetide.functions.fields import is_distance, is_sighting, whole_number
-from storetide.functions.stays import is_entry
+from storetide.functions.stays import is_entry, stay_totals
 from storetide.sources.tables import read_table
 
 SIGHTING_COLUMNS = ("probe_id", "mac", "t", "rssi", "range_m")
@@ -57,6 +57,16 @@ def entries_in(records: DataFrame) -> DataFrame:
     return longest.withColumn("day", epoch_day("in_time"))
 
 
+def entry_intervals(records: DataFrame) -> DataFrame:
+    """The entries with the ``out_time`` that follows from their stay, whatever end was stored."""
+    return entries_in(records).withColumn("out_time", F.col("in_time") + F.col("stay_time"))
+
+
+def device_days(records: DataFrame) -> DataFrame:
+    """The stay totals of the entries of each shop_id, mac and day."""
+    return entries_in(records).groupBy("shop_id", "mac", "day").agg(*stay_totals())
+
+
 def load_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sightings in a data folder's probe log."""
     return sightings_in(read_table(spark, data_dir, "probe_log"))

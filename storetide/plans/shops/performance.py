@@ -8,6 +8,7 @@ from storetide.functions.stays import is_bounce, is_deep, is_entry
 from storetide.operators.ranking import cumulative_histogram, quantile, rows_where, top_per_group
 from storetide.operators.sessions import sessionize
 from storetide.plans.records import entries_in, load_records, load_shop_sightings
+from storetide.plans.shops.flow import weekly_flow
 from storetide.rules import VISIT_GAP
 from storetide.sources.tables import read_table
 
@@ -48,13 +49,7 @@ def stay_profile(records: DataFrame) -> DataFrame:
 
 def best_entry_rates(records: DataFrame, flow: DataFrame, shops: DataFrame, count: int = 3) -> DataFrame:
     """Per city and week, the ``count`` shops with the most entries per passer-by."""
-    passing = (
-        flow.groupBy("shop_id", "flow_time")
-        .agg(F.max("num").alias("num"))
-        .groupBy("shop_id", monday_of(epoch_day("flow_time")).alias("week"))
-        .agg(F.sum("num").alias("flow"))
-        .where(F.col("flow") > 0)
-    )
+    passing = weekly_flow(flow).where(F.col("flow") > 0)
     entering = entries_in(records).groupBy("shop_id", monday_of("day").alias("week")).agg(F.count("*").alias("entries"))
     rates = (
         passing.join(entering, ["shop_id", "week"], "left")

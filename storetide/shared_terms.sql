@@ -17,6 +17,12 @@ zone_seconds AS (
     WHERE zone_name IS NOT NULL AND regexp_full_match(range_m, '[0-9]{1,9}')
     QUALIFY row_number() OVER (PARTITION BY shop_id, mac, t ORDER BY TRY_CAST(range_m AS INTEGER), probe_id) = 1
 ),
+signal_points AS (
+    SELECT probe_id, TRY_CAST(rssi AS INTEGER) AS y, log10(greatest(TRY_CAST(range_m AS INTEGER), 1)) AS x
+    FROM probe_log
+    WHERE probe_id <> '' AND regexp_full_match(rssi, '-?[0-9]{1,9}')
+      AND regexp_full_match(range_m, '[0-9]{1,9}') AND TRY_CAST(range_m AS INTEGER) >= 1
+),
 parsed_lines AS (
     SELECT line_id, file_name, line_text, coalesce(json_type(parsed) = 'OBJECT', false) AS is_object,
            parsed ->> '$.tanzhen_id' AS probe_id, parsed ->> '$.mac' AS mac, parsed ->> '$.time' AS seen_time,

@@ -2,6 +2,8 @@
 
 from collections import defaultdict
 
+import numpy as np
+
 
 def merged(intervals, gap):
     """Intervals that overlap or lie at most ``gap`` apart, joined: [start, end, how many]."""
@@ -29,3 +31,14 @@ def grouped(pairs):
     for key, value in pairs:
         groups[key].append(value)
     return groups
+
+
+def exact_pagerank(nodes, links, damping=0.85):
+    """The scores of the nodes, from solving the whole linear system."""
+    moves = np.zeros((len(nodes), len(nodes)))
+    for source, target, weight in links:
+        moves[nodes.index(source), nodes.index(target)] += weight
+    moves[moves.sum(axis=1) == 0] = 1
+    steps = (moves / moves.sum(axis=1, keepdims=True)).T
+    restart = np.full(len(nodes), (1 - damping) / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * steps, restart)))

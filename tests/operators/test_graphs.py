@@ -3,11 +3,11 @@
 import random
 from itertools import pairwise
 
-import numpy as np
 import pytest
 
 from storetide.operators.components import connected_components
 from storetide.operators.pagerank import pagerank
+from tests.brute_force import exact_pagerank
 from tests.builders import frame
 from tests.support import rows_of
 
@@ -16,16 +16,6 @@ def components(links):
     return dict(rows_of(connected_components(frame("a int, b int", links), "a", "b"), "node", "root"))
 
 
-def exact_pagerank(nodes, links, damping=0.85):
-    moves = np.zeros((len(nodes), len(nodes)))
-    for source, target, weight in links:
-        moves[nodes.index(source), nodes.index(target)] += weight
-    moves[moves.sum(axis=1) == 0] = 1
-    steps = (moves / moves.sum(axis=1, keepdims=True)).T
-    restart = np.full(len(nodes), (1 - damping) / len(nodes))
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - damping * steps, restart)))
-
-
 def test_a_long_chain_in_any_order_is_one_component():
     chain = random.Random(2).sample(range(300), 300)
     assert components(list(pairwise(chain))) == dict.fromkeys(chain, 0)

@@ -9,8 +9,8 @@ import pytest
 
 from storetide.plans.movement import between_shops, in_shop
 from storetide.rules import DAY
+from tests.brute_force import exact_pagerank, grouped
 from tests.builders import frame, table
-from tests.operators.test_graphs import exact_pagerank
 from tests.support import rows_of
 
 RANGED = "probe_id string, mac string, t bigint, range_m int"
@@ -54,6 +54,14 @@ def test_a_position_needs_three_placed_probes_and_takes_each_ones_smallest_range
     assert (row.t, row.n_probes, row.misfit_m) == (0, 3, pytest.approx(0, abs=1e-3))
 
 
+def test_the_heat_map_counts_the_positions_that_fit_well(spark, odd_dir):
+    located = in_shop.device_positions(spark, odd_dir).collect()
+    cells = grouped(((row.shop_id, row.x_m // 2, row.y_m // 2), row.mac) for row in located if row.misfit_m <= 3)
+    assert 0 < sum(map(len, cells.values())) < len(located)
+    expected = sorted((*cell, len(macs), len(set(macs))) for cell, macs in cells.items())
+    assert rows_of(in_shop.floor_heatmap(spark, odd_dir)) == expected
+
+
 def test_a_route_that_spans_days_stays_whole():
     zones = [random.Random(t).choice("abc") for t in range(1000)]
     seconds = [(1, "a", n * 300, zone) for n, zone in enumerate(zones)]
