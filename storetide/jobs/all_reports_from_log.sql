@@ -21,7 +21,8 @@ FROM v JOIN heard ON time = in_time - (in_time - origin) % 60
 WHERE stay_time > 0
 GROUP BY time, flow
 UNION ALL
-SELECT 'bounce', in_time - (in_time - origin) % 300, count(*) FILTER (stay_time <= 180), avg((stay_time <= 180)::INTEGER)
+SELECT 'bounce', in_time - (in_time - origin) % 300,
+       count(*) FILTER (stay_time <= 180), avg((stay_time <= 180)::INTEGER)
 FROM v
 GROUP BY 2
 UNION ALL

@@ -15,5 +15,7 @@ SELECT shop_id, mac, min(lo) AS in_time, max(hi) AS out_time, max(hi) - min(lo)
        CASE WHEN NOT bool_or(is_stored) THEN 'inserted'
             WHEN list_contains(list([lo, hi]) FILTER (is_stored), [min(lo), max(hi)]) THEN 'kept'
             ELSE 'updated' END AS change_kind
-FROM (SELECT *, count(*) FILTER (lo > reached + 300) OVER (PARTITION BY shop_id, mac ORDER BY lo) AS visit FROM reaching)
+FROM (
+    SELECT *, count(*) FILTER (lo > reached + 300) OVER (PARTITION BY shop_id, mac ORDER BY lo) AS visit FROM reaching
+)
 GROUP BY shop_id, mac, visit

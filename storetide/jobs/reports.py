@@ -25,7 +25,7 @@ def run_day_report(
     bounce: int = BOUNCE_STAY,
     deep: int = DEEP_STAY,
 ) -> DataFrame:
-    """Write the ``day`` report of a visit table."""
+    """Write a visit table's daily rates, mean stay, new and returning customers and visits to ``day``."""
     figures = daily.day_figures(read_visits(spark, visits_path), width=width, closed=closed, bounce=bounce, deep=deep)
     return publish_report(daily.as_day_report(figures), f"{output_dir}/day")
 
@@ -33,7 +33,7 @@ def run_day_report(
 def run_entry_rate_report(
     spark: SparkSession, visits_path: str, flow_path: str, output_dir: str, closed: bool = True
 ) -> DataFrame:
-    """Write the ``entry`` report of a visit table against a flow table on the same minutes."""
+    """Write each minute's entries, and their share of a flow table on the same minutes, to ``entry``."""
     entries = intraday.entry_counts(read_visits(spark, visits_path), closed=closed)
     rates = intraday.entry_rate(entries, intraday.pooled_flow(read_flow(spark, flow_path)))
     return publish_report(rates.drop("flow"), f"{output_dir}/entry")
@@ -47,7 +47,7 @@ def run_bounce_report(
     closed: bool = True,
     bounce: int = BOUNCE_STAY,
 ) -> DataFrame:
-    """Write the ``bounce`` report of a visit table."""
+    """Write the arrivals of each five minutes, and how many of them left again at once, to ``bounce``."""
     report = intraday.bounces(read_visits(spark, visits_path), width, closed, bounce)
     return publish_report(report, f"{output_dir}/bounce")
 
@@ -55,13 +55,13 @@ def run_bounce_report(
 def run_departure_report(
     spark: SparkSession, visits_path: str, output_dir: str, width: int = FIVE_MINUTES, closed: bool = True
 ) -> DataFrame:
-    """Write the ``departure`` report of a visit table."""
+    """Write the number of visits that end in each five minutes to ``departure``."""
     report = intraday.departures(read_visits(spark, visits_path), width, closed)
     return publish_report(report, f"{output_dir}/departure")
 
 
 def run_flow_report(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:
-    """Write the ``flow`` table measured from log files."""
+    """Write the number of devices that log files show in each minute to ``flow``."""
     return publish_flow(accepted_lines(screen_log(spark, log_path)), output_dir)
 
 

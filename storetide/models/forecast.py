@@ -52,7 +52,8 @@ def week_ahead(records: DataFrame, holdout_days: int = 0, half_life_days: float
         .withColumns({"level": recent_mean(shop), "pattern": recent_mean(weekday) - recent_mean(shop)})
         .withColumn("forecast", F.greatest(F.pow(predicted, 2) - _ANSCOMBE, F.lit(0)))
         .where(~is_past & F.col("level").isNotNull())
-        .select("shop_id", day_to_date("day").alias("visit_date"), F.col("entries").alias("actual"), "naive", "forecast")
+        .withColumnRenamed("entries", "actual")
+        .select("shop_id", day_to_date("day").alias("visit_date"), "actual", "naive", "forecast")
     )
 
 

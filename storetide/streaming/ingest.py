@@ -20,10 +20,10 @@ _LINE = f"{_UNIQUE_SIGHTING}, rssi int, range_m int, file_name string, fault str
 
 
 def start_ingest(log_files: DataFrame, output_dir: str, every: str | None = None) -> list[StreamingQuery]:
-    """Append the lines from ``watch_log`` to ``lines``: sightings typed, other non-blank lines with their text.
+    """Append log files to ``lines`` as they land: sightings typed, other non-blank lines with their text.
 
-    Accepted and quarantined lines are two partitions of one table, so that a line is parsed once and
-    a single commit covers both.
+    ``log_files`` comes from ``watch_log``. Accepted and quarantined lines are two partitions of one table,
+    so that a line is parsed once and a single commit covers both.
     """
     accepted = F.col("fault").isNull()
     rows = typed(log_files.where(F.trim("line_text") != "")).select(

@@ -29,7 +29,7 @@ from storetide.streaming.sinks import append_to, checkpoint_of, last_batch, main
 def start_visits(
     log: DataFrame, output_dir: str, every: str | None = None, gap: int = VISIT_GAP, max_delay: int = MAX_DELAY
 ) -> list[StreamingQuery]:
-    """Append finished visits to ``visits``."""
+    """Append each visit to ``visits`` once it is over, and the sightings that came too late to ``untimely``."""
     return [
         append_to(_finished_visits(log, gap, max_delay), f"{output_dir}/visits", every),
         set_aside_untimely(log, output_dir, max_delay, every),

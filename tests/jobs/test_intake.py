@@ -10,10 +10,12 @@ MAC = "a4:00:00:00:00:0f"
 
 
 def test_cleaned_uploads_are_log_lines_and_rejects_say_why(tmp_path):
-    readings = [("A4-00-00-00-00-0F", "7", "-60", "3m"), (MAC, "007", "-60", ""), ("a4", "7", "", ""), (MAC, "", "", "")]
-    uploads = [(1, "p1", at(0), None, [*readings, None]), (1, "p1", at(9), None, [(MAC, "8", "", "")]), (2, "p1", at(0))]
-    run_upload_cleaning(table("probe_uploads", uploads), str(tmp_path))
-    assert written_lines(tmp_path / "log") == [f'{{"tanzhen_id":"p1","mac":"{MAC}","time":"7","rssi":"-60","range":null}}']
+    usable = [("A4-00-00-00-00-0F", "7", "-60", "3m"), (MAC, "007", "-60", "")]
+    unusable = [("a4", "7", "", ""), (MAC, "", "", ""), None]
+    first, retry = (1, "p1", at(0), None, usable + unusable), (1, "p1", at(9), None, [(MAC, "8", "", "")])
+    run_upload_cleaning(table("probe_uploads", [retry, first, (2, "p1", at(0))]), str(tmp_path))
+    (line,) = written_objects(tmp_path / "log")
+    assert line == {"tanzhen_id": "p1", "mac": MAC, "time": "7", "rssi": "-60", "range": None}
     rejects = sorted((row["upload_id"], row["reason"]) for row in written_objects(tmp_path / "quarantine"))
     assert rejects == [(1, "bad_mac"), (1, "bad_time"), (1, "no_reading")]
 

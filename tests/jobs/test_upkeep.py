@@ -39,7 +39,7 @@ def test_nightly_loads_survive_a_stop_and_a_replay(spark, odd_dir, tmp_path, run
 
 
 def test_a_late_visit_turns_a_later_days_new_customer_into_a_returning_one(tmp_path):
-    records = [record("a", MONDAY + DAY, 60, loaded=1), record("a", MONDAY, 60, loaded=2), record("a", MONDAY, 0, loaded=3)]
+    records = [record("a", DAY, 60, loaded=1), record("a", 0, 60, loaded=2), record("a", 0, 0, loaded=3)]
 
     def new_and_old(loads):
         report = nightly.run_shop_days(table("visit_records", records[:loads]), str(tmp_path))
@@ -82,7 +82,8 @@ def test_loads_in_any_order_and_their_change_sets_give_the_visits_of_the_whole_l
 def test_a_load_is_applied_once_and_none_is_skipped(tmp_path):
     changes = rows_of(run_repair(probe_log(a=[1, 2]), str(tmp_path), load_no=1))
     written = files_in(tmp_path)
-    assert rows_of(run_repair(probe_log(a=[1, 2]), str(tmp_path), load_no=1)) == changes == [("a", 1, "insert", None, 2)]
+    assert rows_of(run_repair(probe_log(a=[1, 2]), str(tmp_path), load_no=1)) == changes
+    assert changes == [("a", 1, "insert", None, 2)]
     with pytest.raises(ValueError, match="next load is 2"):
         run_repair(probe_log(a=[3]), str(tmp_path), load_no=3)
     assert files_in(tmp_path) == written

@@ -70,7 +70,8 @@ def test_what_happens_after_the_cut_does_not_change_a_chance():
 
     def scored(returning):
         later = [record(mac, MONDAY + 70 * DAY, 60) for mac in returning]
-        return return_chances(table("visit_records", past + later + UNUSABLE), holdout_days=14).orderBy("mac").toPandas()
+        records = table("visit_records", past + later + UNUSABLE)
+        return return_chances(records, holdout_days=14).orderBy("mac").toPandas()
 
     regulars, nobody = scored(mac for mac in rates if rates[mac] > 0.1), scored(["stranger"])
     assert area_under_curve(regulars) > 0.95 and not nobody.returned.any()

@@ -119,9 +119,9 @@ def _uploads(rng, log):
 
 def _visit_records(rng):
     """Seven weeks with empty days, a rush, a resident, and a chain of companions who arrive at midnight."""
-    days = [day for day in range(50) if day not in (9, 10, 11)]
+    days, shop_ids = [day for day in range(50) if day not in (9, 10, 11)], [1, 1, 2, 3, 4, 5, 77]
     stays = [(_mac(rng), rng.choice(days), rng.randrange(-8, 9) * 300 + rng.choice([0, 0, 1, 60])) for _ in range(1200)]
-    stays = [(*stay, _mostly(rng, rng.choice(STAYS), [-50, 3 * DAY]), rng.choice([1, 1, 2, 3, 4, 5, 77])) for stay in stays]
+    stays = [(*stay, _mostly(rng, rng.choice(STAYS), [-50, 3 * DAY]), rng.choice(shop_ids)) for stay in stays]
     stays += [(f"rush-{n}", 44, 9000 + n * 200, 30, 2) for n in range(40)]
     stays += [(f"rare-{n}", rng.choice(days), 40_000, 500 + n * 100, 3) for n in range(25) for _ in range(2)]
     stays += [("staff", day, 30_000 + part * 6000, 5400, 4) for day in range(5) for part in range(2)]
@@ -130,16 +130,17 @@ def _visit_records(rng):
     for mac, day, second, stay, shop_id in stays:
         in_time = MONDAY + day * DAY + second
         for stated in _mostly(rng, [stay], [[stay, stay], [stay, rng.choice(STAYS)]]):
-            times = _mostly(rng, in_time, [None]), _mostly(rng, in_time + stated, [None]), _mostly(rng, stated, [None, 7])
-            times = times if mac in [PLACEHOLDER_MAC, *MACS] else (in_time, in_time + stated, stated)
+            sound = in_time, in_time + stated, stated
+            damaged = [_mostly(rng, value, odd) for value, odd in zip(sound, ([None], [None], [None, 7]))]
+            times = damaged if mac in [PLACEHOLDER_MAC, *MACS] else sound
             rows.append((mac, *times, shop_id, at(MONDAY + (day + rng.choice([1, 1, 1, 2, 30])) * DAY)))
     return _with_repeats(rng, rows)
 
 
 def _flow(rng, records):
     minutes = [(in_time // 60 * 60, shop_id) for _, in_time, _, _, shop_id, _ in records if in_time]
-    counts = [0, None, 1, 5, 9, 30]
-    return [(time - _mostly(rng, 0, [1, 59]), rng.choice(counts), shop_id) for time, shop_id in rng.choices(minutes, k=1500)]
+    stated, counts = rng.choices(minutes, k=1500), [0, None, 1, 5, 9, 30]
+    return [(time - _mostly(rng, 0, [1, 59]), rng.choice(counts), shop_id) for time, shop_id in stated]
 
 
 def _event(rng):

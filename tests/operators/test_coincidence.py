@@ -28,7 +28,8 @@ def all_pairs(visits, tolerance, min_days):
 def test_pairs_around_midnight_do_not_depend_on_what_counts_as_a_crowd(crowd_size, min_days):
     rng = random.Random(8)
     macs = [f"mac{n}" for n in range(24)] + ["everywhere"] * 12
-    starts = sorted({(rng.choice(macs), rng.randrange(2), rng.randrange(6) * DAY + rng.randrange(-9, 10) * 20) for _ in range(500)})
+    times = [day * DAY + offset for day in range(6) for offset in range(-180, 181, 20)]
+    starts = sorted({(rng.choice(macs), rng.randrange(2), rng.choice(times)) for _ in range(500)})
     visits = [(*start, start[2] + rng.choice([1, 60, 61, 120, 121, 400])) for start in starts]
     expected = all_pairs(visits, 60, min_days)
     assert len(expected) > 50

@@ -27,7 +27,8 @@ def test_a_visit_is_written_once_no_timely_sighting_can_extend_it(spark, tmp_pat
     assert receive(10_600, a=[10_000, 10_600]) == []
     assert receive(13_900, a=[10_300], late=[10_299]) == []
     assert receive(20_000, b=[20_000]) == [("a", 10_000, 10_600, 600)]
-    assert rows_of(live_visits.read_live_visits(spark, output)) == [("a", 10_000, 10_600, 600), ("b", 20_000, 20_000, 0)]
+    with_open_ones = live_visits.read_live_visits(spark, output)
+    assert rows_of(with_open_ones) == [("a", 10_000, 10_600, 600), ("b", 20_000, 20_000, 0)]
     assert rows_of(spark.read.parquet(f"{output}/untimely"), "mac", "t") == [("late", 10_299)]
 
 

@@ -71,8 +71,8 @@ def skewed_dir(spark, large_dir, tmp_path_factory):
     for name in TABLES:
         rows = read_table(spark, large_dir, name)
         if name in ORDERED_BY_KEY.values():
-            is_hot = F.pmod(F.xxhash64(*rows.columns), 3) == 0
-            rows = rows.withColumns({key: F.when(is_hot, hot[key]).otherwise(rows[key]) for key in hot.keys() & rows.columns})
+            is_hot, keys = F.pmod(F.xxhash64(*rows.columns), 3) == 0, hot.keys() & rows.columns
+            rows = rows.withColumns({key: F.when(is_hot, hot[key]).otherwise(rows[key]) for key in keys})
         rows.write.parquet(f"{folder}/{name}.parquet")
     return str(folder)
 
