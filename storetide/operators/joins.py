@@ -1,8 +1,14 @@
-"""Joining a per-key aggregate back to the rows it came from."""
+"""Joins of many rows to one row per key that stay spread out when a key is hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The most that ``join_register`` broadcasts, measured as JSON text.
+BROADCAST_BYTES = 32 * 2**20
+
+_LANES = 64
 
 
 def join_back(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
@@ -13,3 +19,17 @@ def join_back(rows: DataFrame, per_key: DataFrame, on: str | Sequence[str], how:
     is small enough to be broadcast instead is left to Spark, which by then has measured it.
     """
     return rows.join(per_key.hint("rebalance"), on, how)
+
+
+def join_register(rows: DataFrame, register: DataFrame, on: str, how: str = "inner") -> DataFrame:
+    """Join a register to the rows of a stream, for which Spark neither measures sizes nor splits hot keys.
+
+    The register is measured here and broadcast if it is small. Otherwise it is copied to a number of
+    lanes and each input partition takes one, which also spreads exact copies of one row.
+    """
+    size = register.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    if (size or 0) <= BROADCAST_BYTES:
+        return rows.join(F.broadcast(register), on, how)
+    in_every_lane = register.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    in_own_lane = rows.withColumn("lane", F.spark_partition_id() % _LANES)
+    return in_own_lane.join(in_every_lane.hint("merge"), [on, "lane"], how).drop("lane")

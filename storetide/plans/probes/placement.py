@@ -28,8 +28,10 @@ def likely_shops(sightings: DataFrame, probes: DataFrame) -> DataFrame:
     )
     return (
         heard.join(probes.where(F.col("shop_id").isNotNull()), "probe_id", "left_anti")
-        .distinct()
+        .groupBy("mac", "minute")
+        .agg(F.collect_set("probe_id").alias("unplaced"))
         .join(whereabouts, ["mac", "minute"])
+        .withColumn("probe_id", F.explode("unplaced"))
         .groupBy("probe_id", "shop_id")
         .agg(F.count("*").alias("votes"))
         .groupBy("probe_id")

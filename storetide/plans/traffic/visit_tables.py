@@ -23,7 +23,10 @@ def devices_heard(sightings: DataFrame) -> DataFrame:
 
 
 def visits_per_shop(sightings: DataFrame, probes: DataFrame, gap: int = VISIT_GAP) -> DataFrame:
-    """Visits of each mac to each shop, with the probes that heard them and their number in time order."""
+    """Visits of each mac to each shop, with the probes that heard them and their number in time order.
+
+    The log is condensed before it meets the register. A window then holds a row per slot and probe of one shop.
+    """
     keys = ["shop_id", "mac"]
     spans = in_shops(sessions.condense(sessions.as_intervals(sightings), ["mac", "probe_id"], gap), probes)
     return (

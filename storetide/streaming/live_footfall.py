@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storetide.plans.records import in_shops, sightings_in
+from storetide.operators.joins import join_register
+from storetide.plans.records import sightings_in
 from storetide.rules import MAX_DELAY
 from storetide.sources import schemas
 from storetide.sources.keyed_table import CounterTable, KeyedTable
@@ -44,7 +45,12 @@ def start_crowd_gauge(
 ) -> list[StreamingQuery]:
     """Keep each shop's number of distinct macs in windows of 15 minutes that start every five."""
     table, quarter = crowd_table(log.sparkSession, output_dir), F.window("heard_at", "15 minutes", "5 minutes")
-    return [_count_devices(in_shops(timely_sightings(log, max_delay), probes), quarter, table, "devices", every)]
+    in_shops = join_register(timely_sightings(log, max_delay), _shops_of(probes), "probe_id")
+    return [_count_devices(in_shops, quarter, table, "devices", every)]
+
+
+def _shops_of(probes: DataFrame) -> DataFrame:
+    return probes.select("probe_id", "shop_id").dropna()
 
 
 def _count_devices(
@@ -82,7 +88,7 @@ def start_last_seen(
     )
 
     def upsert(batch_id: int, batch: DataFrame) -> None:
-        table.commit(batch_id, probes.join(batch, "probe_id", "right"))
+        table.commit(batch_id, join_register(batch, _shops_of(probes), "probe_id", "left"))
 
     return [maintain(table, newest, upsert, every)]
 

@@ -4,7 +4,7 @@ from storetide.jobs.audit import run_audit
 from storetide.jobs.intake import run_archive, run_upload_cleaning, run_validation
 from storetide.rules import DAY
 from tests.builders import MONDAY, at, log_line, probe_log, record, table
-from tests.support import files_in, rows_of, written_lines, written_objects
+from tests.support import files_in, rows_of, written_objects
 
 MAC = "a4:00:00:00:00:0f"
 

@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from storetide.catalog import sql_statement
+from storetide.operators import joins
 from storetide.sources import schemas
 from storetide.sources.log_files import watch_log
 from storetide.sources.tables import watch_table_at
 from storetide.streaming import ingest, live_footfall, live_visits, replay
 from storetide.streaming.sinks import append_to, await_all
 from tests.builders import at, frame, log_line, probe_log, table, write_lines
-from tests.support import rows_of
+from tests.support import assert_matches_sql, rows_of
 
 
 def test_a_visit_is_written_once_no_timely_sighting_can_extend_it(spark, tmp_path):
@@ -64,6 +66,12 @@ def test_a_table_that_is_ahead_of_its_checkpoint_stops_the_stream_instead_of_los
         await_all(live_footfall.start_minute_footfall(log, str(tmp_path)))
 
 
+@pytest.mark.parametrize("query", [live_footfall.stream_shop_footfall_sliding, live_footfall.stream_last_seen])
+def test_a_register_too_large_to_broadcast_gives_the_same_result(spark, odd_dir, monkeypatch, query):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
+    assert_matches_sql(query(spark, odd_dir), sql_statement(query), odd_dir)
+
+
 def test_when_one_query_fails_the_others_are_stopped(spark, tmp_path):
     lines = watch_log(spark, write_lines(tmp_path / "inbox" / "1.log", [log_line("a", 1)]))
     sound = append_to(lines, f"{tmp_path}/sound", "1 second")
