@@ -1,6 +1,6 @@
 """Folders on any Hadoop-compatible file system."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
 def locate(spark: SparkSession, path: str):
@@ -20,6 +20,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that leaves the marker for ``is_finished``, also on a cluster that has markers turned off."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_finished(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end: the marker is the last thing it writes."""
     return exists(spark, f"{path}/_SUCCESS")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from storetide.sources import schemas
-from storetide.sources.folders import holds_parquet
+from storetide.sources.folders import holds_parquet, marking_writer
 from storetide.sources.scratch import stash
 
 
@@ -30,7 +30,7 @@ def _read_numbers_quoted_or_not(spark: SparkSession, path: str, schema: str) ->
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of an earlier run's output, nulls spelt out, and return them as read back."""
-    rows.write.mode("overwrite").json(path, ignoreNullFields=False)
+    marking_writer(rows).mode("overwrite").json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.functions import sums
-from storetide.sources.folders import children, is_finished
+from storetide.sources.folders import children, is_finished, marking_writer
 from storetide.sources.tables import empty_table
 
 _FOLDER = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]+")
@@ -114,7 +114,7 @@ class KeyedTable:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         typed = [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
         stamped = rows.select(*typed, F.lit(version).cast("bigint").alias("version"), deleted.alias("deleted"))
-        stamped.write.parquet(f"{self.path}/{_prefix(version, kind)}{uuid.uuid4().hex}")
+        marking_writer(stamped).parquet(f"{self.path}/{_prefix(version, kind)}{uuid.uuid4().hex}")
 
     def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
         """Version and path of the finished folders, from the newest back to the last snapshot."""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetide.sources.folders import is_finished
+from storetide.sources.folders import is_finished, marking_writer
 from storetide.sources.schemas import TABLES
 
 
@@ -29,7 +29,7 @@ def watch_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` in place of an earlier run's table, and return them as read back."""
-    rows.write.mode("overwrite").parquet(path)
+    marking_writer(rows).mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

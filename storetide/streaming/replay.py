@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storetide.session import run_together
+from storetide.session import default_settings, run_together
 from storetide.sources.folders import children, make_folder, move, scheme_of
 from storetide.sources.scratch import temporary_folder
 from storetide.streaming.sinks import await_all
@@ -63,6 +63,12 @@ def replay(start: Callable[..., Sequence[StreamingQuery]], *feeds: Feed, deliver
     delivery, so where folders can't be renamed atomically it is stopped for each and resumed after.
     """
     spark = feeds[0].rows.sparkSession
+
+    def start_job(streams: Sequence[DataFrame], every: str | None) -> Sequence[StreamingQuery]:
+        # Deliveries are sized by the cores, and Spark never merges the partitions of a stream's state.
+        with default_settings(spark, {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}):
+            return start(*streams, every=every)
+
     with temporary_folder(spark, "replay") as root:
         folders = [f"{root}/{index}" for index in range(len(feeds))]
         packing = [partial(feed.pack, f"{folder}/packed", deliveries) for feed, folder in zip(feeds, folders)]
@@ -75,9 +81,9 @@ def replay(start: Callable[..., Sequence[StreamingQuery]], *feeds: Feed, deliver
                     if name:
                         move(spark, f"{folder}/packed/{name}", f"{folder}/inbox/{step}")
                 if scheme_of(spark, root) not in _ATOMIC_RENAME:
-                    await_all(start(*streams, every=None))
+                    await_all(start_job(streams, None))
                     continue
-                queries = queries or start(*streams, every="0 seconds")
+                queries = queries or start_job(streams, "0 seconds")
                 for query in queries:
                     query.processAllAvailable()
         finally:

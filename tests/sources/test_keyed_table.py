@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from storetide.session import default_settings
 from storetide.sources.keyed_table import CounterTable, KeyedTable
 from tests.builders import frame
 from tests.support import files_in, rows_of
@@ -48,6 +49,12 @@ def test_a_commit_that_stopped_before_its_marker_does_not_count(stored, tmp_path
     assert rows_of(stored.read()) == [("a", 9), ("b", 2)]
 
 
+def test_a_commit_counts_where_the_cluster_has_markers_turned_off(spark, stored):
+    with default_settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        stored.commit(1, frame(SCHEMA, [("a", 9)]))
+    assert stored.version() == 1
+
+
 def test_a_selective_read_sees_the_newest_rows(stored):
     stored.commit(1, frame(SCHEMA, [("a", 9)]))
     assert rows_of(stored.read(where=F.col("key") == "a")) == [("a", 9)]
