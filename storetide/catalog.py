@@ -123,9 +123,14 @@ _ALL = (
 QUERIES: dict[str, Query] = {query.__name__: query for query in _ALL}
 
 
+def description(function: Callable) -> str:
+    """What a query returns or a job does, as plain text."""
+    return inspect.getdoc(function).replace("``", "'")
+
+
 def purpose(function: Callable) -> str:
-    """What a query returns or a job does, in one line."""
-    return inspect.getdoc(function).splitlines()[0].replace("``", "'")
+    """The first line of the description."""
+    return description(function).splitlines()[0]
 
 
 def sql_statement(query: Query) -> str | None:

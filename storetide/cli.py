@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from storetide import __version__
-from storetide.catalog import QUERIES, purpose
+from storetide.catalog import QUERIES, description, purpose
 from storetide.jobs import audit, extraction, full_run, intake, nightly, reports, visit_upkeep
 from storetide.session import build_session
 from storetide.sources.log_files import watch_log
@@ -97,14 +97,20 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add_command(name: str, described_by: Callable, action: Callable) -> argparse.ArgumentParser:
-        summary, formatter = purpose(described_by), argparse.ArgumentDefaultsHelpFormatter
-        command = commands.add_parser(name, help=summary, description=summary, formatter_class=formatter)
+        command = commands.add_parser(
+            name,
+            help=purpose(described_by),
+            description=description(described_by),
+            formatter_class=argparse.ArgumentDefaultsHelpFormatter,
+        )
         command.set_defaults(action=action)
         return command
 
     add_command("list", _list_queries, _list_queries)
+    describe = add_command("describe", _describe_query, _describe_query)
     query = add_command("query", _run_query, _run_query)
-    query.add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' prints")
+    for command in (describe, query):
+        command.add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' prints")
     sql = add_command("sql", _run_sql, _run_sql)
     sql.add_argument("statement", help="Spark SQL over the tables, sightings, visits, shop_visits and entries")
     for command in (query, sql):
@@ -132,6 +138,11 @@ def _list_queries() -> None:
         print(f"{name:30} {purpose(query)}")
 
 
+def _describe_query(name: str) -> None:
+    """Print what the rows and columns of a named query mean."""
+    print(description(QUERIES[name]))
+
+
 def _run_query(name: str, data_dir: str, output: str | None, file_format: str) -> None:
     """Run a named query over the tables of a data folder."""
     spark = build_session()

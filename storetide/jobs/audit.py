@@ -76,5 +76,9 @@ def run_audit(records: DataFrame, output_dir: str, gap: int = VISIT_GAP) -> Data
 
 
 def audit_visit_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shop, its broken, repeated, contradictory and overlapping stored visits."""
+    """Per shop, its broken, repeated, contradictory and overlapping stored visits.
+
+    One row per shop_id with its n_rows. incomplete, backwards, wrong_stay and repeated count rows;
+    conflicting and too_close count visits.
+    """
     return run_audit(load_records(spark, data_dir), fresh_folder(spark, "audit"))

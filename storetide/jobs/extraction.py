@@ -66,12 +66,20 @@ def run_extraction(
 
 
 def extract_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit table built from the raw log files."""
+    """The visit table built from the raw log files.
+
+    One row per visit of a mac, with in_time, out_time and stay_time, as read back from the written table.
+    Lines that are no sighting go to quarantine instead of stopping the job.
+    """
     with exports.log_line_files(spark, data_dir) as log_path:
         return run_extraction(spark, log_path, fresh_folder(spark, "extraction"))
 
 
 def extract_visits_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit table built from the probe log's files under the legacy closing rule."""
+    """The visit table built from the probe log's files under the legacy closing rule.
+
+    One row per visit of a mac, with in_time, out_time and stay_time. A visit ends where the next starts,
+    and a mac heard once has none. It is there to continue tables that were built this way.
+    """
     with exports.probe_log_files(spark, data_dir) as log_path:
         return run_extraction(spark, log_path, fresh_folder(spark, "extraction"), legacy=True)

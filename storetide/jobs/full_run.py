@@ -64,6 +64,11 @@ def _headline(name: str, report: DataFrame) -> DataFrame:
 
 
 def all_reports_from_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The headline figures of all five reports, after one run over the raw log files."""
+    """The headline figures of all five reports, after one run over the raw log files.
+
+    One row per report and bucket time. num counts the visits for 'day', the devices for 'flow', and the
+    entries, bounces or departures for the others. rate is the entry rate for 'entry', and the bounce rate
+    for 'day' and 'bounce'.
+    """
     with exports.log_line_files(spark, data_dir) as log_path:
         return run_all_reports(spark, log_path, fresh_folder(spark, "full-run"))

@@ -104,16 +104,27 @@ def run_archive(log: DataFrame, output_dir: str, dates: Sequence[date] | None =
 
 
 def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The probes' uploads as flat, uniform log records, without retries and unusable readings."""
+    """The probes' uploads as flat, uniform log records, without retries and unusable readings.
+
+    One row per distinct probe_id, mac, t, rssi and range_m. Probes spell macs in several ways, and one
+    phone would otherwise count as several.
+    """
     return run_upload_cleaning(read_table(spark, data_dir, "probe_uploads"), fresh_folder(spark, "uploads"))
 
 
 def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log file, how many lines are good and how many have each kind of fault."""
+    """Per log file, how many lines are good and how many have each kind of fault.
+
+    One row per file_name and verdict, with n_lines and the first_line_id at which to start looking.
+    """
     lines, probes = (read_table(spark, data_dir, name) for name in ("log_lines", "probes"))
     return run_validation(lines, probes, fresh_folder(spark, "validation"))
 
 
 def archive_probe_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the probe log by date without re-sent copies, and report what each date holds."""
+    """Archive the probe log by date without re-sent copies, and report what each date holds.
+
+    One row per seen_date: the rows kept, the copies dropped, the distinct devices, and first_t and last_t.
+    Later jobs can then read only the dates they need.
+    """
     return run_archive(read_table(spark, data_dir, "probe_log"), fresh_folder(spark, "archive"))

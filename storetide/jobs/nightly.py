@@ -158,10 +158,18 @@ def run_shop_days(records: DataFrame, output_dir: str, batches: int = 1) -> Data
 
 
 def customer_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The registry of known customers, built up from the stored visits in two batches of loads."""
+    """The registry of known customers, built up from the stored visits in two batches of loads.
+
+    One row per mac: first_in and last_in with their first_shop_id and last_shop_id, longest_stay, and
+    known_since, the date of the load that first brought it.
+    """
     return run_registry(load_records(spark, data_dir), fresh_folder(spark, "registry"), batches=2)
 
 
 def shop_day_report_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day report of each shop, built up from the stored visits in two batches of loads."""
+    """The day report of each shop, built up from the stored visits in two batches of loads.
+
+    One row per shop_id and visit_date: jump_out_rate, deep_in_rate and avg_stay_time, the shop's customers
+    as new_num and old_num, and its visits as customer_num. A restated visit counts as last loaded.
+    """
     return run_shop_days(load_records(spark, data_dir), fresh_folder(spark, "shop-days"), batches=2)

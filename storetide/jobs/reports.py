@@ -72,29 +72,50 @@ def publish_flow(sightings: DataFrame, output_dir: str) -> DataFrame:
 
 
 def day_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bounce and deep-visit rates, mean stay, new and returning customers and visits."""
+    """Daily bounce and deep-visit rates, mean stay, new and returning customers and visits.
+
+    One row per day from the first stored arrival on, empty ones too: its start time, jump_out_rate,
+    deep_in_rate and avg_stay_time, the customers as new_num and old_num, and the visits as customer_num. A
+    day includes both its ends.
+    """
     with exports.visit_files(spark, data_dir) as visits_path:
         return run_day_report(spark, visits_path, fresh_folder(spark, "reports"))
 
 
 def entry_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries per minute and their share of the counted passers-by."""
+    """Entries per minute and their share of the counted passers-by.
+
+    One row per minute with an entry: its start time, num, and in_rate, which is null where nobody was
+    counted. A minute includes both its ends, and all shops are pooled.
+    """
     with exports.visit_files(spark, data_dir) as visits_path, exports.flow_files(spark, data_dir) as flow_path:
         return run_entry_rate_report(spark, visits_path, flow_path, fresh_folder(spark, "reports"))
 
 
 def bounce_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per five minutes, the stored visits that ended within three minutes, and their share."""
+    """Per five minutes, the stored visits that ended within three minutes, and their share.
+
+    One row per bucket with an arrival: its start time, visit_num, the bounces as jump_num, and jump_rate. A
+    bucket includes both its ends.
+    """
     with exports.visit_files(spark, data_dir) as visits_path:
         return run_bounce_report(spark, visits_path, fresh_folder(spark, "reports"))
 
 
 def departure_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of stored visits that end in each five minutes."""
+    """The number of stored visits that end in each five minutes.
+
+    One row per bucket with a departure, from the first departure on: its start time and num. A bucket
+    includes both its ends.
+    """
     with exports.visit_files(spark, data_dir) as visits_path:
         return run_departure_report(spark, visits_path, fresh_folder(spark, "reports"))
 
 
 def people_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The flow table, measured as the devices heard in each minute of the probe log."""
+    """The flow table, measured as the devices heard in each minute of the probe log.
+
+    One row per minute with a sighting: its start time and num, the distinct macs. This is what an entry
+    rate divides by.
+    """
     return publish_flow(load_sightings(spark, data_dir), fresh_folder(spark, "reports"))

@@ -118,13 +118,21 @@ def run_repair(log: DataFrame, output_dir: str, load_no: int, gap: int = VISIT_G
 
 
 def merge_log_into_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored visits after the probe log has been merged into them."""
+    """The stored visits after the probe log has been merged into them.
+
+    One row per visit of a mac to a shop_id, with in_time, out_time and stay_time. change_kind is 'kept',
+    'updated' or 'inserted'. A visit that was under way when the log was cut comes out whole.
+    """
     records, log, probes = (read_table(spark, data_dir, name) for name in ("visit_records", "probe_log", "probes"))
     return run_merge(records, log, probes, fresh_folder(spark, "merge"))
 
 
 def repair_visits_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits that the last 24 hours of receipts, late sightings included, insert, update or delete."""
+    """The visits that the last 24 hours of receipts, late sightings included, insert, update or delete.
+
+    One row per changed visit, named by mac and in_time: its change_kind, old_out_time and new_out_time.
+    Whoever keeps a copy of the table needs only these rows.
+    """
     log, output_dir = read_table(spark, data_dir, "probe_log"), fresh_folder(spark, "repair")
     last_receipt = log.agg(F.max("received_at")).first()[0]
     is_recent = F.col("received_at") > moment(last_receipt - timedelta(hours=24)) if last_receipt else F.lit(True)

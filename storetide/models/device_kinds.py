@@ -68,6 +68,10 @@ def _without_summary(spark: SparkSession, model: RandomForestClassificationModel
 
 
 def classify_device_kind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every device as shopper, staff or fixture; about a quarter of the labels are held out as a test."""
+    """Every device as shopper, staff or fixture; about a quarter of the labels are held out as a test.
+
+    One row per mac with an entry: its known_kind if its labels agree, whether that was held_out, and the
+    predicted_kind.
+    """
     labels = read_table(spark, data_dir, "device_labels")
     return classify_devices(load_records(spark, data_dir), labels, held_out_endings="0123")

@@ -58,5 +58,9 @@ def week_ahead(records: DataFrame, holdout_days: int = 0, half_life_days: float
 
 
 def forecast_shop_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's entries in the last week, as forecast from the weeks before and as they turned out."""
+    """Each shop's entries in the last week, as forecast from the weeks before and as they turned out.
+
+    One row per shop_id and visit_date of that week: forecast, actual, and naive, the count of a week
+    earlier that the forecast has to beat.
+    """
     return week_ahead(load_records(spark, data_dir), holdout_days=7)

@@ -72,5 +72,9 @@ def _histories(records: DataFrame, cuts: list[int], horizon_days: int) -> DataFr
 
 
 def predict_return(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of coming back within two weeks, set against what the last two weeks showed."""
+    """Each customer's chance of coming back within two weeks, set against what the last two weeks showed.
+
+    One row per mac that was known two weeks before the latest entry: past_visits, p_return as learned up to
+    then, and whether it has returned since.
+    """
     return return_chances(load_records(spark, data_dir), horizon_days=14, holdout_days=14)

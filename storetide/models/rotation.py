@@ -124,10 +124,18 @@ def rotation_effect(linked: DataFrame) -> DataFrame:
 
 
 def link_rotating_macs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits of random addresses, each tied to the first address that its phone used on that visit."""
+    """The visits of random addresses, each tied to the first address that its phone used on that visit.
+
+    One row per visit of a random mac to a shop_id, with its in_time and out_time. Rows equal in shop,
+    phone_mac and visit_in_time are one phone's visit; linked marks those that have company.
+    """
     return link_addresses(read_table(spark, data_dir, "probe_log"), read_table(spark, data_dir, "probes"))
 
 
 def rotation_overcount_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """By how much address changes inflate each date's visits and hide its deep ones."""
+    """By how much address changes inflate each date's visits and hide its deep ones.
+
+    One row per visit_date, over random addresses only: raw_visits and raw_deep without linking,
+    linked_visits and linked_deep with it.
+    """
     return rotation_effect(link_rotating_macs(spark, data_dir))

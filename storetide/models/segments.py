@@ -36,5 +36,9 @@ def segment_customers(records: DataFrame, segments: int = 4, seed: int = 7) -> D
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer in one of four activity segments that are learned from the visits."""
+    """Every customer in one of four activity segments that are learned from the visits.
+
+    One row per mac: its entries as visits, avg_stay, idle_days, and its segment, from 0 for the rarest
+    visitors to 3 for the most frequent.
+    """
     return segment_customers(load_records(spark, data_dir))

@@ -23,10 +23,17 @@ def parties(pairs: DataFrame) -> DataFrame:
 
 
 def companion_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of devices that arrived and left together on three or more dates."""
+    """Pairs of devices that arrived and left together on three or more dates.
+
+    One row per mac_a and larger mac_b, with days_together and times_together. Together means in the same
+    shop, and within a minute of each other at both ends.
+    """
     return companions(load_records(spark, data_dir))
 
 
 def companion_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parties of devices that are companions, directly or through any chain of others."""
+    """Parties of devices that are companions, directly or through any chain of others.
+
+    One row per mac that has a companion: group_mac, the smallest of its party, and group_size.
+    """
     return parties(companions(load_records(spark, data_dir)))

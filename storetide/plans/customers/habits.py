@@ -83,15 +83,27 @@ def regulars(records: DataFrame, count: int = 10) -> DataFrame:
 
 
 def visit_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each customer stays away between visits."""
+    """How long each customer stays away between visits.
+
+    One row per mac, shops pooled: its visits, and avg_cycle, min_cycle and max_cycle in seconds, which are
+    null after a single visit. Overlapping visits are 0 apart.
+    """
     return cycles(load_records(spark, data_dir))
 
 
 def customer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often and how recently each customer came, banded as low (1), medium (2 to 5) or high."""
+    """How often and how recently each customer came, banded as low (1), medium (2 to 5) or high.
+
+    One row per mac: its entries as visits, active_days, last_in, idle_days up to the latest entry of
+    anyone, and the band of its visits.
+    """
     return activity(load_records(spark, data_dir))
 
 
 def top_customers_per_shop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most regular visitors of each shop."""
+    """The ten most regular visitors of each shop.
+
+    One row per shop_id and rank_no: the mac with its active_days, visits and total_stay. Staff show up
+    here; see ``resident_devices``.
+    """
     return regulars(load_records(spark, data_dir))

@@ -52,10 +52,18 @@ def days_without_residents(records: DataFrame, long_day: int = LONG_DAY, min_day
 
 
 def resident_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The devices that spend hours in a shop day after day: staff phones and fixed equipment."""
+    """The devices that spend hours in a shop day after day: staff phones and fixed equipment.
+
+    One row per shop_id and mac with three hours or more there on at least five dates: these long_days, its
+    total_stay, and its stay_share of the shop's.
+    """
     return residents(load_records(spark, data_dir))
 
 
 def daily_kpis_without_residents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily bounce rate, deep-visit rate and mean stay once staff and equipment are taken out."""
+    """Daily bounce rate, deep-visit rate and mean stay once staff and equipment are taken out.
+
+    One row per visit_date, shops pooled: the entries removed, and the remaining entries with their
+    customers, jump_out_rate, deep_in_rate and avg_stay_time.
+    """
     return days_without_residents(load_records(spark, data_dir))

@@ -113,20 +113,36 @@ def time_to_return(records: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Of the customers first seen in each week, the share that comes back in each later week."""
+    """Of the customers first seen in each week, the share that comes back in each later week.
+
+    One row per cohort_week and weeks_later, through the last week of the data: cohort_size, how many were
+    active, and retention.
+    """
     return cohorts(load_records(spark, data_dir))
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact daily, weekly and monthly active customers for every date."""
+    """Exact daily, weekly and monthly active customers for every date.
+
+    One row per visit_date: active_1d, active_7d and active_30d, and stickiness, the day's part of the
+    month's.
+    """
     return rolling_actives(load_records(spark, data_dir))
 
 
 def customer_lifecycle_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's weekly customers as new, retained or won back, and how many stayed away."""
+    """Each shop's weekly customers as new, retained or won back, and how many stayed away.
+
+    One row per shop_id and week_start from the shop's first week on: new_num, retained from the week
+    before, revived after a longer absence, and lapsed since the week before.
+    """
     return lifecycle(load_records(spark, data_dir))
 
 
 def return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How soon customers come back to a shop in each line of trade, allowing for those who haven't yet."""
+    """How soon customers come back to a shop in each line of trade, allowing for those who haven't yet.
+
+    One row per category and number of days after which anyone came back: how many were still at_risk, how
+    many returned then, and the share_back by then.
+    """
     return time_to_return(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))

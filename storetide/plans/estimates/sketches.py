@@ -87,21 +87,34 @@ def heavy_devices(sightings: DataFrame, one_in: int = 1000) -> DataFrame:
 
 
 def approx_hourly_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """An estimate of the distinct devices heard in each city and hour."""
+    """An estimate of the distinct devices heard in each city and hour.
+
+    One row per city and hour_start: the exact sightings, and devices to within a few percent.
+    """
     probes, shops = (read_table(spark, data_dir, name) for name in ("probes", "shops"))
     return city_footfall(load_sightings(spark, data_dir), probes, shops)
 
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's daily, weekly and to-date reach, estimated from stored daily sketches."""
+    """Each shop's daily, weekly and to-date reach, estimated from stored daily sketches.
+
+    One row per shop_id and visit_date: the distinct customers as reach_1d, reach_7d and reach_to_date. No
+    visit is read a second time.
+    """
     return reach(write_table(customer_sketches(load_records(spark, data_dir)), fresh_folder(spark, "sketches")))
 
 
 def approx_stay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median and upper percentiles of each day's stays."""
+    """Estimates of the median and upper percentiles of each day's stays.
+
+    One row per visit_date: the exact number of visits longer than 0, and p50_stay, p90_stay and p99_stay.
+    """
     return stay_quantiles(load_records(spark, data_dir))
 
 
 def approx_heavy_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The few addresses that flood the log, such as placeholders and fixed equipment."""
+    """The few addresses that flood the log, such as placeholders and fixed equipment.
+
+    One row per mac with at least a thousandth of the log: its sightings and the total.
+    """
     return heavy_devices(load_sightings(spark, data_dir))

@@ -107,20 +107,35 @@ def anchor_scores(records: DataFrame, damping: float = 0.85) -> DataFrame:
 
 
 def shop_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many customers each two shops of a mall have in common."""
+    """How many customers each two shops of a mall have in common.
+
+    One row per shop_a and larger shop_b of a mall_id: customers_a, customers_b, those shared, and jaccard.
+    Shops without a common customer get no row.
+    """
     return shared_customers(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))
 
 
 def mall_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each mall's daily shopping trips, how long they last and how many stops they make."""
+    """Each mall's daily shopping trips, how long they last and how many stops they make.
+
+    One row per mall_id and visit_date: trips, multi_stop_trips, avg_stops and avg_trip_seconds. A mall that
+    adds up its shops' entries would count a shopper at every stop.
+    """
     return trips(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))
 
 
 def shop_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where customers go next: their moves from one shop to another on the same day."""
+    """Where customers go next: their moves from one shop to another on the same day.
+
+    One row per from_shop and to_shop: moves, devices, avg_seconds between the two arrivals, and the share
+    of all moves out of the first.
+    """
     return transitions(load_records(spark, data_dir))
 
 
 def shop_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Anchor shops: a ranking by where customers' moves lead in the long run."""
+    """Anchor shops: a ranking by where customers' moves lead in the long run.
+
+    One row per shop_id with an entry: moves_in, moves_out and its PageRank score. The scores add up to 1.
+    """
     return anchor_scores(load_records(spark, data_dir))

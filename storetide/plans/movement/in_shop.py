@@ -98,22 +98,38 @@ def heat(located: DataFrame, cell_m: int = 2, max_misfit_m: float = 3) -> DataFr
 
 
 def zone_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time that devices spend in each zone of each shop."""
+    """The time that devices spend in each zone of each shop.
+
+    One row per shop_id and zone_name: dwell_seconds and distinct devices. A device is in the zone of its
+    nearest probe until it is next heard.
+    """
     return dwell_times(zone_track(*_ranges_and_probes(spark, data_dir)))
 
 
 def zone_paths(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five most common routes through the zones of each shop."""
+    """The five most common routes through the zones of each shop.
+
+    One row per shop_id and rank_no: the route, such as 'entrance>aisle', its visits, and their share of the
+    shop's.
+    """
     return common_routes(zone_track(*_ranges_and_probes(spark, data_dir)))
 
 
 def device_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where a device stood on the floor plan, whenever three probes measured it in the same second."""
+    """Where a device stood on the floor plan, whenever three probes measured it in the same second.
+
+    One row per shop_id, mac and second t: n_probes, the point x_m and y_m, and misfit_m, by how much the
+    measured distances disagree with it.
+    """
     return positions(*_ranges_and_probes(spark, data_dir))
 
 
 def floor_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often devices were located in each two-metre square of each shop's floor."""
+    """How often devices were located in each two-metre square of each shop's floor.
+
+    One row per shop_id, cell_x and cell_y: the fixes that fit within three metres, and their distinct
+    devices. It shows which corners nobody walks into.
+    """
     return heat(device_positions(spark, data_dir))
 
 

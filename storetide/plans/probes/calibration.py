@@ -49,12 +49,19 @@ def ranges_from_signal(sightings: DataFrame, fits: DataFrame) -> DataFrame:
 
 
 def calibrate_probe_signal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each probe's loss of signal over distance, which makes strengths comparable between probes."""
+    """Each probe's loss of signal over distance, which makes strengths comparable between probes.
+
+    One row per probe_id with ten or more points at different ranges: the intercept, which is the signal at
+    one metre, the slope per tenfold distance, and the rmse.
+    """
     return path_loss(read_table(spark, data_dir, "probe_log")).drop("nearest_m", "farthest_m")
 
 
 def estimate_missing_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sightings that came without a distance, with one estimated from their signal strength."""
+    """The sightings that came without a distance, with one estimated from their signal strength.
+
+    One row per such sighting of a calibrated probe: probe_id, mac, t, rssi and the estimated range_m.
+    """
     log = read_table(spark, data_dir, "probe_log")
     unmeasured = sightings_in(log.where(~is_distance("range_m"))).select(*SIGHTING_COLUMNS)
     return ranges_from_signal(unmeasured, path_loss(log))

@@ -55,15 +55,27 @@ def city_clashes(records: DataFrame, shops: DataFrame, period: int = 15 * MINUTE
 
 
 def footfall_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly footfall on a grid of hundredths of a degree, from the positions in the uploads."""
+    """Hourly footfall on a grid of hundredths of a degree, from the positions in the uploads.
+
+    One row per cell_lat, cell_lon and hour_start: the distinct devices, however their macs were spelt, and
+    n_probes.
+    """
     return grid_footfall(read_table(spark, data_dir, "probe_uploads"))
 
 
 def random_mac_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The part of daily footfall that is randomised addresses, which inflate the count of new visitors."""
+    """The part of daily footfall that is randomised addresses, which inflate the count of new visitors.
+
+    One row per seen_date and mac_kind ('factory', 'private' or 'invalid'): devices, those seen_before that
+    date, and their share of the date's devices.
+    """
     return address_kinds(load_sightings(spark, data_dir))
 
 
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Addresses that turn up in two cities at once, and so stand for several phones rather than one regular."""
+    """Addresses that turn up in two cities at once, and so stand for several phones rather than one regular.
+
+    One row per such mac: the quarter hours in which it did as clashes, and the starts of its first_clash
+    and last_clash.
+    """
     return city_clashes(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))

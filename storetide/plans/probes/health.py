@@ -55,10 +55,18 @@ def daily_health(log: DataFrame, probes: DataFrame, max_delay: int = MAX_DELAY)
 
 
 def probe_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The periods of more than two hours in which a probe uploaded nothing."""
+    """The periods of more than two hours in which a probe uploaded nothing.
+
+    One row per silence of a probe_id: silent_from, silent_to, silent_seconds, and the shop_id whose
+    footfall is missing for that time.
+    """
     return silences(read_table(spark, data_dir, "probe_uploads"), read_table(spark, data_dir, "probes"))
 
 
 def probe_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume, unusable rows and delivery delay of each probe on each day."""
+    """Volume, unusable rows and delivery delay of each probe on each day.
+
+    One row per probe_id and received_date: n_rows, the unusable and the late ones, p50_delay and max_delay
+    in seconds, and whether the probe is registered. The delays tell how long streams should wait.
+    """
     return daily_health(read_table(spark, data_dir, "probe_log"), read_table(spark, data_dir, "probes"))

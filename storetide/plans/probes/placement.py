@@ -44,5 +44,9 @@ def likely_shops(sightings: DataFrame, probes: DataFrame) -> DataFrame:
 
 
 def probe_placement_hints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The shop in which each unregistered or unassigned probe most likely hangs."""
+    """The shop in which each unregistered or unassigned probe most likely hangs.
+
+    One row per such probe_id that hears devices together with placed probes: the shop_id, its votes and
+    their share. Until the probe is registered, no shop's figures include it.
+    """
     return likely_shops(load_sightings(spark, data_dir), read_table(spark, data_dir, "probes"))

@@ -45,5 +45,8 @@ def complete_flow(records: DataFrame, flow: DataFrame) -> DataFrame:
 
 
 def completed_people_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's flow in its minutes with entries, estimated where the counter failed."""
+    """Each shop's flow in its minutes with entries, estimated where the counter failed.
+
+    One row per shop_id and start time of such a minute: entries, flow and is_estimated.
+    """
     return complete_flow(load_records(spark, data_dir), read_table(spark, data_dir, "people_flow"))

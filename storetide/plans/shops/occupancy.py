@@ -45,10 +45,17 @@ def daily_peaks(records: DataFrame) -> DataFrame:
 
 
 def occupancy_per_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many devices are inside the chain's shops at each five-minute mark."""
+    """How many devices are inside the chain's shops at each five-minute mark.
+
+    One row per time on the clock at which anyone is inside: the devices present and shops_occupied.
+    """
     return chain_occupancy(load_records(spark, data_dir))
 
 
 def shop_peak_occupancy(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fullest second of each shop on each day."""
+    """The fullest second of each shop on each day.
+
+    One row per shop_id and visit_date: the peak number of devices inside, and the peak_time at which it was
+    first reached.
+    """
     return daily_peaks(load_records(spark, data_dir))

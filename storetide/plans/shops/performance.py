@@ -98,21 +98,37 @@ def rollup(records: DataFrame, shops: DataFrame) -> DataFrame:
 
 
 def shop_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per shop and day, how many of the devices heard came in, stayed, and stayed long."""
+    """Per shop and day, how many of the devices heard came in, stayed, and stayed long.
+
+    One row per shop_id and visit_date: the macs heard, those that entered, stayed beyond a bounce or paid a
+    deep visit, and in_rate and deep_share as shares of all heard.
+    """
     return funnel(load_shop_sightings(spark, data_dir))
 
 
 def stay_duration_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long customers stay in each shop, with exact median and 90th percentile."""
+    """How long customers stay in each shop, with exact median and 90th percentile.
+
+    One row per shop_id: its entries split into short_num, normal_num and deep_num, and avg_stay, p50_stay
+    and p90_stay in seconds.
+    """
     return stay_profile(load_records(spark, data_dir))
 
 
 def shop_entry_rate_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three shops of each city and week that drew in the largest share of passers-by."""
+    """The three shops of each city and week that drew in the largest share of passers-by.
+
+    One row per city, week_start and rank_no: the shop_id with its entries, flow and in_rate. Shops without
+    a counted flow don't compete.
+    """
     flow, shops = (read_table(spark, data_dir, name) for name in ("people_flow", "shops"))
     return best_entry_rates(load_records(spark, data_dir), flow, shops)
 
 
 def customer_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries and distinct customers by day, week and month, for every shop, mall, city and the chain."""
+    """Entries and distinct customers by day, week and month, for every shop, mall, city and the chain.
+
+    One row per place_level, place, period_kind and period_start, with entries and customers. The customers
+    are distinct, so they don't add up across rows.
+    """
     return rollup(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))

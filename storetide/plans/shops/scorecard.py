@@ -46,5 +46,10 @@ def weekly_scorecard(records: DataFrame, flow: DataFrame) -> DataFrame:
 
 
 def shop_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All footfall indicators side by side, for each shop and week."""
+    """All footfall indicators side by side, for each shop and week.
+
+    One row per shop_id and week_start with an entry: flow, entries and in_rate; the customers as new_num
+    and old_num, with entries_per_customer and avg_cycle_days; and jump_out_rate, deep_in_rate and
+    avg_stay_time over the entries.
+    """
     return weekly_scorecard(load_records(spark, data_dir), read_table(spark, data_dir, "people_flow"))

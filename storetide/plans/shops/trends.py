@@ -81,15 +81,27 @@ def unusual_days(records: DataFrame, deviations: float = 3) -> DataFrame:
 
 
 def weekday_hour_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's busy and quiet hours through the week, for planning staff."""
+    """Each shop's busy and quiet hours through the week, for planning staff.
+
+    One row per shop_id, weekday (1 is Monday) and hour_of_day: entries, their share of the shop's, and
+    jump_rate.
+    """
     return weekly_rhythm(load_records(spark, data_dir))
 
 
 def week_over_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each shop's daily entries against the day before, the week before and a moving average."""
+    """Each shop's daily entries against the day before, the week before and a moving average.
+
+    One row per shop_id and visit_date from the shop's first to its last: entries, day_ratio, week_ratio and
+    avg_7d.
+    """
     return day_on_day(load_records(spark, data_dir))
 
 
 def unusual_shop_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a shop had far more or far fewer entries than usual."""
+    """The days on which a shop had far more or far fewer entries than usual.
+
+    One row per such shop_id and visit_date: entries, the baseline of that weekday, and the direction,
+    'high' or 'low'. They point to promotions and to outages.
+    """
     return unusual_days(load_records(spark, data_dir))

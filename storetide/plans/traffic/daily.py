@@ -63,47 +63,77 @@ def customer_growth(visits: DataFrame) -> DataFrame:
 
 
 def base_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day report straight from the probe log, with every visit in exactly one day."""
+    """The day report straight from the probe log, with every visit in exactly one day.
+
+    One row per day from the first sighting on, empty ones too: its start time, jump_out_rate, deep_in_rate
+    and avg_stay_time, the customers as new_num and old_num, and the visits as customer_num.
+    """
     return as_day_report(_log_days(spark, data_dir))
 
 
 def event_day_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The day report of the events table, whose users' visits are split at six hours of silence."""
+    """The day report of the events table, whose users' visits are split at six hours of silence.
+
+    One row per day from the first event on: its start time, jump_out_rate, deep_in_rate and avg_stay_time,
+    the users who stayed as new_num and old_num, and the visits as customer_num.
+    """
     return as_day_report(day_figures_from_log(events_as_sightings(read_table(spark, data_dir, "events")), EVENT_GAP))
 
 
 def cumulative_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily customers and the growth of the customer base, from the stored visits."""
+    """Daily customers and the growth of the customer base, from the stored visits.
+
+    One row per day from the first arrival on: its start time, its customers, the new_num among them, and
+    total_customers so far.
+    """
     return customer_growth(load_records(spark, data_dir))
 
 
 def daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits per day of the probe log."""
+    """Visits per day of the probe log.
+
+    One row per day of ``base_day``: its start time and visit_num.
+    """
     return _log_days(spark, data_dir).select("time", "visit_num")
 
 
 def daily_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct customers per day of the probe log."""
+    """Distinct customers per day of the probe log.
+
+    One row per day of ``base_day``: its start time and customers, the macs that stayed.
+    """
     return _log_days(spark, data_dir).select("time", "customers")
 
 
 def new_returning_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New and returning customers per day of the probe log."""
+    """New and returning customers per day of the probe log.
+
+    One row per day of ``base_day``: its start time, new_num and old_num.
+    """
     return _log_days(spark, data_dir).select("time", "new_num", "old_num")
 
 
 def daily_bounce_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounces and their share of the visits, per day of the probe log."""
+    """Bounces and their share of the visits, per day of the probe log.
+
+    One row per day of ``base_day``: its start time, jump_num, visit_num and jump_out_rate.
+    """
     return _log_days(spark, data_dir).select("time", "jump_num", "visit_num", "jump_out_rate")
 
 
 def daily_deep_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deep visits and their share of the visits, per day of the probe log."""
+    """Deep visits and their share of the visits, per day of the probe log.
+
+    One row per day of ``base_day``: its start time, deep_num, visit_num and deep_in_rate.
+    """
     return _log_days(spark, data_dir).select("time", "deep_num", "visit_num", "deep_in_rate")
 
 
 def daily_avg_stay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean stay per day of the probe log, lone sightings included."""
+    """Mean stay per day of the probe log, lone sightings included.
+
+    One row per day of ``base_day``: its start time and avg_stay_time in seconds.
+    """
     return _log_days(spark, data_dir).select("time", "avg_stay_time")
 
 

@@ -74,40 +74,65 @@ def measured_entry_rate(sightings: DataFrame, width: int = MINUTE, gap: int = VI
 
 
 def people_flow_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Devices heard per minute of the probe log."""
+    """Devices heard per minute of the probe log.
+
+    One row per minute with a sighting: its start time and num, the distinct macs.
+    """
     return footfall(load_sightings(spark, data_dir))
 
 
 def entries_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries per minute of the probe log."""
+    """Entries per minute of the probe log.
+
+    One row per minute in which an entry starts: its start time and num.
+    """
     return entry_counts(load_visits(spark, data_dir))
 
 
 def entries_per_minute_closed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Entries per minute of the probe log, with both ends of a minute included."""
+    """Entries per minute of the probe log, with both ends of a minute included.
+
+    One row per minute in which an entry starts: its start time and num. An entry on an edge counts twice.
+    """
     return entry_counts(load_visits(spark, data_dir), closed=True)
 
 
 def entry_rate_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per minute of the probe log, the share of the devices heard that came in."""
+    """Per minute of the probe log, the share of the devices heard that came in.
+
+    One row per minute with an entry: its start time, the entries as num, the macs heard as flow, and
+    in_rate. Both come from the same log, so the rate can't exceed 1.
+    """
     return measured_entry_rate(load_sightings(spark, data_dir))
 
 
 def bounce_per_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounces and their share per five minutes of the probe log."""
+    """Bounces and their share per five minutes of the probe log.
+
+    One row per bucket in which a visit starts: its start time, visit_num, jump_num and jump_rate.
+    """
     return bounces(load_visits(spark, data_dir))
 
 
 def bounce_per_5min_closed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounces and their share per five minutes of the probe log, with both ends of a bucket included."""
+    """Bounces and their share per five minutes of the probe log, with both ends of a bucket included.
+
+    One row per bucket in which a visit starts: its start time, visit_num, jump_num and jump_rate.
+    """
     return bounces(load_visits(spark, data_dir), closed=True)
 
 
 def departures_per_5min(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures per five minutes of the probe log."""
+    """Departures per five minutes of the probe log.
+
+    One row per bucket in which a visit ends, from the first departure on: its start time and num.
+    """
     return departures(load_visits(spark, data_dir))
 
 
 def departures_per_5min_closed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Departures per five minutes of the probe log, with both ends of a bucket included."""
+    """Departures per five minutes of the probe log, with both ends of a bucket included.
+
+    One row per bucket in which a visit ends, from the first departure on: its start time and num.
+    """
     return departures(load_visits(spark, data_dir), closed=True)

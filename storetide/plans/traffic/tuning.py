@@ -83,10 +83,18 @@ def compare_cutoffs(ranged: DataFrame, cutoffs_m: Sequence[int] = CUTOFFS_M, gap
 
 
 def gap_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visit counts and stay figures under seven gaps, to choose the one that splits visits well."""
+    """Visit counts and stay figures under seven gaps, to choose the one that splits visits well.
+
+    One row per gap_seconds: visits, entries, jump_num, deep_num and avg_stay_time. A good gap lies where
+    these stop changing much.
+    """
     return compare_gaps(load_sightings(spark, data_dir))
 
 
 def range_cutoff_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily visits under four distance limits, to find the one that separates the shop from the street."""
+    """Daily visits under four distance limits, to find the one that separates the shop from the street.
+
+    One row per cutoff_m and visit_date: visits, devices, entries and avg_stay_time. Sightings without a
+    measured distance never count.
+    """
     return compare_cutoffs(ranged_sightings_in(read_table(spark, data_dir, "probe_log")))

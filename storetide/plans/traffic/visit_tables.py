@@ -38,30 +38,50 @@ def visits_per_shop(sightings: DataFrame, probes: DataFrame, gap: int = VISIT_GA
 
 
 def probe_observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The all-text probe log with proper types, without the rows that lack a mac or a valid time."""
+    """The all-text probe log with proper types, without the rows that lack a mac or a valid time.
+
+    One row per sighting, repeats included: probe_id, mac, t, rssi and range_m. A value that is no plain
+    whole number becomes null.
+    """
     return load_sightings(spark, data_dir).select(*SIGHTING_COLUMNS)
 
 
 def distinct_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every device that was heard, with when, how often and by how many probes."""
+    """Every device that was heard, with when, how often and by how many probes.
+
+    One row per mac as it was spelt: first_seen, last_seen, sightings and n_probes.
+    """
     return devices_heard(load_sightings(spark, data_dir))
 
 
 def visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits in the probe log, all probes pooled."""
+    """The visits in the probe log, all probes pooled.
+
+    One row per visit of a mac, with in_time, out_time and stay_time.
+    """
     return sessions.sessionize(load_sightings(spark, data_dir))
 
 
 def visits_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits in the probe log under the legacy rule, where each lasts until the next one starts."""
+    """The visits in the probe log under the legacy rule, where each lasts until the next one starts.
+
+    One row per visit of a mac, with in_time, out_time and stay_time. A mac heard once has none.
+    """
     return sessions.sessionize_until_next(load_sightings(spark, data_dir))
 
 
 def visits_gap6h(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits of each user in the events table, split at six hours of silence."""
+    """The visits of each user in the events table, split at six hours of silence.
+
+    One row per visit, with the user's id as mac, and in_time, out_time and stay_time.
+    """
     return sessions.sessionize(events_as_sightings(read_table(spark, data_dir, "events")), gap=EVENT_GAP)
 
 
 def shop_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visits of all shops at once, pooling only the probes of the same shop."""
+    """The visits of all shops at once, pooling only the probes of the same shop.
+
+    One row per visit of a mac to a shop_id: in_time, out_time and stay_time, the n_probes that heard it,
+    and its visit_no among that mac's visits to the shop.
+    """
     return visits_per_shop(load_sightings(spark, data_dir), read_table(spark, data_dir, "probes"))

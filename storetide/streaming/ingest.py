@@ -69,7 +69,10 @@ def read_unique_sightings(spark: SparkSession, output_dir: str) -> DataFrame:
 
 
 def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed table that results from loading the log files as they land, each line exactly once."""
+    """The typed table that results from loading the log files as they land, each line exactly once.
+
+    One row per accepted line, repeats included: probe_id, mac, t, rssi and range_m.
+    """
     output_dir = fresh_folder(spark, "ingest")
     feed = Feed(read_table(spark, data_dir, "log_lines"), F.col("line_id"), ["line_text"], partial(watch_log, spark))
     replay(partial(start_ingest, output_dir=output_dir), feed)
@@ -77,7 +80,10 @@ def stream_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dedup_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The timely sightings of the live log without their re-sent copies."""
+    """The timely sightings of the live log without their re-sent copies.
+
+    One row per distinct probe_id, mac and t. Sightings outside the delay limit are set aside.
+    """
     output_dir = fresh_folder(spark, "deduplication")
     replay(partial(start_deduplication, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return read_unique_sightings(spark, output_dir)

@@ -94,21 +94,30 @@ def start_last_seen(
 
 
 def stream_footfall_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of devices heard in each clock minute of the live log."""
+    """The exact number of devices heard in each clock minute of the live log.
+
+    One row per minute with a timely sighting: its start time and num.
+    """
     output_dir = fresh_folder(spark, "live-footfall")
     replay(partial(start_minute_footfall, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return minute_table(spark, output_dir).read()
 
 
 def stream_shop_footfall_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A crowd gauge per shop: the devices heard in 15 minutes, refreshed every five."""
+    """A crowd gauge per shop: the devices heard in 15 minutes, refreshed every five.
+
+    One row per shop_id and window_start with a timely sighting, and its exact number of devices.
+    """
     output_dir, probes = fresh_folder(spark, "crowd-gauge"), read_table(spark, data_dir, "probes")
     replay(partial(start_crowd_gauge, probes=probes, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return crowd_table(spark, output_dir).read()
 
 
 def stream_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where and when each device was last heard."""
+    """Where and when each device was last heard.
+
+    One row per mac: last_seen, the probe_id that heard it then, and that probe's shop_id.
+    """
     output_dir, probes = fresh_folder(spark, "last-seen"), read_table(spark, data_dir, "probes")
     replay(partial(start_last_seen, probes=probes, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return last_seen_table(spark, output_dir).read()

@@ -138,21 +138,33 @@ def _record_feed(spark: SparkSession, data_dir: str, *columns: str) -> Feed:
 
 
 def stream_bounce_departures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five-minute bounce and departure figures, as kept current while visits arrive."""
+    """Five-minute bounce and departure figures, as kept current while visits arrive.
+
+    One row per start time of five minutes on the clock: visit_num, jump_num and jump_rate of the arrivals,
+    and the departures as leave_num.
+    """
     output_dir = fresh_folder(spark, "live-buckets")
     replay(partial(start_bounces_and_departures, output_dir=output_dir), _record_feed(spark, data_dir, "out_time"))
     return bucket_table(spark, output_dir).read()
 
 
 def stream_new_returning(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily new and returning customers, as kept current while visits arrive."""
+    """Daily new and returning customers, as kept current while visits arrive.
+
+    One row per visit_date with an entry, shops pooled: new_num and old_num. The dates decide, not the order
+    of loading.
+    """
     output_dir = fresh_folder(spark, "live-customers")
     replay(partial(start_new_returning, output_dir=output_dir), _record_feed(spark, data_dir, "mac", "shop_id"))
     return new_returning_table(spark, output_dir).read()
 
 
 def stream_entry_rate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entry rate per shop and minute, as kept current from a stream of visits and one of flow counts."""
+    """The entry rate per shop and minute, as kept current from a stream of visits and one of flow counts.
+
+    One row per shop_id and start time of a counted minute with an entry: the entries as num, flow and
+    in_rate.
+    """
     output_dir, flow = fresh_folder(spark, "live-entry-rate"), read_table(spark, data_dir, "people_flow")
     feeds = _record_feed(spark, data_dir, "mac", "shop_id"), Feed(flow, F.col("flow_time"), flow.columns)
     replay(partial(start_entry_rate, output_dir=output_dir), *feeds)

@@ -104,14 +104,22 @@ def _day_totals(visits: DataFrame) -> DataFrame:
 
 
 def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visit table as built continuously from the live log."""
+    """The visit table as built continuously from the live log.
+
+    One row per visit of a mac in the timely sightings, finished or still open: in_time, out_time and
+    stay_time.
+    """
     output_dir = fresh_folder(spark, "live-visits")
     replay(partial(start_visits, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return read_live_visits(spark, output_dir)
 
 
 def stream_daily_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Visits, bounce rate, deep-visit rate and mean stay per date, as kept current from the live log."""
+    """Visits, bounce rate, deep-visit rate and mean stay per date, as kept current from the live log.
+
+    One row per visit_date on which a visit starts: the visits as customer_num, jump_out_rate, deep_in_rate
+    and avg_stay_time.
+    """
     output_dir = fresh_folder(spark, "live-days")
     replay(partial(start_day_figures, output_dir=output_dir), probe_log_feed(spark, data_dir))
     return read_day_figures(spark, output_dir)

@@ -28,6 +28,11 @@ def test_the_list_has_a_line_for_each_query(storetide, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_a_query_is_described_with_its_columns(storetide, capsys):
+    storetide("describe", "base_day")
+    assert "customer_num" in capsys.readouterr().out
+
+
 def test_a_query_is_written_in_the_chosen_format(storetide, odd_dir, tmp_path):
     storetide("query", "gap_sensitivity", odd_dir, "--output", tmp_path / "gaps", "--format", "json")
     assert len(written_objects(tmp_path / "gaps")) == 7

@@ -1,8 +1,10 @@
 """Every query that has a SQL statement returns what the statement says, and all cope with empty tables."""
 
+import re
+
 import pytest
 
-from storetide.catalog import QUERIES, sql_statement
+from storetide.catalog import QUERIES, description, sql_statement
 from tests.support import assert_matches_sql, sql_rows
 
 STATED = [name for name, query in QUERIES.items() if sql_statement(query)]
@@ -21,8 +23,9 @@ def test_on_odd_tables(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
+def test_empty_tables_give_the_documented_columns(spark, empty_dir, name):
     result, sql = QUERIES[name](spark, empty_dir), sql_statement(QUERIES[name])
+    assert set(result.columns) <= set(re.findall(r"\w+", description(QUERIES[name])))
     if sql:
         assert_matches_sql(result, sql, empty_dir)
     else:
