@@ -144,7 +144,8 @@ class ShopDayReport:
             .agg(*(F.sum(F.col("sign") * F.zeroifnull(name)).alias(name) for name in self._COUNTERS))
             .where(F.greatest(*(F.abs(name) for name in self._COUNTERS)) > 0)
         )
-        self.report.add(version, differences, stay_rates())
+        first_changed = earliest(changed, day_to_date(epoch_day("in_time")))
+        self.report.add(version, differences, stay_rates(), where=F.col("visit_date") >= first_changed)
 
 
 def run_registry(records: DataFrame, output_dir: str, batches: int = 1) -> DataFrame:

@@ -60,8 +60,11 @@ class KeyedTable:
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
-            # Spreading by the whole key frees Spark to split the join where a part of the key is hot.
-            rows = rows.join(matching, matching.columns, "left_semi").repartition(*self.keys)
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if matching is not None or len(folders) > 1:
+            # A folder holds a key once, so there is nothing to combine before the shuffle. Spreading by
+            # the whole key also frees Spark to split the join where a part of the key is hot.
+            rows = rows.repartition(*self.keys)
         if len(folders) > 1:
             values = [self._current(name).alias(name) for name in self._values]
             rows = rows.groupBy(*self.keys).agg(*values, F.max_by("deleted", "version").alias("deleted"))
@@ -91,14 +94,16 @@ class KeyedTable:
             self._write(version, "snapshot", self.read())
         return True
 
-    def add(self, version: int, increments: DataFrame, derived: Sequence[Column] = ()) -> bool:
+    def add(
+        self, version: int, increments: DataFrame, derived: Sequence[Column] = (), where: Column | None = None
+    ) -> bool:
         """Add ``increments`` to the stored counters and upsert the new totals, with columns ``derived`` from them.
 
-        This reads the whole table, which suits one with a row per day; see ``CounterTable`` for larger ones.
+        This reads the whole table, unless ``where`` gives a test on the key that every increment passes.
         """
         counters = [name for name in increments.columns if name not in self.keys]
         totals = (
-            self.read()
+            self.read(where=where)
             .select(*increments.columns, F.lit(False).alias("touched"))
             .unionByName(increments.withColumn("touched", F.lit(True)))
             .groupBy(*self.keys)

@@ -66,7 +66,8 @@ def start_new_returning(records: DataFrame, output_dir: str, every: str | None =
     def upsert_days(batch_id: int, batch: DataFrame) -> None:
         arrived = batch.groupBy("mac").agg(F.collect_set(day_to_date("day")).alias("arrived"))
         former = F.coalesce("dates", F.array().cast("array<date>"))
-        merged = customers.read().join(arrived, "mac", "right").select(
+        known = customers.read(matching=arrived.select("mac"))
+        merged = known.join(arrived, "mac", "right").select(
             "mac", F.sort_array(F.array_union(former, "arrived")).alias("dates"), former.alias("former_dates")
         )
         customers.commit(batch_id, merged.where(F.size("dates") > F.size("former_dates")))
