@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.clock import epoch_day, floor_div
-from storetide.operators.joins import join_back
+from storetide.operators.joins import join_back, spread
 from storetide.sources.scratch import stash
 
 _CELL = ["shop_id", "day", "start_cell", "end_cell"]
@@ -103,10 +103,8 @@ def _meetings_among_crowds(points: DataFrame, crowds: DataFrame, tolerance: int,
     searching = with_lanes(_reaching_out(marked.where(~F.col("skipped")).drop("lanes"), tolerance))
     every_lane = searching.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
     own_lane = marked.withColumn("lane", F.pmod(F.xxhash64("mac"), "lanes"))
-    # The join multiplies its input, so the partitions must not be merged on account of their few bytes.
-    tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     by_lane = [*_CELL, "lane"]
-    found = stash(_meetings(every_lane.repartition(tasks, *by_lane), own_lane, by_lane, tolerance), "meetings")
+    found = stash(_meetings(spread(every_lane, *by_lane), own_lane, by_lane, tolerance), "meetings")
 
     pairs = found.select("mac_a", "mac_b").distinct()
     to_look_up = _reaching_out(marked.where("skipped"), tolerance).join(pairs, "mac_a")

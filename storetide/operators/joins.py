@@ -1,4 +1,4 @@
-"""Joins of many rows to one row per key that stay spread out when a key is hot."""
+"""Joins that stay spread over the cluster when one key is hot."""
 
 from collections.abc import Sequence
 
@@ -33,3 +33,8 @@ def join_register(rows: DataFrame, register: DataFrame, on: str, how: str = "inn
     in_every_lane = register.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
     in_own_lane = rows.withColumn("lane", F.spark_partition_id() % _LANES)
     return in_own_lane.join(in_every_lane.hint("merge"), [on, "lane"], how).drop("lane")
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply, so that Spark doesn't merge them on account of their few bytes."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from storetide.functions import sums
 from storetide.functions.clock import day_to_date, epoch_day, floor_div
+from storetide.operators.joins import spread
 from storetide.operators.neighbours import with_previous
 from storetide.operators.pagerank import pagerank
 from storetide.operators.sessions import merge_intervals
@@ -14,26 +15,30 @@ from storetide.sources.scratch import stash
 from storetide.sources.tables import read_table
 
 
-def shared_customers(records: DataFrame, shops: DataFrame) -> DataFrame:
+def shared_customers(records: DataFrame, shops: DataFrame, run_length: int = 32) -> DataFrame:
     """For every two shops of a mall with a customer in common: how many, and their Jaccard similarity.
 
     Shops are not paired once per customer. Customers who know the same shops of a mall are counted
     first, and only each distinct set of shops is taken apart, into pairs that are all in the result.
+    The set of an address that is heard everywhere is shared out, a run of first shops per task.
     """
     malls = shops.where(F.col("mall_id").isNotNull()).select("shop_id", "mall_id")
-    members = (
+    runs = (
         entry_rows(records)
         .join(malls, "shop_id")
         .groupBy("mac", "mall_id")
         .agg(F.sort_array(F.collect_set("shop_id")).alias("known"))
         .groupBy("mall_id", "known")
         .agg(F.count("*").alias("customers"))
-        .select("*", F.posexplode("known").alias("position", "shop_a"))
+        .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("known"), F.lit(run_length))))
+        .select("mall_id", "customers", F.slice("known", "start", F.size("known")).alias("known"))
     )
     # A shop is also paired with itself: that pair counts the shop's own customers.
     own = F.max(F.when(F.col("shop_a") == F.col("shop_b"), F.col("shared")))
     return (
-        members.withColumn("shop_b", F.explode(F.slice("known", F.col("position") + 1, F.size("known"))))
+        spread(runs, "known")
+        .select("*", F.posexplode(F.slice("known", 1, run_length)).alias("position", "shop_a"))
+        .withColumn("shop_b", F.explode(F.slice("known", F.col("position") + 1, F.size("known"))))
         .groupBy("shop_a", "shop_b", "mall_id")
         .agg(F.sum("customers").alias("shared"))
         .select(

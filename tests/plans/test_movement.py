@@ -2,7 +2,7 @@
 
 import random
 from collections import Counter
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
@@ -10,7 +10,7 @@ import pytest
 from storetide.plans.movement import between_shops, in_shop
 from storetide.rules import DAY
 from tests.brute_force import exact_pagerank, grouped
-from tests.builders import frame, table
+from tests.builders import frame, record, table
 from tests.support import rows_of
 
 RANGED = "probe_id string, mac string, t bigint, range_m int"
@@ -70,6 +70,16 @@ def test_a_route_that_spans_days_stays_whole():
     assert rows_of(in_shop.routes(track), "route") == [(route,)]
 
 
+@pytest.mark.parametrize("run_length", [1, 3])
+def test_shared_customers_do_not_depend_on_how_a_set_of_shops_is_shared_out(run_length):
+    rng = random.Random(run_length)
+    customers = {shop: {"everywhere", *rng.sample("abcdefgh", 3)} for shop in range(10)}
+    records = table("visit_records", [record(mac, 0, 60, shop) for shop in customers for mac in customers[shop]])
+    shared = between_shops.shared_customers(records, table("shops", [(shop, "", 1) for shop in customers]), run_length)
+    expected = [(a, b, 4, len(customers[a] & customers[b])) for a, b in combinations(customers, 2)]
+    assert rows_of(shared, "shop_a", "shop_b", "customers_b", "shared") == expected
+
+
 def test_anchor_scores_of_the_odd_tables(spark, odd_rows, odd_dir):
     usable = [row for row in odd_rows["visit_records"] if row[0] is not None and row[1] and (row[3] or 0) > 0]
     entries = sorted({(mac, in_time // DAY, in_time, shop_id) for mac, in_time, _, _, shop_id, _ in usable})
