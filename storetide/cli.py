@@ -15,7 +15,7 @@ from storetide import __version__
 from storetide.catalog import QUERIES, description, purpose
 from storetide.jobs import audit, extraction, full_run, intake, nightly, reports, visit_upkeep
 from storetide.session import build_session
-from storetide.sources.log_files import watch_log
+from storetide.sources.log_files import as_probe_log, read_log, watch_log
 from storetide.sources.scratch import own_scratch
 from storetide.sources.tables import read_table_at, watch_table_at
 from storetide.streaming import ingest, live_footfall, live_reports, live_visits
@@ -53,6 +53,25 @@ STREAMS = {
     "live-entry-rate": live_reports.start_entry_rate,
 }
 
+# How to read the current rows of the commands that keep a table up to date.
+_READERS = {
+    "archive": intake.read_archive,
+    "merge": lambda *place: visit_upkeep.ShopVisitTable(*place).visits.read(),
+    "repair": lambda *place: visit_upkeep.PooledVisitTable(*place).visits.read(),
+    "registry": lambda *place: nightly.CustomerRegistry(*place).customers.read(),
+    "shop-days": lambda *place: nightly.ShopDayReport(*place).read(),
+    "live-ingest": ingest.read_ingested,
+    "live-dedup": ingest.read_unique_sightings,
+    "live-visits": live_visits.read_live_visits,
+    "live-days": live_visits.read_day_figures,
+    "live-footfall": lambda *place: live_footfall.minute_table(*place).read(),
+    "live-crowds": lambda *place: live_footfall.crowd_table(*place).read(),
+    "live-last-seen": lambda *place: live_footfall.last_seen_table(*place).read(),
+    "live-bounces": lambda *place: live_reports.bucket_table(*place).read(),
+    "live-customers": lambda *place: live_reports.new_returning_table(*place).read(),
+    "live-entry-rate": lambda *place: live_reports.entry_rate_table(*place).read(),
+}
+
 # The parameters that take a DataFrame, and the input table whose columns it has.
 _TABLES = {
     "log": "probe_log",
@@ -96,31 +115,33 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add_command(name: str, described_by: Callable, action: Callable) -> argparse.ArgumentParser:
+    def add_command(name: str, function: Callable, runner: Callable | None = None) -> argparse.ArgumentParser:
         command = commands.add_parser(
             name,
-            help=purpose(described_by),
-            description=description(described_by),
+            help=purpose(function),
+            description=description(function),
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
-        command.set_defaults(action=action)
+        command.set_defaults(action=partial(runner, function) if runner else function)
         return command
 
-    add_command("list", _list_queries, _list_queries)
-    describe = add_command("describe", _describe_query, _describe_query)
-    query = add_command("query", _run_query, _run_query)
+    add_command("list", _list_queries)
+    describe, query = add_command("describe", _describe_query), add_command("query", _run_query)
+    sql, export = add_command("sql", _run_sql), add_command("export", _export)
+    sql.add_argument("statement", help="Spark SQL over the tables, sightings, visits, shop_visits and entries")
+    export.add_argument("command", choices=_READERS, help="the command that keeps the table")
+    export.add_argument("output_dir", help="the output folder of that command")
     for command in (describe, query):
         command.add_argument("name", choices=QUERIES, metavar="name", help="one of those that 'list' prints")
-    sql = add_command("sql", _run_sql, _run_sql)
-    sql.add_argument("statement", help="Spark SQL over the tables, sightings, visits, shop_visits and entries")
     for command in (query, sql):
         command.add_argument("data_dir", help="the folder with the input tables")
+    for command in (query, sql, export):
         command.add_argument("--output", help="a new folder for the whole result; without it the first rows are shown")
         command.add_argument("--format", dest="file_format", choices=("parquet", "json", "csv"), default="parquet")
 
-    for functions, run in ((JOBS, _run_job), (STREAMS, _run_stream)):
+    for functions, runner in ((JOBS, _run_job), (STREAMS, _run_stream)):
         for name, function in functions.items():
-            _add_parameters(add_command(name, function, partial(run, function)), function)
+            _add_parameters(add_command(name, function, runner), function)
     return parser
 
 
@@ -130,6 +151,8 @@ def _add_parameters(command: argparse.ArgumentParser, function: Callable) -> Non
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, **_ARGUMENTS[name])
         elif name != "spark":
             command.add_argument(name, **_ARGUMENTS[name])
+        if name == "log":
+            command.add_argument("--json-log", action="store_true", help="the log is a folder of JSON-lines files")
 
 
 def _list_queries() -> None:
@@ -157,6 +180,13 @@ def _run_sql(statement: str, data_dir: str, output: str | None, file_format: str
     _deliver(spark.sql(statement), output, file_format)
 
 
+def _export(command: str, output_dir: str, output: str | None, file_format: str) -> None:
+    """Copy out the current rows of a table that a job or stream keeps up to date."""
+    spark = build_session()
+    with own_scratch(spark):
+        _deliver(_READERS[command](spark, output_dir), output, file_format)
+
+
 def _deliver(result: DataFrame, output: str | None, file_format: str) -> None:
     if output:
         result.write.option("header", True).save(output, format=file_format)
@@ -164,23 +194,32 @@ def _deliver(result: DataFrame, output: str | None, file_format: str) -> None:
         result.show(truncate=False)
 
 
-def _run_job(job: Callable, **arguments) -> None:
+def _run_job(job: Callable, json_log: bool = False, **arguments) -> None:
     spark = build_session()
-    arguments |= {name: read_table_at(spark, arguments[name], _TABLES[name]) for name in arguments.keys() & _TABLES}
+    for name in arguments.keys() & _TABLES:
+        arguments[name] = _read(spark, name, arguments[name], json_log)
     if "spark" in inspect.signature(job).parameters:
         arguments["spark"] = spark
     with own_scratch(spark):
         job(**arguments)
 
 
-def _run_stream(start: Callable, **arguments) -> None:
+def _run_stream(start: Callable, json_log: bool = False, **arguments) -> None:
     spark = build_session()
-    arguments |= {name: _watch(spark, name, arguments[name]) for name in arguments.keys() & {*_TABLES, "log_files"}}
+    for name in arguments.keys() & {*_TABLES, "log_files"}:
+        arguments[name] = (_read if name == "probes" else _watch)(spark, name, arguments[name], json_log)
     await_all(start(**arguments))
 
 
-def _watch(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """A stream's input. The probe register is the only one that is read as a table."""
+def _read(spark: SparkSession, name: str, path: str, json_log: bool) -> DataFrame:
+    if name == "log" and json_log:
+        return as_probe_log(read_log(spark, path))
+    return read_table_at(spark, path, _TABLES[name])
+
+
+def _watch(spark: SparkSession, name: str, path: str, json_log: bool) -> DataFrame:
     if name == "log_files":
         return watch_log(spark, path)
-    return (read_table_at if name == "probes" else watch_table_at)(spark, path, _TABLES[name])
+    if name == "log" and json_log:
+        return as_probe_log(watch_log(spark, path))
+    return watch_table_at(spark, path, _TABLES[name])

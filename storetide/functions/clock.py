@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from storetide.functions import as_column
 from storetide.rules import DAY
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def floor_div(value: Column | str, width: int) -> Column:
     """Index of the ``width``-wide interval that holds ``value``, also for negative values."""
@@ -49,6 +51,11 @@ def moment(value: datetime) -> Column:
     return F.lit(value.isoformat()).cast("timestamp_ntz")
 
 
+def as_utc(instant: Column | str) -> Column:
+    """The zoneless UTC timestamp of an instant."""
+    return F.expr(_EPOCH) + F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+
+
 def epoch_seconds(timestamp: Column | str) -> Column:
     """A zoneless UTC timestamp, floored to epoch seconds."""
     return F.floor(_since_epoch(timestamp).cast("decimal(18,6)")).cast("bigint")
@@ -61,4 +68,4 @@ def within_seconds_after(timestamp: Column | str, seconds: Column | str, limit:
 
 
 def _since_epoch(timestamp: Column | str) -> Column:
-    return as_column(timestamp) - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
+    return as_column(timestamp) - F.expr(_EPOCH)

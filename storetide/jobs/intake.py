@@ -14,7 +14,7 @@ from storetide.plans.records import SIGHTING_COLUMNS, typed
 from storetide.session import persisted, run_together
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.log_files import parse_lines, write_log
-from storetide.sources.schemas import LOG_FIELDS
+from storetide.sources.schemas import LOG_FIELDS, SIGHTING
 from storetide.sources.scratch import fresh_folder
 from storetide.sources.tables import read_table, write_table
 
@@ -103,6 +103,13 @@ def run_archive(log: DataFrame, output_dir: str, dates: Sequence[date] | None =
     )
 
 
+def read_archive(spark: SparkSession, output_dir: str, first: date = date.min, last: date = date.max) -> DataFrame:
+    """The sightings that ``run_archive`` has stored; only the folders from ``first`` to ``last`` are read."""
+    schema = f"{SIGHTING}, received_at timestamp_ntz, copies bigint, seen_date date"
+    archive = spark.read.schema(schema).parquet(f"{output_dir}/archive")
+    return archive.where(F.col("seen_date").between(first.isoformat(), last.isoformat()))
+
+
 def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probes' uploads as flat, uniform log records, without retries and unusable readings.
 

@@ -2,7 +2,7 @@
 WITH delays AS (
     SELECT coalesce(probe_id, '') AS probe_id, received_at::DATE AS received_date,
            CASE WHEN mac <> '' AND regexp_full_match(seen_time, '[0-9]{1,10}')
-                THEN floor(epoch(received_at))::BIGINT - TRY_CAST(seen_time AS BIGINT) END AS delay
+                THEN epoch(date_trunc('second', received_at))::BIGINT - TRY_CAST(seen_time AS BIGINT) END AS delay
     FROM probe_log
 )
 SELECT probe_id, received_date, count(*) AS n_rows, count(*) - count(delay) AS unusable,

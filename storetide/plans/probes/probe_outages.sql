@@ -1,5 +1,5 @@
 -- Successive contacts of a probe that lie more than two hours apart.
-WITH uploaded AS (SELECT probe_id, floor(epoch(received_at))::BIGINT AS t FROM probe_uploads),
+WITH uploaded AS (SELECT probe_id, epoch(date_trunc('second', received_at))::BIGINT AS t FROM probe_uploads),
 contacts AS (
     SELECT probe_id, t FROM uploaded
     UNION

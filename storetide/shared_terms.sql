@@ -45,7 +45,7 @@ source_visits AS (
                 SELECT 'log' AS source, 300 AS gap, mac, t FROM sighting_rows
                 UNION SELECT 'lines', 300, mac, t FROM line_sightings
                 UNION SELECT 'timely', 300, mac, t FROM timely_sightings
-                UNION SELECT 'events', 21600, user_id::VARCHAR, floor(epoch(ts))::BIGINT
+                UNION SELECT 'events', 21600, user_id::VARCHAR, epoch(date_trunc('second', ts))::BIGINT
                       FROM events WHERE user_id IS NOT NULL AND ts IS NOT NULL
             )
         )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetide.functions.clock import as_utc
 from storetide.functions.fields import is_epoch, is_filled, matches
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.schemas import LOG_FIELDS
@@ -15,13 +16,21 @@ _REGULAR_LINE = r"\{" + ", ?".join(f'"{field}": ?"[-:0-9a-fA-F]*+"' for field in
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
-    """The parsed lines of the log files under ``path``; see ``parse_lines``."""
-    return parse_lines(_with_file_name(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
+    """The parsed lines of the log files under ``path``; see ``parse_lines``.
+
+    A line's ``received_at`` is when its file was last written.
+    """
+    return parse_lines(_with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
 
 
 def watch_log(spark: SparkSession, path: str) -> DataFrame:
     """Like ``read_log``, as a stream of the files that land under ``path``."""
-    return parse_lines(_with_file_name(spark.readStream.text(path, lineSep="\n", recursiveFileLookup=True)))
+    return parse_lines(_with_origin(spark.readStream.text(path, lineSep="\n", recursiveFileLookup=True)))
+
+
+def as_probe_log(lines: DataFrame) -> DataFrame:
+    """The non-blank lines of ``read_log`` or ``watch_log`` with just the columns of the probe log."""
+    return lines.where(F.trim("line_text") != "").select(*LOG_FIELDS.values(), "received_at")
 
 
 def write_log(log: DataFrame, path: str) -> DataFrame:
@@ -79,5 +88,6 @@ def _seal() -> Column:
     return F.xxhash64("line_text").cast("string")
 
 
-def _with_file_name(text: DataFrame) -> DataFrame:
-    return text.select(F.col("_metadata.file_name"), F.col("value").alias("line_text"))
+def _with_origin(text: DataFrame) -> DataFrame:
+    received_at = as_utc("_metadata.file_modification_time").alias("received_at")
+    return text.select(F.col("_metadata.file_name"), received_at, F.col("value").alias("line_text"))

@@ -9,6 +9,7 @@ LOG_FIELDS = {
     "range": "range_m",
 }
 
+SIGHTING = "probe_id string, mac string, t bigint, rssi int, range_m int"
 VISIT = "mac string, in_time bigint, out_time bigint, stay_time bigint"
 FLOW = "time bigint, num bigint"
 SHOP_FLOW = f"{FLOW}, shop_id bigint"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.plans.records import SIGHTING_COLUMNS, typed
 from storetide.rules import MAX_DELAY
 from storetide.sources.log_files import watch_log
+from storetide.sources.schemas import SIGHTING
 from storetide.sources.scratch import fresh_folder
 from storetide.sources.tables import read_table
 from storetide.streaming.live_log import first_arrivals, probe_log_feed, set_aside_untimely, timely_sightings
@@ -16,7 +17,7 @@ from storetide.streaming.replay import Feed, replay
 from storetide.streaming.sinks import append_to, append_updates_to
 
 _UNIQUE_SIGHTING = "probe_id string, mac string, t bigint"
-_LINE = f"{_UNIQUE_SIGHTING}, rssi int, range_m int, file_name string, fault string, line_text string, status string"
+_LINE = f"{SIGHTING}, file_name string, fault string, line_text string, status string"
 
 
 def start_ingest(log_files: DataFrame, output_dir: str, every: str | None = None) -> list[StreamingQuery]:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from storetide.functions.clock import epoch_seconds, within_seconds_after
+from storetide.functions.fields import is_sighting
 from storetide.plans.records import sightings_in
 from storetide.sources.tables import read_table
 from storetide.streaming.replay import Feed
@@ -29,8 +30,9 @@ def timely_sightings(log: DataFrame, max_delay: int) -> DataFrame:
 
 
 def set_aside_untimely(log: DataFrame, output_dir: str, max_delay: int, every: str | None) -> StreamingQuery:
-    """Append the sightings outside the delay limit to the table ``untimely``, for a later repair."""
-    untimely = sightings_in(log).where(~within_seconds_after("received_at", "t", max_delay))
+    """Append the sightings outside the delay limit to ``untimely`` as they came, so that batch jobs can take them."""
+    is_timely = within_seconds_after("received_at", F.col("seen_time").try_cast("bigint"), max_delay)
+    untimely = log.where(F.when(is_sighting(), ~is_timely))
     return append_to(untimely, f"{output_dir}/untimely", every)
 
 

@@ -1,7 +1,7 @@
 """What the cleaning, checking and archiving jobs write. The corrupted values are made up for the test."""
 
 from storetide.jobs.audit import run_audit
-from storetide.jobs.intake import run_archive, run_upload_cleaning, run_validation
+from storetide.jobs.intake import read_archive, run_archive, run_upload_cleaning, run_validation
 from storetide.rules import DAY
 from tests.builders import MONDAY, at, log_line, probe_log, record, table
 from tests.support import files_in, rows_of, written_objects
@@ -38,6 +38,13 @@ def test_rewriting_one_date_of_the_archive_leaves_the_others_untouched(spark, tm
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "mac", "seen_time") == [("b", "-5")]
 
 
+def test_reading_some_dates_of_the_archive_opens_no_other(spark, tmp_path):
+    run_archive(probe_log(a=[MONDAY, MONDAY + DAY]), str(tmp_path))
+    assert read_archive(spark, str(tmp_path)).count() == 2
+    next((tmp_path / "archive" / "seen_date=2025-03-03").glob("part-*")).write_text("unreadable")
+    assert rows_of(read_archive(spark, str(tmp_path), first=at(MONDAY + DAY).date()), "t") == [(MONDAY + DAY,)]
+
+
 def test_the_audit_names_the_faults_of_each_faulty_row(spark, tmp_path):
     records = [
         *(record("sound", 0, 10), record("sound", 311, 10), record(None, 0, 10), record("backwards", 9, -1)),

@@ -31,7 +31,7 @@ def test_a_visit_is_written_once_no_timely_sighting_can_extend_it(spark, tmp_pat
     assert receive(20_000, b=[20_000]) == [("a", 10_000, 10_600, 600)]
     with_open_ones = live_visits.read_live_visits(spark, output)
     assert rows_of(with_open_ones) == [("a", 10_000, 10_600, 600), ("b", 20_000, 20_000, 0)]
-    assert rows_of(spark.read.parquet(f"{output}/untimely"), "mac", "t") == [("late", 10_299)]
+    assert rows_of(spark.read.parquet(f"{output}/untimely")) == [("p1", "late", "10299", "", "", at(13_900))]
 
 
 def test_a_running_ingest_picks_up_new_files_and_quarantines_bad_lines(spark, tmp_path):

@@ -1,12 +1,14 @@
 """The command line, run in the tests' own session."""
 
+import os
+
 import pytest
 
 from storetide import cli
 from storetide.catalog import QUERIES
 from storetide.streaming.ingest import read_ingested
 from storetide.streaming.live_footfall import last_seen_table
-from tests.builders import log_line, probe_log, write_lines
+from tests.builders import MONDAY, log_line, probe_log, write_lines
 from tests.support import rows_of, written_lines, written_objects
 
 
@@ -16,7 +18,7 @@ def storetide(spark, monkeypatch):
     return lambda *arguments: cli.main([str(argument) for argument in arguments])
 
 
-@pytest.mark.parametrize("command", [*cli.JOBS, *cli.STREAMS, "query", "sql"])
+@pytest.mark.parametrize("command", [*cli.JOBS, *cli.STREAMS, "query", "sql", "export"])
 def test_every_command_explains_itself(storetide, capsys, command):
     with pytest.raises(SystemExit, match="0"):
         storetide(command, "--help")
@@ -64,3 +66,21 @@ def test_a_stream_works_off_what_has_arrived(spark, storetide, odd_dir, tmp_path
     probe_log("00000005", a=[7]).write.parquet(f"{tmp_path}/log")
     storetide("live-last-seen", tmp_path / "log", f"{odd_dir}/probes.parquet", tmp_path)
     assert rows_of(last_seen_table(spark, str(tmp_path)).read()) == [("a", 7, "00000005", 2)]
+
+
+def test_a_stream_of_log_files_takes_their_time_of_writing_as_receipt(storetide, tmp_path):
+    inbox = write_lines(tmp_path / "files" / "a.log", [log_line("timely", MONDAY), log_line("late", MONDAY - 1), ""])
+    os.utime(f"{inbox}/a.log", (MONDAY + 60, MONDAY + 60))
+    storetide("live-visits", inbox, tmp_path / "live", "--json-log", "--max-delay", 60)
+    storetide("export", "live-visits", tmp_path / "live", "--output", tmp_path / "timely", "--format", "csv")
+    assert written_lines(tmp_path / "timely")[-1] == f"timely,{MONDAY},{MONDAY},0"
+
+    storetide("repair", tmp_path / "live" / "untimely", tmp_path / "repaired", 1)
+    storetide("export", "repair", tmp_path / "repaired", "--output", tmp_path / "late", "--format", "json")
+    assert [visit["mac"] for visit in written_objects(tmp_path / "late")] == ["late"]
+
+
+@pytest.mark.parametrize("command", ["merge", "registry", "shop-days", "live-days", "live-crowds", "live-entry-rate"])
+def test_a_table_without_a_commit_is_exported_as_empty(spark, storetide, tmp_path, command):
+    storetide("export", command, tmp_path, "--output", tmp_path / "copy")
+    assert spark.read.parquet(f"{tmp_path}/copy").isEmpty()
