@@ -1,5 +1,7 @@
 """Folders on any Hadoop-compatible file system."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 
@@ -32,16 +34,17 @@ def is_finished(spark: SparkSession, path: str) -> bool:
 
 def holds_parquet(spark: SparkSession, path: str) -> bool:
     """Whether, going by names, ``path`` is a Parquet file or a folder of them."""
-    file_system, pattern = locate(spark, f"{path}/*.parquet")
-    return path.endswith(".parquet") or bool(file_system.globStatus(pattern))
+    return path.endswith(".parquet") or any(children(spark, path, "*.parquet"))
 
 
-def children(spark: SparkSession, path: str) -> list[str]:
-    """The names in a folder, sorted; none if the folder does not exist."""
-    file_system, location = locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+def children(spark: SparkSession, path: str, pattern: str = "*") -> Iterator[str]:
+    """The names in a folder that match ``pattern``, from the last to the first; none if there is no folder.
+
+    A name is fetched only when it is asked for, which matters once a stream has added thousands.
+    """
+    file_system, location = locate(spark, f"{path}/{pattern}")
+    in_order = file_system.globStatus(location) or ()
+    return (status.getPath().getName() for status in reversed(in_order))
 
 
 def make_folder(spark: SparkSession, path: str) -> None:

@@ -72,9 +72,9 @@ class KeyedTable:
 
     def changes(self, version: int) -> DataFrame:
         """The rows that a finished version wrote, with their ``deleted`` flag."""
-        for name in children(self.spark, self.path):
+        for name in children(self.spark, self.path, f"{_prefix(version, 'changes')}*"):
             folder = f"{self.path}/{name}"
-            if name.startswith(_prefix(version, "changes")) and is_finished(self.spark, folder):
+            if is_finished(self.spark, folder):
                 return self.spark.read.schema(self._schema).parquet(folder).drop("version")
         raise LookupError(f"{self.path} has no version {version}")
 
@@ -124,7 +124,7 @@ class KeyedTable:
     def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
         """Version and path of the finished folders, from the newest back to the last snapshot."""
         live = []
-        for name in reversed(children(self.spark, self.path)):
+        for name in children(self.spark, self.path):
             parts = _FOLDER.fullmatch(name)
             if not parts or (before is not None and int(parts[1]) >= before):
                 continue

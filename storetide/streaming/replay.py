@@ -44,7 +44,7 @@ class Feed:
         delivery = F.floor((self.arrival - first) / ((last - first) // deliveries + 1)).alias("delivery")
         writer = self.rows.select(*self.columns, delivery).write.partitionBy("delivery")
         writer.save(folder, format="text" if self.read_text else "parquet")
-        names = [name for name in children(spark, folder) if name.startswith("delivery=")]
+        names = children(spark, folder, "delivery=*")
         return sorted(names, key=lambda name: int(name.removeprefix("delivery=")))
 
     def watch(self, inbox: str) -> DataFrame:
