@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storetide.jobs import audit, extraction, full_run, intake, nightly, reports, visit_upkeep
+from storetide.jobs import audit, compaction, extraction, full_run, intake, nightly, reports, visit_upkeep
 from storetide.models import device_kinds, forecast, returns, rotation, segments
 from storetide.plans.customers import companions, habits, residents, retention
 from storetide.plans.estimates import sketches
@@ -14,7 +14,7 @@ from storetide.plans.movement import between_shops, in_shop
 from storetide.plans.probes import calibration, coverage, health, placement
 from storetide.plans.shops import flow, occupancy, performance, scorecard, trends
 from storetide.plans.traffic import daily, intraday, tuning, visit_tables
-from storetide.streaming import ingest, live_footfall, live_reports, live_visits
+from storetide.streaming import ingest, live_footfall, live_probes, live_reports, live_visits
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -31,6 +31,7 @@ _ALL = (
     intake.validate_log_lines,
     intake.archive_probe_log,
     audit.audit_visit_records,
+    compaction.compact_visit_records,
     visit_upkeep.merge_log_into_visits,
     visit_upkeep.repair_visits_after_load,
     nightly.customer_registry_upsert,
@@ -112,6 +113,7 @@ _ALL = (
     live_reports.stream_bounce_departures,
     live_reports.stream_new_returning,
     live_reports.stream_entry_rate,
+    live_probes.stream_probe_silences,
     rotation.link_rotating_macs,
     rotation.rotation_overcount_daily,
     segments.customer_segments,

@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from storetide import __version__
 from storetide.catalog import QUERIES, description, purpose
-from storetide.jobs import audit, extraction, full_run, intake, nightly, reports, visit_upkeep
+from storetide.jobs import audit, compaction, extraction, full_run, intake, nightly, reports, visit_upkeep
 from storetide.session import build_session
 from storetide.sources.log_files import as_probe_log, read_log, watch_log
 from storetide.sources.scratch import own_scratch
 from storetide.sources.tables import read_table_at, watch_table_at
-from storetide.streaming import ingest, live_footfall, live_reports, live_visits
+from storetide.streaming import ingest, live_footfall, live_probes, live_reports, live_visits
 from storetide.streaming.sinks import await_all
 from storetide.views import register_views
 
@@ -34,6 +34,7 @@ JOBS = {
     "validate": intake.run_validation,
     "archive": intake.run_archive,
     "audit": audit.run_audit,
+    "compact": compaction.run_compaction,
     "merge": visit_upkeep.run_merge,
     "repair": visit_upkeep.run_repair,
     "registry": nightly.run_registry,
@@ -51,6 +52,7 @@ STREAMS = {
     "live-bounces": live_reports.start_bounces_and_departures,
     "live-customers": live_reports.start_new_returning,
     "live-entry-rate": live_reports.start_entry_rate,
+    "live-silences": live_probes.start_silence_alerts,
 }
 
 # How to read the current rows of the commands that keep a table up to date.
@@ -70,6 +72,7 @@ _READERS = {
     "live-bounces": lambda *place: live_reports.bucket_table(*place).read(),
     "live-customers": lambda *place: live_reports.new_returning_table(*place).read(),
     "live-entry-rate": lambda *place: live_reports.entry_rate_table(*place).read(),
+    "live-silences": live_probes.read_alerts,
 }
 
 # The parameters that take a DataFrame, and the input table whose columns it has.
@@ -101,6 +104,7 @@ _ARGUMENTS = {
     "batches": {"type": int, "help": "the number of commits to spread the new loads over"},
     "every": {"help": "run until stopped, with a batch this often, such as '1 minute'"},
     "max_delay": {"type": int, "help": "seconds that a sighting may take to reach the server"},
+    "max_silence": {"type": int, "help": "seconds without an upload after which a probe is out"},
 }
 
 

@@ -8,11 +8,11 @@ from storetide.functions.fields import is_sighting
 from storetide.operators.buckets import earliest, latest
 from storetide.operators.ranking import cumulative_histogram, quantile, rows_where
 from storetide.operators.sessions import as_intervals, condense
-from storetide.rules import HOUR, MAX_DELAY
+from storetide.rules import MAX_DELAY, MAX_SILENCE
 from storetide.sources.tables import read_table
 
 
-def silences(uploads: DataFrame, probes: DataFrame, longer_than: int = 2 * HOUR) -> DataFrame:
+def silences(uploads: DataFrame, probes: DataFrame, longer_than: int = MAX_SILENCE) -> DataFrame:
     """The periods in which a probe sent nothing, between the first and the last upload of any probe."""
     contacts = uploads.select("probe_id", epoch_seconds("received_at").alias("t"))
     start, end = (epoch_seconds(bound(uploads, "received_at")) for bound in (earliest, latest))

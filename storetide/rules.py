@@ -14,3 +14,6 @@ DEEP_STAY = 1200
 
 # A sighting that takes longer than this to reach the server is late.
 MAX_DELAY = 3600
+
+# Probes upload at least hourly, so one that sends nothing for longer than this is out.
+MAX_SILENCE = 7200

@@ -1,7 +1,9 @@
 """What the cleaning, checking and archiving jobs write. The corrupted values are made up for the test."""
 
-from storetide.jobs.audit import run_audit
+from storetide.jobs.audit import find_faults, run_audit
+from storetide.jobs.compaction import run_compaction
 from storetide.jobs.intake import read_archive, run_archive, run_upload_cleaning, run_validation
+from storetide.plans.records import load_records
 from storetide.rules import DAY
 from tests.builders import MONDAY, at, log_line, probe_log, record, table
 from tests.support import files_in, rows_of, written_objects
@@ -57,3 +59,11 @@ def test_the_audit_names_the_faults_of_each_faulty_row(spark, tmp_path):
     assert len(findings) == 7
     for row in findings:
         assert [name for name, value in row.asDict().items() if value is True] == [row.mac or "incomplete"]
+
+
+def test_a_compacted_table_passes_the_audit_and_accounts_for_every_row(spark, odd_dir, tmp_path):
+    records = load_records(spark, odd_dir)
+    visits = run_compaction(records, str(tmp_path))
+    assert find_faults(visits).isEmpty()
+    quarantined = spark.read.parquet(f"{tmp_path}/quarantine").count()
+    assert 0 < quarantined == records.count() - sum(visit.n_rows for visit in visits.collect())
