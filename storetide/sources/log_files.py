@@ -11,8 +11,9 @@ from storetide.sources.schemas import LOG_FIELDS
 _RECORDS = "array<struct<" + ", ".join(f"`{field}` string" for field in LOG_FIELDS) + ">>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# A line as a healthy probe writes it: the five fields in order, with nothing in them that needs escaping.
-_REGULAR_LINE = r"\{" + ", ?".join(f'"{field}": ?"[-:0-9a-fA-F]*+"' for field in LOG_FIELDS) + r"\}"
+# A sighting as a healthy probe writes it: the five fields in order, with nothing in them that needs escaping.
+_COMPACT_LINE = r'\{"tanzhen_id":"\w*","mac":"[0123456789abcdef:]+","time":"\d{1,10}","rssi":"-?\d*","range":"-?\d*"\}'
+_SPACED_LINE = _COMPACT_LINE.replace('":"', '": "').replace('","', '", "')
 
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
@@ -46,25 +47,25 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     a sighting. An unquoted number counts as its text, and unknown fields are ignored. Parsing is most
     of what a log costs, so regular lines are just cut at their quotes and the JSON parser gets the rest.
     """
-    is_regular = F.col("values").isNull()
+    is_regular = F.col("is_regular")
     record = F.when(F.get("values", 1)["mac"] == _seal(), F.get("values", 0))
-    fields = [
-        F.when(is_regular, _quoted_value(position)).otherwise(record[field]).alias(column)
+    fields = {
+        column: F.when(is_regular, _quoted_value(position)).otherwise(record[field])
         for position, (field, column) in enumerate(LOG_FIELDS.items())
-    ]
+    }
     fault = (
-        F.when(F.trim("line_text") == "", "blank")
-        .when(~F.col("is_object"), "malformed")
-        .when(~is_filled("mac"), "no_mac")
-        .when(~is_epoch("seen_time"), "bad_time")
+        F.when(is_regular, None)
+        .when(F.trim("line_text") == "", "blank")
+        .when(record.isNull(), "malformed")
+        .when(~is_filled(record["mac"]), "no_mac")
+        .when(~is_epoch(record["time"]), "bad_time")
     )
     # Filters can't be pushed through explode, so each line is parsed once, not once per filter.
-    values = F.explode(F.array(F.when(~matches("line_text", _REGULAR_LINE), _sealed_values())))
     return (
-        lines.withColumn("values", values)
-        .select(*lines.columns, *fields, (is_regular | record.isNotNull()).alias("is_object"))
-        .withColumn("fault", fault)
-        .drop("is_object")
+        lines.withColumn("is_regular", matches("line_text", f"(?:{_COMPACT_LINE}|{_SPACED_LINE})"))
+        .withColumn("values", F.explode_outer(F.when(~is_regular, F.array(_sealed_values()))))
+        .withColumns({**fields, "fault": fault})
+        .drop("is_regular", "values")
     )
 
 
@@ -80,7 +81,7 @@ def _sealed_values() -> Column:
     together for one.
     """
     sealed = F.concat(F.lit("["), "line_text", F.lit(',{"mac":"'), _seal(), F.lit('"}]'))
-    return F.coalesce(F.from_json(sealed, _RECORDS, _STRICT_JSON), F.array())
+    return F.from_json(sealed, _RECORDS, _STRICT_JSON)
 
 
 def _seal() -> Column:

@@ -1,6 +1,10 @@
 """Reading log lines. The broken lines are made up for the test."""
 
 import gzip
+from itertools import product
+
+import pytest
+from pyspark.sql import functions as F
 
 from storetide.sources.log_files import parse_lines, read_log, write_log
 from storetide.sources.schemas import LOG_FIELDS
@@ -29,6 +33,15 @@ def test_each_line_gets_the_first_fault_that_fits():
     assert set(rows_of(parsed.where("fault IS NULL"), "mac", "seen_time")) == {("a4:01", "7")}
 
 
+@pytest.mark.parametrize("regular", [GOOD, GOOD.replace(" ", "")])
+def test_cutting_a_line_at_its_quotes_agrees_with_the_parser_after_any_one_edit(regular):
+    """A leading space changes nothing in JSON, but sends the line to the parser."""
+    edits = product(range(len(regular)), ["", *'"\\ ,:-0aG}é\t'], (0, 1))
+    lines = frame("edited string", {(regular[:at] + text + regular[at + replaced :],) for at, text, replaced in edits})
+    cut, parsed = (parse_lines(lines.withColumn("line_text", F.concat(F.lit(lead), "edited"))) for lead in ("", " "))
+    assert rows_of(cut.drop("line_text")) == rows_of(parsed.drop("line_text"))
+
+
 def test_a_log_survives_being_written_and_read(spark, odd_dir, tmp_path):
     log = read_table(spark, odd_dir, "probe_log")
     write_log(log, f"{tmp_path}/log")
