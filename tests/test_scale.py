@@ -62,6 +62,12 @@ def test_no_plan_pairs_all_rows_or_calls_python_per_row(spark, odd_dir, capsys,
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("name", ["extract_visits", "clean_uploads", "companion_groups", "customer_segments"])
+def test_no_result_depends_on_what_an_executor_holds(spark, odd_dir, name):
+    QUERIES[name](spark, odd_dir)
+    assert not spark.sparkContext._jsc.getPersistentRDDs()
+
+
 @pytest.fixture(scope="module")
 def skewed_dir(spark, large_dir, tmp_path_factory):
     """The tables with a third of the sightings and of the visits given to one address in one shop."""
