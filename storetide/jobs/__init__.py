@@ -1,6 +1,7 @@
 """Batch jobs that write their results.
 
-A job writes into subfolders of its output folder that it names itself, so a rerun replaces the job's
-own earlier output and nothing else. The named queries run a job on the tables of a data folder, with
-a fresh output folder in the shared scratch space.
+A job writes into subfolders of its output folder that no other job uses, so jobs can share a folder and
+a rerun replaces only the job's own earlier output. The exception is the full run, which needs a folder
+to itself. The named queries run a job on the tables of a data folder, with a fresh output folder in the
+shared scratch space.
 """

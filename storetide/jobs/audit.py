@@ -60,8 +60,8 @@ def _carried_over(records: DataFrame, gap: int) -> DataFrame:
 
 
 def run_audit(records: DataFrame, output_dir: str, gap: int = VISIT_GAP) -> DataFrame:
-    """Write the faulty rows to ``findings``, and each shop's count of rows and of each fault to ``summary``."""
-    findings = write_table(find_faults(records, gap), f"{output_dir}/findings")
+    """Write the faulty stored visits to ``visit_findings``, and each shop's fault counts to ``visit_summary``."""
+    findings = write_table(find_faults(records, gap), f"{output_dir}/visit_findings")
 
     def total(fault: str, weight: Column) -> Column:
         return F.sum(F.when(F.col(fault), weight)).alias(fault)
@@ -72,7 +72,7 @@ def run_audit(records: DataFrame, output_dir: str, gap: int = VISIT_GAP) -> Data
         *(total(fault, (F.col("variant") == 1).cast("int")) for fault in ("conflicting", "too_close")),
     )
     sizes = records.groupBy("shop_id").agg(F.count("*").alias("n_rows"))
-    return write_table(sizes.join(faults, "shop_id", "left").fillna(0, _FAULTS), f"{output_dir}/summary")
+    return write_table(sizes.join(faults, "shop_id", "left").fillna(0, _FAULTS), f"{output_dir}/visit_summary")
 
 
 def audit_visit_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from storetide.sources.tables import write_table
 
 
 def run_compaction(records: DataFrame, output_dir: str, gap: int = VISIT_GAP) -> DataFrame:
-    """Write stored visits once each and without overlaps to ``visits``, and unusable rows to ``quarantine``.
+    """Write each stored visit once to ``clean_visits``, and the unusable rows to ``visit_quarantine``.
 
     A row is usable if it has a mac and doesn't end before it starts. Of the usable rows with one start, the
     latest load holds, then the latest end. What still lies within ``gap`` is merged, and the stay is
@@ -26,10 +26,11 @@ def run_compaction(records: DataFrame, output_dir: str, gap: int = VISIT_GAP) ->
         .groupBy("shop_id", "mac", "in_time")
         .agg(last_stated.alias("out_time"), F.count("*").alias("n_rows"))
     )
+    merged = merge_intervals(corrected, ["shop_id", "mac"], gap, totals=["n_rows"])
     visits, _ = run_together(
         records.sparkSession,
-        lambda: write_table(merge_intervals(corrected, ["shop_id", "mac"], gap, ["n_rows"]), f"{output_dir}/visits"),
-        lambda: write_table(records.where(~is_usable), f"{output_dir}/quarantine"),
+        lambda: write_table(merged, f"{output_dir}/clean_visits"),
+        lambda: write_table(records.where(~is_usable), f"{output_dir}/visit_quarantine"),
     )
     return visits
 

@@ -11,7 +11,7 @@ from storetide.plans.traffic import daily, intraday
 from storetide.rules import VISIT_GAP
 from storetide.session import run_together
 from storetide.sources import exports
-from storetide.sources.folders import is_finished
+from storetide.sources.folders import children, exists, is_finished
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.scratch import fresh_folder
 from storetide.sources.tables import write_table_once
@@ -34,6 +34,8 @@ def run_all_reports(spark: SparkSession, log_path: str, output_dir: str, gap: in
     The parsed lines are the first output, so a restart sees the same lines even if the log has grown.
     They and the visits, which are read many times, are Parquet; the rest is JSON lines.
     """
+    if not exists(spark, f"{output_dir}/parsed") and any(children(spark, output_dir)):
+        raise FileExistsError(f"{output_dir} holds something other than a full run")
     screened = write_table_once(screen_log(spark, log_path), f"{output_dir}/parsed")
     sightings = accepted_lines(screened)
 

@@ -20,7 +20,7 @@ from storetide.sources.tables import read_table, write_table
 
 
 def run_upload_cleaning(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Flatten uploads into uniform ``log`` files and a ``quarantine``; return the records as read back.
+    """Flatten uploads into uniform ``log`` files and an ``upload_quarantine``; return the records as read back.
 
     Only the first delivery of an upload counts, macs get one spelling, and each record is written once.
     """
@@ -36,14 +36,15 @@ def run_upload_cleaning(uploads: DataFrame, output_dir: str) -> DataFrame:
         .select("upload_id", "probe_id", reason.alias("reason"), "digits", "reading.*")
     )
     with persisted(readings):
-        write_json_lines(readings.where(F.col("reason").isNotNull()).drop("digits"), f"{output_dir}/quarantine")
+        rejected = readings.where(F.col("reason").isNotNull()).drop("digits")
+        write_json_lines(rejected, f"{output_dir}/upload_quarantine")
         usable = typed(readings.where(F.col("reason").isNull())).withColumn("mac", with_colons("digits"))
         records = usable.select(*SIGHTING_COLUMNS).distinct().withColumnRenamed("t", "seen_time")
         return typed(write_log(records, f"{output_dir}/log"))
 
 
 def run_validation(lines: DataFrame, probes: DataFrame, output_dir: str) -> DataFrame:
-    """Give each line (line_id, file_name, line_text) a verdict; write the ``findings`` and a ``summary``.
+    """Give each log line a verdict; write the faulty ones to ``line_findings`` and counts to ``line_summary``.
 
     Beyond the faults of ``parse_lines``, a line can have an 'odd_mac' or an 'unknown_probe'. Good lines
     are counted where they are read, so one pass serves both outputs and only faulty lines are kept.
@@ -59,12 +60,12 @@ def run_validation(lines: DataFrame, probes: DataFrame, output_dir: str) -> Data
         .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("line_id"))
     )
     with persisted(counted):
-        findings = counted.where(F.col("verdict") != "ok")
-        write_table(findings.select("line_id", "file_name", "finding.line_text", "verdict"), f"{output_dir}/findings")
+        findings = counted.select("line_id", "file_name", "finding.line_text", "verdict")
+        write_table(findings.where(F.col("verdict") != "ok"), f"{output_dir}/line_findings")
         summary = counted.groupBy("file_name", "verdict").agg(
             F.sum("n_lines").alias("n_lines"), F.min("line_id").alias("first_line_id")
         )
-        return write_table(summary, f"{output_dir}/summary")
+        return write_table(summary, f"{output_dir}/line_summary")
 
 
 def run_archive(log: DataFrame, output_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
@@ -72,7 +73,7 @@ def run_archive(log: DataFrame, output_dir: str, dates: Sequence[date] | None =
 
     A date that the log has is replaced whole and the others stay. A stretch of log also holds late
     strays from older dates, so name the ``dates`` it is complete for. Rows that are no sighting go
-    to ``quarantine``, which is split and replaced likewise by their date of receipt.
+    to ``archive_quarantine``, which is split and replaced likewise by their date of receipt.
     """
 
     def replace_dates(rows: DataFrame, column: str, path: str) -> DataFrame:
@@ -92,7 +93,7 @@ def run_archive(log: DataFrame, output_dir: str, dates: Sequence[date] | None =
     archive, _ = run_together(
         log.sparkSession,
         lambda: replace_dates(typed(once_each), "seen_date", f"{output_dir}/archive"),
-        lambda: replace_dates(unusable, "received_date", f"{output_dir}/quarantine"),
+        lambda: replace_dates(unusable, "received_date", f"{output_dir}/archive_quarantine"),
     )
     return archive.groupBy("seen_date").agg(
         F.count("*").alias("kept"),

@@ -95,8 +95,8 @@ class ShopDayReport:
         visits = "shop_id bigint, mac string, in_time bigint, loaded_at timestamp_ntz, stay_time bigint"
         report = "shop_id bigint, visit_date date, jump_out_rate double, deep_in_rate double, avg_stay_time double, "
         report += ", ".join(f"{name} bigint" for name in self._COUNTERS)
-        self.visits = KeyedTable(spark, f"{output_dir}/visits", visits, ["shop_id", "mac", "in_time"])
-        self.report = KeyedTable(spark, f"{output_dir}/report", report, ["shop_id", "visit_date"])
+        self.visits = KeyedTable(spark, f"{output_dir}/loaded_visits", visits, ["shop_id", "mac", "in_time"])
+        self.report = KeyedTable(spark, f"{output_dir}/shop_days", report, ["shop_id", "visit_date"])
 
     def catch_up(self, records: DataFrame, batches: int = 1) -> DataFrame:
         """Take in the loads that the report has not seen, and return it."""
@@ -154,7 +154,7 @@ def run_registry(records: DataFrame, output_dir: str, batches: int = 1) -> DataF
 
 
 def run_shop_days(records: DataFrame, output_dir: str, batches: int = 1) -> DataFrame:
-    """Bring ``visits`` and each shop's day ``report`` up to date with the loads, and return the report."""
+    """Bring ``loaded_visits`` and the report ``shop_days`` up to date with the loads, and return the report."""
     return ShopDayReport(records.sparkSession, output_dir).catch_up(records, batches)
 
 

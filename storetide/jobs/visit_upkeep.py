@@ -30,7 +30,7 @@ class ShopVisitTable:
 
     def __init__(self, spark: SparkSession, output_dir: str, gap: int = VISIT_GAP) -> None:
         schema = f"shop_id bigint, {schemas.VISIT}, change_kind string"
-        self.visits = KeyedTable(spark, f"{output_dir}/visits", schema, [*self._DEVICE, "in_time"])
+        self.visits = KeyedTable(spark, f"{output_dir}/shop_visits", schema, [*self._DEVICE, "in_time"])
         self.gap = gap
 
     def start_from(self, records: DataFrame) -> None:
@@ -58,7 +58,7 @@ class PooledVisitTable:
     """The visits of each mac over all probes, with a change set per load for those who keep a copy."""
 
     def __init__(self, spark: SparkSession, output_dir: str, gap: int = VISIT_GAP) -> None:
-        self.visits = KeyedTable(spark, f"{output_dir}/visits", schemas.VISIT, ["mac", "in_time"])
+        self.visits = KeyedTable(spark, f"{output_dir}/pooled_visits", schemas.VISIT, ["mac", "in_time"])
         self.output_dir = output_dir
         self.gap = gap
 
@@ -105,7 +105,7 @@ def _as_upserts(changes: DataFrame) -> DataFrame:
 def run_merge(
     records: DataFrame, log: DataFrame, probes: DataFrame, output_dir: str, gap: int = VISIT_GAP
 ) -> DataFrame:
-    """Merge a stretch of log into each shop's ``visits``, which the first run fills from ``records``."""
+    """Merge a stretch of log into ``shop_visits``, which the first run fills from ``records``."""
     table = ShopVisitTable(log.sparkSession, output_dir, gap)
     table.start_from(records)
     table.merge(in_shops(sightings_in(log), probes))
@@ -113,7 +113,7 @@ def run_merge(
 
 
 def run_repair(log: DataFrame, output_dir: str, load_no: int, gap: int = VISIT_GAP) -> DataFrame:
-    """Apply one load of the log to the pooled ``visits``, and return its change set."""
+    """Apply one load of the log to ``pooled_visits``, and write what it changed to ``changes``."""
     return PooledVisitTable(log.sparkSession, output_dir, gap).apply_load(load_no, sightings_in(log))
 
 

@@ -54,13 +54,16 @@ def _lines(spark: SparkSession, output_dir: str, status: str) -> DataFrame:
 def start_deduplication(
     log: DataFrame, output_dir: str, every: str | None = None, max_delay: int = MAX_DELAY
 ) -> list[StreamingQuery]:
-    """Append each timely (probe_id, mac, t) once to ``sightings``; a missing probe is written as ''."""
+    """Append each timely (probe_id, mac, t) once to ``sightings``, and the others to ``untimely_sightings``.
+
+    A missing probe is written as ''.
+    """
     sightings = timely_sightings(log, max_delay).withColumn("probe_id", F.coalesce("probe_id", F.lit("")))
     # The window adds nothing to the key, but lets the watermark clear the state.
     unique = first_arrivals(sightings, [F.window("heard_at", "1 minute"), "probe_id", "mac", "t"]).drop("window")
     return [
         append_updates_to(unique, f"{output_dir}/sightings", every),
-        set_aside_untimely(log, output_dir, max_delay, every),
+        set_aside_untimely(log, f"{output_dir}/untimely_sightings", max_delay, every),
     ]
 
 

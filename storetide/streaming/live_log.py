@@ -29,11 +29,11 @@ def timely_sightings(log: DataFrame, max_delay: int) -> DataFrame:
     )
 
 
-def set_aside_untimely(log: DataFrame, output_dir: str, max_delay: int, every: str | None) -> StreamingQuery:
-    """Append the sightings outside the delay limit to ``untimely`` as they came, so that batch jobs can take them."""
+def set_aside_untimely(log: DataFrame, path: str, max_delay: int, every: str | None) -> StreamingQuery:
+    """Append the sightings outside the delay limit to a table as they came, so that batch jobs can take them."""
     is_timely = within_seconds_after("received_at", F.col("seen_time").try_cast("bigint"), max_delay)
     untimely = log.where(F.when(is_sighting(), ~is_timely))
-    return append_to(untimely, f"{output_dir}/untimely", every)
+    return append_to(untimely, path, every)
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

@@ -29,10 +29,10 @@ from storetide.streaming.sinks import append_to, checkpoint_of, last_batch, main
 def start_visits(
     log: DataFrame, output_dir: str, every: str | None = None, gap: int = VISIT_GAP, max_delay: int = MAX_DELAY
 ) -> list[StreamingQuery]:
-    """Append each visit to ``visits`` once it is over, and the sightings that came too late to ``untimely``."""
+    """Append each visit to ``live_visits`` once it is over, and the sightings that came too late to ``untimely``."""
     return [
-        append_to(_finished_visits(log, gap, max_delay), f"{output_dir}/visits", every),
-        set_aside_untimely(log, output_dir, max_delay, every),
+        append_to(_finished_visits(log, gap, max_delay), f"{output_dir}/live_visits", every),
+        set_aside_untimely(log, f"{output_dir}/untimely", max_delay, every),
     ]
 
 
@@ -42,7 +42,7 @@ def read_live_visits(spark: SparkSession, output_dir: str) -> DataFrame:
     The table can be a batch ahead of the state. Visits finish in the order of their ends, so those
     that would then appear twice are left out by taking only what ended before every open visit.
     """
-    path = f"{output_dir}/visits"
+    path = f"{output_dir}/live_visits"
     still_open = _open_visits(spark, path, last_batch(spark, path))
     ended_before = F.coalesce(F.col("out_time") < earliest(still_open, "out_time"), F.lit(True))
     return spark.read.schema(schemas.VISIT).parquet(path).where(ended_before).unionByName(still_open)

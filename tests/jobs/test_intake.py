@@ -18,7 +18,7 @@ def test_cleaned_uploads_are_log_lines_and_rejects_say_why(tmp_path):
     run_upload_cleaning(table("probe_uploads", [retry, first, (2, "p1", at(0))]), str(tmp_path))
     (line,) = written_objects(tmp_path / "log")
     assert line == {"tanzhen_id": "p1", "mac": MAC, "time": "7", "rssi": "-60", "range": None}
-    rejects = sorted((row["upload_id"], row["reason"]) for row in written_objects(tmp_path / "quarantine"))
+    rejects = sorted((row["upload_id"], row["reason"]) for row in written_objects(tmp_path / "upload_quarantine"))
     assert rejects == [(1, "bad_mac"), (1, "bad_time"), (1, "no_reading")]
 
 
@@ -27,7 +27,8 @@ def test_every_line_that_is_not_ok_becomes_a_finding(spark, tmp_path):
     lines = [(n, "first.log", text) for n, text in enumerate(texts)]
     run_validation(table("log_lines", lines), table("probes", [("p1",)]), str(tmp_path))
     verdicts = ["blank", "blank", "odd_mac", "unknown_probe"]
-    assert rows_of(spark.read.parquet(f"{tmp_path}/findings")) == [(*line, v) for line, v in zip(lines[1:], verdicts)]
+    findings = spark.read.parquet(f"{tmp_path}/line_findings")
+    assert rows_of(findings) == [(*line, v) for line, v in zip(lines[1:], verdicts)]
 
 
 def test_rewriting_one_date_of_the_archive_leaves_the_others_untouched(spark, tmp_path):
@@ -37,7 +38,7 @@ def test_rewriting_one_date_of_the_archive_leaves_the_others_untouched(spark, tm
     summary = run_archive(tuesday_with_a_stray, str(tmp_path), dates=[at(MONDAY + DAY).date()])
     assert rows_of(summary, "first_t", "kept", "dropped") == [(MONDAY, 1, 1), (MONDAY + DAY, 2, 0)]
     assert monday and files_in(tmp_path / "archive" / "seen_date=2025-03-03") == monday
-    assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine"), "mac", "seen_time") == [("b", "-5")]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/archive_quarantine"), "mac", "seen_time") == [("b", "-5")]
 
 
 def test_reading_some_dates_of_the_archive_opens_no_other(spark, tmp_path):
@@ -55,7 +56,7 @@ def test_the_audit_names_the_faults_of_each_faulty_row(spark, tmp_path):
         *(record("too_close", 0, 3 * DAY), record("too_close", 3 * DAY + 300, 1), record("too_close", 5, 1, shop_id=2)),
     ]
     run_audit(table("visit_records", records), str(tmp_path))
-    findings = spark.read.parquet(f"{tmp_path}/findings").collect()
+    findings = spark.read.parquet(f"{tmp_path}/visit_findings").collect()
     assert len(findings) == 7
     for row in findings:
         assert [name for name, value in row.asDict().items() if value is True] == [row.mac or "incomplete"]
@@ -65,5 +66,5 @@ def test_a_compacted_table_passes_the_audit_and_accounts_for_every_row(spark, od
     records = load_records(spark, odd_dir)
     visits = run_compaction(records, str(tmp_path))
     assert find_faults(visits).isEmpty()
-    quarantined = spark.read.parquet(f"{tmp_path}/quarantine").count()
+    quarantined = spark.read.parquet(f"{tmp_path}/visit_quarantine").count()
     assert 0 < quarantined == records.count() - sum(visit.n_rows for visit in visits.collect())

@@ -84,3 +84,9 @@ def test_a_restarted_full_run_writes_only_what_was_not_finished(spark, log_path,
     assert rows_of(run_all_reports(spark, log_path, str(output))) == expected
     assert finished.items() <= files_in(output).items()
     assert not half_written.exists()
+
+
+def test_a_full_run_does_not_take_another_jobs_output_for_its_own(spark, log_path, output):
+    write_lines(output / "day" / "_SUCCESS", [])
+    with pytest.raises(FileExistsError):
+        run_all_reports(spark, log_path, str(output))

@@ -25,7 +25,7 @@ def undo_last_commit(table_folder):
     "run, query, last_written",
     [
         (nightly.run_registry, nightly.customer_registry_upsert, "customers"),
-        (nightly.run_shop_days, nightly.shop_day_report_incremental, "report"),
+        (nightly.run_shop_days, nightly.shop_day_report_incremental, "shop_days"),
     ],
 )
 def test_nightly_loads_survive_a_stop_and_a_replay(spark, odd_dir, tmp_path, run, query, last_written):
@@ -62,7 +62,7 @@ def test_merging_extends_joins_and_inserts_and_a_second_merge_changes_nothing(tm
         (1, "new", 9, 9, 0, "inserted"),
     ]
     assert merge(log) == expected
-    undo_last_commit(tmp_path / "visits")
+    undo_last_commit(tmp_path / "shop_visits")
     assert merge(log) == merge(log) == expected
     assert merge(probe_log(joined=[1100])) == [(1, "joined", 0, 1100, 1100, "updated"), *expected[1:]]
 

@@ -24,7 +24,7 @@ def test_a_visit_is_written_once_no_timely_sighting_can_extend_it(spark, tmp_pat
         rows = [("p1", mac, str(t), "", "", at(received)) for mac in times for t in times[mac]]
         table("probe_log", rows).write.mode("append").parquet(inbox)
         await_all(live_visits.start_visits(watch_table_at(spark, inbox, "probe_log"), output))
-        return rows_of(spark.read.parquet(f"{output}/visits"))
+        return rows_of(spark.read.parquet(f"{output}/live_visits"))
 
     assert receive(10_600, a=[10_000, 10_600]) == []
     assert receive(13_900, a=[10_300], late=[10_299]) == []

@@ -9,7 +9,7 @@ from storetide.catalog import QUERIES
 from storetide.streaming.ingest import read_ingested
 from storetide.streaming.live_footfall import last_seen_table
 from tests.builders import MONDAY, log_line, probe_log, write_lines
-from tests.support import rows_of, written_lines, written_objects
+from tests.support import files_in, rows_of, written_lines, written_objects
 
 
 @pytest.fixture
@@ -84,3 +84,26 @@ def test_a_stream_of_log_files_takes_their_time_of_writing_as_receipt(storetide,
 def test_a_table_without_a_commit_is_exported_as_empty(spark, storetide, tmp_path, command):
     storetide("export", command, tmp_path, "--output", tmp_path / "copy")
     assert spark.read.parquet(f"{tmp_path}/copy").isEmpty()
+
+
+def test_jobs_that_share_an_output_folder_leave_each_others_tables_alone(storetide, odd_dir, tmp_path):
+    log, lines, uploads, records, probes = (
+        f"{odd_dir}/{name}.parquet" for name in ("probe_log", "log_lines", "probe_uploads", "visit_records", "probes")
+    )
+    output, tables = tmp_path / "shared", {}
+    for command in (
+        ("merge", records, log, probes, output),
+        ("repair", log, output, 1),
+        ("shop-days", records, output),
+        ("archive", log, output),
+        ("validate", lines, probes, output),
+        ("audit", records, output),
+        ("compact", records, output),
+        ("clean-uploads", uploads, output),
+        ("extract", output / "log", output),
+        ("day-report", output / "clean_visits", output),
+    ):
+        storetide(*command)
+        assert all(files_in(folder) == files for folder, files in tables.items()), command[0]
+        assert set(output.iterdir()) > set(tables), command[0]
+        tables = {folder: files_in(folder) for folder in output.iterdir()}
