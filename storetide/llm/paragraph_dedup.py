@@ -168,15 +168,15 @@ def _passages_of(row: int, text: bytes, matching: Matching, multipliers: np.ndar
 
     firsts = np.concatenate([first_words[lines], excerpts])
     stops = np.concatenate([first_words[lines + 1], excerpts + matching.min_words])
-    places = [
-        np.full(len(firsts), row),
-        np.concatenate([line_edges[lines], word_starts[excerpts]]),
-        np.concatenate([line_edges[lines + 1], word_ends[excerpts + matching.min_words - 1]]),
-        np.repeat([len(multipliers), 0], [len(lines), len(excerpts)]),
-    ]
-    digests = [xxhash.xxh3_128_digest(words[first:stop]) for first, stop in zip(firsts.tolist(), stops.tolist())]
+    starts = np.concatenate([line_edges[lines], word_starts[excerpts]])
+    ends = np.concatenate([line_edges[lines + 1], word_ends[excerpts + matching.min_words - 1]])
+    n_keys = np.repeat([len(multipliers), 0], [len(lines), len(excerpts)])
+    # The two kinds are seeded apart, or a paragraph as short as an excerpt could pass for a copy of itself.
+    seeded = zip(firsts.tolist(), stops.tolist(), n_keys.tolist())
+    digests = [xxhash.xxh3_128_digest(words[first:stop], seed) for first, stop, seed in seeded]
     shingle_ranges = np.column_stack([firsts, stops - matching.shingle_words + 1])[: len(lines)]
-    return np.stack(places), digests, _band_keys(shingles, shingle_ranges, multipliers)
+    places = np.stack([np.full(len(firsts), row), starts, ends, n_keys])
+    return places, digests, _band_keys(shingles, shingle_ranges, multipliers)
 
 
 def _excerpt_starts(shingles: np.ndarray, matching: Matching) -> np.ndarray:
