@@ -9,8 +9,9 @@ together:
    that near copies arrive together and in long regions. Common anchors get a cell each.
 4. Tasks build a ``RunIndex`` over a few cells at a time and mark the positions with a long enough match.
 
-An anchor too common for one cell is split into lanes, each indexed like any cell. A lane then passes on a 128-bit
-digest of each of its distinct windows, and counting these finds the matches between lanes.
+An anchor can be too common for one cell, as in a passage that a third of the corpus quotes. Equal stretches around such
+anchors match each other outright. The distinct ones are treated as a corpus of their own, with longer anchors that
+tell more of them apart. After two or three such steps an anchor is a whole window, and nothing distinct shares one.
 """
 
 from collections import defaultdict
@@ -21,12 +22,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.llm.batches import map_rows, slices
-from storetide.llm.corpus import ROW_KEY, read_documents
+from storetide.llm.corpus import read_documents
 from storetide.llm.hashing import minimizers, run_starts, window_hashes
 from storetide.llm.run_index import RunIndex
 from storetide.llm.spans import cut_out, keyed_texts, merged, texts_with_ranges
@@ -34,18 +34,21 @@ from storetide.llm.working_tables import lasting_table, passing_tables
 from storetide.operators.joins import join_back, spread
 
 # Stretches and regions count the starts of windows; marks count bytes.
-_STRETCH = f"key {ROW_KEY}, anchor bigint, start bigint, end bigint, occurrences bigint"
-_REGION = f"in_lanes boolean, cell bigint, key {ROW_KEY}, copies bigint, start bigint, content binary"
-_MARK = f"key {ROW_KEY}, start bigint, end bigint, digest binary"
+_STRETCH = "key {key}, anchor bigint, start bigint, end bigint, occurrences bigint"
+_REGION = "cell bigint, key {key}, copies bigint, start bigint, content binary"
+_MARK = "key {key}, start bigint, end bigint"
 
 _BLOCK_WINDOWS = 2**14
 _INDEX_BYTES = 2**17
 
 # An anchor is rare if its stretches fill no more than one part in this many of a cell.
-_RARE = 32
+_RARE = 16
 
+# By this factor, each step leaves a window fewer places for its anchor, which grows to fill the rest.
+_REFINEMENT = 20
 
-def remove_repeats(docs: DataFrame, min_bytes: int = 400, cell_bytes: int = 2**20) -> DataFrame:
+
+def remove_repeats(docs: DataFrame, min_bytes: int = 400, cell_bytes: int = 2**18) -> DataFrame:
     """Per row its ``n_bytes`` of UTF-8, the ``spans`` of those that are removed, and the bytes ``kept``.
 
     A byte goes if it lies in ``min_bytes`` that also start anywhere else in the input, be it in the same text and
@@ -56,93 +59,100 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, cell_bytes: int = 2**2
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, got {min_bytes}")
     texts = keyed_texts(docs)
-    with passing_tables(docs.sparkSession, "repeats") as store:
-        stretches = store(texts.mapInArrow(partial(_anchored_stretches, min_bytes), _STRETCH), "stretches")
-        routed = store(_routed(stretches, min_bytes, cell_bytes), "routed")
-        regions = map_rows(texts_with_ranges(texts, routed), partial(_regions, min_bytes), _REGION)
-        cells = spread(regions, "cell").sortWithinPartitions("in_lanes", "cell")
-        found = store(map_rows(cells, partial(_index_cells, min_bytes), _MARK), "found")
-        windows = found.where(F.col("digest").isNotNull())
-        between_lanes = join_back(windows, windows.groupBy("digest").count().where("count > 1"), "digest", "left_semi")
-        marks = lasting_table(found.where(F.col("digest").isNull()).unionByName(between_lanes).drop("digest"), "marks")
-    return cut_out(texts, marks)
-
-
-def _anchored_stretches(min_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return cut_out(texts, _repeated_ranges(texts, min_bytes, min_bytes - min_bytes // 6, cell_bytes))
+
+
+def _repeated_ranges(texts: DataFrame, min_bytes: int, choices: int, cell_bytes: int) -> DataFrame:
+    """Marks (key, start, end) that cover the repeated windows, with anchors that can lie in ``choices`` places."""
+    key = texts.schema["key"].dataType.simpleString()
+    with passing_tables(texts.sparkSession, "repeats") as store:
+        stretches = texts.mapInArrow(partial(_anchored_stretches, min_bytes, choices), _STRETCH.format(key=key))
+        routed = _routed(store(stretches, "stretches"), min_bytes, cell_bytes)
+        regions = map_rows(texts_with_ranges(texts, routed), partial(_regions, min_bytes), _REGION.format(key=key))
+        regions = store(regions, "regions")
+        cells = spread(regions.where(F.col("cell").isNotNull()), "cell").sortWithinPartitions("cell")
+        marks = map_rows(cells, partial(_index_cells, min_bytes), _MARK.format(key=key))
+
+        crowded = regions.where(F.col("cell").isNull())
+        if not crowded.isEmpty():
+            place, copies = F.min(F.struct("key", "start")).alias("place"), F.sum("copies").alias("copies")
+            distinct = store(crowded.groupBy("content").agg(place, copies), "distinct")
+            equal = crowded.join(distinct.where("copies > 1"), "content", "left_semi")
+            marks = marks.union(equal.select("key", "start", F.col("start") + F.length("content")))
+            if choices > 1:
+                parts = distinct.selectExpr("place AS key", "content AS text")
+                inner = _repeated_ranges(parts, min_bytes, max(1, choices // _REFINEMENT), cell_bytes)
+                marks = marks.union(inner.selectExpr("key.key", "key.start + start", "key.start + end"))
+        return lasting_table(marks, "marks")
+
+
+def _anchored_stretches(min_bytes: int, choices: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
         blocks = [
-            _stretches(row, start, text[start : start + _BLOCK_WINDOWS + min_bytes - 1], min_bytes)
+            _stretches(row, start, text[start : start + _BLOCK_WINDOWS + min_bytes - 1], min_bytes, choices)
             for row, text in enumerate(part["text"].to_pylist())
             for start in range(0, len(text) - min_bytes + 1, _BLOCK_WINDOWS)
         ]
         if blocks:
-            owners, *columns = np.hstack(blocks)
-            yield pa.record_batch([part["key"].take(owners), *columns], ["key", "anchor", "start", "end", "occurrences"])
+            owners, *found = np.hstack(blocks)
+            yield pa.record_batch([part["key"].take(owners), *found], ["key", "anchor", "start", "end", "occurrences"])
 
 
-def _stretches(row: int, offset: int, block: bytes, min_bytes: int) -> np.ndarray:
-    """A column per run of windows with the same anchor. In periodic text, the anchor occurs in it several times."""
-    anchor_bytes = max(1, min_bytes // 6)
-    hashes = window_hashes(np.frombuffer(block, np.uint8), anchor_bytes)
-    chosen = minimizers(hashes, min_bytes - anchor_bytes + 1)
+def _stretches(row: int, offset: int, block: bytes, min_bytes: int, choices: int) -> np.ndarray:
+    """A column per run of windows with the same anchor. In periodic text, that occurs in it up to ``choices`` times."""
+    hashes = window_hashes(np.frombuffer(block, np.uint8), min_bytes - choices + 1)
+    chosen = minimizers(hashes, choices)
     moves = np.flatnonzero(run_starts(chosen))
-    anchors = hashes[chosen[moves]].view(np.int64)
-    firsts = np.flatnonzero(run_starts(anchors))
+    anchors, numbers = hashes[chosen[moves]].view(np.int64), np.arange(len(moves))
+    firsts = np.flatnonzero((numbers - np.maximum.accumulate(numbers * run_starts(anchors))) % choices == 0)
     edges = offset + np.append(moves[firsts], len(chosen))
     occurrences = np.diff(np.append(firsts, len(anchors)))
     return np.stack([np.full(len(firsts), row), anchors[firsts], edges[:-1], edges[1:], occurrences])
 
 
 def _routed(stretches: DataFrame, min_bytes: int, cell_bytes: int) -> DataFrame:
-    """The stretches whose anchor recurs, each with its cell."""
+    """The stretches whose anchor recurs, each with its ``cell``; that is null if the anchor is too common for one."""
     anchors = stretches.groupBy("anchor").agg(
         (F.sum("occurrences") > 1).alias("recurs"),
         F.sum(F.col("end") - F.col("start") + min_bytes - 1).alias("load"),
         F.min(F.xxhash64("key", F.floor(F.col("start") / _BLOCK_WINDOWS))).alias("home"),
     )
-    lane = F.pmod(F.xxhash64("key", "start"), F.ceil(F.col("load") / cell_bytes))
-    cell = F.when(F.col("load") * _RARE <= cell_bytes, F.col("home")).otherwise(F.xxhash64("anchor", lane))
-    return join_back(stretches, anchors.where("recurs"), "anchor").select(
-        "key", (F.col("load") > cell_bytes).alias("in_lanes"), cell.alias("cell"), "start", "end"
-    )
+    load = F.col("load")
+    cell = F.when(load * _RARE <= cell_bytes, F.col("home")).when(load <= cell_bytes, F.col("anchor"))
+    return join_back(stretches, anchors.where("recurs"), "anchor").select("key", cell.alias("cell"), "start", "end")
 
 
 def _regions(min_bytes: int, texts: Iterator[tuple]) -> Iterator[tuple]:
-    """Cut each text's stretches out of it, joining those that touch and go to the same cell."""
+    """Cut each text's stretches out of it, joining those that touch and have the same cell."""
     for key, text, copies, stretches in texts:
-        for (in_lanes, cell), of_cell in groupby(stretches, itemgetter("in_lanes", "cell")):
-            for start, end in merged(of_cell):
-                yield in_lanes, cell, key, copies, start, text[start : end + min_bytes - 1]
+        for cell, of_cell in groupby(stretches, itemgetter("cell")):
+            for start, end in map(itemgetter("start", "end"), of_cell) if cell is None else merged(of_cell):
+                yield cell, key, copies, start, text[start : end + min_bytes - 1]
 
 
 def _index_cells(min_bytes: int, regions: Iterator[tuple]) -> Iterator[tuple]:
     """Gather whole cells until an index is worth building. Equal regions enter it once."""
-    for in_lanes, of_kind in groupby(regions, itemgetter(0)):
-        places, size = defaultdict(list), 0
-        for _, cell in groupby(of_kind, itemgetter(1)):
-            if size >= _INDEX_BYTES:
-                yield from _marks(places, min_bytes, in_lanes)
-                places, size = defaultdict(list), 0
-            for _, _, key, copies, start, content in cell:
-                places[content].append((key, copies, start))
-                size += len(content)
-        yield from _marks(places, min_bytes, in_lanes)
-
-
-def _marks(places: dict[bytes, list[tuple]], min_bytes: int, in_lanes: bool) -> Iterator[tuple]:
-    """The repeated bytes at every place of these regions and, for lanes, one place of each distinct window."""
+    places, size = defaultdict(list), 0
+    for _, cell in groupby(regions, itemgetter(0)):
+        for _, key, copies, start, content in cell:
+            places[content].append((key, copies, start))
+            size += len(content)
+        if size >= _INDEX_BYTES:
+            yield from _marks(places, min_bytes)
+            places, size = defaultdict(list), 0
+    if places:
+        yield from _marks(places, min_bytes)
+
+
+def _marks(places: dict[bytes, list[tuple]], min_bytes: int) -> Iterator[tuple]:
+    """The repeated bytes at every place of these regions."""
     index = RunIndex(list(places))
-    has_smaller, has_larger = (lengths >= min_bytes for lengths in index.matching_statistics())
+    matches = index.matching_statistics() >= min_bytes
     for (content, its_places), offset in zip(places.items(), index.offsets.tolist()):
-        windows = slice(offset, offset + len(content) - min_bytes + 1)
         is_copy = sum(copies for _, copies, _ in its_places) > 1
-        repeated = has_smaller[windows] | has_larger[windows] | is_copy
+        repeated = matches[offset : offset + len(content) - min_bytes + 1] | is_copy
         for first, end in np.flatnonzero(np.diff(repeated, prepend=False, append=False)).reshape(-1, 2).tolist():
-            yield from ((key, start + first, start + end + min_bytes - 1, None) for key, _, start in its_places)
-        if in_lanes:
-            key, _, start = its_places[0]
-            for at in np.flatnonzero(~has_smaller[windows]).tolist():
-                yield key, start + at, start + at + min_bytes, xxhash.xxh3_128_digest(content[at : at + min_bytes])
+            yield from ((key, start + first, start + end + min_bytes - 1) for key, _, start in its_places)
 
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,8 +14,8 @@ from numpy.lib.stride_tricks import sliding_window_view
 from storetide.llm.batches import offsets_of
 from storetide.llm.hashing import run_starts
 
-# Bytes are shifted up by one to make room for the symbol that ends a text. Seven symbols fit a sort key.
-_END = 0
+# Symbol 0 pads the last text, 1 ends each text, and the bytes follow. Seven symbols fit a sort key.
+_END = 1
 _SYMBOL_BITS = 9
 _KEY_SYMBOLS = 7
 
@@ -29,7 +29,7 @@ class RunIndex:
         self.offsets = offsets_of([len(text) + 1 for text in texts])
         self._size = int(self.offsets[-1])
         self._symbols = np.zeros(self._size + _WIDEST_COMPARISON, np.uint16)
-        self._symbols[: self._size - 1] = np.frombuffer(b" ".join(texts), np.uint8) + np.uint16(1)
+        self._symbols[: self._size - 1] = np.frombuffer(b" ".join(texts), np.uint8) + np.uint16(_END + 1)
         self._symbols[self.offsets[1:] - 1] = _END
 
         suffixes = _sorted_suffixes(self._symbols, self._size)
@@ -38,20 +38,17 @@ class RunIndex:
         self.first_samples = suffixes[heads]
         self.last_samples = suffixes[np.append(heads[1:], self._size) - 1]
 
-    def matching_statistics(self) -> tuple[np.ndarray, np.ndarray]:
-        """Per position, how many bytes its suffix shares with the next smaller suffix, and with the next larger one.
+    def matching_statistics(self) -> np.ndarray:
+        """Per position, the length of its longest match anywhere else. Matches stop at the end of a text.
 
-        The larger of the two is its longest match anywhere else. Matches stop at the end of a text.
+        Only the samples on both sides of each run's end are compared. Going through the text, every other position
+        has what is left of the match that reaches furthest.
         """
         smaller, larger = self.last_samples[:-1], self.first_samples[1:]
-        lengths = self._common_prefixes(smaller, larger)
-        return self._streamed(larger, lengths), self._streamed(smaller, lengths)
-
-    def _streamed(self, samples: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-        """Go through the text: a position without a sample has what is left of the match before it."""
-        positions = np.arange(self._size)
+        lengths, positions = self._common_prefixes(smaller, larger), np.arange(self._size)
         reach = positions.copy()
-        reach[samples] += lengths
+        for samples in (smaller, larger):
+            reach[samples] = np.maximum(reach[samples], samples + lengths)
         return np.maximum.accumulate(reach) - positions
 
     def _common_prefixes(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
