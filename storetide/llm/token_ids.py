@@ -1,6 +1,8 @@
 """Turning texts into token ids with a ``tokenizers`` vocabulary file."""
 
 import json
+import os
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -13,18 +15,22 @@ _IDS = pa.list_(pa.uint32())
 _MEMO_BYTES = 64 * 2**20
 
 # An encoding takes about a hundred times the memory of its text.
-_ENCODE_BYTES = 2**17
+_ENCODE_BYTES = 2**15
 
-# Steps of a tokenizer that neither add white space nor look across it, and a split pattern that matches none of it.
-_LOCAL_NORMALISERS = {"NFC", "NFD", "Lowercase", "StripAccents"}
-_COLLAPSE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
-_SPACE_DROPPERS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer"}
-_KEEP_WORDS = {
-    "type": "Split",
-    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
-    "behavior": "Removed",
-    "invert": True,
-}
+# The steps of the tokenizers that lower-case a text, drop its white space and never merge letters with punctuation.
+_WORD_NORMALISERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Those steps do nothing to such a word but lower-case it and split off the punctuation.
+_PLAIN_WORD = r"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<punctuation>[.,;:!?]*)$"
 
 
 class TextEncoder:
@@ -35,11 +41,13 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str) -> None:
+        # A task has one core, so the library's own threads would only compete with other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.by_word = _treats_words_apart(json.loads(definition))
-        self._words, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
+        self._known, self._ids = pa.array([], pa.string()), pa.array([], _IDS)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, given as valid UTF-8, in a row, and the offsets of each text's ids."""
@@ -47,23 +55,38 @@ class TextEncoder:
             ids = self._encode_each(texts.cast(pa.string()))
             return ids.values.to_numpy(), ids.offsets.to_numpy()
         words, offsets = split_words(texts)
-        ids = self._look_up(words.dictionary).take(words.indices)
+        ids = self._word_ids(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[offsets]
 
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. A full memo keeps its older half, where the common words are."""
-        asked = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        places = np.full(len(words), -1)
+    def _word_ids(self, words: pa.Array) -> pa.ListArray:
+        """Look each word up in two parts, so that its spellings with capitals and punctuation share an entry."""
+        letters, punctuation = pc.extract_regex(words, _PLAIN_WORD).flatten()
+        parts = pa.concat_arrays([pc.coalesce(pc.utf8_lower(letters), words), punctuation.fill_null("")])
+        parts = parts.dictionary_encode()
+        in_turn = self._look_up(parts.dictionary).take(parts.indices.to_numpy().reshape(2, -1).T.ravel())
+        return pa.ListArray.from_arrays(in_turn.offsets.to_numpy()[::2], in_turn.values)
+
+    def _look_up(self, parts: pa.Array) -> pa.ListArray:
+        """The ids of distinct parts of words. A full memo keeps its older half, where the common ones are."""
+        asked = pc.index_in(self._known, parts).fill_null(-1).to_numpy()
+        places = np.full(len(parts), -1)
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-        unknown = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unknown))
-        self._words = pa.concat_arrays([self._words, unknown])
-        self._ids = pa.concat_arrays([self._ids, self._encode_each(unknown)])
+        is_bare = pc.and_(pc.ascii_is_alpha(parts), pc.ascii_is_lower(parts)).to_numpy(zero_copy_only=False)
+        for of_kind, encode in ((is_bare, self._merge_each), (~is_bare, self._encode_each)):
+            unknown = np.flatnonzero(of_kind & (places < 0))
+            places[unknown] = len(self._known) + np.arange(len(unknown))
+            self._known = pa.concat_arrays([self._known, parts.take(unknown)])
+            self._ids = pa.concat_arrays([self._ids, encode(parts.take(unknown))])
         found = self._ids.take(places)
-        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
-            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        if self._known.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._known, self._ids = self._known[: len(self._known) // 2], self._ids[: len(self._ids) // 2]
         return found
 
+    def _merge_each(self, words: pa.Array) -> pa.ListArray:
+        """Words of a to z would reach the tokenizer's model unchanged, so they go straight there."""
+        merge = self._tokenizer.model.tokenize
+        return pa.array([[token.id for token in merge(word)] for word in words.to_numpy(zero_copy_only=False)], _IDS)
+
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], _IDS)]
         for rows in slices(texts, _ENCODE_BYTES):
@@ -73,15 +96,8 @@ class TextEncoder:
 
 
 def _treats_words_apart(definition: dict) -> bool:
-    normalisers = _steps(definition["normalizer"], "normalizers")
-    splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
     return (
-        all(step["type"] in _LOCAL_NORMALISERS or step == _COLLAPSE_SPACE for step in normalisers)
-        and any(step["type"] in _SPACE_DROPPERS or step == _KEEP_WORDS for step in splitters[:1])
-        and all(step["type"] != "Metaspace" for step in splitters)
-        and all(token["content"].split() == [token["content"]] for token in definition["added_tokens"])
+        definition["normalizer"] == {"type": "Sequence", "normalizers": _WORD_NORMALISERS}
+        and definition["pre_tokenizer"] == {"type": "Sequence", "pretokenizers": _WORD_SPLITTERS}
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
     )
-
-
-def _steps(stage: dict | None, listed_as: str) -> list[dict]:
-    return stage.get(listed_as, [stage]) if stage else []

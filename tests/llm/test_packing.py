@@ -18,7 +18,7 @@ from tests.llm.brute_force import first_fit
 from tests.llm.corpora import numbered, prose, rows_at
 from tests.support import assert_same_rows, rows_of
 
-AWKWARD = [*"aZ0's.<Σİé漢🙂 \t\n\x0b\x0c\r\x00\x1c\x85 ́​", "<|endoftext|>", "'ll", "the"]
+AWKWARD = [*"aZ0's.!<Éß×Σİé漢🙂 \t\n\x0b\x0c\r\x00\x1c\x85 ́​", "<|endoftext|>", "'ll", "the"]
 
 
 @pytest.fixture(scope="module")
