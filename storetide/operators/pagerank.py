@@ -1,89 +1,54 @@
-"""Weighted PageRank by block Jacobi iteration.
+"""Weighted PageRank by repeated joins.
 
-The scores are proportional to the solution of ``x = 1 + damping * inflow(x)``; scaling them to a sum
-of 1 accounts for the nodes without outgoing links. Plain iteration needs a shuffle for each of about
-a hundred steps. Here the nodes are dealt into blocks of limited size, and in each pass a task settles
-all links inside its block while a join carries the flow between blocks. Nodes with nearby ids, such as
-the shops of a mall, share a block, so most of the flow is settled without a shuffle.
+The scores are proportional to the solution of ``mass = 1 + damping * inflow(mass)``; scaling them to a sum of 1
+accounts for the nodes without outgoing links. A step joins the masses to the links and sums by target. The sum
+combines before its shuffle, which spreads the links into a hub, and Spark splits the join for those out of one.
 """
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from storetide.operators.joins import join_back
 from storetide.sources.scratch import PassStore, stash
 
-# Runs of this many consecutive ids stay in one block.
-_RUN = 256
+# Planning a pass takes time in the square of its steps, and storing one about as long as two steps.
+_STEPS_PER_PASS = 6
 
 
-def pagerank(
-    nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, block_rows: int = 1_000_000
-) -> DataFrame:
-    """The ``score`` of each distinct whole-number ``node`` over ``links`` (source, target, weight).
+def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """The ``score`` of each distinct ``node`` over ``links`` (source, target, weight) with positive weights.
 
-    Both inputs are read several times and should be stored tables. A block gets about ``block_rows``
-    nodes and links. Passes end once the scores change by less than ``tolerance`` of their sum.
+    Passes go on until the masses are certain to lie within ``tolerance`` of the solution, as a share of their sum.
+    If rounding keeps them from getting that close, an ``ArithmeticError`` is raised.
     """
-    if not 0 < damping < 1:
-        raise ValueError(f"damping must lie between 0 and 1, got {damping}")
-    blocks = max(1, math.ceil(nodes.select("node").union(links.select("source")).count() / block_rows))
-
-    def block_of(node: str) -> Column:
-        return F.pmod(F.xxhash64(F.floor(F.col(node) / _RUN)), blocks)
-
+    if not (0 < damping < 1 and 0 < tolerance < 1):
+        raise ValueError(f"damping and tolerance must lie between 0 and 1, got {damping} and {tolerance}")
     leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    shares = join_back(links, leaving, "source").select(
-        "source", "target", (damping * F.col("weight") / F.col("leaving")).alias("share")
-    )
-    if blocks > 1:
-        shares = stash(shares, "link-shares")
-    is_inner = block_of("source") == block_of("target")
-    inner = shares.where(is_inner).withColumn("block", block_of("target")).groupBy("block")
-    settle = _block_solver(steps=math.ceil(math.log(tolerance / 1000, damping)))
-
-    def settled(fed: DataFrame) -> DataFrame:
-        by_block = fed.withColumn("block", block_of("node")).groupBy("block")
-        return by_block.cogroup(inner).applyInArrow(settle, "node bigint, mass double, change double")
-
-    passes = PassStore("rank")
-    masses = passes.advance(settled(nodes.selectExpr("node", "1d AS inflow", "1d AS mass")))
-    converged = blocks == 1
-    while not converged:
-        progress = Observation()
-        passed = settled(_fed_from_other_blocks(masses, shares.where(~is_inner)))
-        masses = passes.advance(passed.observe(progress, (F.sum("change") / F.sum("mass")).alias("change")))
-        converged = progress.get["change"] < tolerance
-    return masses.select("node", (F.col("mass") / masses.agg(F.sum("mass")).scalar()).alias("score"))
-
-
-def _fed_from_other_blocks(masses: DataFrame, outer: DataFrame) -> DataFrame:
-    """Per node, its current mass and what it receives from the restart and over links between blocks."""
-    carried = outer.join(masses.withColumnRenamed("node", "source"), "source").select(
-        F.col("target").alias("node"), (F.col("share") * F.col("mass")).alias("inflow")
-    )
+    share = (damping * F.col("weight") / F.col("leaving")).alias("share")
+    # An empty link to itself keeps a node in the sums although nothing else leads to it.
+    loops = nodes.select("node", "node", F.lit(0.0))
+    shares = join_back(links, leaving, "source").select("source", "target", share).union(loops)
+    # Spark splits a hot key along the tasks that read it, so a hub's links must not sit in one file.
+    shares = stash(shares.repartition("source", "target"), "link-shares")
+
+    passes, shrinkage = PassStore("rank"), damping**_STEPS_PER_PASS
+    masses = nodes.select("node", F.lit(1 / (1 - damping)).alias("mass"))
+    for _ in range(2 * math.ceil(math.log(tolerance * (1 - damping) ** 2, shrinkage))):
+        stepped = masses
+        for _ in range(_STEPS_PER_PASS):
+            stepped = _step(stepped, shares)
+        masses = passes.advance(stepped.join(masses.selectExpr("node", "mass AS before"), "node"))
+        moved, total = masses.agg(F.sum(F.abs(F.col("mass") - F.col("before"))), F.sum("mass")).first()
+        if total is None or moved * shrinkage / (1 - shrinkage) < tolerance * total:
+            return masses.select("node", (F.col("mass") / total).alias("score"))
+    raise ArithmeticError(f"the scores did not settle to within {tolerance}")
+
+
+def _step(masses: DataFrame, shares: DataFrame) -> DataFrame:
     return (
-        masses.select("node", "mass", F.lit(1.0).alias("inflow"))
-        .unionByName(carried, allowMissingColumns=True)
-        .groupBy("node")
-        .agg(F.sum("inflow").alias("inflow"), F.max("mass").alias("mass"))
+        join_back(shares, masses.selectExpr("node AS source", "mass"), "source")
+        .groupBy(F.col("target").alias("node"))
+        .agg((1 + F.sum(F.col("share") * F.col("mass"))).alias("mass"))
     )
-
-
-def _block_solver(steps: int):
-    """The function that settles one block; as a closure it reaches executors that lack this package."""
-
-    def settle(nodes: pa.Table, links: pa.Table) -> pa.Table:
-        nodes = nodes.sort_by("node")
-        ids, inflow, before = (nodes[name].to_numpy() for name in ("node", "inflow", "mass"))
-        source, target = (np.searchsorted(ids, links[name].to_numpy()) for name in ("source", "target"))
-        share, mass = links["share"].to_numpy(), before
-        for _ in range(steps):
-            mass = inflow + np.bincount(target, share * mass[source], len(ids))
-        return pa.table({"node": ids, "mass": mass, "change": np.abs(mass - before)})
-
-    return settle

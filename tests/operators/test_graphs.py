@@ -31,10 +31,18 @@ def test_components_of_a_graph_with_loops_repeats_and_nulls():
     assert components(links + odd_links) == {node: min(group) for group in groups for node in group}
 
 
-@pytest.mark.parametrize("block_rows, damping", [(1_000_000, 0.85), (80, 0.5)])
-def test_pagerank_is_the_fixed_point_however_the_graph_is_split(block_rows, damping):
+def graph(nodes, links):
+    return frame("node bigint", zip(nodes)), frame("source bigint, target bigint, weight bigint", links)
+
+
+def test_pagerank_is_the_fixed_point_with_dead_ends_loops_and_unlinked_nodes():
     rng, nodes = random.Random(6), list(range(-600, 1800, 60))
     links = [(rng.choice(nodes[:30]), rng.choice(nodes[:35]), rng.randrange(1, 9)) for _ in range(120)]
-    graph = frame("node bigint", zip(nodes)), frame("source bigint, target bigint, weight bigint", links)
-    scores = pagerank(*graph, damping, block_rows=block_rows)
-    assert dict(rows_of(scores)) == pytest.approx(exact_pagerank(nodes, links, damping), abs=1e-9)
+    scores = pagerank(*graph(nodes, links), damping=0.5)
+    assert dict(rows_of(scores)) == pytest.approx(exact_pagerank(nodes, links, 0.5), abs=1e-9)
+
+
+def test_pagerank_raises_rather_than_return_scores_that_have_not_settled():
+    diverging = [(1, 1, 9), (1, 2, -8), (2, 1, 1)]
+    with pytest.raises(ArithmeticError):
+        pagerank(*graph([1, 2], diverging), damping=0.5, tolerance=1e-3)
