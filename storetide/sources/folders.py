@@ -1,6 +1,8 @@
 """Folders on any Hadoop-compatible file system."""
 
+import os
 from collections.abc import Iterator
+from contextlib import closing
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
@@ -16,15 +18,21 @@ def scheme_of(spark: SparkSession, path: str) -> str:
     return locate(spark, path)[0].getUri().getScheme()
 
 
+def full_name(spark: SparkSession, path: str) -> str:
+    """``path`` as an absolute URI."""
+    file_system, location = locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
-def marking_writer(rows: DataFrame) -> DataFrameWriter:
-    """A writer that leaves the marker for ``is_finished``, also on a cluster that has markers turned off."""
-    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+def marking_writer(rows: DataFrame, finished: bool = True) -> DataFrameWriter:
+    """A writer that leaves the marker for ``is_finished`` or withholds it, whatever the cluster's own setting."""
+    return rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", finished)
 
 
 def is_finished(spark: SparkSession, path: str) -> bool:
@@ -32,9 +40,27 @@ def is_finished(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def is_same_place(spark: SparkSession, path: str, other: str) -> bool:
+    """Whether ``other`` leads to the existing ``path``, however the two are spelt."""
+
+    def resolved(name: str) -> str:
+        file_system, location = locate(spark, name)
+        uri = file_system.resolvePath(location).toUri()
+        return os.path.realpath(uri.getPath()) if uri.getScheme() == "file" else uri.toString()
+
+    return exists(spark, other) and resolved(path) == resolved(other)
+
+
 def holds_parquet(spark: SparkSession, path: str) -> bool:
-    """Whether, going by names, ``path`` is a Parquet file or a folder of them."""
-    return path.endswith(".parquet") or any(children(spark, path, "*.parquet"))
+    """Whether, going by its name, the first data file at any depth under ``path`` is Parquet."""
+    file_system, location = locate(spark, path)
+    unvisited = list(file_system.globStatus(location) or ())
+    while unvisited:
+        status = unvisited.pop()
+        if status.isFile():
+            return status.getPath().getName().endswith(".parquet")
+        unvisited.extend(file_system.globStatus(status.getPath().suffix("/[!_.]*")) or ())
+    return False
 
 
 def children(spark: SparkSession, path: str, pattern: str = "*") -> Iterator[str]:
@@ -47,6 +73,13 @@ def children(spark: SparkSession, path: str, pattern: str = "*") -> Iterator[str
     return (status.getPath().getName() for status in reversed(in_order))
 
 
+def read_small_file(spark: SparkSession, path: str) -> str:
+    """The text of a file, without starting a job."""
+    file_system, location = locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     file_system, location = locate(spark, path)

@@ -7,6 +7,7 @@ from storetide.functions.clock import as_utc
 from storetide.functions.fields import is_epoch, is_filled, matches
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.schemas import LOG_FIELDS
+from storetide.sources.tables import file_watcher
 
 _RECORDS = "array<struct<" + ", ".join(f"`{field}` string" for field in LOG_FIELDS) + ">>"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -15,6 +16,10 @@ _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _COMPACT_LINE = r'\{"tanzhen_id":"\w*","mac":"[0123456789abcdef:]+","time":"\d{1,10}","rssi":"-?\d*","range":"-?\d*"\}'
 _SPACED_LINE = _COMPACT_LINE.replace('":"', '": "').replace('","', '", "')
 
+# From the previous match, over whole strings, up to the next value that is a bare JSON number.
+_UP_TO_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)'
+_BARE_NUMBER = r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)(?=\s*+[,}\]])"
+
 
 def read_log(spark: SparkSession, path: str) -> DataFrame:
     """The parsed lines of the log files under ``path``; see ``parse_lines``.
@@ -24,9 +29,9 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return parse_lines(_with_origin(spark.read.text(path, lineSep="\n", recursiveFileLookup=True)))
 
 
-def watch_log(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_log``, as a stream of the files that land under ``path``."""
-    return parse_lines(_with_origin(spark.readStream.text(path, lineSep="\n", recursiveFileLookup=True)))
+def watch_log(spark: SparkSession, path: str, batch_bytes: int | None = None) -> DataFrame:
+    """Like ``read_log``, as a stream of the files that land under ``path``, at most ``batch_bytes`` per batch."""
+    return parse_lines(_with_origin(file_watcher(spark, batch_bytes).text(path, lineSep="\n")))
 
 
 def as_probe_log(lines: DataFrame) -> DataFrame:
@@ -78,9 +83,10 @@ def _sealed_values() -> Column:
     """The line and a seal, parsed as one array; the seal is second only if the line is exactly one value.
 
     ``from_json`` alone ignores whatever follows the first value, and would take two lines that ran
-    together for one.
+    together for one. It would also respell numbers, 1.50 as 1.5, so these are put in quotes first.
     """
-    sealed = F.concat(F.lit("["), "line_text", F.lit(',{"mac":"'), _seal(), F.lit('"}]'))
+    quoted = F.regexp_replace("line_text", _UP_TO_NUMBER + _BARE_NUMBER, '$1"$2"')
+    sealed = F.concat(F.lit("["), quoted, F.lit(',{"mac":"'), _seal(), F.lit('"}]'))
     return F.from_json(sealed, _RECORDS, _STRICT_JSON)
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from storetide.sources.folders import is_finished, marking_writer
 from storetide.sources.schemas import TABLES
@@ -22,9 +23,15 @@ def read_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(path)
 
 
-def watch_table_at(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Like ``read_table_at``, as a stream of the files that land under ``path``."""
-    return spark.readStream.schema(TABLES[name]).parquet(path, recursiveFileLookup=True)
+def watch_table_at(spark: SparkSession, path: str, name: str, batch_bytes: int | None = None) -> DataFrame:
+    """Like ``read_table_at``, as a stream of the files that land under ``path``; see ``file_watcher``."""
+    return file_watcher(spark, batch_bytes).schema(TABLES[name]).parquet(path)
+
+
+def file_watcher(spark: SparkSession, batch_bytes: int | None = None) -> DataStreamReader:
+    """A reader of the files that land at any depth. A backlog is worked off ``batch_bytes`` at a time, oldest first."""
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
@@ -33,6 +40,11 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_unfinished(rows: DataFrame, path: str) -> None:
+    """Put ``rows`` in place of an earlier run's table, so that this no longer passes for finished."""
+    marking_writer(rows, finished=False).mode("overwrite").parquet(path)
+
+
 def write_table_once(rows: DataFrame, path: str) -> DataFrame:
     """Like ``write_table``, but a table that an earlier attempt finished is kept and ``rows`` are not computed."""
     spark = rows.sparkSession

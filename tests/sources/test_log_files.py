@@ -33,6 +33,18 @@ def test_each_line_gets_the_first_fault_that_fits():
     assert set(rows_of(parsed.where("fault IS NULL"), "mac", "seen_time")) == {("a4:01", "7")}
 
 
+def test_an_unquoted_number_keeps_its_spelling():
+    expected = {
+        '{"mac":1.50,"time":7}': ("1.50", "7", None),
+        '{"note":"a \\" 5, \\\\","more":[1,{"n":-2}],"mac" : 1e2 ,"time":70}': ("1e2", "70", None),
+        f'{{"note":"{"x1," * 7000}","mac":-0.0E+1,"time":0}}': ("-0.0E+1", "0", None),
+        '{"mac":"a 1,","time":-0}': ("a 1,", "-0", "bad_time"),
+        **dict.fromkeys(['{"mac":"a","time":07}', '{"mac":1.,"time":7}', '{1:2,"mac":"a"}'], (None, None, "malformed")),
+    }
+    parsed = rows_of(parse_lines(frame("line_text string", zip(expected))), "line_text", "mac", "seen_time", "fault")
+    assert {row[0]: row[1:] for row in parsed} == expected
+
+
 @pytest.mark.parametrize("regular", [GOOD, GOOD.replace(" ", "")])
 def test_cutting_a_line_at_its_quotes_agrees_with_the_parser_after_any_one_edit(regular):
     """A leading space changes nothing in JSON, but sends the line to the parser."""
