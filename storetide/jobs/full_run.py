@@ -11,7 +11,7 @@ from storetide.plans.traffic import daily, intraday
 from storetide.rules import VISIT_GAP
 from storetide.session import run_together
 from storetide.sources import exports
-from storetide.sources.folders import children, exists, is_finished
+from storetide.sources.folders import children, exists, full_name, is_finished
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.scratch import fresh_folder
 from storetide.sources.tables import write_table_once
@@ -30,12 +30,12 @@ def run_all_reports(spark: SparkSession, log_path: str, output_dir: str, gap: in
     """Write a log's quarantine, its visits and the five reports, and return an overview of the reports.
 
     Buckets exclude their end, so nothing counts twice, and rates keep their full precision. The output
-    folder belongs to one log: running again keeps the finished outputs and writes only the others.
+    folder belongs to one log and gap: running again keeps the finished outputs and writes only the others,
+    and another log or gap is refused.
     The parsed lines are the first output, so a restart sees the same lines even if the log has grown.
     They and the visits, which are read many times, are Parquet; the rest is JSON lines.
     """
-    if not exists(spark, f"{output_dir}/parsed") and any(children(spark, output_dir)):
-        raise FileExistsError(f"{output_dir} holds something other than a full run")
+    _claim(spark, output_dir, log_path, gap)
     screened = write_table_once(screen_log(spark, log_path), f"{output_dir}/parsed")
     sightings = accepted_lines(screened)
 
@@ -59,6 +59,17 @@ def run_all_reports(spark: SparkSession, log_path: str, output_dir: str, gap: in
     return reduce(DataFrame.unionByName, map(_headline, ["flow", *reports], [flow, *written]))
 
 
+def _claim(spark: SparkSession, output_dir: str, log_path: str, gap: int) -> None:
+    """Note the log and gap in a new output folder, or check that a used one was started with the same."""
+    path = f"{output_dir}/settings"
+    if not exists(spark, path) and any(children(spark, output_dir)):
+        raise FileExistsError(f"{output_dir} holds something other than a full run")
+    wanted = {"log_path": full_name(spark, log_path), "gap": gap}
+    settings = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in wanted.items()))
+    if (started := write_table_once(settings, path).first().asDict()) != wanted:
+        raise ValueError(f"{output_dir} holds a run with {started}, not {wanted}; choose another folder")
+
+
 def _headline(name: str, report: DataFrame) -> DataFrame:
     num, rate = _HEADLINES[name]
     shown_rate = F.col(rate) if rate else F.lit(None).cast("double")

@@ -2,7 +2,8 @@
 
 Reports from the stored visit table keep their established definition by default: a bucket is ``closed``,
 so it includes both its ends, and repeated rows count each time. Files show rates with two decimals;
-the returned rows are exact.
+the returned rows are exact. Input lines that cannot be read go to a quarantine folder beside the report,
+and an input of which nothing can be read stops the job before it replaces the earlier report.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from storetide.jobs.extraction import accepted_lines, screen_log
 from storetide.plans.records import load_sightings
 from storetide.plans.traffic import daily, intraday
 from storetide.rules import BOUNCE_STAY, DAY, DEEP_STAY, FIVE_MINUTES
-from storetide.sources import exports
+from storetide.session import run_together
+from storetide.sources import exports, schemas
 from storetide.sources.json_lines import publish_report, read_flow, read_visits
-from storetide.sources.scratch import fresh_folder
+from storetide.sources.scratch import fresh_folder, stash
 
 
 def run_day_report(
@@ -24,19 +26,32 @@ def run_day_report(
     closed: bool = True,
     bounce: int = BOUNCE_STAY,
     deep: int = DEEP_STAY,
+    visits_format: str = "auto",
 ) -> DataFrame:
     """Write a visit table's daily rates, mean stay, new and returning customers and visits to ``day``."""
-    figures = daily.day_figures(read_visits(spark, visits_path), width=width, closed=closed, bounce=bounce, deep=deep)
-    return publish_report(daily.as_day_report(figures), f"{output_dir}/day")
+    path = f"{output_dir}/day"
+    visits = read_visits(spark, visits_path, ["in_time", "stay_time", "mac"], f"{path}_quarantine", visits_format)
+    figures = daily.day_figures(visits, width=width, closed=closed, bounce=bounce, deep=deep)
+    return publish_report(daily.as_day_report(figures), path)
 
 
 def run_entry_rate_report(
-    spark: SparkSession, visits_path: str, flow_path: str, output_dir: str, closed: bool = True
+    spark: SparkSession,
+    visits_path: str,
+    flow_path: str,
+    output_dir: str,
+    closed: bool = True,
+    visits_format: str = "auto",
 ) -> DataFrame:
     """Write each minute's entries, and their share of a flow table on the same minutes, to ``entry``."""
-    entries = intraday.entry_counts(read_visits(spark, visits_path), closed=closed)
-    rates = intraday.entry_rate(entries, intraday.pooled_flow(read_flow(spark, flow_path)))
-    return publish_report(rates.drop("flow"), f"{output_dir}/entry")
+    path = f"{output_dir}/entry"
+    visits, flow = run_together(
+        spark,
+        lambda: read_visits(spark, visits_path, ["in_time", "stay_time"], f"{path}_quarantine", visits_format),
+        lambda: read_flow(spark, flow_path, f"{path}_flow_quarantine"),
+    )
+    rates = intraday.entry_rate(intraday.entry_counts(visits, closed=closed), intraday.pooled_flow(flow))
+    return publish_report(rates.drop("flow"), path)
 
 
 def run_bounce_report(
@@ -46,29 +61,37 @@ def run_bounce_report(
     width: int = FIVE_MINUTES,
     closed: bool = True,
     bounce: int = BOUNCE_STAY,
+    visits_format: str = "auto",
 ) -> DataFrame:
     """Write the arrivals of each five minutes, and how many of them left again at once, to ``bounce``."""
-    report = intraday.bounces(read_visits(spark, visits_path), width, closed, bounce)
-    return publish_report(report, f"{output_dir}/bounce")
+    path = f"{output_dir}/bounce"
+    visits = read_visits(spark, visits_path, ["in_time", "stay_time"], f"{path}_quarantine", visits_format)
+    return publish_report(intraday.bounces(visits, width, closed, bounce), path)
 
 
 def run_departure_report(
-    spark: SparkSession, visits_path: str, output_dir: str, width: int = FIVE_MINUTES, closed: bool = True
+    spark: SparkSession,
+    visits_path: str,
+    output_dir: str,
+    width: int = FIVE_MINUTES,
+    closed: bool = True,
+    visits_format: str = "auto",
 ) -> DataFrame:
     """Write the number of visits that end in each five minutes to ``departure``."""
-    report = intraday.departures(read_visits(spark, visits_path), width, closed)
-    return publish_report(report, f"{output_dir}/departure")
+    path = f"{output_dir}/departure"
+    visits = read_visits(spark, visits_path, ["out_time"], f"{path}_quarantine", visits_format)
+    return publish_report(intraday.departures(visits, width, closed), path)
 
 
 def run_flow_report(spark: SparkSession, log_path: str, output_dir: str) -> DataFrame:
     """Write the number of devices that log files show in each minute to ``flow``."""
-    return publish_flow(accepted_lines(screen_log(spark, log_path)), output_dir)
+    return publish_flow(stash(accepted_lines(screen_log(spark, log_path)), "sightings"), output_dir)
 
 
 def publish_flow(sightings: DataFrame, output_dir: str) -> DataFrame:
     """Write the ``flow`` table of any sightings, and return it as read back."""
     publish_report(intraday.footfall(sightings), f"{output_dir}/flow")
-    return read_flow(sightings.sparkSession, f"{output_dir}/flow").drop("shop_id")
+    return sightings.sparkSession.read.schema(schemas.FLOW).json(f"{output_dir}/flow")
 
 
 def day_report(spark: SparkSession, data_dir: str) -> DataFrame:

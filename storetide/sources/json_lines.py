@@ -1,31 +1,68 @@
 """Visit tables, flow tables and reports as JSON lines, the form in which dashboards exchange them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from storetide.sources import schemas
-from storetide.sources.folders import holds_parquet, marking_writer
+from storetide.sources.folders import exists, holds_parquet, marking_writer
 from storetide.sources.scratch import stash
 
+FORMATS = ("auto", "json", "parquet")
+
+
+def read_visits(
+    spark: SparkSession, path: str, columns: Sequence[str], quarantine_path: str, file_format: str = "auto"
+) -> DataFrame:
+    """Some ``columns`` of a visit table, which must have the first of them; see ``read_checked``."""
+    visit = StructType.fromDDL(schemas.VISIT)
+    return read_checked(spark, path, [visit[name] for name in columns], quarantine_path, file_format)
 
-def read_visits(spark: SparkSession, path: str) -> DataFrame:
-    """A visit table: mac, in_time, out_time, stay_time. One that is kept as Parquet is read as such."""
-    if holds_parquet(spark, path):
-        return spark.read.schema(schemas.VISIT).parquet(path)
-    return _read_numbers_quoted_or_not(spark, path, schemas.VISIT)
 
+def read_flow(spark: SparkSession, path: str, quarantine_path: str) -> DataFrame:
+    """A flow table: time, num and shop_id, which is null in the files of a single shop; see ``read_checked``."""
+    return read_checked(spark, path, StructType.fromDDL(schemas.SHOP_FLOW).fields, quarantine_path)
 
-def read_flow(spark: SparkSession, path: str) -> DataFrame:
-    """A flow table: time, num and shop_id, which is null in the files of a single shop."""
-    return _read_numbers_quoted_or_not(spark, path, schemas.SHOP_FLOW)
 
+def read_checked(
+    spark: SparkSession, path: str, fields: Sequence[StructField], quarantine_path: str, file_format: str = "auto"
+) -> DataFrame:
+    """A table in JSON lines or Parquet, flat or partitioned. Raises ``ValueError`` rather than mistake it for empty.
+
+    JSON is parsed once, into a working table. Numbers may be quoted. Lines that are broken or lack the first field go
+    to ``quarantine_path``, and it is an error if all do. Parquet is an error if it lacks the first field.
+    """
+    if file_format not in FORMATS:
+        raise ValueError(f"the format must be one of {FORMATS}, got {file_format!r}")
+    required = fields[0].name
+    if file_format == "parquet" or (file_format == "auto" and holds_parquet(spark, path)):
+        stored = spark.read.parquet(path)
+        if required not in stored.columns:
+            raise ValueError(f"{path} has no column {required}")
+        return stored.to(StructType(list(fields)))
 
-def _read_numbers_quoted_or_not(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Spark reads a quoted number as null in a numeric field, so read text and convert it."""
-    fields = StructType.fromDDL(schema).fields
-    text = spark.read.schema(", ".join(f"{field.name} string" for field in fields)).json(path)
-    return text.select(*(F.col(field.name).try_cast(field.dataType) for field in fields))
+    line, as_text = F.col("value"), ", ".join(f"{field.name} string" for field in fields)
+    record = F.from_json(line, f"{as_text}, _broken string", {"columnNameOfCorruptRecord": "_broken"})
+    is_readable = F.col("_broken").isNull() & (F.col(required).isNotNull() | line.contains(f'"{required}"'))
+    typed = [F.col(field.name).try_cast(field.dataType) for field in fields]
+    seen = Observation()
+    # Unlike a projection of its fields, inline parses a record once.
+    parsed = stash(
+        spark.read.text(path, recursiveFileLookup=True)
+        .where(F.trim(line) != "")
+        .select(line, F.inline(F.array(record)))
+        .select(*typed, F.when(~is_readable, line).alias("line_text"))
+        .observe(seen, F.count("*").alias("lines"), F.count("line_text").alias("unreadable")),
+        "parsed",
+    )
+    lines, unreadable = seen.get["lines"], seen.get["unreadable"]
+    if 0 < lines == unreadable:
+        raise ValueError(f"none of the {lines} lines under {path} is a JSON object with {required}")
+    if unreadable or exists(spark, quarantine_path):
+        write_json_lines(parsed.select("line_text").dropna(), quarantine_path)
+    return parsed.where(F.col("line_text").isNull()).drop("line_text")
 
 
 def write_json_lines(rows: DataFrame, path: str) -> DataFrame:

@@ -6,8 +6,8 @@ from storetide.jobs import reports
 from storetide.jobs.extraction import run_extraction
 from storetide.jobs.full_run import run_all_reports
 from storetide.rules import DAY
-from storetide.sources.json_lines import publish_report
-from tests.builders import log_line, write_lines
+from storetide.sources.json_lines import publish_report, read_visits
+from tests.builders import log_line, record, table, write_lines
 from tests.support import files_in, rows_of, written_lines, written_objects
 
 TIMES = {"a": [1000, 1200, 1400], "b": [1010], "c": [1020, 1080], "d": [1000 + 2 * DAY + 5]}
@@ -65,6 +65,32 @@ def test_a_visit_table_may_quote_its_numbers(spark, tmp_path, output):
     lines = ['{"mac":"a","in_time":"5","out_time":"9","stay_time":"4"}', '{"in_time":6,"stay_time":"long"}', "{cut"]
     report = reports.run_bounce_report(spark, write_lines(tmp_path / "visits" / "v.json", lines), str(output))
     assert rows_of(report) == [(5, 0.5, 1, 2)]
+    assert written_objects(output / "bounce_quarantine") == [{"line_text": "{cut"}]
+
+
+@pytest.mark.parametrize("split, visits_format", [([], "auto"), (["shop_id", "mac"], "auto"), (["mac"], "parquet")])
+def test_a_parquet_visit_table_may_be_partitioned(spark, tmp_path, output, split, visits_format):
+    visits = table("visit_records", [record("a", 0, 60), record("b", 5, 1200, shop_id=2)])
+    visits.write.parquet(f"{tmp_path}/visits", partitionBy=split)
+    report = reports.run_day_report(spark, f"{tmp_path}/visits", str(output), visits_format=visits_format)
+    assert rows_of(report) == [(0, 0.5, 0.5, 630, 2, 0, 2)]
+
+
+def test_unreadable_input_stops_the_job_before_the_earlier_report_is_replaced(spark, log_path, tmp_path, output):
+    reports.run_day_report(spark, write_lines(tmp_path / "good" / "v.json", ['{"in_time":5}']), str(output))
+    earlier = files_in(output)
+    spark.range(3).write.parquet(f"{tmp_path}/other")
+    for path in (log_path, write_lines(tmp_path / "csv" / "v.csv", ["a,5,9,4"]), f"{tmp_path}/other"):
+        with pytest.raises(ValueError, match="in_time"):
+            reports.run_day_report(spark, path, str(output))
+    assert files_in(output) == earlier
+
+
+def test_a_json_visit_table_is_parsed_once(spark, tmp_path):
+    path = write_lines(tmp_path / "visits" / "v.json", ['{"in_time":5}', '{"in_time":null}'])
+    visits = read_visits(spark, path, ["in_time"], f"{tmp_path}/quarantine")
+    assert rows_of(visits) == [(5,), (None,)]
+    assert not any(path in file for file in visits.inputFiles())
 
 
 def test_time_order_runs_through_the_part_files(spark, output, unmerged_partitions):
@@ -90,3 +116,11 @@ def test_a_full_run_does_not_take_another_jobs_output_for_its_own(spark, log_pat
     write_lines(output / "day" / "_SUCCESS", [])
     with pytest.raises(FileExistsError):
         run_all_reports(spark, log_path, str(output))
+
+
+def test_a_full_run_refuses_to_go_on_with_another_gap_or_log(spark, log_path, tmp_path, output):
+    expected = rows_of(run_all_reports(spark, log_path, str(output)))
+    for other in ({"gap": 3600}, {"log_path": write_lines(tmp_path / "other" / "first.log", LINES)}):
+        with pytest.raises(ValueError, match="choose another folder"):
+            run_all_reports(spark, **{"log_path": log_path, "output_dir": str(output), **other})
+    assert rows_of(run_all_reports(spark, f"{log_path}/", str(output))) == expected
