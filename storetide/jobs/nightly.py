@@ -1,40 +1,52 @@
 """Tables that follow the nightly loads of the visit table.
 
-A table's version is the last ``loaded_at`` it has taken in, so the table itself says where to go on
-after a stop, and no separate record of progress can disagree with it.
+Commits are numbered, and beside each table a note says which load each commit reached. A run goes on from there. A
+batch may have ended in the middle of that load, or been stopped before its note, so loads can be read twice. That is
+harmless, as only rows that differ are committed.
 """
 
-from collections.abc import Iterator
-from datetime import datetime, timedelta
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from storetide.functions import sums
 from storetide.functions.clock import day_to_date, epoch_day, moment
 from storetide.functions.stays import STAY_TOTALS, is_entry, stay_rates, stay_totals
-from storetide.operators.buckets import earliest
+from storetide.operators.changes import new_returning_changes
 from storetide.plans.records import entry_rows, load_records
+from storetide.session import persisted
 from storetide.sources.keyed_table import KeyedTable
-from storetide.sources.scratch import fresh_folder
+from storetide.sources.scratch import fresh_folder, stash
 
-_TICK = timedelta(microseconds=1)
+_CUSTOMER = ["shop_id", "mac"]
 
 
-def pending_batches(records: DataFrame, reached: int | None, batches: int) -> Iterator[tuple[int, DataFrame]]:
-    """Split the rows loaded after version ``reached`` into equal periods: each one's version and rows."""
-
-    def loaded_by(end: datetime) -> Column:
-        return F.col("loaded_at") <= moment(end)
-
+def follow_loads(
+    records: DataFrame, table: KeyedTable, apply: Callable[[DataFrame], None], batches: int, backfill: bool
+) -> None:
+    """Hand ``apply``, in equal periods, the rows from the last load in ``table`` on, or with ``backfill`` all rows."""
     if batches < 1:
         raise ValueError(f"batches must be positive, got {batches}")
-    pending = records if reached is None else records.where(~loaded_by(datetime.min + reached * _TICK))
-    first, last = pending.agg(F.min("loaded_at"), F.max("loaded_at")).first()
+    spark, loaded_at = records.sparkSession, F.col("loaded_at")
+    notes = KeyedTable(spark, f"{table.path}_loads", "loaded_at timestamp_ntz", ["loaded_at"])
+    if table.version() and not backfill:
+        if reached := notes.read(before=table.version() + 1).agg(F.max(loaded_at)).first()[0]:
+            records = stash(records.where(loaded_at >= moment(reached)), "pending")
+    first, last = records.agg(F.min(loaded_at), F.max(loaded_at)).first()
     if first is None:
         return
+    pending = records
     for end in sorted({first + (last - first) * (batch + 1) // batches for batch in range(batches)}):
-        yield (end - datetime.min) // _TICK, pending.where(loaded_by(end))
-        pending = records.where(~loaded_by(end))
+        apply(pending.where(loaded_at <= moment(end)))
+        notes.commit(table.version() or 0, spark.range(1, numPartitions=1).select(moment(end).alias("loaded_at")))
+        pending = records.where(loaded_at > moment(end))
+
+
+def _commit_if_any(table: KeyedTable, rows: DataFrame) -> None:
+    with persisted(rows):
+        if rows.count():
+            table.commit((table.version() or 0) + 1, rows)
 
 
 class CustomerRegistry:
@@ -48,14 +60,13 @@ class CustomerRegistry:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.customers = KeyedTable(spark, f"{output_dir}/customers", self._SCHEMA, ["mac"])
 
-    def catch_up(self, records: DataFrame, batches: int = 1) -> DataFrame:
-        """Take in the loads that the registry has not seen, and return it."""
-        for version, batch in pending_batches(records, self.customers.version(), batches):
-            self.apply(version, batch)
+    def catch_up(self, records: DataFrame, batches: int = 1, backfill: bool = False) -> DataFrame:
+        """Take in the loads that the registry has not seen in full, and return it."""
+        follow_loads(records, self.customers, self.apply, batches, backfill)
         return self.customers.read()
 
-    def apply(self, version: int, batch: DataFrame) -> None:
-        """Upsert the customers of one batch. All fields are minima or maxima, so repeats change nothing."""
+    def apply(self, batch: DataFrame) -> None:
+        """Upsert the customers that one batch changes. All fields are minima or maxima, so repeats change nothing."""
         arrived = entry_rows(batch).selectExpr(
             "mac",
             "in_time AS first_in",
@@ -65,9 +76,10 @@ class CustomerRegistry:
             "stay_time AS longest_stay",
             "date(loaded_at) AS known_since",
         )
-        known = self.customers.read(matching=arrived.select("mac").distinct())
+        facts = F.struct(*arrived.drop("mac").columns)
+        known = self.customers.read(matching=arrived.select("mac").distinct()).withColumn("stored", facts)
         merged = (
-            known.unionByName(arrived)
+            known.unionByName(arrived, allowMissingColumns=True)
             .groupBy("mac")
             .agg(
                 F.min("first_in").alias("first_in"),
@@ -76,48 +88,53 @@ class CustomerRegistry:
                 F.min(F.struct(-F.col("last_in"), "last_shop_id"))["last_shop_id"].alias("last_shop_id"),
                 F.max("longest_stay").alias("longest_stay"),
                 F.min("known_since").alias("known_since"),
+                F.max("stored").alias("stored"),
             )
         )
-        self.customers.commit(version, merged)
+        _commit_if_any(self.customers, merged.where(~facts.eqNullSafe(F.col("stored"))))
 
 
 class ShopDayReport:
     """The day report per shop and date, corrected as late and restated visits come in.
 
-    A batch is committed to the visit table first. The report then moves by the difference between
-    what the batch's devices contribute after that commit and before it, which also turns a later
-    day's new customer into a returning one when an earlier visit arrives.
+    A batch is committed to the visit table first, of which only its own dates are read. ``shop_customers`` then
+    follows with the dates on which each customer entered, and the report moves by the difference that the commit made.
+    That also turns a later day's new customer into a returning one when an earlier visit arrives.
     """
 
     _COUNTERS = (*STAY_TOTALS, "new_num", "old_num")
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        visits = "shop_id bigint, mac string, in_time bigint, loaded_at timestamp_ntz, stay_time bigint"
+        customer, visit_key = "shop_id bigint, mac string", [*_CUSTOMER, "visit_date", "in_time"]
+        visits = f"{customer}, visit_date date, in_time bigint, loaded_at timestamp_ntz, stay_time bigint"
+        customers = f"{customer}, dates array<date>, former_dates array<date>"
         report = "shop_id bigint, visit_date date, jump_out_rate double, deep_in_rate double, avg_stay_time double, "
         report += ", ".join(f"{name} bigint" for name in self._COUNTERS)
-        self.visits = KeyedTable(spark, f"{output_dir}/loaded_visits", visits, ["shop_id", "mac", "in_time"])
-        self.report = KeyedTable(spark, f"{output_dir}/shop_days", report, ["shop_id", "visit_date"])
+        day, week = F.col("visit_date"), F.trunc("visit_date", "week")
+        self.visits = KeyedTable(spark, f"{output_dir}/loaded_visits", visits, visit_key, day)
+        self.customers = KeyedTable(spark, f"{output_dir}/shop_customers", customers, _CUSTOMER)
+        self.report = KeyedTable(spark, f"{output_dir}/shop_days", report, ["shop_id", "visit_date"], week)
 
-    def catch_up(self, records: DataFrame, batches: int = 1) -> DataFrame:
-        """Take in the loads that the report has not seen, and return it."""
+    def catch_up(self, records: DataFrame, batches: int = 1, backfill: bool = False) -> DataFrame:
+        """Take in the loads that the report has not seen in full, and return it."""
         self._follow_visits()
-        for version, batch in pending_batches(records, self.visits.version(), batches):
-            self.apply(version, batch)
+        follow_loads(records, self.visits, self.apply, batches, backfill)
         return self.read()
 
-    def apply(self, version: int, batch: DataFrame) -> None:
+    def apply(self, batch: DataFrame) -> None:
         """Upsert one batch of visits, where the latest load and then the longest stay wins, and follow it."""
         self._follow_visits()
-        statement = F.struct("loaded_at", "stay_time")
+        keys, statement = self.visits.keys, F.struct("loaded_at", "stay_time")
         usable = batch.dropna(subset=["mac", "in_time", "stay_time"])
-        stored = self.visits.read(where=F.col("in_time") >= earliest(usable, "in_time"))
+        usable = usable.withColumn("visit_date", day_to_date(epoch_day("in_time")))
+        stored = self.visits.read(matching=usable.select("shop_id", "visit_date").distinct())
         newer = (
-            usable.groupBy(*self.visits.keys)
+            usable.groupBy(*keys)
             .agg(F.max(statement).alias("arrived"))
-            .join(stored.select(*self.visits.keys, statement.alias("stored")), self.visits.keys, "left")
+            .join(stored.select(*keys, statement.alias("stored")), keys, "left")
             .where(F.col("stored").isNull() | (F.col("arrived") > F.col("stored")))
         )
-        self.visits.commit(version, newer.select(*self.visits.keys, "arrived.*"))
+        _commit_if_any(self.visits, newer.select(*keys, "arrived.*"))
         self._follow_visits()
 
     def read(self) -> DataFrame:
@@ -125,37 +142,61 @@ class ShopDayReport:
         return self.report.read().withColumn("customer_num", F.col("visit_num")).drop(*STAY_TOTALS)
 
     def _follow_visits(self) -> None:
-        """Bring the report to the version of the visit table, which is at most one commit ahead."""
+        """Bring the other two tables to the version of the visit table, which is at most one commit ahead."""
         version = self.visits.version()
         if version is None or self.report.has(version):
             return
-        changed = self.visits.changes(version)
-        before = self.visits.read(before=version, matching=changed.select("shop_id", "mac").distinct())
-        after = before.join(changed, self.visits.keys, "left_anti").unionByName(changed.drop("deleted"))
-        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-        customer_date = F.when(F.col("is_customer"), F.col("visit_date"))
-        first_date = F.min(customer_date).over(Window.partitionBy("mac", "shop_id", "sign"))
-        differences = (
-            signed.groupBy("mac", "shop_id", "sign", day_to_date(epoch_day("in_time")).alias("visit_date"))
-            .agg(*stay_totals(), F.max(is_entry()).alias("is_customer"))
-            .withColumn("is_new", customer_date == first_date)
-            .withColumns({"new_num": F.col("is_new").cast("int"), "old_num": (~F.col("is_new")).cast("int")})
-            .groupBy(*self.report.keys)
-            .agg(*(F.sum(F.col("sign") * F.zeroifnull(name)).alias(name) for name in self._COUNTERS))
-            .where(F.greatest(*(F.abs(name) for name in self._COUNTERS)) > 0)
+        with persisted(self._device_day_changes(version)) as device_days:
+            self.customers.commit(version, self._changed_customers(device_days))
+            new_and_old = new_returning_changes(self.customers.changes(version), ["shop_id"])
+            differences = (
+                device_days.unionByName(new_and_old, allowMissingColumns=True)
+                .groupBy(*self.report.keys)
+                .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in self._COUNTERS))
+                .where(F.greatest(*(F.abs(name) for name in self._COUNTERS)) > 0)
+            )
+            self.report.add(version, differences, stay_rates())
+
+    def _device_day_changes(self, version: int) -> DataFrame:
+        """By how much a commit moves the stay totals of each shop, mac and date, and ``entered`` by 1, 0 or -1."""
+        changed, device_day = self.visits.changes(version).drop("deleted"), [*_CUSTOMER, "visit_date"]
+        before = self.visits.read(before=version, matching=changed.select(*device_day).distinct())
+        after = before.join(changed, self.visits.keys, "left_anti").unionByName(changed)
+        figures = [*STAY_TOTALS, "entered"]
+        return (
+            before.withColumn("sign", F.lit(-1))
+            .unionByName(after.withColumn("sign", F.lit(1)))
+            .groupBy(*device_day, "sign")
+            .agg(*stay_totals(), F.max(is_entry().cast("int")).alias("entered"))
+            .withColumns({name: F.col("sign") * F.col(name) for name in figures})
+            .groupBy(*device_day)
+            .agg(*sums(*figures))
         )
-        first_changed = earliest(changed, day_to_date(epoch_day("in_time")))
-        self.report.add(version, differences, stay_rates(), where=F.col("visit_date") >= first_changed)
 
+    def _changed_customers(self, device_days: DataFrame) -> DataFrame:
+        """The customers that gain or lose a date. The calendar bounds their lists."""
+        gained, lost = (F.collect_set(F.when(F.col("entered") == sign, F.col("visit_date"))) for sign in (1, -1))
+        flips = device_days.where("entered != 0").groupBy(*_CUSTOMER).agg(gained.alias("gained"), lost.alias("lost"))
+        former = F.coalesce("dates", F.array().cast("array<date>"))
+        dates = F.sort_array(F.array_union(F.array_except(former, "lost"), "gained"))
+        with_former = flips.join(self.customers.read(matching=flips.select(*_CUSTOMER)), _CUSTOMER, "left")
+        return with_former.select(*_CUSTOMER, dates.alias("dates"), former.alias("former_dates"))
 
-def run_registry(records: DataFrame, output_dir: str, batches: int = 1) -> DataFrame:
-    """Upsert into the registry ``customers`` the loads that it has not seen, and return it."""
-    return CustomerRegistry(records.sparkSession, output_dir).catch_up(records, batches)
 
+def run_registry(records: DataFrame, output_dir: str, batches: int = 1, backfill: bool = False) -> DataFrame:
+    """Upsert into the registry ``customers`` the loads from its last one on, and return it.
 
-def run_shop_days(records: DataFrame, output_dir: str, batches: int = 1) -> DataFrame:
-    """Bring ``loaded_visits`` and the report ``shop_days`` up to date with the loads, and return the report."""
-    return ShopDayReport(records.sparkSession, output_dir).catch_up(records, batches)
+    With ``backfill`` every load is read, which takes in rows that were added to older ones.
+    """
+    return CustomerRegistry(records.sparkSession, output_dir).catch_up(records, batches, backfill)
+
+
+def run_shop_days(records: DataFrame, output_dir: str, batches: int = 1, backfill: bool = False) -> DataFrame:
+    """Bring ``loaded_visits`` and the report ``shop_days`` up to date with the loads, and return the report.
+
+    With ``backfill`` every load is read, which takes in rows that were added to older ones.
+    """
+    return ShopDayReport(records.sparkSession, output_dir).catch_up(records, batches, backfill)
 
 
 def customer_registry_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
-"""The difference between two states of a visit table."""
+"""The difference between two states of a table of visits or customers."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from storetide.functions import sums
+
 
 def visit_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
     """What turns ``old`` into ``new``, matching visits by ``keys`` and in_time.
@@ -21,3 +23,18 @@ def visit_changes(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
         .where(~before.eqNullSafe(after))
         .withColumn("change_kind", kind)
     )
+
+
+def new_returning_changes(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """How ``new_num`` and ``old_num`` move per ``keys`` and visit_date when customers' sorted lists of dates change.
+
+    Each customer is taken out with its ``former_dates`` and put back with its ``dates``, being new on the first.
+    """
+    return (
+        customers.selectExpr(*keys, "stack(2, dates, 1, former_dates, -1) AS (dates, sign)")
+        .selectExpr(*keys, "sign", "posexplode(dates) AS (nth, visit_date)")
+        .selectExpr(*keys, "visit_date", "if(nth = 0, sign, 0) AS new_num", "if(nth > 0, sign, 0) AS old_num")
+        .groupBy(*keys, "visit_date")
+        .agg(*sums("new_num", "old_num"))
+        .where("new_num != 0 OR old_num != 0")
+    )

@@ -1,44 +1,68 @@
 """Atomic, replayable upserts on plain Parquet."""
 
 import re
-import uuid
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storetide.functions import sums
+from storetide.session import persisted
 from storetide.sources.folders import children, is_finished, marking_writer
+from storetide.sources.scratch import OwnFolders
 from storetide.sources.tables import empty_table
 
-_FOLDER = re.compile(r"(\d+)-(changes|snapshot)-[0-9a-f]+")
+# The last version in a folder, how often its rows have been merged, and its first version.
+_FOLDER = re.compile(r"(\d+)-(?:changes|merged(\d+)-(\d+))-[0-9a-f]+")
+
+
+class _Folder(NamedTuple):
+    path: str
+    first: int
+    last: int
+    merges: int
 
 
 class KeyedTable:
     """A table that one writer changes in rising, numbered versions.
 
-    A version is a new folder with only the rows that changed, so a commit costs what the batch costs,
-    and it counts once Spark has marked the folder finished: a stop leaves the old table or the new
-    one. Readers take each key's newest row. After ``snapshot_every`` versions the whole table is
-    written once, which keeps reads short. Nothing is ever rewritten or removed; folders numbered
-    below the last snapshot but one are no longer read and can be left to a retention policy.
+    A version is a new folder with only the rows that changed, and it counts once Spark has marked the folder
+    finished: a stop leaves the old table or the new one. Readers take each key's newest row. To keep reads short,
+    every ``merge_every`` folders of one age are merged into one, so a row is rewritten a few times in its life and the
+    whole table almost never. Merged folders that this object wrote are removed at the next merge. Those of earlier
+    runs are no longer read and are left to a retention policy.
+
+    ``split_by`` is a date or whole number that follows from the key. Each of its values gets a subfolder, and a
+    selective read opens only those that it asks for.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int = 32
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        split_by: Column | None = None,
+        merge_every: int = 16,
     ) -> None:
+        if merge_every < 2:
+            raise ValueError(f"a merge needs at least two folders, got {merge_every}")
         self.spark = spark
         self.path = path
         self.keys = list(keys)
         self._schema = f"{schema}, version bigint, deleted boolean"
-        self._snapshot_every = snapshot_every
+        self._split_by = split_by
+        self._merge_every = merge_every
         self._empty = empty_table(spark, schema)
         self._values = [name for name in self._empty.columns if name not in self.keys]
+        self._own = OwnFolders(spark)
+        self._superseded: list[str] = []
 
     def version(self) -> int | None:
         """The newest finished version, or None before the first."""
         folders = self._live_folders()
-        return folders[0][0] if folders else None
+        return folders[0].last if folders else None
 
     def has(self, version: int) -> bool:
         """Whether the table has reached ``version``."""
@@ -48,90 +72,109 @@ class KeyedTable:
     def read(
         self, *, before: int | None = None, where: Column | None = None, matching: DataFrame | None = None
     ) -> DataFrame:
-        """The current rows, or those that were current just ``before`` a version.
+        """The current rows, or those that were current just ``before`` a recent version.
 
         ``where`` and ``matching`` (a semi-join) select ahead of the shuffle that picks the newest rows.
         So they must keep a key's later rows whenever they keep an earlier one, as tests on the key do.
+        In a split table, ``matching`` needs the columns that the split follows from.
         """
-        folders = [path for _, path in self._live_folders(before)]
-        if not folders:
-            return self._empty
-        rows = self.spark.read.schema(self._schema).parquet(*folders)
-        if where is not None:
-            rows = rows.where(where)
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
-        if matching is not None or len(folders) > 1:
-            # A folder holds a key once, so there is nothing to combine before the shuffle. Spreading by
-            # the whole key also frees Spark to split the join where a part of the key is hot.
-            rows = rows.repartition(*self.keys)
-        if len(folders) > 1:
-            values = [self._current(name).alias(name) for name in self._values]
-            rows = rows.groupBy(*self.keys).agg(*values, F.max_by("deleted", "version").alias("deleted"))
+        rows = self._newest(self._live_folders(before), where, matching)
         return rows.where(~F.col("deleted")).select(*self._empty.columns)
 
     def changes(self, version: int) -> DataFrame:
-        """The rows that a finished version wrote, with their ``deleted`` flag."""
-        for name in children(self.spark, self.path, f"{_prefix(version, 'changes')}*"):
-            folder = f"{self.path}/{name}"
-            if is_finished(self.spark, folder):
-                return self.spark.read.schema(self._schema).parquet(folder).drop("version")
+        """The rows that a recent, finished version wrote, with their ``deleted`` flag."""
+        for name in children(self.spark, self.path, f"{version:020d}-changes-*"):
+            if is_finished(self.spark, f"{self.path}/{name}"):
+                return self._scan([f"{self.path}/{name}"]).drop("version")
         raise LookupError(f"{self.path} has no version {version}")
 
     def commit(self, version: int, rows: DataFrame) -> bool:
         """Upsert ``rows``, one per key; a row with a true ``deleted`` column removes its key instead.
 
-        A version that the table has already reached is a replay: nothing is computed or written,
-        and the result is False.
+        A version that the table has already reached is a replay: nothing is written, and the result is False.
         """
         if version < 0:
             raise ValueError(f"versions start at 0, got {version}")
         live = self._live_folders()
-        if live and live[0][0] >= version:
+        if live and live[0].last >= version:
             return False
+        self._merge(live)
         self._write(version, "changes", rows)
-        if len(live) >= self._snapshot_every:
-            self._write(version, "snapshot", self.read())
         return True
 
-    def add(
-        self, version: int, increments: DataFrame, derived: Sequence[Column] = (), where: Column | None = None
-    ) -> bool:
+    def add(self, version: int, increments: DataFrame, derived: Sequence[Column] = ()) -> bool:
         """Add ``increments`` to the stored counters and upsert the new totals, with columns ``derived`` from them.
 
-        This reads the whole table, unless ``where`` gives a test on the key that every increment passes.
+        Keys must not be null.
         """
         counters = [name for name in increments.columns if name not in self.keys]
-        totals = (
-            self.read(where=where)
-            .select(*increments.columns, F.lit(False).alias("touched"))
-            .unionByName(increments.withColumn("touched", F.lit(True)))
-            .groupBy(*self.keys)
-            .agg(*sums(*counters), F.max("touched").alias("touched"))
-        )
-        return self.commit(version, totals.where("touched").select("*", *derived))
+        with persisted(increments):
+            stored = self.read(matching=increments.select(*self.keys)).select(*increments.columns)
+            totals = stored.unionByName(increments).groupBy(*self.keys).agg(*sums(*counters))
+            return self.commit(version, totals.select("*", *derived))
 
     def _current(self, column: str) -> Column:
         """Aggregate over a key's versions that gives the column's current value."""
         return F.max_by(column, "version")
 
+    def _newest(
+        self, folders: Sequence[_Folder], where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
+        """Each selected key's newest row in ``folders``, also if that removes it."""
+        paths = [folder.path for folder in folders]
+        if paths and matching is not None and self._split_by is not None:
+            # One row per subfolder, so the calendar bounds what is collected.
+            wanted = {f"part={part}" for (part,) in matching.select(self._split_by.cast("string")).distinct().collect()}
+            pattern = f"{{{','.join(wanted)}}}"
+            paths = [f"{path}/{name}" for path in paths if wanted for name in children(self.spark, path, pattern)]
+        rows = self._scan(paths)
+        if where is not None:
+            rows = rows.where(where)
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi")
+        if matching is not None or len(folders) > 1:
+            # A folder holds a key once, so there is nothing to combine before the shuffle. Spreading by
+            # the whole key also frees Spark to split the join where a part of the key is hot.
+            rows = rows.repartition(*self.keys)
+        if len(folders) > 1:
+            values = [self._current(name).alias(name) for name in self._values]
+            rows = rows.groupBy(*self.keys).agg(*values, F.max_by("deleted", "version").alias("deleted"))
+        return rows
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return empty_table(self.spark, self._schema)
+        return self.spark.read.schema(self._schema).parquet(*paths, recursiveFileLookup=True)
+
+    def _merge(self, live: Sequence[_Folder]) -> None:
+        """Merge the youngest generation of folders that is full. Until the next merge, readers can finish with them."""
+        for merges in sorted({folder.merges for folder in live}):
+            alike = [folder for folder in live if folder.merges == merges]
+            if len(alike) >= self._merge_every:
+                self._write(alike[0].last, f"merged{merges + 1}-{alike[-1].first}", self._newest(alike))
+                self._own.remove(self._superseded)
+                self._superseded = [folder.path for folder in alike]
+                return
+
     def _write(self, version: int, kind: str, rows: DataFrame) -> None:
         deleted = F.col("deleted") if "deleted" in rows.columns else F.lit(False)
         typed = [F.col(field.name).cast(field.dataType) for field in self._empty.schema]
         stamped = rows.select(*typed, F.lit(version).cast("bigint").alias("version"), deleted.alias("deleted"))
-        marking_writer(stamped).parquet(f"{self.path}/{_prefix(version, kind)}{uuid.uuid4().hex}")
-
-    def _live_folders(self, before: int | None = None) -> list[tuple[int, str]]:
-        """Version and path of the finished folders, from the newest back to the last snapshot."""
-        live = []
+        split = [] if self._split_by is None else ["part"]
+        if split:
+            # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
+            stamped = stamped.withColumn("part", self._split_by).hint("rebalance", "part")
+        marking_writer(stamped).parquet(self._own.fresh(f"{self.path}/{version:020d}-{kind}"), partitionBy=split)
+
+    def _live_folders(self, before: int | None = None) -> list[_Folder]:
+        """The finished folders that together hold every version once, newest first."""
+        live: list[_Folder] = []
         for name in children(self.spark, self.path):
-            parts = _FOLDER.fullmatch(name)
-            if not parts or (before is not None and int(parts[1]) >= before):
-                continue
-            if is_finished(self.spark, f"{self.path}/{name}"):
-                live.append((int(parts[1]), f"{self.path}/{name}"))
-                if parts[2] == "snapshot":
-                    break
+            if parts := _FOLDER.fullmatch(name):
+                folder = _Folder(f"{self.path}/{name}", int(parts[3] or parts[1]), int(parts[1]), int(parts[2] or 0))
+                limit = live[-1].first if live else before
+                if (limit is None or folder.last < limit) and is_finished(self.spark, folder.path):
+                    live.append(folder)
         return live
 
 
@@ -140,7 +183,3 @@ class CounterTable(KeyedTable):
 
     def _current(self, column: str) -> Column:
         return F.sum(column)
-
-
-def _prefix(version: int, kind: str) -> str:
-    return f"{version:020d}-{kind}-"

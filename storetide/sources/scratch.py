@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -82,6 +82,26 @@ class PassStore:
         return stored
 
 
+class OwnFolders:
+    """Remembers the folders that one writer makes in this run, and removes no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._made: set[str] = set()
+
+    def fresh(self, prefix: str) -> str:
+        """A path that starts with ``prefix`` and that nothing has used before."""
+        path = f"{prefix}-{uuid.uuid4().hex}"
+        self._made.add(path)
+        return path
+
+    def remove(self, paths: Iterable[str]) -> None:
+        """Remove those of ``paths`` that ``fresh`` gave out."""
+        for path in self._made.intersection(paths):
+            _remove(self._spark, path)
+            self._made.remove(path)
+
+
 def _remove(spark: SparkSession, own_folder: str) -> None:
     file_system, location = locate(spark, own_folder)
     file_system.delete(location, True)

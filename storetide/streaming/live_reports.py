@@ -1,19 +1,18 @@
 """Reports kept current from a stream of visit records, in which every row counts however late it is.
 
-Nothing can be forgotten without a limit on lateness, so what grows with the customers is kept in
-tables rather than in the stream's state.
+Nothing can be forgotten without a limit on lateness. So that a batch still costs only what it touches, history is
+either looked up by key in the stream's state or read from the folders of single days.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from storetide.functions import sums
-from storetide.functions.clock import day_to_date, epoch_seconds, floor_to
+from storetide.functions.clock import day_to_date, epoch_day, epoch_seconds, floor_to
 from storetide.functions.stays import is_bounce
-from storetide.operators.buckets import earliest, latest
+from storetide.operators.changes import new_returning_changes
 from storetide.operators.neighbours import overlapping_blocks
 from storetide.plans.records import entry_rows, load_records
 from storetide.rules import FIVE_MINUTES, MINUTE
@@ -23,6 +22,8 @@ from storetide.sources.tables import read_table
 from storetide.streaming.replay import Feed, replay
 from storetide.streaming.sinks import maintain
 
+_LANES = 64
+
 
 def bucket_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """The table of ``start_bounces_and_departures``."""
@@ -54,37 +55,29 @@ def new_returning_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 
 def start_new_returning(records: DataFrame, output_dir: str, every: str | None = None) -> list[StreamingQuery]:
-    """Keep each date's new and returning customers, next to ``customer_dates``, which lists each mac's dates.
+    """Keep each date's new and returning customers.
 
-    A mac that gains a date is taken out of the counts with its former dates and put back with all of
-    them, so a late entry can move its first day back.
+    The stream's state holds each mac's dates with the time of the batch that brought them, and gives out only the
+    macs that gain one. A late entry can thus move a first day back. Repeats of a mac and date are dropped beforehand,
+    in lanes so that a hot mac is spread, which bounds its state by the lanes times the calendar.
     """
     days = new_returning_table(records.sparkSession, output_dir)
-    schema = "mac string, dates array<date>, former_dates array<date>"
-    customers = KeyedTable(records.sparkSession, f"{output_dir}/customer_dates", schema, ["mac"])
-
-    def upsert_days(batch_id: int, batch: DataFrame) -> None:
-        arrived = batch.groupBy("mac").agg(F.collect_set(day_to_date("day")).alias("arrived"))
-        former = F.coalesce("dates", F.array().cast("array<date>"))
-        known = customers.read(matching=arrived.select("mac"))
-        merged = known.join(arrived, "mac", "right").select(
-            "mac", F.sort_array(F.array_union(former, "arrived")).alias("dates"), former.alias("former_dates")
-        )
-        customers.commit(batch_id, merged.where(F.size("dates") > F.size("former_dates")))
-        days.add(batch_id, _count_changes(customers.changes(batch_id)))
-
-    return [maintain(days, entry_rows(records).select("mac", "day"), upsert_days, every)]
-
-
-def _count_changes(customers: DataFrame) -> DataFrame:
-    return (
-        customers.selectExpr("stack(2, dates, 1, former_dates, -1) AS (dates, sign)")
-        .selectExpr("sign", "posexplode(dates) AS (position, visit_date)")
-        .selectExpr("visit_date", "if(position = 0, sign, 0) AS new_num", "if(position > 0, sign, 0) AS old_num")
-        .groupBy("visit_date")
-        .agg(*sums("new_num", "old_num"))
-        .where("new_num != 0 OR old_num != 0")
+    lane = (F.spark_partition_id() % _LANES).alias("lane")
+
+    def dates_of(arrivals: Column) -> Column:
+        return F.sort_array(F.array_distinct(arrivals["date"]))
+
+    earlier = F.filter("arrivals", lambda arrival: arrival["batch_time"] != F.current_timestamp())
+    customers = (
+        entry_rows(records)
+        .select("mac", day_to_date("day").alias("date"), lane)
+        .dropDuplicates()
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("mac")
+        .agg(F.collect_set(F.struct("date", "batch_time")).alias("arrivals"))
+        .select(dates_of(F.col("arrivals")).alias("dates"), dates_of(earlier).alias("former_dates"))
     )
+    return [maintain(days, customers, lambda batch_id, batch: days.add(batch_id, new_returning_changes(batch)), every)]
 
 
 def entry_rate_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -99,17 +92,19 @@ def start_entry_rate(
     """Keep the entry rate of every counted minute of every shop; either stream may run ahead.
 
     Both streams go into one ``timeline`` table, on which a row with a mac is an entry and a row without
-    is a flow count. Each batch recomputes the minutes it touches from its own stretch of the timeline.
+    is a flow count. Each batch recomputes the minutes it touches, from the timeline of only those shops and days.
     """
-    minutes = entry_rate_table(records.sparkSession, output_dir)
-    schema = "shop_id bigint, t bigint, mac string, num bigint"
-    timeline = KeyedTable(records.sparkSession, f"{output_dir}/timeline", schema, ["shop_id", "t", "mac", "num"])
+    spark, day = records.sparkSession, epoch_day("t").alias("day")
+    minutes = entry_rate_table(spark, output_dir)
+    schema = "shop_id bigint, day bigint, t bigint, mac string, num bigint"
+    timeline = KeyedTable(spark, f"{output_dir}/timeline", schema, ["shop_id", "day", "t", "mac", "num"], F.col("day"))
 
     def upsert_minutes(batch_id: int, batch: DataFrame) -> None:
-        timeline.commit(batch_id, batch.distinct())
+        timeline.commit(batch_id, batch.distinct().select("*", day))
         fresh = timeline.changes(batch_id).select(*timeline.keys, F.lit(True).alias("is_fresh"))
-        stretch = F.col("t").between(earliest(fresh, F.col("t") - MINUTE), latest(fresh, F.col("t") + MINUTE))
-        known = timeline.read(before=batch_id, where=stretch).withColumn("is_fresh", F.lit(False))
+        within_a_minute = F.array(epoch_day(F.col("t") - MINUTE), epoch_day(F.col("t") + MINUTE))
+        touched = fresh.select("shop_id", F.explode(within_a_minute).alias("day")).distinct()
+        known = timeline.read(before=batch_id, matching=touched).withColumn("is_fresh", F.lit(False))
         minutes.commit(batch_id, _touched_minutes(known.unionByName(fresh)))
 
     entries = entry_rows(records).selectExpr("shop_id", "in_time AS t", "mac")

@@ -38,6 +38,21 @@ def test_nightly_loads_survive_a_stop_and_a_replay(spark, odd_dir, tmp_path, run
     assert files_in(tmp_path) == written
 
 
+@pytest.mark.parametrize("run", [nightly.run_registry, nightly.run_shop_days])
+def test_a_load_split_over_two_runs_and_a_backfill_end_as_one_run_does(tmp_path, run):
+    first_half = [record("a", 0, 60, loaded=5), record("a", DAY, 60, loaded=9)]
+    second_half = [record("a", DAY, 500, loaded=9), record("b", DAY, 60, shop_id=2, loaded=9)]
+    added_later = [record("c", 0, 60, loaded=5)]
+
+    def after(records, folder, **options):
+        return rows_of(run(table("visit_records", records), f"{tmp_path}/{folder}", **options))
+
+    after(first_half, "split")
+    assert after(second_half, "split") == after(first_half + second_half, "whole")
+    everything = first_half + second_half + added_later
+    assert after(everything, "split", backfill=True) == after(everything, "everything")
+
+
 def test_a_late_visit_turns_a_later_days_new_customer_into_a_returning_one(tmp_path):
     records = [record("a", DAY, 60, loaded=1), record("a", 0, 60, loaded=2), record("a", 0, 0, loaded=3)]
 

@@ -15,12 +15,15 @@ SCHEMA = "key string, n bigint"
 
 @pytest.fixture
 def stored(spark, tmp_path):
-    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=3)
+    keyed = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=3)
     keyed.commit(0, frame(SCHEMA, [("a", 1), ("b", 2)]))
     return keyed
 
 
-def test_upserts_and_removals_equal_a_dictionary_across_snapshots(stored):
+@pytest.mark.parametrize("split", [False, True])
+def test_upserts_and_removals_equal_a_dictionary_across_merges(spark, tmp_path, split):
+    stored = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], F.ascii("key") % 2 if split else None, merge_every=2)
+    stored.commit(0, frame(SCHEMA, [("a", 1), ("b", 2)]))
     rng, expected, history = random.Random(1), {"a": 1, "b": 2}, {}
     for version in range(10, 80, 10):
         history[version] = dict(expected)
@@ -29,8 +32,25 @@ def test_upserts_and_removals_equal_a_dictionary_across_snapshots(stored):
         expected |= {key: None if deleted else n for key, n, deleted in rows}
         expected = {key: n for key, n in expected.items() if n}
         assert dict(rows_of(stored.read())) == expected
-    assert dict(rows_of(stored.read(before=50))) == history[50]
-    assert len({file.rsplit("/", 1)[0] for file in stored.read().inputFiles()}) <= 3
+    assert dict(rows_of(stored.read(before=70))) == history[70]
+    assert len({file.split(str(tmp_path))[1].split("/")[1] for file in stored.read().inputFiles()}) <= 4
+
+
+def test_merged_folders_are_removed_one_merge_later_and_only_by_their_own_writer(spark, stored, tmp_path):
+    later_run = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=3)
+    for version in range(1, 7):
+        later_run.commit(version, frame(SCHEMA, [("a", version)]))
+    assert sorted(int(folder.name[:20]) for folder in tmp_path.glob("*-changes-*")) == [0, 3, 4, 5, 6]
+    assert rows_of(stored.read()) == [("a", 6), ("b", 2)]
+
+
+def test_a_split_table_opens_only_the_subfolders_that_are_asked_for(spark, tmp_path):
+    split = KeyedTable(spark, str(tmp_path), SCHEMA, ["key"], split_by=F.length("key"))
+    split.commit(0, frame(SCHEMA, [("a", 1), ("bb", 2), ("ccc", 3)]))
+    next(tmp_path.glob("*/part=2/part-*")).write_text("unreadable")
+    split.add(1, frame(SCHEMA, [("a", 5), ("dddd", 7)]))
+    assert rows_of(split.read(matching=frame("key string", [("a",), ("ccc",)]))) == [("a", 6), ("ccc", 3)]
+    assert rows_of(split.read(matching=frame("key string", []))) == []
 
 
 def test_a_replayed_version_is_not_written(stored, tmp_path):
@@ -66,8 +86,8 @@ def test_adding_writes_only_the_touched_keys(stored):
     assert rows_of(stored.changes(1), "key", "n") == [("a", 6), ("c", 7)]
 
 
-def test_counters_add_up_once_across_snapshots(spark, tmp_path):
-    counters = CounterTable(spark, str(tmp_path), SCHEMA, ["key"], snapshot_every=2)
+def test_counters_add_up_once_across_merges(spark, tmp_path):
+    counters = CounterTable(spark, str(tmp_path), SCHEMA, ["key"], merge_every=2)
     for version in (0, 1, 2, 2, 3):
         counters.commit(version, frame(SCHEMA, [("a", 1)]))
     assert rows_of(counters.read()) == [("a", 4)]

@@ -3,15 +3,24 @@
 import json
 import re
 import time
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from storetide.catalog import QUERIES
 from storetide.functions.macs import PLACEHOLDER_MAC
+from storetide.jobs.nightly import run_shop_days
+from storetide.operators.pagerank import pagerank
+from storetide.rules import DAY
 from storetide.session import default_settings
 from storetide.sources.schemas import TABLES
-from storetide.sources.tables import read_table
+from storetide.sources.tables import read_table, read_table_at, watch_table_at
+from storetide.streaming.live_reports import start_entry_rate, start_new_returning
+from storetide.streaming.sinks import await_all
+from tests.builders import arrow_table, record
 
 TASKS = 32
 
@@ -99,21 +108,46 @@ def logged_so_far(spark, log):
 
 
 @pytest.fixture
-def largest_share(spark, event_dir, skewed_dir):
-    """Run a query on the skewed tables; the most shuffled rows that one task read, as a share of a table's."""
-    (log,), wide = event_dir.glob("local-*"), spark.newSession()
-    wide.conf.set("spark.sql.shuffle.partitions", TASKS)
-    wide.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+def metrics_of(spark, event_dir):
+    """Run an action; the metrics of each of its tasks."""
+    (log,) = event_dir.glob("local-*")
 
-    def measure(query, table):
+    def measure(action):
         start = logged_so_far(spark, log)
-        query(wide, skewed_dir).write.format("noop").mode("append").save()
+        action()
         with log.open("rb") as events:
             events.seek(start)
             lines = events.read(logged_so_far(spark, log) - start).splitlines()
-        tasks = [json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
-        largest = max(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
-        return largest / read_table(spark, skewed_dir, table).count()
+        ended = [json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+        return [task["Task Metrics"] for task in ended if "Task Metrics" in task]
+
+    return measure
+
+
+@pytest.fixture
+def wide(spark):
+    """A session that spreads even small tables over many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", TASKS)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
+def most_shuffled(tasks):
+    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
+
+
+def rows_read(tasks):
+    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
+
+
+@pytest.fixture
+def largest_share(wide, skewed_dir, metrics_of):
+    """Run a query on the skewed tables; the most shuffled rows that one task read, as a share of a table's."""
+
+    def measure(query, name):
+        tasks = metrics_of(lambda: query(wide, skewed_dir).write.format("noop").mode("append").save())
+        return most_shuffled(tasks) / read_table(wide, skewed_dir, name).count()
 
     return measure
 
@@ -125,3 +159,48 @@ def test_the_skewed_tables_do_overload_a_plain_shuffle_by_mac(largest_share):
 @pytest.mark.parametrize("name", ORDERED_BY_KEY)
 def test_no_task_gets_the_rows_of_a_hot_key(largest_share, name):
     assert largest_share(QUERIES[name], ORDERED_BY_KEY[name]) < 0.1
+
+
+def test_the_links_into_and_out_of_a_hub_are_spread_over_tasks(wide, metrics_of):
+    wide.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    wide.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "64k")
+    wide.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    nodes = wide.range(60_000, numPartitions=16).toDF("node")
+    in_out_and_around = "stack(3, node, 0L, 0L, node, node, (node + 1) % 60000) AS (source, target)"
+    links = nodes.selectExpr(in_out_and_around, "1 AS weight")
+    tasks = metrics_of(lambda: pagerank(nodes, links, damping=0.1, tolerance=1e-3))
+    assert most_shuffled(tasks) < 60_000 / 2
+
+
+def nightly_report(inbox, output):
+    run_shop_days(read_table_at(SparkSession.active(), inbox, "visit_records"), output)
+    for delivered in Path(inbox).iterdir():
+        delivered.unlink()
+
+
+def live_customers(inbox, output):
+    await_all(start_new_returning(watch_table_at(SparkSession.active(), inbox, "visit_records"), output))
+
+
+def live_entry_rate(inbox, output):
+    records = watch_table_at(SparkSession.active(), inbox, "visit_records")
+    await_all(start_entry_rate(records, records.selectExpr("shop_id", "in_time AS flow_time", "9L AS num"), output))
+
+
+@pytest.mark.parametrize("run", [nightly_report, live_customers, live_entry_rate])
+def test_ten_times_the_history_adds_less_than_a_day_to_what_a_small_batch_reads(tmp_path, metrics_of, run):
+    def read_after(days):
+        inbox, output = tmp_path / f"inbox{days}", f"{tmp_path}/output{days}"
+
+        def load(day, starts):
+            visits = [record(f"mac{n}", start, 60, loaded=day) for n, start in enumerate(starts)]
+            pq.write_table(arrow_table(TABLES["visit_records"], visits), inbox / f"{day}.parquet")
+
+        inbox.mkdir()
+        for day in range(days):
+            load(day, [day * DAY + 100 * n for n in range(1, 501)])
+        run(str(inbox), output)
+        load(days, [555, days * DAY + 555])
+        return rows_read(metrics_of(lambda: run(str(inbox), output)))
+
+    assert read_after(30) < read_after(3) + 500
