@@ -12,9 +12,9 @@ from storetide.sources.log_files import watch_log
 from storetide.sources.schemas import SIGHTING
 from storetide.sources.scratch import fresh_folder
 from storetide.sources.tables import read_table
-from storetide.streaming.live_log import first_arrivals, probe_log_feed, set_aside_untimely, timely_sightings
+from storetide.streaming.live_log import LiveLog, first_arrivals, probe_log_feed
 from storetide.streaming.replay import Feed, replay
-from storetide.streaming.sinks import append_to, append_updates_to
+from storetide.streaming.sinks import append_to, in_batch_folders
 
 _UNIQUE_SIGHTING = "probe_id string, mac string, t bigint"
 _LINE = f"{SIGHTING}, file_name string, fault string, line_text string, status string"
@@ -58,13 +58,11 @@ def start_deduplication(
 
     A missing probe is written as ''.
     """
-    sightings = timely_sightings(log, max_delay).withColumn("probe_id", F.coalesce("probe_id", F.lit("")))
+    live, path = LiveLog(log, f"{output_dir}/untimely_sightings", max_delay), f"{output_dir}/sightings"
+    sightings = live.sightings.withColumn("probe_id", F.coalesce("probe_id", F.lit("")))
     # The window adds nothing to the key, but lets the watermark clear the state.
     unique = first_arrivals(sightings, [F.window("heard_at", "1 minute"), "probe_id", "mac", "t"]).drop("window")
-    return [
-        append_updates_to(unique, f"{output_dir}/sightings", every),
-        set_aside_untimely(log, f"{output_dir}/untimely_sightings", max_delay, every),
-    ]
+    return [live.start(unique, in_batch_folders(log.sparkSession, path), path, every, "update")]
 
 
 def read_unique_sightings(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Who is being heard right now: exact device counts per time window, and each device's last sighting.
 
-Counts are written with every batch rather than held back until their window is final.
+Counts are written with every batch rather than held back until their window is final. Sightings that come too
+late to be counted go to a folder with the name of the table and ``_untimely``.
 """
 
 from functools import partial
@@ -16,9 +17,9 @@ from storetide.sources import schemas
 from storetide.sources.keyed_table import CounterTable, KeyedTable
 from storetide.sources.scratch import fresh_folder
 from storetide.sources.tables import read_table
-from storetide.streaming.live_log import first_arrivals, probe_log_feed, timely_sightings
+from storetide.streaming.live_log import LiveLog, first_arrivals, probe_log_feed
 from storetide.streaming.replay import replay
-from storetide.streaming.sinks import maintain
+from storetide.streaming.sinks import maintain, once_per_batch
 
 
 def minute_table(spark: SparkSession, output_dir: str) -> CounterTable:
@@ -31,7 +32,8 @@ def start_minute_footfall(
 ) -> list[StreamingQuery]:
     """Keep the number of distinct macs in each clock minute."""
     table, minute = minute_table(log.sparkSession, output_dir), F.window("heard_at", "1 minute")
-    return [_count_devices(timely_sightings(log, max_delay), minute, table, "num", every)]
+    live = LiveLog(log, f"{table.path}_untimely", max_delay)
+    return [_count_devices(live, live.sightings, minute, table, "num", every)]
 
 
 def crowd_table(spark: SparkSession, output_dir: str) -> CounterTable:
@@ -45,8 +47,9 @@ def start_crowd_gauge(
 ) -> list[StreamingQuery]:
     """Keep each shop's number of distinct macs in windows of 15 minutes that start every five."""
     table, quarter = crowd_table(log.sparkSession, output_dir), F.window("heard_at", "15 minutes", "5 minutes")
-    in_shops = join_register(timely_sightings(log, max_delay), _shops_of(probes), "probe_id")
-    return [_count_devices(in_shops, quarter, table, "devices", every)]
+    live = LiveLog(log, f"{table.path}_untimely", max_delay)
+    in_shops = join_register(live.sightings, _shops_of(probes), "probe_id")
+    return [_count_devices(live, in_shops, quarter, table, "devices", every)]
 
 
 def _shops_of(probes: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def _shops_of(probes: DataFrame) -> DataFrame:
 
 
 def _count_devices(
-    sightings: DataFrame, window: Column, table: CounterTable, counter: str, every: str | None
+    live: LiveLog, sightings: DataFrame, window: Column, table: CounterTable, counter: str, every: str | None
 ) -> StreamingQuery:
     """Raise a window's counter by the macs that each batch brings to it for the first time."""
     *groups, start = table.keys
@@ -65,7 +68,7 @@ def _count_devices(
     def add_newcomers(batch_id: int, batch: DataFrame) -> None:
         table.commit(batch_id, batch.groupBy(*table.keys).agg(F.count("*").alias(counter)))
 
-    return maintain(table, newcomers, add_newcomers, every)
+    return live.start(newcomers, once_per_batch(table, add_newcomers), table.path, every, "update")
 
 
 def last_seen_table(spark: SparkSession, output_dir: str) -> KeyedTable:

@@ -1,6 +1,7 @@
 """What the jobs on the live probe log share: the delay limit, event time and removal of repeats."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.functions.clock import epoch_seconds, within_seconds_after
 from storetide.functions.fields import is_sighting
 from storetide.plans.records import sightings_in
+from storetide.session import persisted
 from storetide.sources.tables import read_table
 from storetide.streaming.replay import Feed
-from storetide.streaming.sinks import append_to
+from storetide.streaming.sinks import BatchWriter, in_batch_folders, watermark_of, write_batches
 
 
 def timely_sightings(log: DataFrame, max_delay: int) -> DataFrame:
@@ -29,11 +31,39 @@ def timely_sightings(log: DataFrame, max_delay: int) -> DataFrame:
     )
 
 
-def set_aside_untimely(log: DataFrame, path: str, max_delay: int, every: str | None) -> StreamingQuery:
-    """Append the sightings outside the delay limit to a table as they came, so that batch jobs can take them."""
-    is_timely = within_seconds_after("received_at", F.col("seen_time").try_cast("bigint"), max_delay)
-    untimely = log.where(F.when(is_sighting(), ~is_timely))
-    return append_to(untimely, path, every)
+@dataclass(frozen=True)
+class LiveLog:
+    """A stream of the probe ``log``, and the table in which the sightings that a job can't count are set aside.
+
+    Those are the ones outside the delay limit, and the timely ones of a file that lands so far out of order that the
+    watermark has passed them. They are kept as they came, so that batch jobs can take them.
+    """
+
+    log: DataFrame
+    aside_path: str
+    max_delay: int
+
+    @property
+    def sightings(self) -> DataFrame:
+        """The stream that a job's results are to be derived from."""
+        return timely_sightings(self.log, self.max_delay)
+
+    def start(self, results: DataFrame, write: BatchWriter, path: str, every: str | None, mode: str) -> StreamingQuery:
+        """Like ``write_batches``. The log rides along in the same query, so both see the same batches and watermark."""
+        spark, t = self.log.sparkSession, F.col("raw.seen_time").try_cast("bigint")
+        set_aside = in_batch_folders(spark, self.aside_path)
+
+        def write_both(batch_id: int, batch: DataFrame) -> None:
+            is_result = F.col("result").isNotNull()
+            is_timely = within_seconds_after("raw.received_at", t, self.max_delay)
+            is_behind = t < watermark_of(spark, path, batch_id - 1)
+            with persisted(batch.where(is_result | ~is_timely | is_behind)) as rows:
+                write(batch_id, rows.where(is_result).select("result.*"))
+                set_aside(batch_id, rows.where(~is_result).select("raw.*"))
+
+        raw = self.log.where(is_sighting()).select(F.struct("*").alias("raw"))
+        both = results.select(F.struct("*").alias("result")).unionByName(raw, allowMissingColumns=True)
+        return write_batches(both, write_both, path, every, mode)
 
 
 def first_arrivals(rows: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

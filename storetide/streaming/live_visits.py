@@ -14,50 +14,48 @@ from pyspark.sql.streaming import StreamingQuery
 from storetide.functions import sums
 from storetide.functions.clock import day_to_date, epoch_day
 from storetide.functions.stays import STAY_TOTALS, stay_rates, stay_totals
-from storetide.operators.buckets import earliest
 from storetide.operators.sessions import stay_time
 from storetide.rules import MAX_DELAY, VISIT_GAP
 from storetide.sources import schemas
 from storetide.sources.keyed_table import KeyedTable
 from storetide.sources.scratch import fresh_folder, stash
 from storetide.sources.tables import empty_table
-from storetide.streaming.live_log import probe_log_feed, set_aside_untimely, timely_sightings
+from storetide.streaming.live_log import LiveLog, probe_log_feed
 from storetide.streaming.replay import replay
-from storetide.streaming.sinks import append_to, checkpoint_of, last_batch, maintain
+from storetide.streaming.sinks import checkpoint_of, in_batch_folders, last_batch, once_per_batch
 
 
 def start_visits(
     log: DataFrame, output_dir: str, every: str | None = None, gap: int = VISIT_GAP, max_delay: int = MAX_DELAY
 ) -> list[StreamingQuery]:
     """Append each visit to ``live_visits`` once it is over, and the sightings that came too late to ``untimely``."""
-    return [
-        append_to(_finished_visits(log, gap, max_delay), f"{output_dir}/live_visits", every),
-        set_aside_untimely(log, f"{output_dir}/untimely", max_delay, every),
-    ]
+    live, path = LiveLog(log, f"{output_dir}/untimely", max_delay), f"{output_dir}/live_visits"
+    finished = _finished_visits(live.sightings, gap)
+    return [live.start(finished, in_batch_folders(log.sparkSession, path), path, every, "append")]
 
 
 def read_live_visits(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The visits of ``start_visits``, finished and open.
-
-    The table can be a batch ahead of the state. Visits finish in the order of their ends, so those
-    that would then appear twice are left out by taking only what ended before every open visit.
-    """
+    """The visits of ``start_visits``, finished and open, as of its last completed batch."""
     path = f"{output_dir}/live_visits"
-    still_open = _open_visits(spark, path, last_batch(spark, path))
-    ended_before = F.coalesce(F.col("out_time") < earliest(still_open, "out_time"), F.lit(True))
-    return spark.read.schema(schemas.VISIT).parquet(path).where(ended_before).unionByName(still_open)
+    batch_id = last_batch(spark, path)
+    finished = spark.read.schema(f"{schemas.VISIT}, batch bigint").parquet(path).where(F.col("batch") <= batch_id)
+    return finished.drop("batch").unionByName(_open_visits(spark, path, batch_id))
 
 
 def start_day_figures(
     log: DataFrame, output_dir: str, every: str | None = None, gap: int = VISIT_GAP, max_delay: int = MAX_DELAY
 ) -> list[StreamingQuery]:
-    """Add each finished visit to the row of ``days`` for the date on which it started."""
-    days = _day_table(log.sparkSession, output_dir)
+    """Add each finished visit to the row of ``days`` for the date on which it started.
+
+    Sightings that came too late go to ``days_untimely``.
+    """
+    days, live = _day_table(log.sparkSession, output_dir), LiveLog(log, f"{output_dir}/days_untimely", max_delay)
 
     def add_visits(batch_id: int, visits: DataFrame) -> None:
         days.add(batch_id, _day_totals(visits), stay_rates())
 
-    return [maintain(days, _finished_visits(log, gap, max_delay), add_visits, every, mode="append")]
+    finished = _finished_visits(live.sightings, gap)
+    return [live.start(finished, once_per_batch(days, add_visits), days.path, every, "append")]
 
 
 def read_day_figures(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -73,12 +71,11 @@ def read_day_figures(spark: SparkSession, output_dir: str) -> DataFrame:
     )
 
 
-def _finished_visits(log: DataFrame, gap: int, max_delay: int) -> DataFrame:
+def _finished_visits(sightings: DataFrame, gap: int) -> DataFrame:
     if gap < 1:
         raise ValueError(f"a stream needs a gap of at least a second, got {gap}")
     return (
-        timely_sightings(log, max_delay)
-        .groupBy("mac", F.session_window("heard_at", f"{gap} seconds"))
+        sightings.groupBy("mac", F.session_window("heard_at", f"{gap} seconds"))
         .agg(F.min("t").alias("in_time"), F.max("t").alias("out_time"))
         .select("mac", "in_time", "out_time", stay_time())
     )
@@ -89,7 +86,9 @@ def _open_visits(spark: SparkSession, table_path: str, batch_id: int) -> DataFra
     if batch_id < 0:
         return empty_table(spark, schemas.VISIT)
     state = spark.read.format("statestore").option("batchId", batch_id).load(checkpoint_of(table_path))
-    sessions = state.selectExpr("value.mac", "value.min AS in_time", "value.max AS out_time")
+    # The two aggregates come last in a state row, under names that are Spark's own.
+    *_, first, last = (F.col("value")[name] for name in state.schema["value"].dataType.names)
+    sessions = state.select("value.mac", first.alias("in_time"), last.alias("out_time"))
     return stash(sessions.select("*", stay_time()), "open-visits")
 
 

@@ -1,14 +1,18 @@
 """Starting streams with exactly-once output."""
 
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from storetide.session import default_settings
-from storetide.sources.folders import children, make_folder, scheme_of
+from storetide.sources.folders import children, make_folder, read_small_file, scheme_of
 from storetide.sources.keyed_table import KeyedTable
 
+# Takes the number of a batch and its rows.
+BatchWriter = Callable[[int, DataFrame], object]
+
 _STREAMING = "org.apache.spark.sql.execution.streaming"
 
 _DEFAULTS = {
@@ -37,32 +41,30 @@ def last_batch(spark: SparkSession, table_path: str) -> int:
     return max((int(name) for name in commits if name.isdigit()), default=-1)
 
 
+def watermark_of(spark: SparkSession, table_path: str, batch_id: int) -> float:
+    """The epoch second up to which a batch of the stream writing a table cleared its state; 0 before the first."""
+    if batch_id < 0:
+        return 0
+    _, settings, *_ = read_small_file(spark, f"{checkpoint_of(table_path)}/offsets/{batch_id}").splitlines()
+    return json.loads(settings)["batchWatermarkMs"] / 1000
+
+
 def append_to(rows: DataFrame, path: str, every: str | None, partition_by: Sequence[str] = ()) -> StreamingQuery:
     """Append an append-mode stream to a Parquet table."""
     writer = rows.writeStream.format("parquet").option("path", path).partitionBy(*partition_by)
     return _start(rows.sparkSession, writer, path, every)
 
 
-def append_updates_to(rows: DataFrame, path: str, every: str | None) -> StreamingQuery:
-    """Append an update-mode stream to a Parquet table, a folder per batch, which a replay writes anew."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-
-    make_folder(rows.sparkSession, path)
-    return _start(rows.sparkSession, rows.writeStream.outputMode("update").foreachBatch(write), path, every, False)
+def in_batch_folders(spark: SparkSession, path: str) -> BatchWriter:
+    """A writer that appends to a Parquet table with a folder per batch, which a replay writes anew."""
+    make_folder(spark, path)
+    return lambda batch_id, batch: batch.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
 
 
-def maintain(
-    table: KeyedTable,
-    rows: DataFrame,
-    apply: Callable[[int, DataFrame], object],
-    every: str | None,
-    mode: str = "update",
-) -> StreamingQuery:
-    """Call ``apply(batch_id, batch)``, which is to commit that version of ``table``, once per batch."""
+def once_per_batch(table: KeyedTable, apply: BatchWriter) -> BatchWriter:
+    """A writer that calls ``apply``, which is to commit the batch's version of ``table``, unless that is done."""
 
-    def apply_once(batch: DataFrame, batch_id: int) -> None:
+    def apply_once(batch_id: int, batch: DataFrame) -> None:
         reached = table.version()
         if reached is None or reached < batch_id:
             apply(batch_id, batch)
@@ -72,8 +74,18 @@ def maintain(
         else:
             raise RuntimeError(f"{table.path} is at batch {reached}, but its checkpoint is at {batch_id}")
 
-    writer = rows.writeStream.outputMode(mode).foreachBatch(apply_once)
-    return _start(rows.sparkSession, writer, table.path, every, mode == "append")
+    return apply_once
+
+
+def write_batches(rows: DataFrame, write: BatchWriter, path: str, every: str | None, mode: str) -> StreamingQuery:
+    """Start a stream that hands each batch to ``write``, with the checkpoint of the table at ``path``."""
+    writer = rows.writeStream.outputMode(mode).foreachBatch(lambda batch, batch_id: write(batch_id, batch))
+    return _start(rows.sparkSession, writer, path, every, mode == "append")
+
+
+def maintain(table: KeyedTable, rows: DataFrame, apply: BatchWriter, every: str | None) -> StreamingQuery:
+    """Keep ``table`` up to date from an update-mode stream; see ``once_per_batch``."""
+    return write_batches(rows, once_per_batch(table, apply), table.path, every, "update")
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:

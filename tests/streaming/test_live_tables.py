@@ -24,14 +24,33 @@ def test_a_visit_is_written_once_no_timely_sighting_can_extend_it(spark, tmp_pat
         rows = [("p1", mac, str(t), "", "", at(received)) for mac in times for t in times[mac]]
         table("probe_log", rows).write.mode("append").parquet(inbox)
         await_all(live_visits.start_visits(watch_table_at(spark, inbox, "probe_log"), output))
-        return rows_of(spark.read.parquet(f"{output}/live_visits"))
+        return rows_of(spark.read.parquet(f"{output}/live_visits").drop("batch"))
 
     assert receive(10_600, a=[10_000, 10_600]) == []
     assert receive(13_900, a=[10_300], late=[10_299]) == []
     assert receive(20_000, b=[20_000]) == [("a", 10_000, 10_600, 600)]
     with_open_ones = live_visits.read_live_visits(spark, output)
     assert rows_of(with_open_ones) == [("a", 10_000, 10_600, 600), ("b", 20_000, 20_000, 0)]
-    assert rows_of(spark.read.parquet(f"{output}/untimely")) == [("p1", "late", "10299", "", "", at(13_900))]
+    untimely = spark.read.parquet(f"{output}/untimely").drop("batch")
+    assert rows_of(untimely) == [("p1", "late", "10299", "", "", at(13_900))]
+
+
+@pytest.mark.parametrize(
+    "start, read, aside",
+    [
+        (ingest.start_deduplication, ingest.read_unique_sightings, "untimely_sightings"),
+        (live_visits.start_visits, live_visits.read_live_visits, "untimely"),
+        (live_footfall.start_minute_footfall, lambda *at: live_footfall.minute_table(*at).read(), "minutes_untimely"),
+    ],
+)
+def test_a_timely_sighting_behind_the_watermark_is_set_aside(spark, tmp_path, start, read, aside):
+    inbox, output = f"{tmp_path}/inbox", f"{tmp_path}/output"
+    for landing in (probe_log(a=[50_000]), probe_log(b=[60_000], early=[1000]), probe_log(stray=[2000], c=[59_000])):
+        landing.write.mode("append").parquet(inbox)
+        await_all(start(watch_table_at(spark, inbox, "probe_log"), output))
+    set_aside = rows_of(spark.read.parquet(f"{output}/{aside}"), "mac")
+    assert ("stray",) in set_aside
+    assert read(spark, output).count() + len(set_aside) == 5
 
 
 def test_a_running_ingest_picks_up_new_files_and_quarantines_bad_lines(spark, tmp_path):
