@@ -6,15 +6,26 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from storetide.jobs import audit, compaction, extraction, full_run, intake, nightly, reports, visit_upkeep
+from storetide.jobs import (
+    archive,
+    audit,
+    compaction,
+    erasure,
+    extraction,
+    full_run,
+    intake,
+    nightly,
+    reports,
+    visit_upkeep,
+)
 from storetide.models import device_kinds, forecast, returns, rotation, segments
 from storetide.plans.customers import companions, habits, residents, retention
 from storetide.plans.estimates import sketches
-from storetide.plans.movement import between_shops, in_shop
+from storetide.plans.movement import between_shops, heatmap, in_shop
 from storetide.plans.probes import calibration, coverage, health, placement
-from storetide.plans.shops import flow, occupancy, performance, scorecard, trends
+from storetide.plans.shops import flow, occupancy, performance, scorecard, staffing, trends
 from storetide.plans.traffic import daily, intraday, tuning, visit_tables
-from storetide.streaming import ingest, live_footfall, live_probes, live_reports, live_visits
+from storetide.streaming import ingest, live_footfall, live_probes, live_reports, live_uploads, live_visits
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -29,9 +40,10 @@ _ALL = (
     full_run.all_reports_from_log,
     intake.clean_uploads,
     intake.validate_log_lines,
-    intake.archive_probe_log,
+    archive.archive_probe_log,
     audit.audit_visit_records,
     compaction.compact_visit_records,
+    erasure.erase_devices,
     visit_upkeep.merge_log_into_visits,
     visit_upkeep.repair_visits_after_load,
     nightly.customer_registry_upsert,
@@ -83,6 +95,7 @@ _ALL = (
     trends.unusual_shop_days,
     occupancy.occupancy_per_5min,
     occupancy.shop_peak_occupancy,
+    staffing.staff_cover,
     between_shops.shop_overlap,
     between_shops.mall_trips,
     between_shops.shop_transitions,
@@ -90,7 +103,7 @@ _ALL = (
     in_shop.zone_dwell,
     in_shop.zone_paths,
     in_shop.device_positions,
-    in_shop.floor_heatmap,
+    heatmap.floor_heatmap,
     health.probe_outages,
     health.probe_health_daily,
     calibration.calibrate_probe_signal,
@@ -113,6 +126,7 @@ _ALL = (
     live_reports.stream_bounce_departures,
     live_reports.stream_new_returning,
     live_reports.stream_entry_rate,
+    live_uploads.stream_reports_from_uploads,
     live_probes.stream_probe_silences,
     rotation.link_rotating_macs,
     rotation.rotation_overcount_daily,

@@ -6,19 +6,30 @@ A subcommand's arguments are the parameters of its function, so the two can't dr
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from storetide import __version__
 from storetide.catalog import QUERIES, description, purpose
-from storetide.jobs import audit, compaction, extraction, full_run, intake, nightly, reports, visit_upkeep
+from storetide.jobs import (
+    archive,
+    audit,
+    compaction,
+    erasure,
+    extraction,
+    full_run,
+    intake,
+    nightly,
+    reports,
+    visit_upkeep,
+)
 from storetide.session import build_session
+from storetide.sources.json_lines import FORMATS
 from storetide.sources.log_files import as_probe_log, read_log, watch_log
 from storetide.sources.scratch import own_scratch
 from storetide.sources.tables import read_table_at, watch_table_at
-from storetide.streaming import ingest, live_footfall, live_probes, live_reports, live_visits
+from storetide.streaming import ingest, live_footfall, live_probes, live_reports, live_uploads, live_visits
 from storetide.streaming.sinks import await_all
 from storetide.views import register_views
 
@@ -32,9 +43,10 @@ JOBS = {
     "all-reports": full_run.run_all_reports,
     "clean-uploads": intake.run_upload_cleaning,
     "validate": intake.run_validation,
-    "archive": intake.run_archive,
+    "archive": archive.run_archive,
     "audit": audit.run_audit,
     "compact": compaction.run_compaction,
+    "erase": erasure.run_erasure,
     "merge": visit_upkeep.run_merge,
     "repair": visit_upkeep.run_repair,
     "registry": nightly.run_registry,
@@ -52,12 +64,14 @@ STREAMS = {
     "live-bounces": live_reports.start_bounces_and_departures,
     "live-customers": live_reports.start_new_returning,
     "live-entry-rate": live_reports.start_entry_rate,
+    "live-hours": live_uploads.start_hourly_reports,
     "live-silences": live_probes.start_silence_alerts,
 }
 
 # How to read the current rows of the commands that keep a table up to date.
 _READERS = {
-    "archive": intake.read_archive,
+    "archive": archive.read_archive,
+    "erase": erasure.read_receipt,
     "merge": lambda *place: visit_upkeep.ShopVisitTable(*place).visits.read(),
     "repair": lambda *place: visit_upkeep.PooledVisitTable(*place).visits.read(),
     "registry": lambda *place: nightly.CustomerRegistry(*place).customers.read(),
@@ -72,6 +86,7 @@ _READERS = {
     "live-bounces": lambda *place: live_reports.bucket_table(*place).read(),
     "live-customers": lambda *place: live_reports.new_returning_table(*place).read(),
     "live-entry-rate": lambda *place: live_reports.entry_rate_table(*place).read(),
+    "live-hours": lambda *place: live_uploads.HourlyTables(*place).report.read(),
     "live-silences": live_probes.read_alerts,
 }
 
@@ -83,6 +98,7 @@ _TABLES = {
     "records": "visit_records",
     "flow": "people_flow",
     "probes": "probes",
+    "devices": "device_labels",
 }
 
 _ARGUMENTS = {
@@ -90,7 +106,10 @@ _ARGUMENTS = {
     "log_files": {"help": "the folder in which JSON-lines log files land"},
     "log_path": {"help": "JSON-lines log files"},
     "visits_path": {"help": "a visit table, as JSON lines or Parquet"},
-    "flow_path": {"help": "a JSON-lines flow table"},
+    "visits_format": {"choices": FORMATS, "help": "the format of the visit table; auto goes by its file names"},
+    "flow_path": {"help": "a flow table, as JSON lines or Parquet"},
+    "devices": {"help": "Parquet files with a column mac, all of which are erased"},
+    "data_dir": {"help": "the folder with the input tables"},
     "output_dir": {"help": "the folder under which each output gets a subfolder"},
     "load_no": {"type": int, "help": "the number of this load, counted from 1"},
     "gap": {"type": int, "help": "seconds of silence beyond which a new visit starts"},
@@ -100,7 +119,7 @@ _ARGUMENTS = {
     "closed": {"action": argparse.BooleanOptionalAction, "help": "count a visit on an edge in both buckets"},
     "bounce": {"type": int, "help": "the longest stay of a bounce, in seconds"},
     "deep": {"type": int, "help": "the shortest stay of a deep visit, in seconds"},
-    "dates": {"type": date.fromisoformat, "nargs": "+", "help": "replace only these dates"},
+    "backfill": {"action": "store_true", "help": "read all loads again, not only those from the last one on"},
     "batches": {"type": int, "help": "the number of commits to spread the new loads over"},
     "every": {"help": "run until stopped, with a batch this often, such as '1 minute'"},
     "max_delay": {"type": int, "help": "seconds that a sighting may take to reach the server"},
@@ -145,7 +164,10 @@ def _parser() -> argparse.ArgumentParser:
 
     for functions, runner in ((JOBS, _run_job), (STREAMS, _run_stream)):
         for name, function in functions.items():
-            _add_parameters(add_command(name, function, runner), function)
+            command = add_command(name, function, runner)
+            _add_parameters(command, function)
+            if functions is STREAMS:
+                command.add_argument("--batch-bytes", type=int, help="work off a backlog in batches of about this size")
     return parser
 
 
@@ -208,10 +230,11 @@ def _run_job(job: Callable, json_log: bool = False, **arguments) -> None:
         job(**arguments)
 
 
-def _run_stream(start: Callable, json_log: bool = False, **arguments) -> None:
+def _run_stream(start: Callable, batch_bytes: int | None, json_log: bool = False, **arguments) -> None:
     spark = build_session()
     for name in arguments.keys() & {*_TABLES, "log_files"}:
-        arguments[name] = (_read if name == "probes" else _watch)(spark, name, arguments[name], json_log)
+        open_input = _read if name == "probes" else partial(_watch, batch_bytes=batch_bytes)
+        arguments[name] = open_input(spark, name, arguments[name], json_log)
     await_all(start(**arguments))
 
 
@@ -221,9 +244,9 @@ def _read(spark: SparkSession, name: str, path: str, json_log: bool) -> DataFram
     return read_table_at(spark, path, _TABLES[name])
 
 
-def _watch(spark: SparkSession, name: str, path: str, json_log: bool) -> DataFrame:
+def _watch(spark: SparkSession, name: str, path: str, json_log: bool, batch_bytes: int | None) -> DataFrame:
     if name == "log_files":
-        return watch_log(spark, path)
+        return watch_log(spark, path, batch_bytes)
     if name == "log" and json_log:
-        return as_probe_log(watch_log(spark, path))
-    return watch_table_at(spark, path, _TABLES[name])
+        return as_probe_log(watch_log(spark, path, batch_bytes))
+    return watch_table_at(spark, path, _TABLES[name], batch_bytes)

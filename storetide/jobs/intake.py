@@ -1,45 +1,48 @@
-"""Getting the log in: cleaning uploads, checking files, and archiving by day."""
-
-from collections.abc import Sequence
-from datetime import date
+"""Getting the log in: cleaning uploads and checking files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetide.functions.clock import day_to_date, epoch_day
-from storetide.functions.fields import is_epoch, is_sighting
+from storetide.functions.fields import is_epoch
 from storetide.functions.macs import hex_digits, is_canonical, with_colons
 from storetide.operators.ranking import top_per_group
 from storetide.plans.records import SIGHTING_COLUMNS, typed
-from storetide.session import persisted, run_together
+from storetide.session import persisted
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.log_files import parse_lines, write_log
-from storetide.sources.schemas import LOG_FIELDS, SIGHTING
 from storetide.sources.scratch import fresh_folder
 from storetide.sources.tables import read_table, write_table
 
 
-def run_upload_cleaning(uploads: DataFrame, output_dir: str) -> DataFrame:
-    """Flatten uploads into uniform ``log`` files and an ``upload_quarantine``; return the records as read back.
-
-    Only the first delivery of an upload counts, macs get one spelling, and each record is written once.
-    """
+def screened_readings(uploads: DataFrame) -> DataFrame:
+    """The readings of each upload's first delivery as they came, and the ``reason`` if one is unusable."""
     reason = (
         F.when(F.col("reading").isNull(), "no_reading")
         .when(F.col("digits").isNull(), "bad_mac")
         .when(~is_epoch("reading.seen_time"), "bad_time")
     )
-    readings = (
+    return (
         top_per_group(uploads, ["upload_id"], ["received_at"], 1)
         .select("upload_id", "probe_id", F.explode("readings").alias("reading"))
         .withColumn("digits", hex_digits("reading.mac"))
         .select("upload_id", "probe_id", reason.alias("reason"), "digits", "reading.*")
     )
-    with persisted(readings):
+
+
+def cleaned_readings(screened: DataFrame) -> DataFrame:
+    """The screened readings that have no reason against them, typed and with one spelling of the mac."""
+    return typed(screened.where(F.col("reason").isNull())).withColumn("mac", with_colons("digits"))
+
+
+def run_upload_cleaning(uploads: DataFrame, output_dir: str) -> DataFrame:
+    """Flatten uploads into uniform ``log`` files and an ``upload_quarantine``; return the records as read back.
+
+    Only the first delivery of an upload counts, macs get one spelling, and each record is written once.
+    """
+    with persisted(screened_readings(uploads)) as readings:
         rejected = readings.where(F.col("reason").isNotNull()).drop("digits")
         write_json_lines(rejected, f"{output_dir}/upload_quarantine")
-        usable = typed(readings.where(F.col("reason").isNull())).withColumn("mac", with_colons("digits"))
-        records = usable.select(*SIGHTING_COLUMNS).distinct().withColumnRenamed("t", "seen_time")
+        records = cleaned_readings(readings).select(*SIGHTING_COLUMNS).distinct().withColumnRenamed("t", "seen_time")
         return typed(write_log(records, f"{output_dir}/log"))
 
 
@@ -68,49 +71,6 @@ def run_validation(lines: DataFrame, probes: DataFrame, output_dir: str) -> Data
         return write_table(summary, f"{output_dir}/line_summary")
 
 
-def run_archive(log: DataFrame, output_dir: str, dates: Sequence[date] | None = None) -> DataFrame:
-    """Store a log's sightings once each in ``archive``, a folder per date; summarise the whole archive.
-
-    A date that the log has is replaced whole and the others stay. A stretch of log also holds late
-    strays from older dates, so name the ``dates`` it is complete for. Rows that are no sighting go
-    to ``archive_quarantine``, which is split and replaced likewise by their date of receipt.
-    """
-
-    def replace_dates(rows: DataFrame, column: str, path: str) -> DataFrame:
-        wanted = rows if dates is None else rows.where(F.col(column).isin(list(dates)))
-        # Rebalancing gives a quiet date one file and splits a busy one over many tasks.
-        writer = wanted.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy=column)
-        return log.sparkSession.read.schema(rows.schema).parquet(path)
-
-    seen_date = day_to_date(epoch_day(F.col("seen_time").try_cast("bigint"))).alias("seen_date")
-    once_each = (
-        log.where(is_sighting())
-        .groupBy(*LOG_FIELDS.values(), seen_date)
-        .agg(F.min("received_at").alias("received_at"), F.count("*").alias("copies"))
-    )
-    unusable = log.where(~is_sighting()).withColumn("received_date", F.col("received_at").cast("date"))
-    archive, _ = run_together(
-        log.sparkSession,
-        lambda: replace_dates(typed(once_each), "seen_date", f"{output_dir}/archive"),
-        lambda: replace_dates(unusable, "received_date", f"{output_dir}/archive_quarantine"),
-    )
-    return archive.groupBy("seen_date").agg(
-        F.count("*").alias("kept"),
-        F.sum(F.col("copies") - 1).alias("dropped"),
-        F.count_distinct("mac").alias("devices"),
-        F.min("t").alias("first_t"),
-        F.max("t").alias("last_t"),
-    )
-
-
-def read_archive(spark: SparkSession, output_dir: str, first: date = date.min, last: date = date.max) -> DataFrame:
-    """The sightings that ``run_archive`` has stored; only the folders from ``first`` to ``last`` are read."""
-    schema = f"{SIGHTING}, received_at timestamp_ntz, copies bigint, seen_date date"
-    archive = spark.read.schema(schema).parquet(f"{output_dir}/archive")
-    return archive.where(F.col("seen_date").between(first.isoformat(), last.isoformat()))
-
-
 def clean_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probes' uploads as flat, uniform log records, without retries and unusable readings.
 
@@ -127,12 +87,3 @@ def validate_log_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     lines, probes = (read_table(spark, data_dir, name) for name in ("log_lines", "probes"))
     return run_validation(lines, probes, fresh_folder(spark, "validation"))
-
-
-def archive_probe_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive the probe log by date without re-sent copies, and report what each date holds.
-
-    One row per seen_date: the rows kept, the copies dropped, the distinct devices, and first_t and last_t.
-    Later jobs can then read only the dates they need.
-    """
-    return run_archive(read_table(spark, data_dir, "probe_log"), fresh_folder(spark, "archive"))

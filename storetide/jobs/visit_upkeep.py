@@ -82,6 +82,11 @@ class PooledVisitTable:
         return changes
 
 
+def visit_upserts(visits: KeyedTable, sightings: DataFrame, keys: list[str], gap: int) -> DataFrame:
+    """The rows that merge ``sightings`` into a visit table when committed, each with its ``old_out_time``."""
+    return _as_upserts(_changes_from(_within_reach(visits, sightings, keys, gap), sightings, keys, gap))
+
+
 def _within_reach(visits: KeyedTable, sightings: DataFrame, keys: list[str], gap: int) -> DataFrame:
     """The stored visits that ``sightings`` may touch. A visit's end never moves back, so it is safe to select by."""
     recent = F.col("out_time") >= earliest(sightings, F.col("t") - gap)

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from storetide.functions import sums
 from storetide.functions.clock import day_to_date, epoch_day, floor_div
-from storetide.operators.joins import spread
+from storetide.functions.macs import PLACEHOLDER_MAC
+from storetide.operators.joins import join_back, spread
 from storetide.operators.neighbours import with_previous
 from storetide.operators.pagerank import pagerank
 from storetide.operators.sessions import merge_intervals
+from storetide.plans.customers.residents import residents
 from storetide.plans.records import entries_in, entry_intervals, entry_rows, load_records
 from storetide.rules import MINUTE
 from storetide.sources.scratch import stash
@@ -55,16 +57,26 @@ def shared_customers(records: DataFrame, shops: DataFrame, run_length: int = 32)
 
 
 def trips(records: DataFrame, shops: DataFrame, max_pause: int = 30 * MINUTE) -> DataFrame:
-    """Per mall and date, its trips: runs of a mac's entries with at most ``max_pause`` between two stops."""
-    stops = entry_intervals(records).join(shops.where(F.col("mall_id").isNotNull()), "shop_id")
+    """Per mall and date, its trips: runs of a customer's entries with at most ``max_pause`` between two stops.
+
+    The placeholder address and the residents of any of the mall's shops make no trips there.
+    """
+    malls = shops.where(F.col("mall_id").isNotNull()).select("shop_id", "mall_id")
+    at_work = residents(records).join(malls, "shop_id").select("mall_id", "mac", F.lit(True).alias("works")).distinct()
+    stops = join_back(entry_intervals(records).join(malls, "shop_id"), at_work, ["mall_id", "mac"], "left")
+    is_customer = F.col("works").isNull() & (F.col("mac") != PLACEHOLDER_MAC)
+    counted = is_customer.cast("int").alias("stops")
+    stops = stash(stops.select("mall_id", "mac", "in_time", "out_time", counted), "stops")
     return (
-        merge_intervals(stops.withColumn("stops", F.lit(1)), ["mall_id", "mac"], max_pause, totals=["stops"])
+        merge_intervals(stops.where("stops = 1"), ["mall_id", "mac"], max_pause, totals=["stops"])
+        .unionByName(stops.where("stops = 0").select("mall_id", "in_time"), allowMissingColumns=True)
         .groupBy("mall_id", day_to_date(epoch_day("in_time")).alias("visit_date"))
         .agg(
-            F.count("*").alias("trips"),
+            F.count("stops").alias("trips"),
             F.count_if(F.col("stops") > 1).alias("multi_stop_trips"),
             F.avg("stops").alias("avg_stops"),
             F.avg("stay_time").alias("avg_trip_seconds"),
+            F.count_if(F.isnull("stops")).alias("removed_entries"),
         )
     )
 
@@ -124,7 +136,8 @@ def mall_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each mall's daily shopping trips, how long they last and how many stops they make.
 
     One row per mall_id and visit_date: trips, multi_stop_trips, avg_stops and avg_trip_seconds. A mall that
-    adds up its shops' entries would count a shopper at every stop.
+    adds up its shops' entries would count a shopper at every stop. The entries of staff, fixed equipment and the
+    placeholder address are counted apart, as removed_entries.
     """
     return trips(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))
 

@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storetide.functions.clock import floor_div
 from storetide.operators.neighbours import overlapping_blocks
 from storetide.operators.ranking import top_per_group
 from storetide.operators.trilateration import best_fit
@@ -71,15 +70,19 @@ def common_routes(track: DataFrame, count: int = 5, gap: int = VISIT_GAP) -> Dat
     )
 
 
+def placed_probes(probes: DataFrame) -> DataFrame:
+    """The probes that have a shop and a finite position on its floor plan."""
+    return probes.where(F.col("shop_id").isNotNull() & (F.abs("x_m") < float("inf")) & (F.abs("y_m") < float("inf")))
+
+
 def positions(ranged: DataFrame, probes: DataFrame, min_probes: int = 3) -> DataFrame:
     """The best-fitting point for each shop, mac and second that ``min_probes`` placed probes measured.
 
     A row holds one distance per probe of one shop, however often each was reported.
     """
-    placed = probes.where((F.abs("x_m") < float("inf")) & (F.abs("y_m") < float("inf")))
     nearest = ranged.groupBy("t", "mac", "probe_id").agg(F.min("range_m").alias("range_m"))
     return (
-        in_shops(nearest, placed)
+        in_shops(nearest, placed_probes(probes))
         .groupBy("t", *_DEVICE)
         .agg(F.count("*").alias("n_probes"), F.collect_list(F.struct("x_m", "y_m", "range_m")).alias("circles"))
         .where(F.col("n_probes") >= min_probes)
@@ -88,15 +91,6 @@ def positions(ranged: DataFrame, probes: DataFrame, min_probes: int = 3) -> Data
     )
 
 
-def heat(located: DataFrame, cell_m: int = 2, max_misfit_m: float = 3) -> DataFrame:
-    """Per shop and square of its floor plan, the ``fixes`` and distinct macs among the positions that fit well."""
-    return (
-        located.where(F.col("misfit_m") <= max_misfit_m)
-        .groupBy("shop_id", floor_div("x_m", cell_m).alias("cell_x"), floor_div("y_m", cell_m).alias("cell_y"))
-        .agg(F.count("*").alias("fixes"), F.count_distinct("mac").alias("devices"))
-    )
-
-
 def zone_dwell(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time that devices spend in each zone of each shop.
 
@@ -124,14 +118,5 @@ def device_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return positions(*_ranges_and_probes(spark, data_dir))
 
 
-def floor_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often devices were located in each two-metre square of each shop's floor.
-
-    One row per shop_id, cell_x and cell_y: the fixes that fit within three metres, and their distinct
-    devices. It shows which corners nobody walks into.
-    """
-    return heat(device_positions(spark, data_dir))
-
-
 def _ranges_and_probes(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return ranged_sightings_in(read_table(spark, data_dir, "probe_log")), read_table(spark, data_dir, "probes")

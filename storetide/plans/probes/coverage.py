@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storetide.functions.clock import day_to_date, epoch_day, floor_to
+from storetide.functions.clock import day_to_date, epoch_day, floor_div, floor_to
 from storetide.functions.fields import is_epoch
 from storetide.functions.macs import hex_digits, mac_kind
+from storetide.operators.neighbours import with_previous
 from storetide.plans.records import entry_rows, load_records, load_sightings
 from storetide.rules import HOUR, MINUTE
 from storetide.sources.tables import read_table
@@ -41,16 +42,16 @@ def address_kinds(sightings: DataFrame) -> DataFrame:
     )
 
 
-def city_clashes(records: DataFrame, shops: DataFrame, period: int = 15 * MINUTE) -> DataFrame:
-    """Per mac that has any, the clock periods in which it entered shops of two cities, which no one phone can."""
+def city_clashes(records: DataFrame, shops: DataFrame, travel_time: int = 15 * MINUTE) -> DataFrame:
+    """Per mac that has any, its entries less than ``travel_time`` after its previous one in another city."""
+    located = entry_rows(records).join(shops.where(F.col("city").isNotNull()), "shop_id")
+    entries = located.select("mac", "in_time", "city").distinct()
+    elapsed = F.col("in_time") - F.col("previous.in_time")
     return (
-        entry_rows(records)
-        .join(shops.where(F.col("city").isNotNull()), "shop_id")
-        .groupBy("mac", floor_to("in_time", period).alias("time"))
-        .agg((F.min("city") < F.max("city")).alias("is_clash"))
-        .where("is_clash")
+        with_previous(entries, ["mac"], ["in_time", "city"], floor_div("in_time", travel_time))
+        .where((elapsed < travel_time) & (F.col("city") != F.col("previous.city")))
         .groupBy("mac")
-        .agg(F.count("*").alias("clashes"), F.min("time").alias("first_clash"), F.max("time").alias("last_clash"))
+        .agg(F.count("*").alias("clashes"), F.min("in_time").alias("first_clash"), F.max("in_time").alias("last_clash"))
     )
 
 
@@ -75,7 +76,7 @@ def random_mac_share(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Addresses that turn up in two cities at once, and so stand for several phones rather than one regular.
 
-    One row per such mac: the quarter hours in which it did as clashes, and the starts of its first_clash
-    and last_clash.
+    One row per such mac: as clashes, its entries that come less than 15 minutes after one in another city,
+    and the times of its first_clash and last_clash.
     """
     return city_clashes(load_records(spark, data_dir), read_table(spark, data_dir, "shops"))

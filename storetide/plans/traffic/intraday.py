@@ -4,7 +4,7 @@ Only buckets with something to count get a row, and ``time`` is the bucket's sta
 bucket includes its end, so a visit on an edge counts on both sides, as in the published reports.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.stays import is_bounce, is_entry
@@ -15,9 +15,9 @@ from storetide.plans.traffic.visit_tables import visits as load_visits
 from storetide.rules import BOUNCE_STAY, FIVE_MINUTES, MINUTE, VISIT_GAP
 
 
-def footfall(sightings: DataFrame, width: int = MINUTE) -> DataFrame:
-    """``num``, the distinct macs heard, per bucket from the first sighting on."""
-    bucketed = in_buckets(sightings, "t", width, earliest(sightings, "t"))
+def footfall(sightings: DataFrame, width: int = MINUTE, origin: Column | None = None) -> DataFrame:
+    """``num``, the distinct macs heard, per bucket from ``origin`` on. Without one, a scan finds the first sighting."""
+    bucketed = in_buckets(sightings, "t", width, earliest(sightings, "t") if origin is None else origin)
     return bucketed.groupBy("time").agg(F.count_distinct("mac").alias("num"))
 
 
@@ -50,11 +50,13 @@ def entry_rate(entries: DataFrame, flow: DataFrame) -> DataFrame:
     return matched.withColumn("in_rate", F.try_divide("num", "flow"))
 
 
-def measured_entry_rate(sightings: DataFrame, width: int = MINUTE, gap: int = VISIT_GAP) -> DataFrame:
+def measured_entry_rate(
+    sightings: DataFrame, width: int = MINUTE, gap: int = VISIT_GAP, origin: Column | None = None
+) -> DataFrame:
     """``entry_rate`` of a log's own visits against its own footfall, without building either table.
 
     A row per mac and bucket is a unit of footfall. As no visit can end inside so short a bucket, the
-    same row and its two neighbours also tell whether an entry starts there.
+    same row and its two neighbours also tell whether an entry starts there. ``origin`` is as in ``footfall``.
     """
     if width > gap + 1:
         raise ValueError(f"buckets of {width} s can hold several visits at a gap of {gap} s; use entry_rate")
@@ -62,7 +64,7 @@ def measured_entry_rate(sightings: DataFrame, width: int = MINUTE, gap: int = VI
     follows = F.coalesce(F.col("in_time") - F.lag("out_time").over(in_order) <= gap, F.lit(False))
     lasts = (F.col("out_time") > F.col("in_time")) | (F.lead("in_time").over(in_order) - F.col("out_time") <= gap)
     return (
-        in_buckets(as_intervals(sightings), "t", width, earliest(sightings, "t"))
+        in_buckets(as_intervals(sightings), "t", width, earliest(sightings, "t") if origin is None else origin)
         .groupBy("mac", "time")
         .agg(*extent())
         .withColumn("enters", ~follows & lasts)

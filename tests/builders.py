@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from storetide.rules import DAY
 from storetide.sources.schemas import TABLES
 
 # Midnight UTC at the start of Monday, 3 March 2025.
@@ -66,3 +67,18 @@ def write_data_folder(folder, **tables):
     for name, schema in TABLES.items():
         pq.write_table(arrow_table(schema, tables.get(name, [])), Path(folder) / f"{name}.parquet")
     return str(folder)
+
+
+def day(number):
+    """The date so many days after ``MONDAY``."""
+    return at(MONDAY).date() + timedelta(days=number)
+
+
+def visit_on(number, mac, stay=60, shop_id=1, second=0):
+    """A stored visit that starts at a ``second`` of the day so many after ``MONDAY``."""
+    return record(mac, MONDAY + number * DAY + second, stay, shop_id)
+
+
+def heard(mac, t, probe_id="p1", range_m="3", received=0):
+    """A row of the probe log."""
+    return probe_id, mac, str(t), "70", range_m, at(received)

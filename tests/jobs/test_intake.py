@@ -1,12 +1,12 @@
-"""What the cleaning, checking and archiving jobs write. The corrupted values are made up for the test."""
+"""What the cleaning and checking jobs write. The corrupted values are made up for the test."""
 
 from storetide.jobs.audit import find_faults, run_audit
 from storetide.jobs.compaction import run_compaction
-from storetide.jobs.intake import read_archive, run_archive, run_upload_cleaning, run_validation
+from storetide.jobs.intake import run_upload_cleaning, run_validation
 from storetide.plans.records import load_records
 from storetide.rules import DAY
-from tests.builders import MONDAY, at, log_line, probe_log, record, table
-from tests.support import files_in, rows_of, written_objects
+from tests.builders import at, log_line, record, table
+from tests.support import rows_of, written_objects
 
 MAC = "a4:00:00:00:00:0f"
 
@@ -31,23 +31,6 @@ def test_every_line_that_is_not_ok_becomes_a_finding(spark, tmp_path):
     assert rows_of(findings) == [(*line, v) for line, v in zip(lines[1:], verdicts)]
 
 
-def test_rewriting_one_date_of_the_archive_leaves_the_others_untouched(spark, tmp_path):
-    run_archive(probe_log(a=[MONDAY, MONDAY, MONDAY + DAY], b=[-5]), str(tmp_path))
-    monday = files_in(tmp_path / "archive" / "seen_date=2025-03-03")
-    tuesday_with_a_stray = probe_log(a=[MONDAY + DAY], b=[MONDAY + DAY, MONDAY + 5])
-    summary = run_archive(tuesday_with_a_stray, str(tmp_path), dates=[at(MONDAY + DAY).date()])
-    assert rows_of(summary, "first_t", "kept", "dropped") == [(MONDAY, 1, 1), (MONDAY + DAY, 2, 0)]
-    assert monday and files_in(tmp_path / "archive" / "seen_date=2025-03-03") == monday
-    assert rows_of(spark.read.parquet(f"{tmp_path}/archive_quarantine"), "mac", "seen_time") == [("b", "-5")]
-
-
-def test_reading_some_dates_of_the_archive_opens_no_other(spark, tmp_path):
-    run_archive(probe_log(a=[MONDAY, MONDAY + DAY]), str(tmp_path))
-    assert read_archive(spark, str(tmp_path)).count() == 2
-    next((tmp_path / "archive" / "seen_date=2025-03-03").glob("part-*")).write_text("unreadable")
-    assert rows_of(read_archive(spark, str(tmp_path), first=at(MONDAY + DAY).date()), "t") == [(MONDAY + DAY,)]
-
-
 def test_the_audit_names_the_faults_of_each_faulty_row(spark, tmp_path):
     records = [
         *(record("sound", 0, 10), record("sound", 311, 10), record(None, 0, 10), record("backwards", 9, -1)),

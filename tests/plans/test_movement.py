@@ -7,10 +7,11 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from storetide.plans.movement import between_shops, in_shop
+from storetide.functions.macs import PLACEHOLDER_MAC
+from storetide.plans.movement import between_shops, heatmap, in_shop
 from storetide.rules import DAY
-from tests.brute_force import exact_pagerank, grouped
-from tests.builders import frame, record, table
+from tests.brute_force import exact_pagerank
+from tests.builders import at, frame, record, table, write_data_folder
 from tests.support import rows_of
 
 RANGED = "probe_id string, mac string, t bigint, range_m int"
@@ -54,12 +55,34 @@ def test_a_position_needs_three_placed_probes_and_takes_each_ones_smallest_range
     assert (row.t, row.n_probes, row.misfit_m) == (0, 3, pytest.approx(0, abs=1e-3))
 
 
-def test_the_heat_map_counts_the_positions_that_fit_well(spark, odd_dir):
-    located = in_shop.device_positions(spark, odd_dir).collect()
-    cells = grouped(((row.shop_id, row.x_m // 2, row.y_m // 2), row.mac) for row in located if row.misfit_m <= 3)
-    assert 0 < sum(map(len, cells.values())) < len(located)
-    expected = sorted((*cell, len(macs), len(set(macs))) for cell, macs in cells.items())
-    assert rows_of(in_shop.floor_heatmap(spark, odd_dir)) == expected
+def test_the_heat_map_has_every_square_and_counts_unplaced_fixes_apart():
+    probes = table("probes", [(str(n), 1, None, x, y) for n, (x, y) in enumerate([(0.5, 0.5), (4.5, 0.5), (0.5, 2.5)])])
+    fixes = [("a", 0.0, 0.0, 3.0), ("a", 1.9, 1.9, 0.0), ("b", 5.9, 2.0, 0.0)]
+    fixes += [("b", 1.0, 1.0, 3.1), ("b", -0.1, 1.0, 0.0)]
+    located = frame("shop_id bigint, mac string, x_m double, y_m double, misfit_m double", [(1, *fix) for fix in fixes])
+    squares = {(0, 0): (2, 1), (0, 1): (0, 0), (1, 0): (0, 0), (1, 1): (0, 0), (2, 0): (0, 0), (2, 1): (1, 1)}
+    assert rows_of(heatmap.heat(located, probes, margin_m=1)) == [(1, *at, *n, 1, 1) for at, n in squares.items()]
+
+
+def test_the_heat_map_counts_customers_only(spark, tmp_path):
+    probes = [(str(n), 1, None, x, y) for n, (x, y) in enumerate([(0.0, 1.0), (6.0, 1.0), (0.0, 9.0)])]
+    log = [(probe[0], mac, "7", "70", "5", at(7)) for probe in probes for mac in ("guest", "till", PLACEHOLDER_MAC)]
+    records = [record("till", day * DAY, 20_000) for day in range(5)]
+    data_dir = write_data_folder(tmp_path, probes=probes, probe_log=log, visit_records=records)
+    squares = heatmap.floor_heatmap(spark, data_dir)
+    assert squares.count() == 6 * 7
+    assert rows_of(squares.where("fixes > 0")) == [(1, 1, 2, 1, 1, 0, 0)]
+
+
+def test_trips_break_after_half_an_hour_and_are_made_by_customers_only():
+    shops = table("shops", [(1, "", 10), (2, "", 10), (3, "", None)])
+    shopping = [record("a", 0, 100), record("a", 1900, 100, 2), record("a", 3801, 400), record("a", 3000, 60, 3)]
+    others = [record("till", day * DAY, 20_000) for day in range(5)]
+    others += [record("till", 50, 60, 2), record(PLACEHOLDER_MAC, 0, 3 * DAY)]
+    alone = rows_of(between_shops.trips(table("visit_records", shopping), shops))
+    among_others = rows_of(between_shops.trips(table("visit_records", shopping + others), shops))
+    assert alone == [(10, at(0).date(), 2, 1, 1.5, 1200, 0)]
+    assert among_others[:2] == [(10, at(0).date(), 2, 1, 1.5, 1200, 3), (10, at(DAY).date(), 0, 0, None, None, 1)]
 
 
 def test_a_route_that_spans_days_stays_whole():

@@ -56,8 +56,16 @@ def test_options_reach_the_jobs(storetide, tmp_path, visit_format):
 
 
 def test_a_job_reads_its_tables_from_paths(storetide, odd_dir, tmp_path):
-    storetide("archive", f"{odd_dir}/probe_log.parquet", tmp_path, "--dates", "2025-04-21")
-    assert [folder.name for folder in (tmp_path / "archive").glob("seen_date=*")] == ["seen_date=2025-04-21"]
+    storetide("archive", f"{odd_dir}/probe_log.parquet", tmp_path)
+    assert (tmp_path / "archive" / "seen_date=2025-04-21").is_dir()
+
+
+def test_a_backlog_is_worked_off_in_batches_of_the_given_size(spark, storetide, tmp_path):
+    for number in range(3):
+        inbox = write_lines(tmp_path / "files" / f"{number}.log", [log_line("a", number)])
+    storetide("live-ingest", inbox, tmp_path, "--batch-bytes", 100)
+    assert len(list((tmp_path / "lines.checkpoint" / "commits").glob("[0-9]"))) == 3
+    assert rows_of(read_ingested(spark, str(tmp_path)), "t") == [(0,), (1,), (2,)]
 
 
 def test_a_stream_works_off_what_has_arrived(spark, storetide, odd_dir, tmp_path):
