@@ -31,6 +31,9 @@ _ROOT, _DEAD = 0, -1
 _TEXT_BYTES = 8 * 2**20
 _TRIE_BYTES = 2**19
 
+# Deeper levels of a trie hold too few nodes to be worth a round of array operations each.
+_TRIE_DEPTH = 1024
+
 
 def piece_scores(model_path: str) -> dict[str, float]:
     """The log probability of each ordinary piece of a SentencePiece model.
@@ -61,6 +64,7 @@ class UnigramModel:
         number = {prefix: state for state, prefix in enumerate(states)}
         self._edges = np.array([number[prefix[:-1]] << _CODE_POINT_BITS | ord(prefix[-1]) for prefix in states[1:]])
         self._scores = np.array([*(scores.get(prefix, -np.inf) for prefix in states), -np.inf])
+        self._state_of = number
         self._unknown = min(scores.values()) - UNKNOWN_PENALTY
 
     def count(self, pre_tokens: list[str]) -> np.ndarray:
@@ -69,11 +73,13 @@ class UnigramModel:
         starts = offsets_of(lengths)
         characters = np.frombuffer("".join(pre_tokens).encode("utf-32-le"), "<u4")
         terminal_counts = np.zeros(len(pre_tokens), np.int64)
+        for too_deep in np.flatnonzero(lengths > _TRIE_DEPTH):
+            terminal_counts[too_deep] = self._count_along_one_branch(pre_tokens[too_deep])
 
         # A row per trie node of this level. Column j of ``scores`` and ``counts`` holds the best segmentation of its
         # j-th ancestor, and column j of ``states`` the automaton's state after reading on from there to the node.
         states, scores, counts = np.full((1, 1), _ROOT), np.zeros((1, 1)), np.zeros((1, 1), np.int64)
-        unfinished = np.flatnonzero(lengths)
+        unfinished = np.flatnonzero((0 < lengths) & (lengths <= _TRIE_DEPTH))
         nodes, depth = np.zeros(len(unfinished), np.int64), 0
         while len(unfinished):
             letters = characters[starts[unfinished] + depth]
@@ -86,6 +92,22 @@ class UnigramModel:
             unfinished, nodes = unfinished[~ends], nodes[~ends]
         return terminal_counts
 
+    def _count_along_one_branch(self, pre_token: str) -> int:
+        """The same recurrence for one very long pre-token, keeping only the positions that a piece still reaches."""
+        state_scores, reached = self._scores.tolist(), {0: (0.0, 0)}
+        for start, letter in enumerate(pre_token):
+            score, count = reached.pop(start)
+            steps = {start + 1: (score + self._unknown, count + len(letter.encode()))}
+            for end in range(start + 1, len(pre_token) + 1):
+                if (state := self._state_of.get(pre_token[start:end])) is None:
+                    break
+                if state_scores[state] > -math.inf:
+                    steps[end] = score + state_scores[state], count + 1
+            for end, step in steps.items():
+                if step[0] >= reached.get(end, step)[0]:
+                    reached[end] = step
+        return reached[len(pre_token)][1]
+
     def _extend(
         self, states: np.ndarray, scores: np.ndarray, counts: np.ndarray, letters: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -24,8 +24,8 @@ def prose(seed, n_words=120):
 
 
 def noise(seed, n_words):
-    rng = random.Random(seed)
-    return " ".join("".join(rng.choices(string.ascii_letters + string.digits + "+/-_=:;", k=30)) for _ in range(n_words))
+    rng, alphabet = random.Random(seed), string.ascii_letters + string.digits + "+/-_=:;"
+    return " ".join("".join(rng.choices(alphabet, k=30)) for _ in range(n_words))
 
 
 def edited(text, *places, word="changed"):

@@ -54,7 +54,8 @@ def test_every_prefix_of_the_queue_is_in_proportion_however_the_input_is_split(u
 
 def test_what_a_small_source_cannot_give_goes_to_the_weighted_others():
     docs = with_clashing_columns(ten_word_documents(tiny=1, small=5, large=50, unlisted=2, zero=2))
-    shares = weights(("tiny", 10), ("small", 1), ("small", 5), ("large", 5), ("zero", 0), ("absent", 9), ("large", None))
+    without_effect = ("small", 1), ("zero", 0), ("absent", 9), ("large", None)
+    shares = weights(("tiny", 10), ("small", 5), ("large", 5), *without_effect)
     mixed = mix_documents(docs, shares)
     assert mixed.dtypes == docs.dtypes
     assert Counter(row.source for row in mixed.collect()) == {"tiny": 3, "small": 15, "large": 42}

@@ -47,7 +47,8 @@ def test_limits_depend_on_the_length():
 
 def test_the_bands_keep_documents_labelled_good(spark, large_dir):
     good = spark.read.parquet(f"{large_dir}/labels.parquet").where("quality = 1")
-    kept = [row.kept for row in quality_verdicts(spark, large_dir).join(good, "doc_id").collect() if not row.base_failed]
+    judged = quality_verdicts(spark, large_dir).where("NOT base_failed").join(good, "doc_id")
+    kept = [row.kept for row in judged.collect()]
     assert sum(kept) >= 0.995 * len(kept) > 0
 
 

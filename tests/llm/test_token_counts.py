@@ -56,6 +56,8 @@ def test_sharing_prefixes_changes_no_count_even_with_ties_and_unknown_characters
     for ordered in (words, sorted(words)):
         expected = [unigram_count(word, pieces, min(pieces.values()) - 10) for word in ordered]
         assert UnigramModel(pieces).count(ordered).tolist() == expected
+    endless = "".join(words) * (1100 // max(1, sum(map(len, words))) + 1)
+    assert UnigramModel(pieces).count([endless])[0] == unigram_count(endless, pieces, min(pieces.values()) - 10, 4)
 
 
 def test_the_most_probable_segmentation_counts_rather_than_the_shortest():
