@@ -67,10 +67,11 @@ def _merge_sightings(log: DataFrame, output_dir: str) -> None:
 
     digest = F.unhex(F.sha2(F.to_json(F.struct(*LOG_FIELDS.values())), 256)).substr(1, 16)
     arrived = sightings_in(log.withColumn("digest", digest)).withColumn("seen_date", day_to_date(epoch_day("t")))
-    kept = _stored(spark, f"{output_dir}/archive", _ARCHIVED).withColumn("copies", F.lit(1))
-    stored = kept.unionByName(_stored(spark, f"{output_dir}/archive_receipts", _ARCHIVED))
+    kept = _stored_on_dates_of(arrived, "seen_date", f"{output_dir}/archive", _ARCHIVED)
+    repeated = _stored_on_dates_of(arrived, "seen_date", f"{output_dir}/archive_receipts", _ARCHIVED)
     receipts = (
-        stored.where(_on_dates_of(arrived, "seen_date"))
+        kept.withColumn("copies", F.lit(1))
+        .unionByName(repeated)
         .unionByName(arrived, allowMissingColumns=True)
         .groupBy(*_IDENTITY, "received_at")
         .agg(F.zeroifnull(F.max("copies")).alias("known"), F.count_if(F.isnull("copies")).alias("brought"))
@@ -103,7 +104,7 @@ def _publish(spark: SparkSession, journal: str, output_dir: str) -> None:
 
 def _add_to_quarantine(unusable: DataFrame, path: str) -> None:
     arrived = unusable.select(*LOG_FIELDS.values(), "received_at", F.to_date("received_at").alias("received_date"))
-    stored = _stored(unusable.sparkSession, path, _QUARANTINED).where(_on_dates_of(arrived, "received_date"))
+    stored = _stored_on_dates_of(arrived, "received_date", path, _QUARANTINED)
     with persisted(arrived.exceptAll(stored)) as missing:
         if not missing.isEmpty():
             missing.hint("rebalance", "received_date").write.parquet(path, mode="append", partitionBy="received_date")
@@ -113,6 +114,12 @@ def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path) if exists(spark, path) else empty_table(spark, schema)
 
 
+def _stored_on_dates_of(rows: DataFrame, column: str, path: str, schema: str) -> DataFrame:
+    """The part of a table that has the dates of ``rows``. These are scanned only if there is a table."""
+    stored = _stored(rows.sparkSession, path, schema)
+    return stored.where(_on_dates_of(rows, column)) if exists(rows.sparkSession, path) else stored
+
+
 def _on_dates_of(rows: DataFrame, column: str) -> Column:
     """A test for the dates that ``rows`` have, as a list by which Spark skips folders. The calendar bounds it."""
     return F.col(column).isin([day for (day,) in rows.select(column).distinct().collect()])

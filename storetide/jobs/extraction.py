@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from storetide.operators.sessions import as_intervals, condense, extend_until_next, join_spans
 from storetide.rules import VISIT_GAP
-from storetide.session import persisted
+from storetide.session import run_together
 from storetide.sources import exports
 from storetide.sources.json_lines import write_json_lines
 from storetide.sources.log_files import read_log
-from storetide.sources.scratch import fresh_folder
+from storetide.sources.scratch import fresh_folder, stash
 from storetide.sources.tables import write_table
 
 _REJECTION = ("file_name", "fault", "line_text")
@@ -55,14 +55,18 @@ def run_extraction(
 
     With ``legacy``, a visit lasts until the first sighting after the gap. With ``parquet``, the visits are
     written as Parquet instead of JSON lines. The rejected lines travel through the first shuffle with the
-    sightings, so the log is parsed once and only its spans are cached.
+    sightings, so the log is parsed once and only its spans are stored.
     """
     lines = as_intervals(screen_log(spark, log_path))
-    with persisted(condense(lines, ["mac", *_REJECTION], gap, totals=["n_rows"])) as spans:
-        write_json_lines(rejected_lines(spans), f"{output_dir}/quarantine")
-        visits = join_spans(accepted_lines(spans), ["mac"], gap, totals=["n_rows"])
-        visits = extend_until_next(visits, ["mac"]) if legacy else visits.drop("n_rows")
-        return (write_table if parquet else write_json_lines)(visits, f"{output_dir}/visits")
+    spans = stash(condense(lines, ["mac", *_REJECTION], gap, totals=["n_rows"]), "spans")
+    visits = join_spans(accepted_lines(spans), ["mac"], gap, totals=["n_rows"])
+    visits = extend_until_next(visits, ["mac"]) if legacy else visits.drop("n_rows")
+    written, _ = run_together(
+        spark,
+        lambda: (write_table if parquet else write_json_lines)(visits, f"{output_dir}/visits"),
+        lambda: write_json_lines(rejected_lines(spans), f"{output_dir}/quarantine"),
+    )
+    return written
 
 
 def extract_visits(spark: SparkSession, data_dir: str) -> DataFrame:

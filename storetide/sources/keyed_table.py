@@ -1,7 +1,9 @@
 """Atomic, replayable upserts on plain Parquet."""
 
+import math
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -168,14 +170,18 @@ class KeyedTable:
 
     def _live_folders(self, before: int | None = None) -> list[_Folder]:
         """The finished folders that together hold every version once, newest first."""
-        live: list[_Folder] = []
-        for name in children(self.spark, self.path):
+        limit = math.inf if before is None else before
+        merged: list[_Folder] = []
+        for folder in self._folders("merged"):
+            if folder.last < (merged[-1].first if merged else limit) and is_finished(self.spark, folder.path):
+                merged.append(folder)
+        since = takewhile(lambda folder: not merged or folder.last > merged[0].last, self._folders("changes"))
+        return [*(folder for folder in since if folder.last < limit and is_finished(self.spark, folder.path)), *merged]
+
+    def _folders(self, kind: str) -> Iterator[_Folder]:
+        for name in children(self.spark, self.path, f"*-{kind}*"):
             if parts := _FOLDER.fullmatch(name):
-                folder = _Folder(f"{self.path}/{name}", int(parts[3] or parts[1]), int(parts[1]), int(parts[2] or 0))
-                limit = live[-1].first if live else before
-                if (limit is None or folder.last < limit) and is_finished(self.spark, folder.path):
-                    live.append(folder)
-        return live
+                yield _Folder(f"{self.path}/{name}", int(parts[3] or parts[1]), int(parts[1]), int(parts[2] or 0))
 
 
 class CounterTable(KeyedTable):
