@@ -9,54 +9,23 @@ excerpts, chosen by content alone, stand beside the paragraphs. An excerpt is to
 inside it changes, which is why its digest is the only band that it needs.
 """
 
-import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
-import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storetide.llm.batches import map_rows, offsets_of, slices
-from storetide.llm.corpus import ROW_KEY, read_documents
-from storetide.llm.hashing import minimizers, run_starts, window_hashes
+from storetide.llm.batches import map_rows, over_texts
+from storetide.llm.corpus import read_documents
 from storetide.llm.linking import components_in_buckets
+from storetide.llm.passages import PASSAGES, Matching, find_passages
 from storetide.llm.spans import cut_out, keyed_texts, texts_with_ranges
 from storetide.llm.working_tables import Store, lasting_table, passing_tables
 from storetide.operators.joins import join_back
 
-_PASSAGE = f"key {ROW_KEY}, start bigint, end bigint, digest binary, bands array<bigint>"
-_IS_WORD_BYTE = np.array([not bytes([code]).isspace() for code in range(256)])
-
-
-@dataclass(frozen=True)
-class Matching:
-    """What counts as a repeated passage, and how sure it is to be found.
-
-    Paragraphs are lines of ``min_words`` or more. Two at exactly the ``similarity`` share a band with probability
-    ``recall``, closer ones more surely. Excerpts have ``min_words``, and any ``sure_words`` in a row include one.
-    """
-
-    shingle_words: int = 5
-    similarity: float = 0.8
-    recall: float = 0.99
-    band_rows: int = 4
-    min_words: int = 32
-    sure_words: int = 50
-
-    def __post_init__(self) -> None:
-        if not (0 < self.similarity < 1 and 0 < self.recall < 1):
-            raise ValueError("similarity and recall must lie between 0 and 1")
-        if not 0 < self.shingle_words <= self.min_words <= self.sure_words:
-            raise ValueError("need 0 < shingle_words <= min_words <= sure_words")
-
-    @property
-    def bands(self) -> int:
-        """The fewest bands that reach the recall."""
-        return math.ceil(math.log(1 - self.recall) / math.log(1 - self.similarity**self.band_rows))
+# Small enough for the arrays of its words to stay in the processor's cache.
+_SLICE_BYTES = 2**18
 
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching(), cell_size: int = 256) -> DataFrame:
@@ -68,19 +37,26 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching(), c
     """
     texts = keyed_texts(docs)
     with passing_tables(docs.sparkSession, "passages") as store:
-        passages = store(texts.mapInArrow(partial(_passages, matching), _PASSAGE), "passages")
-        passages = passages.select("digest", "bands", F.struct("key", "start", "end").alias("place"))
+        found = over_texts(partial(find_passages, matching), F.col("text"), PASSAGES, _SLICE_BYTES)
+        found = store(texts.select("key", found.alias("found")).select("key", "found.*"), "passages")
+        paragraphs, excerpts, echoes = (
+            found.select("key", F.inline(kind)).withColumn("place", F.struct("key", "start", "end"))
+            for kind in ("paragraphs", "excerpts", "echoes")
+        )
+        passages = paragraphs.select("digest", "place").union(excerpts.select("digest", "place"))
         equal = passages.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("places"))
-        copies = join_back(passages, equal.where("places > 1"), "digest").where("place != first")
-        copies = lasting_table(copies.select("place.*"), "copied-passages")
-        near_copies = _near_copies(passages.where(F.size("bands") > 0), texts, matching, cell_size, store)
+        copies = passages.join(store(equal.where("places > 1"), "equal"), "digest").where("place != first")
+        copies = lasting_table(copies.select("place.*").union(echoes.select("place.*")), "copied-passages")
+        near_copies = _near_copies(paragraphs, texts, matching, cell_size, store)
         near_copies = lasting_table(near_copies.select("place.*"), "similar-passages")
     return cut_out(texts, copies.union(near_copies)).select(
         "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "spans"
     )
 
 
-def _near_copies(paragraphs: DataFrame, texts: DataFrame, matching: Matching, cell_size: int, store: Store) -> DataFrame:
+def _near_copies(
+    paragraphs: DataFrame, texts: DataFrame, matching: Matching, cell_size: int, store: Store
+) -> DataFrame:
     """The first ``place`` of each distinct paragraph whose component has an earlier one."""
     distinct = paragraphs.groupBy("digest").agg(F.min("place").alias("place"), F.first("bands").alias("bands"))
     distinct = store(distinct.select(F.monotonically_increasing_id().alias("node"), "place", "bands"), "paragraphs")
@@ -137,62 +113,6 @@ def _can_link(matching: Matching, paragraphs: DataFrame) -> DataFrame:
     return shares.where(F.col("shared") >= matching.similarity).select("node")
 
 
-def _passages(matching: Matching, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The paragraphs and excerpts of each text. Only paragraphs have band keys."""
-    numbers = np.arange(1, matching.bands * matching.band_rows + 2)
-    multipliers = (window_hashes(numbers, 2) | np.uint64(1)).reshape(matching.bands, matching.band_rows, 1)
-    for part in (batch[rows] for batch in batches for rows in slices(batch["text"])):
-        texts = enumerate(part["text"].to_pylist())
-        found = [passages for row, text in texts if (passages := _passages_of(row, text, matching, multipliers))]
-        if found:
-            places, digests, keys = zip(*found)
-            owners, starts, ends, n_keys = np.hstack(places)
-            digests = pa.array([digest for of_text in digests for digest in of_text])
-            bands = pa.ListArray.from_arrays(offsets_of(n_keys), np.concatenate(keys))
-            columns = [part["key"].take(owners), starts, ends, digests, bands]
-            yield pa.record_batch(columns, ["key", "start", "end", "digest", "bands"])
-
-
-def _passages_of(row: int, text: bytes, matching: Matching, multipliers: np.ndarray) -> tuple | None:
-    """A text's passages: columns of (row, start, end, number of band keys), their digests, and the band keys."""
-    words = np.fromiter(map(xxhash.xxh3_64_intdigest, text.lower().split()), np.uint64)
-    if len(words) < matching.min_words:
-        return None
-    codes = np.frombuffer(text, np.uint8)
-    word_starts, word_ends = np.flatnonzero(np.diff(_IS_WORD_BYTE[codes], prepend=False, append=False)).reshape(-1, 2).T
-    line_edges = np.concatenate([[0], np.flatnonzero(codes == ord("\n")) + 1, [len(text)]])
-    first_words = np.searchsorted(word_starts, line_edges)
-    lines = np.flatnonzero(np.diff(first_words) >= matching.min_words)
-    shingles = window_hashes(words, matching.shingle_words)
-    excerpts = _excerpt_starts(shingles[: len(words) - matching.min_words + 1], matching)
-
-    firsts = np.concatenate([first_words[lines], excerpts])
-    stops = np.concatenate([first_words[lines + 1], excerpts + matching.min_words])
-    starts = np.concatenate([line_edges[lines], word_starts[excerpts]])
-    ends = np.concatenate([line_edges[lines + 1], word_ends[excerpts + matching.min_words - 1]])
-    n_keys = np.repeat([len(multipliers), 0], [len(lines), len(excerpts)])
-    # The two kinds are seeded apart, or a paragraph as short as an excerpt could pass for a copy of itself.
-    seeded = zip(firsts.tolist(), stops.tolist(), n_keys.tolist())
-    digests = [xxhash.xxh3_128_digest(words[first:stop], seed) for first, stop, seed in seeded]
-    shingle_ranges = np.column_stack([firsts, stops - matching.shingle_words + 1])[: len(lines)]
-    places = np.stack([np.full(len(firsts), row), starts, ends, n_keys])
-    return places, digests, _band_keys(shingles, shingle_ranges, multipliers)
-
-
-def _excerpt_starts(shingles: np.ndarray, matching: Matching) -> np.ndarray:
-    """Of the words at which an excerpt could start: the first, the last, and those whose shingle is a minimizer."""
-    chosen = minimizers(shingles, matching.sure_words - matching.min_words + 1)
-    starts = np.concatenate([[0], chosen, [len(shingles) - 1]])
-    return starts[run_starts(starts)]
-
-
-def _band_keys(shingles: np.ndarray, ranges: np.ndarray, multipliers: np.ndarray) -> np.ndarray:
-    """For one range of shingles after another, a key per band. Each multiplier is one permutation of the hashes."""
-    padded, bounds = np.append(shingles, np.uint64(0)), ranges.ravel()
-    signatures = np.stack([np.minimum.reduceat(band * padded, bounds, axis=1)[:, ::2] for band in multipliers])
-    return signatures.sum(axis=1).T.ravel().view(np.int64)
-
-
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has too, and how many bytes and spans that removes."""
     return remove_repeated_passages(read_documents(spark, data_dir)).select(

@@ -5,7 +5,8 @@ from collections import Counter
 
 import pytest
 
-from storetide.llm.paragraph_dedup import Matching, deduplicated_passages, remove_repeated_passages
+from storetide.llm.paragraph_dedup import deduplicated_passages, remove_repeated_passages
+from storetide.llm.passages import Matching
 from tests.llm.brute_force import components, lowered, windows, words_of
 from tests.llm.corpora import documents, edited, numbered, prose, rows_at
 from tests.support import in_order, rows_of
