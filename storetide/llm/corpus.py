@@ -10,8 +10,8 @@ from storetide.sources.tables import table_path
 DOCUMENTS = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 LABELS = "doc_id bigint, quality int, toxic int"
 
-# The type of ``row_key``.
-ROW_KEY = "struct<unnamed boolean, doc_id bigint, content bigint>"
+# A key's type as it comes back from Parquet. Joining any other would cast it, and shuffle the texts a second time.
+_ROW_KEY = "struct<unnamed boolean, doc_id bigint, content bigint>"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +39,7 @@ def row_key() -> Column:
 
     Keys sort by id, null last, and are never null themselves, so they join with plain equality.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").cast("bigint").alias("doc_id"),
-        F.xxhash64("text", F.struct("*").cast("string")).alias("content"),
-    )
+    return F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text", F.struct("*").cast("string"))).cast(_ROW_KEY)
 
 
 def pick_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
