@@ -23,14 +23,11 @@ from storetide.operators.joins import join_back, spread
 Linker = Callable[[list], np.ndarray]
 
 
-def components_in_buckets(
-    members: DataFrame, link: Linker, capacity: int, can_link: Callable[[DataFrame], DataFrame] | None = None
-) -> DataFrame:
+def components_in_buckets(members: DataFrame, link: Linker, capacity: int) -> DataFrame:
     """``node`` and ``root``, its component's smallest node, for each node that is linked to another.
 
     ``members`` has a row for each ``bucket`` of each whole-number ``node``, with the ``item`` that ``link`` compares.
-    It is read several times. A cell holds up to about twice ``capacity`` items. ``can_link`` may cut down the strays:
-    given the distinct nodes and items of all crowded buckets, it returns at least the nodes that link to one of them.
+    It is read several times. A cell holds up to about twice ``capacity`` items.
     """
     with passing_tables(members.sparkSession, "buckets") as store:
         sizes = members.groupBy("bucket").agg(F.ceil(F.count("*") / capacity).alias("parts"))
@@ -41,9 +38,6 @@ def components_in_buckets(
             return components
         crowds = members.join(crowded, "bucket").join(components, "node", "left")
         crowds = store(crowds.withColumn("root", F.coalesce("root", "node")), "crowds")
-        if can_link:
-            hopeful = can_link(crowds.select("node", "item").distinct())
-            crowds = store(crowds.join(hopeful, "node", "left_semi"), "hopeful")
         bridges = store(_spanning_links(_strays_with_every_part(crowds, capacity), link), "bridges")
         return components if bridges.isEmpty() else connected_components(components.union(bridges), "node", "root")
 
@@ -80,7 +74,8 @@ def _spanning_links(members: DataFrame, link: Linker) -> DataFrame:
     def links(rows: Iterator[tuple]) -> Iterator[tuple]:
         for _, cell in groupby(rows, itemgetter(0)):
             _, nodes, items = zip(*cell)
-            yield from ((node, nodes[root]) for node, root in zip(nodes, link(list(items))) if node != nodes[root])
+            if nodes[0] != nodes[-1]:
+                yield from ((node, nodes[root]) for node, root in zip(nodes, link(list(items))) if node != nodes[root])
 
     cells = spread(members.select("cell", "node", "item"), "cell").sortWithinPartitions("cell", "node")
     return map_rows(cells, links, "node bigint, root bigint")

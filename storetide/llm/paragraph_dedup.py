@@ -9,8 +9,10 @@ excerpts, chosen by content alone, stand beside the paragraphs. An excerpt is to
 inside it changes, which is why its digest is the only band that it needs.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -66,9 +68,12 @@ def _near_copies(
 
     wanted = distinct.join(colliding, "node", "left_semi").select("place.*", "node")
     wording = store(map_rows(texts_with_ranges(texts, wanted), _wording, "node bigint, item binary"), "wording")
-    components = components_in_buckets(
-        colliding.join(wording, "node"), partial(link_by_jaccard, matching), cell_size, partial(_can_link, matching)
-    )
+    twins = store(_twins(wording, matching, store), "twins")
+    compared = colliding.join(twins, "node").select("bucket", F.col("twin").alias("node")).distinct()
+    compared = store(compared.join(wording, "node"), "compared")
+    of_twins = components_in_buckets(compared, partial(link_by_jaccard, matching), cell_size)
+    root = F.coalesce("root", F.when(F.col("twins_link"), F.col("twin"))).alias("root")
+    components = twins.join(of_twins.withColumnRenamed("node", "twin"), "twin", "left").select("node", root).dropna()
     linked = distinct.join(components, "node")
     return join_back(linked, linked.groupBy("root").agg(F.min("place").alias("first")), "root").where("place != first")
 
@@ -78,41 +83,64 @@ def _wording(texts: Iterator[tuple]) -> Iterator[tuple]:
         yield from ((at["node"], b" ".join(text[at["start"] : at["end"]].lower().split())) for at in paragraphs)
 
 
+def _twins(wording: DataFrame, matching: Matching, store: Store) -> DataFrame:
+    """Each ``node`` that could be similar to another, the ``twin`` that stands for it, and whether its twins link.
+
+    A shingle that only one paragraph has counts towards its size and nothing else. Paragraphs of one size with the same
+    other shingles are therefore equally similar to every third one. A huge group of edited copies has only a few such
+    kinds, and a paragraph that collides only by quoting a common passage shares too little to be compared at all.
+    """
+    words, width = F.col("words"), matching.shingle_words
+    starts = F.sequence(F.lit(1), F.size(words) - width + 1)
+    shingles = F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, width))))
+    hashed = F.transform(F.split(F.col("item").cast("string"), " "), lambda word: F.xxhash64(word))
+    held = wording.select("node", hashed.alias("words")).select("node", F.explode(shingles).alias("shingle"))
+    held = store(held, "shingles")
+
+    is_shared = F.col("count").isNotNull()
+    size, shared = F.count("*"), F.count_if(is_shared)
+    kinds = (
+        join_back(held, held.groupBy("shingle").count().where("count > 1"), "shingle", "left")
+        .groupBy("node")
+        .agg(
+            F.struct(size, shared, F.bit_xor(F.when(is_shared, F.col("shingle")))).alias("kind"),
+            (shared / size >= matching.similarity).alias("can_link"),
+            (shared / (2 * size - shared) >= matching.similarity).alias("twins_link"),
+        )
+        .where("can_link")
+    )
+    return join_back(kinds, kinds.groupBy("kind").agg(F.min("node").alias("twin")), "kind").drop("kind", "can_link")
+
+
 def link_by_jaccard(matching: Matching, paragraphs: list[bytes]) -> np.ndarray:
     """For each paragraph, the index of one fixed member of its component. Linked ones are not compared again."""
     shifts = range(matching.shingle_words)
     shingles = [set(zip(*(words[shift:] for shift in shifts))) for words in map(bytes.split, paragraphs)]
+    recurring = (shingle for shingle, count in Counter(chain.from_iterable(shingles)).items() if count > 1)
+    bit_of = {shingle: bit for bit, shingle in enumerate(recurring)}
 
-    def similar(ours: set, theirs: set) -> bool:
-        shared = len(ours & theirs)
-        return shared / (len(ours) + len(theirs) - shared) >= matching.similarity
+    def as_bits(held: set) -> int:
+        flags = np.zeros(len(bit_of), bool)
+        flags[[bit_of[shingle] for shingle in held if shingle in bit_of]] = True
+        return int.from_bytes(np.packbits(flags).tobytes(), "little")
+
+    bits, sizes = [as_bits(held) for held in shingles], [len(held) for held in shingles]
+
+    def similar(ours: int, theirs: int) -> bool:
+        shared = (bits[ours] & bits[theirs]).bit_count()
+        return shared / (sizes[ours] + sizes[theirs] - shared) >= matching.similarity
 
     labels, unreached = np.arange(len(paragraphs)), set(range(len(paragraphs)))
     while unreached:
         component = [unreached.pop()]
         for member in component:
-            neighbours = {other for other in unreached if similar(shingles[member], shingles[other])}
+            neighbours = {other for other in unreached if similar(member, other)}
             unreached -= neighbours
             component.extend(neighbours)
         labels[component] = component[0]
     return labels
 
 
-def _can_link(matching: Matching, paragraphs: DataFrame) -> DataFrame:
-    """The nodes that share enough of their shingles with all the others together to be similar to one of them.
-
-    This spares the paragraphs that crowd a bucket only because they quote the same passage.
-    """
-    words, width = F.col("words"), matching.shingle_words
-    shingles = F.transform(F.sequence(F.lit(1), F.size(words) - width + 1), lambda at: F.slice(words, at, width))
-    held = paragraphs.select("node", F.split(F.col("item").cast("string"), " ").alias("words")).select(
-        "node", F.explode(F.array_distinct(F.transform(shingles, lambda shingle: F.xxhash64(shingle)))).alias("shingle")
-    )
-    counted = join_back(held, held.groupBy("shingle").count(), "shingle")
-    shares = counted.groupBy("node").agg((F.count_if(F.col("count") > 1) / F.count("*")).alias("shared"))
-    return shares.where(F.col("shared") >= matching.similarity).select("node")
-
-
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the passages that an earlier one has too, and how many bytes and spans that removes."""
     return remove_repeated_passages(read_documents(spark, data_dir)).select(

@@ -76,6 +76,12 @@ def test_components_equal_those_of_all_pairs_even_in_crowded_buckets(cell_size):
     assert left_of(*texts, matching=whole_paragraphs, cell_size=cell_size) == expected
 
 
+def test_copies_edited_in_one_place_link_only_if_they_are_long_enough():
+    short, long = ([edited(prose(length, length), 20, word=f"edit{n}") for n in range(20)] for length in (48, 49))
+    whole_paragraphs = Matching(recall=0.999999, min_words=48)
+    assert left_of(*short, *long, matching=whole_paragraphs) == [*short, long[0], *[""] * 19]
+
+
 def test_a_null_id_comes_last_and_repeated_rows_are_one_document():
     text = prose(1)
     left = remove_repeated_passages(documents([(None, text), (5, text), (5, text), (6, text)]))
