@@ -3,7 +3,7 @@
 Sampled splitters deal the texts into ranges, Spark's external sort puts equal ones next to each other, and each row
 is compared in full with the one before it. No two texts count as equal on the strength of a hash.
 
-Splitters go through the driver, so they stand for a text by its first bytes and its digest, however long it is. They
+Splitters are sent to every task, so they stand for a text by its first bytes and its digest, however long it is. They
 also hold the id, which lets a huge group of copies span many ranges. The texts at the ends of the ranges are then
 compared with each other, again in full, to join such a group up.
 """

@@ -53,10 +53,10 @@ def train_classifier(
 ) -> CompressionClassifier:
     """Learn from the documents that ``labels`` (``doc_id``, ``quality``) marks as 1, good, or 0, bad.
 
-    At most ``max_examples`` of them are used, chosen by a hash of the id. The driver gets two kilobytes from a random
-    place in each to build dictionaries; curves are fitted to the margins of their whole texts. Other label values, null
-    ids and ids with both labels are ignored. Of several texts with one id, the first in byte order counts. With one
-    kind of label only, every score leans that way; with none, every score is 0.5.
+    At most ``max_examples`` of them are used, chosen by a hash of the id. Two kilobytes from a random place in each are
+    collected to build dictionaries; curves are fitted to the margins of their whole texts. Other label values, null ids
+    and ids with both labels are ignored. Of several texts with one id, the first in byte order counts. With one kind of
+    label only, every score leans that way; with none, every score is 0.5.
     """
     if folds < 2:
         raise ValueError(f"need at least two folds, got {folds}")

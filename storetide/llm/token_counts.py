@@ -31,7 +31,7 @@ _ROOT, _DEAD = 0, -1
 _TEXT_BYTES = 8 * 2**20
 _TRIE_BYTES = 2**19
 
-# Deeper levels of a trie hold too few nodes to be worth a round of array operations each.
+# Deeper levels of a trie hold too few nodes for array operations to pay.
 _TRIE_DEPTH = 1024
 
 

@@ -49,7 +49,7 @@ def test_each_stages_decisions_reach_the_packed_sequences(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, write_corpus(tmp_path, rows)).where("start = 0")
     copies = Counter(doc_id for (doc_id,) in rows_of(pieces, "doc_id"))
 
-    # Source a has 1,120 of the 7,120 words that are left and gives them three times; b fills 31 of its 120 words each.
+    # Source a has 1,120 of the 7,120 words that are left and gives them three times; 31 documents of b fill the rest.
     assert {doc_id: count for doc_id, count in copies.items() if doc_id < 10} == {3: 3, 4: 3}
     assert [count for doc_id, count in copies.items() if doc_id >= 10] == [1] * 31
     assert len(set(os.listdir(shared_root(spark))) - before) == 1
