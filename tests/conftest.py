@@ -1,5 +1,6 @@
 """One local session for all tests, and the data folders that they share."""
 
+import json
 import os
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from storetide.session import build_session, default_settings
 from tests.builders import write_data_folder
 from tests.odd_tables import odd_tables
+from tests.support import logged_so_far
 
 _PLAN_EVENTS = ("SQLExecutionStart", "SQLAdaptiveExecutionUpdate", "SQLAdaptiveSQLMetricUpdates")
 
@@ -49,6 +51,32 @@ def unmerged_partitions(spark):
         yield
 
 
+@pytest.fixture
+def metrics_of(spark, event_dir):
+    """Run an action; the metrics of each of its tasks."""
+    (log,) = event_dir.glob("local-*")
+
+    def measure(action):
+        start = logged_so_far(spark, log)
+        action()
+        with log.open("rb") as events:
+            events.seek(start)
+            lines = events.read(logged_so_far(spark, log) - start).splitlines()
+        ended = [json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
+        return [task["Task Metrics"] for task in ended if "Task Metrics" in task]
+
+    return measure
+
+
+@pytest.fixture
+def wide(spark):
+    """A session that spreads even small tables over many tasks."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 32)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    return session
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

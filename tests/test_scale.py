@@ -1,8 +1,6 @@
 """What decides whether a query holds up on a cluster: its plan, and how evenly it spreads hot keys."""
 
-import json
 import re
-import time
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -21,8 +19,7 @@ from storetide.sources.tables import read_table, read_table_at, watch_table_at
 from storetide.streaming.live_reports import start_entry_rate, start_new_returning
 from storetide.streaming.sinks import await_all
 from tests.builders import arrow_table, record
-
-TASKS = 32
+from tests.support import most_shuffled, rows_read
 
 # Scans and shuffles of the core queries; neither may grow with the number of days or devices.
 BUDGETS = {
@@ -92,55 +89,6 @@ def skewed_dir(spark, large_dir, tmp_path_factory):
     return str(folder)
 
 
-def logged_so_far(spark, log):
-    """The length of the event log, which is written in the background, once it holds every finished task."""
-    marker, offset = f"marker {time.monotonic_ns()}", log.stat().st_size
-    spark.sparkContext.setJobDescription(marker)
-    spark.range(1).collect()
-    spark.sparkContext.setJobDescription(None)
-    for _ in range(600):
-        with log.open("rb") as events:
-            events.seek(offset)
-            if (position := events.read().find(marker.encode())) >= 0:
-                return offset + position
-        time.sleep(0.05)
-    raise TimeoutError("the event log did not catch up")
-
-
-@pytest.fixture
-def metrics_of(spark, event_dir):
-    """Run an action; the metrics of each of its tasks."""
-    (log,) = event_dir.glob("local-*")
-
-    def measure(action):
-        start = logged_so_far(spark, log)
-        action()
-        with log.open("rb") as events:
-            events.seek(start)
-            lines = events.read(logged_so_far(spark, log) - start).splitlines()
-        ended = [json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
-        return [task["Task Metrics"] for task in ended if "Task Metrics" in task]
-
-    return measure
-
-
-@pytest.fixture
-def wide(spark):
-    """A session that spreads even small tables over many tasks."""
-    session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", TASKS)
-    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
-    return session
-
-
-def most_shuffled(tasks):
-    return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks)
-
-
-def rows_read(tasks):
-    return sum(task["Input Metrics"]["Records Read"] for task in tasks)
-
-
 @pytest.fixture
 def largest_share(wide, skewed_dir, metrics_of):
     """Run a query on the skewed tables; the most shuffled rows that one task read, as a share of a table's."""
