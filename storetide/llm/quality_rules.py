@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from storetide.llm.batches import offsets_of, over_texts, split_words, sums_between
+from storetide.llm.batches import over_texts, split_words, sums_between
 from storetide.llm.corpus import read_documents, utf8
 from storetide.llm.hashing import doubling_steps
 

@@ -3,7 +3,6 @@
 from collections import Counter
 from itertools import accumulate, cycle
 
-import pytest
 from pyspark.sql import functions as F
 
 from storetide.llm.mixing import fair_queue, mix_documents, source_mix
