@@ -54,6 +54,8 @@ def find_exact_copies(docs: DataFrame, keep: str = "smallest", normalise: Normal
 
     Exactly one row of a group is kept: the one with the "smallest" or "largest" id, as ``keep`` says. A null id loses
     to any other, and a hash of the row decides between equal ids. Null and empty texts form one group.
+
+    Long texts are read whole, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     carried = F.struct("key.doc_id", "digest")
     rows = _grouped(docs.select("doc_id", "text"), carried, keep, normalise).select("carried.*", "group", "kept")

@@ -27,6 +27,9 @@ def scan_licenses(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     from ``start`` up to ``end``, counted from 0. It is ``suppressed`` if it lies within a longer one, covers the same
     words as one of an earlier rule, or partly overlaps one of higher priority. An empty or null text has none.
     A rule of your own must not match more than ``MAX_MATCH_WORDS`` words.
+
+    Every row counts by itself, be it repeated or without an id. Long texts are read whole, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
     scanned = lasting_table(_matches(docs, rules).withColumn("row", F.monotonically_increasing_id()), "license-matches")
     detection = F.struct("start", "end", "rule", "label", "priority", "confidence", "base", "suppressed")

@@ -42,6 +42,9 @@ def fair_queue(
     Null is a source like any other. A source without a positive weight gets nothing, one that is listed twice its
     larger weight. Documents without words are never admitted. Repeated rows queue separately. Ties are broken by a
     hash of the id, so the queue does not depend on how the input is partitioned.
+
+    A null id queues like any other. Long texts are read whole, other columns only tell rows apart, and an empty table
+    gives an empty queue.
     """
     if max_epochs < 1 or budget_share < 0:
         raise ValueError(f"need max_epochs >= 1 and budget_share >= 0, got {max_epochs} and {budget_share}")

@@ -59,6 +59,9 @@ def cut_into_pieces(
     ``ids`` holds a piece's ``length`` ids as little-endian unsigned 32-bit numbers, and ``start`` counts those before
     it out of the document's ``doc_tokens``. An empty or null text is a piece of the end id alone. Bytes that are not
     UTF-8 are read as U+FFFD. Repeated rows give repeated pieces. Executors need no access to ``tokenizer_path``.
+
+    A null id is carried along. Long texts are read whole, other columns are ignored whatever their names, and an empty
+    table gives an empty result.
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")

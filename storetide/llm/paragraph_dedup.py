@@ -36,6 +36,8 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching(), c
     Words lie between ASCII white space, and A to Z are lower-cased for comparing. The first occurrence is that of the
     smallest id, null last, then of a hash of the text, then of the earliest place in it. Rows equal in id and text
     count as one document and get the same result. Texts below ``min_words``, empty and null ones too, stay whole.
+
+    Long texts are read whole, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
     texts = keyed_texts(docs)
     with passing_tables(docs.sparkSession, "passages") as store:

@@ -82,7 +82,11 @@ def train_classifier(
 
 
 def score_quality(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
-    """Each document's ``score`` from 0 to 1, from its text alone. An empty or null text has a margin of 0."""
+    """Each document's ``score`` from 0 to 1, from its text alone. An empty or null text has a margin of 0.
+
+    Every row counts by itself, be it repeated or without an id. Long texts are read whole, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
+    """
     return docs.select("doc_id", over_texts(classifier.probabilities, utf8(), "double").alias("score"))
 
 

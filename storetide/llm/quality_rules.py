@@ -63,6 +63,9 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     a word that equal an earlier line, and ``n_repeat_words`` the words in any window that the text holds twice.
     ``base_failed`` means too few words or too many of those. A value exactly on a limit passes. An empty or null text
     has zero counts and a ``ratio`` of 1, and is rejected as too short.
+
+    Every row counts by itself, be it repeated or without an id. Long texts are read whole, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
     return docs.select("doc_id", _verdict(rules).alias("verdict")).select("doc_id", "verdict.*")
 

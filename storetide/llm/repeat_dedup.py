@@ -55,6 +55,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, cell_bytes: int = 2**1
     overlapping. Every occurrence goes, so there are no ties, and repeated rows match each other. No match crosses
     the end of a text. Shorter texts, empty and null ones included, stay whole. A cut may fall inside a character.
     ``cell_bytes`` is about the most text in one index, which takes up to a hundred times that in memory.
+
+    A null id is carried along. Long texts are read whole, other columns are ignored whatever their names, and an empty
+    table gives an empty result.
     """
     if min_bytes < 1:
         raise ValueError(f"min_bytes must be positive, got {min_bytes}")

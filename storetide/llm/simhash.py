@@ -38,6 +38,9 @@ def find_near_copies(docs: DataFrame, shingle_words: int = 3, radius: int = 2, s
     Fingerprints link if they differ in at most ``radius`` bits. A bit is set if it is set in over half of the XXH64
     hashes of the text's shingles, with A to Z lower-cased. A text shorter than a shingle is one shingle. A text without
     words has fingerprint 0 and links like any other. A component has a null id only if all its rows do.
+
+    Repeated rows share a component, and a tied vote leaves its bit unset. Long texts are read whole, other columns are
+    ignored whatever their names, and an empty table gives an empty result.
     """
     rows = _with_keeper(docs.select("doc_id", "text"), shingle_words, radius, shard_size)
     return rows.select("key.doc_id", "fingerprint", F.col("keeper.doc_id").alias("component_id"))

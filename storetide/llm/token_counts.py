@@ -138,6 +138,9 @@ def count_tokens(docs: DataFrame, scores: Mapping[str, float]) -> DataFrame:
 
     A character that is no piece takes a token for each of its bytes, and bytes that are not UTF-8 are read as U+FFFD.
     Of equally probable segmentations, the one with the shorter last piece counts. An empty or null text has no tokens.
+
+    Every row counts by itself, be it repeated or without an id. Long texts are read whole, other columns are ignored
+    whatever their names, and an empty table gives an empty result.
     """
     count = partial(_count_texts, UnigramModel(scores))
     counts = over_texts(count, utf8(F.make_valid_utf8("text")), "n_tokens bigint, n_pre_tokens bigint", _TEXT_BYTES)
