@@ -15,7 +15,7 @@ from storetide.sources.tables import write_table
 
 def keep_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is too short, repetitive or incompressible, and so every empty or null text. Repeated rows stay."""
-    return quality_rules.drop_low_quality(docs)
+    return quality_rules.drop_low_quality(docs, quality_rules.fit_rules(docs))
 
 
 def keep_one_exact_copy(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

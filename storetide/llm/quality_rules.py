@@ -2,10 +2,13 @@
 
 Zstandard shrinks prose to a share of its size that depends mostly on its length. Far below that share lies filler
 and repetition, far above it encoded data and noise. A document is judged whole and in chunks of fixed size, which
-shows junk that the rest of the text averages out. Two rules on words come first. Nothing is shuffled.
+shows junk that the rest of the text averages out. Two rules on words come first. No text is shuffled.
+
+Bands that suit any prose are wide, and menus or symbol spam still fit into them. The prose of one corpus keeps to a
+much narrower range, so ``fit_rules`` lifts the lower limits to what is usual there at each length.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -13,7 +16,8 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from storetide.llm.batches import over_texts, split_words, sums_between
 from storetide.llm.corpus import read_documents, utf8
@@ -30,6 +34,15 @@ PROSE_BANDS = (
     (262_144, 0.18, 0.56),
 )
 
+# Lengths up to 2 GB fall into classes a quarter of a doubling wide, and each class into finer steps.
+_CLASSES = 124
+_STEPS_PER_CLASS = 32
+_STEPS_PER_DOUBLING = 128
+_STEP_WEIGHT = 10**6
+
+# A class with this many distinct measurements gets half of the lift that they call for.
+_HALF_TRUST = 10
+
 _LEVEL = 3
 _SYMBOLS = b"#*$%&|<>"
 _VERDICT = (
@@ -40,7 +53,10 @@ _VERDICT = (
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Limits on words, on the whole text's compression, and on the share of its bytes in chunks outside the band."""
+    """Limits on words, on the whole text's compression, and on the share of its bytes in chunks outside the band.
+
+    ``lifts`` raises the lower limit of whole texts in each class of length; see ``fit_rules``.
+    """
 
     min_words: int = 20
     repeat_window: int = 8
@@ -48,6 +64,7 @@ class QualityRules:
     bands: tuple[tuple[int, float, float], ...] = PROSE_BANDS
     chunk_bytes: int = 1024
     max_chunk_share: float = 0.3
+    lifts: tuple[float, ...] = (0.0,) * _CLASSES
 
     def band(self, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest accepted ratio at each length. Below the first band, every ratio is accepted."""
@@ -56,6 +73,35 @@ class QualityRules:
         return np.interp(at, known, lows, left=0), np.interp(at, known, highs, left=np.inf)
 
 
+def fit_rules(docs: DataFrame, rules: QualityRules = QualityRules(), fence: float = 2.0) -> QualityRules:
+    """``rules`` that also reject texts which compress far better than the others of their length in ``docs``.
+
+    Of all texts within their band, each class of length takes the quartiles of the margin above the lower limit. Its
+    limit is lifted to ``fence`` interquartile ranges below the first, less where it has few texts, and never lowered.
+    Every step of length weighs the same in its class, so a crowd of exact or near copies cannot set the norm.
+
+    Only a histogram is shuffled, and a row per class collected. Empty and null texts do not count, long ones are read
+    whole, other columns are ignored whatever their names, and an empty table lifts nothing.
+    """
+    if fence < 0:
+        raise ValueError(f"fence must not be negative, got {fence}")
+    measured = over_texts(partial(_margins, rules), utf8(), "step bigint, margin double").alias("measured")
+    share_of_step = F.try_divide("texts", F.sum("texts").over(Window.partitionBy("step")))
+    classes = (
+        docs.select(measured)
+        .groupBy("measured.step", "measured.margin")
+        .agg(F.count("measured.margin").alias("texts"))
+        .withColumn("weight", F.ceil(share_of_step * _STEP_WEIGHT))
+        .groupBy(F.floor(F.col("step") / _STEPS_PER_CLASS))
+        .agg(F.percentile("margin", [0.25, 0.75], F.col("weight")).alias("quartiles"), F.count("margin"))
+        .where(F.col("quartiles").isNotNull())
+    )
+    lifts = [0.0] * _CLASSES
+    for number, (first, third), measurements in classes.collect():
+        lifts[number] = max(0.0, first - fence * (third - first)) * measurements / (measurements + _HALF_TRUST)
+    return replace(rules, lifts=tuple(lifts))
+
+
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Each document's measures, whether it is ``kept``, and otherwise the first ``reason`` against it.
 
@@ -83,13 +129,13 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
     words, offsets = split_words(texts)
     codes, n_words, plain = words.indices.to_numpy(), np.diff(offsets), texts.to_pylist()
     n_repeat_words = sums_between(_in_repeated_window(codes, offsets, rules.repeat_window), offsets)
-    ratio, too_low, too_high = _against_band(rules, plain)
+    ratio, low, high = _against_band(rules, plain)
     repetitive_share, noise_share = _chunk_shares(rules, plain)
     faults = {
         "too_short": n_words < rules.min_words,
         "repeated_words": 100 * n_repeat_words > rules.max_repeat_percent * n_words,
-        "repetitive": too_low,
-        "incompressible": too_high,
+        "repetitive": ratio < low + np.take(rules.lifts, _length_steps(texts) // _STEPS_PER_CLASS),
+        "incompressible": ratio > high,
         "repetitive_chunks": repetitive_share > rules.max_chunk_share,
         "incompressible_chunks": noise_share > rules.max_chunk_share,
     }
@@ -111,12 +157,24 @@ def _judge(rules: QualityRules, texts: pa.Array) -> pa.Array:
     return pa.record_batch(verdicts).to_struct_array()
 
 
+def _margins(rules: QualityRules, texts: pa.Array) -> pa.Array:
+    """Each text's ``step`` of length and, if a band holds it, the ``margin`` of its ratio above the lower limit."""
+    ratio, low, high = _against_band(rules, texts.to_pylist())
+    in_band = (low <= ratio) & (ratio <= high) & np.isfinite(high)
+    margin = pa.array(np.round(ratio - low, 3), mask=~in_band)
+    return pa.record_batch({"step": _length_steps(texts), "margin": margin}).to_struct_array()
+
+
+def _length_steps(texts: pa.Array) -> np.ndarray:
+    lengths = np.maximum(pc.binary_length(texts).to_numpy(), 1)
+    return (np.log2(lengths) * _STEPS_PER_DOUBLING).astype(np.int64)
+
+
 def _against_band(rules: QualityRules, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each text's compression ratio, and whether that is below or above the band for its length."""
+    """Each text's compression ratio, and the lower and upper limit of the band for its length."""
     compress = zstandard.ZstdCompressor(level=_LEVEL, write_content_size=False).compress
     ratios = np.array([len(compress(text)) / len(text) if text else 1.0 for text in texts])
-    low, high = rules.band(np.array([len(text) for text in texts]))
-    return ratios, ratios < low, ratios > high
+    return ratios, *rules.band(np.array([len(text) for text in texts]))
 
 
 def _chunk_shares(rules: QualityRules, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -126,7 +184,8 @@ def _chunk_shares(rules: QualityRules, texts: list[bytes]) -> tuple[np.ndarray,
     lengths = np.array([len(text) for text in texts])
     owners = np.repeat(np.arange(len(texts)), -(-lengths // width))
     sizes = np.array([len(chunk) for chunk in chunks])
-    _, *outside = _against_band(rules, chunks)
+    ratios, low, high = _against_band(rules, chunks)
+    outside = ratios < low, ratios > high
     below, above = (np.bincount(owners, sizes * flags, len(texts)) / np.maximum(lengths, 1) for flags in outside)
     return below, above
 
@@ -164,5 +223,6 @@ def _recurring(starts: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document passes the rules on words and compression, with the measures behind the verdict."""
-    return judge_quality(read_documents(spark, data_dir))
+    """Whether each document passes the rules on words and the corpus's own compression bands, and its measures."""
+    docs = read_documents(spark, data_dir)
+    return judge_quality(docs, fit_rules(docs))

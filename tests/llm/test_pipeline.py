@@ -24,7 +24,7 @@ REPORTS = {
     "mixing": lambda docs: mixing.fair_queue(docs, mixing.cycled_weights(docs), max_epochs=1),
     "classifier": lambda docs: score_quality(docs, train_classifier(docs, frame(LABELS, [(0, 1), (2, 0)]))),
     "packing": lambda docs: packing.packing_manifest(docs, tokenizer_file(packing.TOKENIZER)),
-    "rules": quality_rules.judge_quality,
+    "rules": lambda docs: quality_rules.judge_quality(docs, quality_rules.fit_rules(docs)),
     "exact": exact_dedup.find_exact_copies,
     "licenses": licenses.scan_licenses,
     "simhash": simhash.find_near_copies,

@@ -2,11 +2,13 @@
 
 import random
 
-from storetide.llm.quality_rules import QualityRules, drop_low_quality, judge_quality, quality_verdicts
+from storetide.llm.quality_rules import QualityRules, drop_low_quality, fit_rules, judge_quality, quality_verdicts
 from tests.llm.brute_force import word_measures
-from tests.llm.corpora import noise, numbered, prose, rows_at, with_clashing_columns
+from tests.llm.corpora import edited, noise, numbered, prose, rows_at, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
 
+ARTICLES = [prose(seed, 350 + seed % 200) for seed in range(1, 601)]
+
 
 def reasons(*texts, rules=QualityRules()):
     return [reason for _, reason in rows_of(judge_quality(numbered(*texts), rules), "doc_id", "reason")]
@@ -52,6 +54,34 @@ def test_the_bands_keep_documents_labelled_good(spark, large_dir):
     assert sum(kept) >= 0.995 * len(kept) > 0
 
 
+def test_the_bands_reject_most_documents_labelled_bad_that_pass_the_rules_on_words(spark, large_dir):
+    bad = spark.read.parquet(f"{large_dir}/labels.parquet").where("quality = 0")
+    judged = quality_verdicts(spark, large_dir).where("NOT base_failed").join(bad, "doc_id")
+    kept = [row.kept for row in judged.collect()]
+    assert sum(kept) < len(kept) / 2
+
+
+def test_fitted_limits_reject_a_menu_that_the_wide_bands_accept():
+    texts = [prose(0, 300).replace(" ", " >> | "), *ARTICLES]
+    assert reasons(*texts) == [None] * len(texts)
+    assert reasons(*texts, rules=fit_rules(numbered(*texts))) == ["repetitive", *[None] * len(ARTICLES)]
+
+
+def test_a_crowd_of_copies_that_compress_badly_does_not_make_prose_look_repetitive():
+    dense = f"{prose(0, 380)} {noise(0, 14)}"
+    crowd = [dense] * 2000 + [edited(dense, n % 380, word=f"edit{n}") for n in range(2000)]
+    assert set(reasons(dense, *ARTICLES, rules=fit_rules(numbered(*crowd, *ARTICLES)))) == {None}
+
+
+def test_fitted_limits_do_not_depend_on_how_the_input_is_split():
+    docs = numbered(*ARTICLES)
+    assert fit_rules(docs.repartition(5)) == fit_rules(docs.coalesce(1)) != QualityRules()
+
+
+def test_texts_that_no_band_holds_lift_nothing():
+    assert fit_rules(numbered()) == fit_rules(numbered(None, "", "short", "ha " * 300, noise(1, 100))) == QualityRules()
+
+
 def test_kept_rows_are_unchanged():
     docs = with_clashing_columns(numbered(prose(1), None, "too short"))
     assert drop_low_quality(docs).collect() == docs.where("doc_id = 0").collect()

@@ -27,7 +27,7 @@ def hot_corpus(tmp_path_factory):
     return write_corpus(tmp_path_factory.mktemp("hot-corpus"), rows)
 
 
-@pytest.mark.parametrize("name", ["mixing", "exact", "licenses", "simhash", "passages", "repeats"])
+@pytest.mark.parametrize("name", ["mixing", "rules", "exact", "licenses", "simhash", "passages", "repeats"])
 def test_no_task_gets_a_hot_group_and_no_plan_pairs_all_rows(wide, metrics_of, hot_corpus, monkeypatch, capsys, name):
     def explained_and_written(rows, path):
         rows.explain()
