@@ -47,6 +47,20 @@ class CompressionClassifier:
         odds = [_inputs(_margins(pair, plain), lengths) @ curve for pair, curve in zip(self.dictionaries, self.curves)]
         return pa.array(_logistic(np.mean(odds, axis=0)))
 
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """A row per fold, in which form the classifier can be stored."""
+        rows = [(fold, *pair, curve) for fold, (pair, curve) in enumerate(zip(self.dictionaries, self.curves))]
+        return spark.createDataFrame(rows, "fold int, good binary, bad binary, curve array<double>")
+
+    @classmethod
+    def from_table(cls, table: DataFrame) -> "CompressionClassifier":
+        """The classifier whose rows ``as_table`` gave."""
+        folds = sorted(table.select("fold", "good", "bad", "curve").collect())
+        if not folds:
+            raise ValueError("the table holds no classifier")
+        dictionaries = tuple((bytes(fold.good), bytes(fold.bad)) for fold in folds)
+        return cls(dictionaries, tuple(tuple(fold.curve) for fold in folds))
+
 
 def train_classifier(
     docs: DataFrame, labels: DataFrame, max_examples: int = 10_000, dictionary_bytes: int = 2**16, folds: int = 2
