@@ -76,6 +76,8 @@ def cut_into_pieces(
                 ids, offsets = shared.value["encoder"].encode(batch["text"][rows])
                 ended = np.insert(ids.astype(_ID, copy=False), offsets[1:], end_id)
                 yield _pieces(batch["doc_id"][rows], ended, np.diff(offsets).astype(np.int64) + 1, capacity)
+        # The worker outlives the task, and would keep the pages of its largest slice while others need them.
+        pa.default_memory_pool().release_unused()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), utf8(F.make_valid_utf8("text")).alias("text"))
     return texts.mapInArrow(cut, _PIECE)
