@@ -1,5 +1,7 @@
 """Working space stays in the shared folder, and only what a run made is removed."""
 
+import atexit
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -22,6 +24,18 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_root(cluster)
 
 
+@pytest.mark.parametrize("is_configured", [False, True])
+def test_a_local_process_ends_by_removing_the_folder_only_if_it_made_it(monkeypatch, tmp_path, is_configured):
+    at_exit, folders = [], [str(tmp_path) if is_configured else None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: folders[-1], setCheckpointDir=folders.append)
+    monkeypatch.setattr(atexit, "register", lambda *call, **options: at_exit.append(partial(*call, **options)))
+    root = Path(shared_root(SimpleNamespace(conf={}, sparkContext=context)))
+    (root / "table").touch()
+    for clean_up in at_exit:
+        clean_up()
+    assert root.exists() == is_configured
+
+
 def test_a_temporary_folder_is_removed_after_a_failure_too(spark):
     before = set(Path(shared_root(spark)).iterdir())
     with pytest.raises(KeyError), temporary_folder(spark, "failing") as folder:
