@@ -68,20 +68,27 @@ def _erase_from(listed: DataFrame, data_dir: str, output_dir: str, store: str) -
 
 
 def _findings(rows: DataFrame, store: str, listed: DataFrame) -> DataFrame:
-    """The ``records`` per piece and ``text`` that names listed ``devices``; all others count under a null text."""
+    """The ``records`` per piece and ``text`` that names listed ``devices``; all others count under a null text.
+
+    Those others are a piece's total less the named ones, so their texts need not be shuffled to be counted.
+    """
     piece, text = _RECORDS[store]
     texts = rows.selectExpr(f"{piece} AS piece", f"{text} AS text")
     every_twelve_digits = F.regexp_extract_all(_bare("text"), F.lit("(?=([0-9a-fA-F]{12}))"))
+    candidates = F.array_distinct(F.transform(every_twelve_digits, lambda digits: F.lower(digits)))
     named = (
-        texts.select("text", F.explode(every_twelve_digits).alias("digits"))
-        .join(listed, F.lower("digits") == F.col("device"))
-        .groupBy("text")
-        .agg(F.sort_array(F.collect_set("device")).alias("devices"))
+        texts.withColumn("device", F.explode(candidates))
+        .join(listed, "device")
+        .groupBy("piece", "text", "device")
+        .count()
+        .groupBy("piece", "text")
+        .agg(F.sort_array(F.collect_set("device")).alias("devices"), F.max("count").alias("records"))
     )
     return (
-        join_back(texts, named, "text", "left")
-        .groupBy("piece", F.when(F.col("devices").isNotNull(), F.col("text")).alias("text"), "devices")
-        .agg(F.count("*").alias("records"))
+        named.selectExpr("piece", "stack(2, text, devices, records, null, null, -records) AS (text, devices, records)")
+        .unionByName(texts.groupBy("piece").agg(F.count("*").alias("records")), allowMissingColumns=True)
+        .groupBy("piece", "text", "devices")
+        .agg(F.sum("records").alias("records"))
     )
 
 

@@ -48,6 +48,15 @@ def test_every_spelling_goes_and_everything_else_stays_in_order(spark, devices,
     assert rows_of(again, "kept", "erased") == [(2, 0), (3, 0), (8, 0)]
 
 
+def test_a_line_counts_once_however_often_it_names_a_device(devices, tmp_path_factory, tmp_path):
+    lines = [f"{ANNA} is {ANNA.upper()}, not {BEN}"] * 2 + [GUEST]
+    log_lines = [(number, "first.log", line) for number, line in enumerate(lines)]
+    stores = write_data_folder(
+        tmp_path_factory.mktemp("stores"), log_lines=log_lines, probe_uploads=[], probe_log=[], visit_records=[]
+    )
+    assert rows_of(erasure.run_erasure(devices, stores, str(tmp_path))) == [("log_lines", "first.log", 1, 2, 2)]
+
+
 def test_an_erasure_that_misses_a_device_withdraws_the_receipt(spark, devices, data_dir, tmp_path, monkeypatch):
     expected = rows_of(erasure.run_erasure(devices, data_dir, str(tmp_path)))
     assert rows_of(erasure.read_receipt(spark, str(tmp_path))) == expected
