@@ -35,7 +35,7 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching(), c
 
     Words lie between ASCII white space, and A to Z are lower-cased for comparing. The first occurrence is that of the
     smallest id, null last, then of a hash of the text, then of the earliest place in it. Rows equal in id and text
-    count as one document and get the same result. Texts below ``min_words``, empty and null ones too, stay whole.
+    count as one document and get the same result. Texts without words, null ones too, stay whole.
 
     Long texts are read whole, other columns are ignored whatever their names, and an empty table gives an empty result.
     """
@@ -61,7 +61,8 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching(), c
 def _near_copies(
     paragraphs: DataFrame, texts: DataFrame, matching: Matching, cell_size: int, store: Store
 ) -> DataFrame:
-    """The first ``place`` of each distinct paragraph whose component has an earlier one."""
+    """The first ``place`` of each distinct paragraph whose component has one that ends before it."""
+    paragraphs = paragraphs.where(F.size("bands") > 0)
     distinct = paragraphs.groupBy("digest").agg(F.min("place").alias("place"), F.first("bands").alias("bands"))
     distinct = store(distinct.select(F.monotonically_increasing_id().alias("node"), "place", "bands"), "paragraphs")
     banded = distinct.select("node", F.explode("bands").alias("bucket"))
@@ -77,7 +78,11 @@ def _near_copies(
     root = F.coalesce("root", F.when(F.col("twins_link"), F.col("twin"))).alias("root")
     components = twins.join(of_twins.withColumnRenamed("node", "twin"), "twin", "left").select("node", root).dropna()
     linked = distinct.join(components, "node")
-    return join_back(linked, linked.groupBy("root").agg(F.min("place").alias("first")), "root").where("place != first")
+
+    # A run of lines can be linked to a line inside it. The inner one then comes first, and the run around it stays.
+    first = F.min_by("place", F.struct("place.key", "place.end", -F.col("place.start"))).alias("first")
+    linked = join_back(linked, linked.groupBy("root").agg(first), "root")
+    return linked.where("place.key != first.key or place.start >= first.end")
 
 
 def _wording(texts: Iterator[tuple]) -> Iterator[tuple]:

@@ -1,6 +1,7 @@
 """Cutting texts into the passages that are compared: paragraphs with their MinHash bands, and excerpts."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -9,7 +10,7 @@ import pyarrow as pa
 import xxhash
 
 from storetide.llm.batches import offsets_of
-from storetide.llm.hashing import minimizers, window_hashes
+from storetide.llm.hashing import minimizers, run_starts, window_hashes
 
 _RANGE = "start int, end int"
 PASSAGES = (
@@ -27,8 +28,9 @@ _IS_WORD_BYTE = bytes(not bytes([code]).isspace() for code in range(256))
 class Matching:
     """What counts as a repeated passage, and how sure it is to be found.
 
-    Paragraphs are lines of ``min_words`` or more. Two at exactly the ``similarity`` share a band with probability
-    ``recall``, closer ones more surely. Excerpts have ``min_words``, and any ``sure_words`` in a row include one.
+    Paragraphs are lines and runs of short lines that have ``paragraph_words`` or more, and whole short texts however
+    few words they have. Two at exactly the ``similarity`` share a band with probability ``recall``, closer ones more
+    surely. Excerpts have ``min_words``, and any ``sure_words`` in a row include one.
     """
 
     shingle_words: int = 5
@@ -37,12 +39,15 @@ class Matching:
     band_rows: int = 4
     min_words: int = 32
     sure_words: int = 50
+    paragraph_words: int = 5
 
     def __post_init__(self) -> None:
         if not (0 < self.similarity < 1 and 0 < self.recall < 1):
             raise ValueError("similarity and recall must lie between 0 and 1")
         if not 0 < self.shingle_words <= self.min_words <= self.sure_words:
             raise ValueError("need 0 < shingle_words <= min_words <= sure_words")
+        if not 0 < self.paragraph_words <= self.min_words:
+            raise ValueError("need 0 < paragraph_words <= min_words")
 
     @property
     def bands(self) -> int:
@@ -89,21 +94,62 @@ def find_passages(matching: Matching, texts: pa.Array) -> pa.Array:
 
 def _paragraphs(matching: Matching, words: _Words, shingles: np.ndarray) -> pa.ListArray:
     first_words = np.searchsorted(words.starts, words.line_starts)
-    lines = np.flatnonzero(np.diff(first_words) >= matching.min_words)
-    firsts, stops = first_words[lines], first_words[lines + 1]
+    lines = np.flatnonzero(np.diff(first_words))
+    opens_text = run_starts(words.owners(words.line_starts[lines]))
+    runs = np.concatenate(list(_line_runs(matching, lines, np.diff(first_words)[lines], opens_text)))
+    first_lines, stop_lines, is_banded = runs[np.argsort(runs[:, 0], kind="stable")].T
+    firsts, stops = first_words[first_lines], first_words[stop_lines]
 
     # Each odd multiplier is one permutation of the hashes. A band's key is the sum of its rows' minima.
     multipliers = window_hashes(np.arange(1, matching.bands * matching.band_rows + 2), 2) | np.uint64(1)
     padded = np.append(shingles, np.uint64(0))
-    bounds = np.column_stack([firsts, stops - matching.shingle_words + 1]).ravel()
+    bounds = np.column_stack([firsts, stops - matching.shingle_words + 1])[is_banded > 0].ravel()
     signatures = np.column_stack([np.minimum.reduceat(padded * factor, bounds)[::2] for factor in multipliers])
     keys = signatures.reshape(-1, matching.band_rows).sum(axis=1).view(np.int64)
-    bands = pa.ListArray.from_arrays(np.arange(len(lines) + 1) * matching.bands, keys)
-    starts = words.line_starts[lines]
-    ends = np.minimum(words.line_starts[lines + 1], words.text_starts[words.owners(starts) + 1] - 1)
+
+    # With very few shingles, only an equal set of them is similar, and that shares the first band for certain.
+    n_shingles = np.maximum(stops - firsts - matching.shingle_words + 1, 0)
+    n_bands = is_banded * np.where(n_shingles / (n_shingles + 1) < matching.similarity, 1, matching.bands)
+    is_needed = np.arange(matching.bands) < n_bands[is_banded > 0, None]
+    bands = pa.ListArray.from_arrays(offsets_of(n_bands), keys[is_needed.ravel()])
+    starts = words.line_starts[first_lines]
+    ends = np.minimum(words.line_starts[stop_lines], words.text_starts[words.owners(starts) + 1] - 1)
     return words.per_text(starts, ends, digest=words.digests(firsts, stops, _PARAGRAPH_SEED), bands=bands)
 
 
+def _line_runs(
+    matching: Matching, lines: np.ndarray, sizes: np.ndarray, opens_text: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Rows of a paragraph's first line, its stop and whether it gets bands, from the ``lines`` that hold words.
+
+    Lines are joined in steps, and what each step makes is a paragraph too: the items of a list, then wrapped lines up
+    to a blank one, and then, across blank lines, items that are still too short and whole short texts.
+    """
+
+    def run_sizes(opens: np.ndarray) -> np.ndarray:
+        return np.add.reduceat(sizes, np.flatnonzero(opens))[np.cumsum(opens) - 1]
+
+    def beside(is_long: np.ndarray) -> np.ndarray:
+        return is_long | np.roll(is_long, 1)
+
+    floor, overlap, text_sizes = matching.paragraph_words, matching.shingle_words - 1, run_sizes(opens_text)
+    opens_block = opens_text | (np.diff(lines, prepend=0) > 1)
+    listed = opens_block | beside(sizes >= floor)
+    wrapped = opens_block | beside(sizes >= matching.min_words)
+    spaced = opens_text | (wrapped & beside(run_sizes(wrapped) >= floor) & (text_sizes >= matching.min_words))
+
+    part_sizes = np.zeros_like(sizes)
+    for opens in (np.ones_like(opens_text), listed, wrapped, spaced):
+        joined_sizes = run_sizes(opens)
+        size, largest_part = joined_sizes[opens], np.maximum.reduceat(part_sizes, np.flatnonzero(opens))
+        is_paragraph = (size > largest_part) & ((size >= floor) | (size == text_sizes[opens]))
+        # A run that is similar to one of its parts leaves the bands to it, or a copy would take its neighbours along.
+        is_like_part = (largest_part >= floor) & (largest_part - overlap >= matching.similarity * (size - overlap))
+        is_banded = (size > overlap) & ~is_like_part
+        yield np.column_stack([lines[opens], lines[np.roll(opens, -1)] + 1, is_banded])[is_paragraph]
+        part_sizes = joined_sizes
+
+
 def _excerpts(matching: Matching, words: _Words, shingles: np.ndarray) -> tuple[pa.ListArray, pa.ListArray]:
     """Excerpts start at the first and last word where one fits into the text, and where the shingle is a minimizer."""
     first_words = np.searchsorted(words.starts, words.text_starts)

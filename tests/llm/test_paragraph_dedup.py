@@ -1,7 +1,9 @@
 """Removal of repeated and nearly repeated passages."""
 
 import random
+import re
 from collections import Counter
+from itertools import groupby
 
 import pytest
 
@@ -21,6 +23,35 @@ def similarity(left, right):
     return len(ours & theirs) / len(ours | theirs)
 
 
+def wrapped(text, width, between="\n"):
+    words = text.split()
+    return between.join(" ".join(words[start : start + width]) for start in range(0, len(words), width))
+
+
+def paragraphs_of(lines):
+    """Which lines of words form each paragraph, in a text without blank lines between its very short ones."""
+    filled = [number for number, line in enumerate(lines) if line]
+    runs = [[number] for number in filled]
+    for limit in (5, 32):
+        runs += [list(run) for short, run in groupby(range(len(lines)), lambda n: 0 < len(lines[n]) < limit) if short]
+    paragraphs = {tuple(run) for run in runs if sum(len(lines[number]) for number in run) >= 5}
+    return sorted(paragraphs | {tuple(filled)} if sum(map(len, lines)) < 32 else paragraphs)
+
+
+def without_equal_paragraphs(rows):
+    """Each row's text without the paragraphs that repeat an earlier one word for word."""
+    seen, left = set(), {}
+    for n, text in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
+        lines, cut = re.findall(r".*\n|.+", text or ""), set()
+        words = [words_of(lowered(line)) for line in lines]
+        for paragraph in paragraphs_of(words):
+            wording = tuple(word for number in paragraph for word in words[number])
+            cut.update(paragraph if wording in seen else ())
+            seen.add(wording)
+        left[n, text] = "".join(line for number, line in enumerate(lines) if number not in cut)
+    return left
+
+
 def test_no_long_passage_is_left_in_two_documents_and_unique_ones_stay_whole(spark, any_corpus):
     def passages(text, width):
         return windows(tuple(words_of(lowered(text))), width)
@@ -31,7 +62,9 @@ def test_no_long_passage_is_left_in_two_documents_and_unique_ones_stay_whole(spa
     distinct = {(row.doc_id, row.text) for row in left}
     assert set(Counter(passage for _, text in distinct for passage in set(passages(text, 50))).values()) <= {1}
     before = Counter(passage for _, text in rows for passage in passages(text, 16))
-    assert {(n, text or "") for n, text in rows if all(before[part] == 1 for part in passages(text, 16))} <= distinct
+    unique = [(n, text) for n, text in rows if all(before[part] == 1 for part in passages(text, 16))]
+    expected = without_equal_paragraphs(rows)
+    assert {(n, expected[n, text]) for n, text in unique} <= distinct
 
 
 def test_the_bands_are_the_fewest_that_reach_the_recall():
@@ -91,3 +124,29 @@ def test_a_null_id_comes_last_and_repeated_rows_are_one_document():
 def test_a_paragraph_as_short_as_an_excerpt_is_no_copy_of_itself():
     text = f"  {prose(1, 32)}\n"
     assert left_of(text) == [text]
+
+
+def test_copies_of_short_paragraphs_go_and_their_neighbours_stay():
+    originals = [prose(1, 5), prose(2, 19), prose(3, 31), prose(4, 25)]
+    copies = [*originals[:3], edited(originals[3], 24)]
+    first = "\n".join(["Contents", *originals])
+    others = [f"Contents\n{copy}\nPage {n}" for n, copy in enumerate(copies)]
+    assert left_of(first, *others) == [first, *(f"Contents\nPage {n}" for n in range(4))]
+
+
+def test_copies_of_whole_short_texts_go_however_short_they_are():
+    texts = ["One", "Two\n\nlines", prose(1, 29), f"A title\n\n{prose(2, 20)}"]
+    assert left_of(*texts, *texts, " \n", " \n") == [*texts, *[""] * 4, " \n", " \n"]
+
+
+def test_near_copies_go_whole_however_their_lines_are_wrapped():
+    original, own = prose(1, 60), prose(2, 8)
+    layouts = [(30, "\n"), (60, "\n"), (11, "\r\n"), (2, "\n"), (3, "\n\n")]
+    copies = [wrapped(edited(original, 28, word=f"edit{n}"), *layout) for n, layout in enumerate(layouts)]
+    texts = wrapped(original, 30), *copies, f"{own}\n\n{wrapped(edited(original, 30), 9)}"
+    assert left_of(*texts) == [texts[0], *[""] * 5, f"{own}\n\n"]
+
+
+def test_a_run_of_lines_is_no_copy_of_a_line_inside_it():
+    line = prose(1, 31)
+    assert left_of(f"Title\n{line}\n{edited(line, 30)}", matching=Matching(recall=0.999999)) == [f"Title\n{line}\n"]
