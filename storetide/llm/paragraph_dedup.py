@@ -6,16 +6,18 @@ components. The first occurrence in each component stays and all others are cut
 
 A passage that was pasted into the middle of other paragraphs leaves those too different to link. So overlapping
 excerpts, chosen by content alone, stand beside the paragraphs. An excerpt is too short to stay similar when a word
-inside it changes, which is why its digest is the only band that it needs.
+inside it changes, which is why its digest is the only band that it needs. A matched excerpt is then extended to both
+sides for as long as its words agree with those around its first occurrence.
 """
 
+import re
 from collections import Counter
 from collections.abc import Iterator
 from functools import partial
 from itertools import chain
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetide.llm.batches import map_rows, over_texts
@@ -29,6 +31,8 @@ from storetide.operators.joins import join_back
 # Small enough for the arrays of its words to stay in the processor's cache.
 _SLICE_BYTES = 2**18
 
+_WORD = re.compile(rb"\S+")
+
 
 def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching(), cell_size: int = 256) -> DataFrame:
     """Per row the ``text`` that is left, and the byte ``spans`` that were cut from its ``n_bytes`` of UTF-8.
@@ -47,15 +51,69 @@ def remove_repeated_passages(docs: DataFrame, matching: Matching = Matching(), c
             found.select("key", F.inline(kind)).withColumn("place", F.struct("key", "start", "end"))
             for kind in ("paragraphs", "excerpts", "echoes")
         )
-        passages = paragraphs.select("digest", "place").union(excerpts.select("digest", "place"))
-        equal = passages.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("places"))
-        copies = passages.join(store(equal.where("places > 1"), "equal"), "digest").where("place != first")
-        copies = lasting_table(copies.select("place.*").union(echoes.select("place.*")), "copied-passages")
+        passages = excerpts.unionByName(paragraphs.drop("bands"), allowMissingColumns=True)
+        recurring = store(passages.groupBy("digest").count().where("count > 1").select("digest"), "recurring")
+        equal = store(passages.join(recurring, "digest").select("digest", "place", "lead", "trail"), "equal")
+        firsts = equal.groupBy("digest").agg(F.min(F.struct("place", "lead", "trail")).alias("first"))
+        copies = store(join_back(equal, firsts, "digest").where("place != first.place"), "copies")
         near_copies = _near_copies(paragraphs, texts, matching, cell_size, store)
-        near_copies = lasting_table(near_copies.select("place.*"), "similar-passages")
-    return cut_out(texts, copies.union(near_copies)).select(
-        "doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "spans"
+        others = store(near_copies.select("place").union(echoes.select("place")), "others")
+        cuts = copies.unionByName(others, allowMissingColumns=True)
+        cuts = lasting_table(cuts.select("place.*").union(_extended(cuts, texts, store)), "repeated-passages")
+    return cut_out(texts, cuts).select("doc_id", F.col("kept").cast("string").alias("text"), "n_bytes", "spans")
+
+
+def _extended(cuts: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The ranges of matched excerpts with as much of their margins as their first occurrences have too."""
+    outermost = store(_outermost(cuts), "outermost")
+    wanted = outermost.select("place.*", "lead", "trail", "digest", F.lit(False).alias("is_first")).union(
+        outermost.select("first.place.*", "first.lead", "first.trail", "digest", F.lit(True)).distinct()
     )
+    place = f"key {texts.schema['key'].dataType.simpleString()}, start int, end int"
+    columns = f"{place}, digest binary, is_first boolean, lead binary, trail binary"
+    margins = store(map_rows(texts_with_ranges(texts, wanted), _margins, columns), "margins")
+    firsts = margins.where("is_first").selectExpr("digest", "lead as first_lead", "trail as first_trail")
+    return map_rows(margins.where("not is_first").join(firsts, "digest").drop("digest", "is_first"), _grown, place)
+
+
+def _outermost(cuts: DataFrame) -> DataFrame:
+    """The excerpts among ``cuts`` with a margin that is not cut already. Extending the others would add nothing."""
+    start, end = F.col("place.start"), F.col("place.end")
+    in_order, run = Window.partitionBy("key").orderBy(start, end), Window.partitionBy("key", "run")
+    opens = start > F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    reaches_out = (start - F.col("lead") < F.min(start).over(run)) | (end + F.col("trail") > F.max(end).over(run))
+    return (
+        cuts.distinct()
+        .withColumn("key", F.col("place.key"))
+        .withColumn("opens", opens)
+        .withColumn("run", F.count_if("opens").over(in_order))
+        .withColumn("reaches_out", reaches_out)
+        .where("reaches_out")
+        .select(*cuts.columns)
+    )
+
+
+def _margins(texts: Iterator[tuple]) -> Iterator[tuple]:
+    for key, text, _, excerpts in texts:
+        for at in excerpts:
+            start, end = at["start"], at["end"]
+            lead, trail = text[start - at["lead"] : start], text[end : end + at["trail"]]
+            yield key, start, end, at["digest"], at["is_first"], lead, trail
+
+
+def _grown(excerpts: Iterator[tuple]) -> Iterator[tuple]:
+    for key, start, end, lead, trail, first_lead, first_trail in excerpts:
+        yield key, start - _agreeing_bytes(lead[::-1], first_lead[::-1]), end + _agreeing_bytes(trail, first_trail)
+
+
+def _agreeing_bytes(ours: bytes, theirs: bytes) -> int:
+    """Where in ``ours`` the words end that both begin with."""
+    end = 0
+    for word, other in zip(_WORD.finditer(ours.lower()), theirs.lower().split()):
+        if word[0] != other:
+            break
+        end = word.end()
+    return end
 
 
 def _near_copies(

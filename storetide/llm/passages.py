@@ -15,7 +15,7 @@ from storetide.llm.hashing import minimizers, run_starts, window_hashes
 _RANGE = "start int, end int"
 PASSAGES = (
     f"paragraphs array<struct<{_RANGE}, digest binary, bands array<bigint>>>, "
-    f"excerpts array<struct<{_RANGE}, digest binary>>, echoes array<struct<{_RANGE}>>"
+    f"excerpts array<struct<{_RANGE}, digest binary, lead int, trail int>>, echoes array<struct<{_RANGE}>>"
 )
 
 # The two kinds are digested apart, or a paragraph as short as an excerpt could pass for a copy of itself.
@@ -54,6 +54,11 @@ class Matching:
         """The fewest bands that reach the recall."""
         return math.ceil(math.log(1 - self.recall) / math.log(1 - self.similarity**self.band_rows))
 
+    @property
+    def margin_words(self) -> int:
+        """How far a repeated passage can reach beyond its outermost excerpts."""
+        return self.sure_words - self.min_words
+
 
 class _Words:
     """The words of some texts laid end to end: a hash of each, where it lies, and where lines and texts begin."""
@@ -85,7 +90,10 @@ class _Words:
 
 
 def find_passages(matching: Matching, texts: pa.Array) -> pa.Array:
-    """Per text its ``paragraphs``, its distinct ``excerpts``, and the ``echoes`` in which it repeats its own."""
+    """Per text its ``paragraphs``, its ``excerpts``, and the ``echoes`` in which it repeats one with its margins.
+
+    An excerpt's margins are the ``lead`` bytes before it and the ``trail`` bytes after it.
+    """
     words = _Words(texts.to_pylist())
     shingles = window_hashes(words.hashes, matching.shingle_words)
     found = [_paragraphs(matching, words, shingles), *_excerpts(matching, words, shingles)]
@@ -154,17 +162,34 @@ def _excerpts(matching: Matching, words: _Words, shingles: np.ndarray) -> tuple[
     """Excerpts start at the first and last word where one fits into the text, and where the shingle is a minimizer."""
     first_words = np.searchsorted(words.starts, words.text_starts)
     words_left = np.repeat(first_words[1:], np.diff(first_words)) - np.arange(len(words.hashes))
-    chosen = minimizers(shingles, matching.sure_words - matching.min_words + 1)
+    chosen = minimizers(shingles, matching.margin_words + 1)
     is_first = words_left == matching.min_words
     is_first[first_words[:-1][np.diff(first_words) >= matching.min_words]] = True
     is_first[chosen[np.flatnonzero(words_left >= matching.sure_words)]] = True
 
     firsts = np.flatnonzero(is_first)
-    starts, ends = words.starts[firsts], words.ends[firsts + matching.min_words - 1]
-    digests = words.digests(firsts, firsts + matching.min_words, _EXCERPT_SEED)
-    is_echo = pd.Index(words.owners(starts) << 32 | digests.dictionary_encode().indices.to_numpy()).duplicated()
-    distinct = words.per_text(starts[~is_echo], ends[~is_echo], digest=digests.filter(~is_echo))
-
-    starts, ends = starts[is_echo], ends[is_echo]
+    stops, owners = firsts + matching.min_words, words.owners(words.starts[firsts])
+    outer_firsts = np.maximum(firsts - matching.margin_words, first_words[owners])
+    outer_stops = np.minimum(stops + matching.margin_words, first_words[owners + 1])
+    digests = words.digests(firsts, stops, _EXCERPT_SEED)
+
+    # Margins that the text's edge cuts short can be the very same words for two excerpts, so they prove no repeat.
+    has_margins = outer_stops - outer_firsts == matching.min_words + 2 * matching.margin_words
+    recurs = _within_texts(owners, digests).duplicated(keep=False) & has_margins
+    outer_digests = words.digests(outer_firsts[recurs], outer_stops[recurs], _EXCERPT_SEED)
+    is_echo = np.zeros_like(recurs)
+    is_echo[recurs] = _within_texts(owners[recurs], outer_digests).duplicated()
+
+    starts, ends = words.starts[firsts[~is_echo]], words.ends[stops[~is_echo] - 1]
+    outer_starts, outer_ends = words.starts[outer_firsts], words.ends[outer_stops - 1]
+    lead, trail = (starts - outer_starts[~is_echo]).astype(np.int32), (outer_ends[~is_echo] - ends).astype(np.int32)
+    excerpts = words.per_text(starts, ends, digest=digests.filter(~is_echo), lead=lead, trail=trail)
+
+    starts, ends = outer_starts[is_echo], outer_ends[is_echo]
     opens = starts > np.append(-1, ends)[:-1]
-    return distinct, words.per_text(starts[opens], ends[np.roll(opens, -1)])
+    return excerpts, words.per_text(starts[opens], ends[np.roll(opens, -1)])
+
+
+def _within_texts(owners: np.ndarray, digests: pa.Array) -> pd.Index:
+    """Numbers that are equal where both the text and the digest are."""
+    return pd.Index(owners << 32 | digests.dictionary_encode().indices.to_numpy())

@@ -150,3 +150,18 @@ def test_near_copies_go_whole_however_their_lines_are_wrapped():
 def test_a_run_of_lines_is_no_copy_of_a_line_inside_it():
     line = prose(1, 31)
     assert left_of(f"Title\n{line}\n{edited(line, 30)}", matching=Matching(recall=0.999999)) == [f"Title\n{line}\n"]
+
+
+def test_a_pasted_passage_is_cut_to_its_very_ends():
+    passages = [f"été {prose(n, 48 + 7 * n)} fin" for n in range(11)]
+    firsts = [f"{prose(100 + n, n)} from {passage} to {prose(200 + n, 90)}" for n, passage in enumerate(passages)]
+    frames = [f"{prose(300 + n, 70)} afrom {{}} too {prose(400 + n, 40)}" for n in range(11)]
+    pasted = [frame.format(passage.replace(" ", " \t").replace("a", "A")) for frame, passage in zip(frames, passages)]
+    assert left_of(*firsts, *pasted) == [*firsts, *(frame.format("") for frame in frames)]
+
+
+def test_a_passage_that_a_text_repeats_itself_is_cut_to_its_very_ends():
+    passages = [prose(n, 50 + 30 * n) for n in range(6)]
+    texts = [f"once {passage} and {prose(100 + n, 40)} twice {passage} end" for n, passage in enumerate(passages)]
+    expected = ["".join(text.rsplit(passage, 1)) for text, passage in zip(texts, passages)]
+    assert left_of(*texts, "ha " * 300) == [*expected, "ha  "]
