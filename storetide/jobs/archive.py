@@ -1,8 +1,10 @@
 """The archive of the log: every sighting once, in a folder for the date on which it was made.
 
-A load is merged with what its dates already hold, so late rows join their day and loads can come in any order. The
-``digest`` of a sighting's text tells its copies. For sightings that came more than once, ``archive_receipts`` lists
-when and how often, which tells a load that is read again from one that brings further copies.
+A load is merged with what its dates already hold, so late rows join their day and loads can come in any order.
+Copies are equal as text, so a row whose text was changed by typing, such as "007" or "n/a", carries a ``digest`` of
+that text. Other rows have none: it does not compress and would be most of their size. For sightings that came more
+than once, ``archive_receipts`` lists when and how often, which tells a load that is read again from one that brings
+further copies.
 
 Replacing a date's folder is not atomic. So the merged dates are first written to ``archive_journal``, from which the
 next run finishes the work if this one is stopped.
@@ -10,7 +12,7 @@ next run finishes the work if this one is stopped.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storetide.functions.clock import day_to_date, epoch_day
@@ -24,8 +26,15 @@ from storetide.sources.scratch import fresh_folder
 from storetide.sources.tables import empty_table, read_table, write_table
 
 _ARCHIVED = f"{SIGHTING}, digest binary, received_at timestamp_ntz, copies bigint, seen_date date"
+_JOURNALED = f"{_ARCHIVED}, came_once boolean"
 _QUARANTINED = f"{TABLES['probe_log']}, received_date date"
 _IDENTITY = (*SIGHTING_COLUMNS, "digest", "seen_date")
+_DEVICE_DAY = ("probe_id", "mac", "seen_date")
+
+# Rows are counted in so many buckets. One is crowded beyond a multiple of the mean, and beyond what chance explains.
+_BUCKETS = 4096
+_CROWDED_FACTOR = 4
+_CROWDED_ROWS = 1000
 
 
 def run_archive(log: DataFrame, output_dir: str) -> DataFrame:
@@ -65,23 +74,65 @@ def _merge_sightings(log: DataFrame, output_dir: str) -> None:
     if is_finished(spark, journal) and not _stored(spark, journal, _ARCHIVED).isEmpty():
         _publish(spark, journal, output_dir)
 
-    digest = F.unhex(F.sha2(F.to_json(F.struct(*LOG_FIELDS.values())), 256)).substr(1, 16)
-    arrived = sightings_in(log.withColumn("digest", digest)).withColumn("seen_date", day_to_date(epoch_day("t")))
+    with persisted(_with_came_once(_with_stored_rows(_arrivals(log), output_dir))) as rows:
+        known, brought = F.zeroifnull(F.max("copies")), F.count_if(F.isnull("copies"))
+        counted = (
+            rows.where("NOT came_once")
+            .groupBy(*_IDENTITY, "received_at", "came_once")
+            .agg(F.greatest(known, brought).alias("copies"), (brought > known).alias("gains"))
+        )
+        single = rows.where("came_once").withColumns({"gains": F.isnull("copies"), "copies": F.lit(1)})
+        receipts = counted.unionByName(single)
+        gains = receipts.where("gains")
+        if not gains.isEmpty():
+            write_table(receipts.where(_on_dates_of(gains, "seen_date")).drop("gains"), journal)
+            _publish(spark, journal, output_dir)
+
+
+def _arrivals(log: DataFrame) -> DataFrame:
+    """A log's sightings with their date, and with a ``digest`` if the typed columns do not spell their text."""
+    sightings = sightings_in(log.withColumn("text", F.struct(*LOG_FIELDS.values())))
+    digest = F.when(F.col("text") != _typed_as_text(), _digest(F.col("text")))
+    return sightings.withColumns({"digest": digest, "seen_date": day_to_date(epoch_day("t"))})
+
+
+def _with_stored_rows(arrived: DataFrame, output_dir: str) -> DataFrame:
+    """A load together with the receipts that its dates already hold. Only the stored rows have ``copies``."""
     kept = _stored_on_dates_of(arrived, "seen_date", f"{output_dir}/archive", _ARCHIVED)
     repeated = _stored_on_dates_of(arrived, "seen_date", f"{output_dir}/archive_receipts", _ARCHIVED)
-    receipts = (
+    # An archive may have a digest in every row, and those rows must still meet their copies.
+    needed_digest = F.when(F.col("digest") != _digest(_typed_as_text()), F.col("digest"))
+    return (
         kept.withColumn("copies", F.lit(1))
         .unionByName(repeated)
+        .withColumn("digest", needed_digest)
         .unionByName(arrived, allowMissingColumns=True)
-        .groupBy(*_IDENTITY, "received_at")
-        .agg(F.zeroifnull(F.max("copies")).alias("known"), F.count_if(F.isnull("copies")).alias("brought"))
+        .select(*_IDENTITY, "received_at", "copies")
     )
-    with persisted(receipts):
-        gains = receipts.where("brought > known")
-        if not gains.isEmpty():
-            merged = receipts.where(_on_dates_of(gains, "seen_date"))
-            write_table(merged.selectExpr(*_IDENTITY, "received_at", "greatest(known, brought) AS copies"), journal)
-            _publish(spark, journal, output_dir)
+
+
+def _with_came_once(rows: DataFrame) -> DataFrame:
+    """Mark rows that are certain to have no copy, so that only the others are shuffled again to count theirs.
+
+    This leaves the rows of a device side by side, where they compress well. A crowded bucket, as of a flood of
+    copies, would overload the window's task. Its rows stay unmarked, and are counted by sums that combine early.
+    """
+    bucket = F.pmod(F.xxhash64(*_DEVICE_DAY), _BUCKETS)
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    limit = max(_CROWDED_FACTOR * sum(sizes.values()) / _BUCKETS, _CROWDED_ROWS)
+    crowded = bucket.isin([number for number, size in sizes.items() if size > limit])
+    came_once = F.count("*").over(Window.partitionBy(*_IDENTITY)) == 1
+    marked = rows.where(~crowded).repartition(*_DEVICE_DAY).withColumn("came_once", came_once)
+    return marked.unionByName(rows.where(crowded).withColumn("came_once", F.lit(False)))
+
+
+def _typed_as_text() -> Column:
+    names = zip(SIGHTING_COLUMNS, LOG_FIELDS.values())
+    return F.struct(*(F.col(column).cast("string").alias(field) for column, field in names))
+
+
+def _digest(text: Column) -> Column:
+    return F.unhex(F.sha2(F.to_json(text), 256)).substr(1, 16)
 
 
 def _publish(spark: SparkSession, journal: str, output_dir: str) -> None:
@@ -92,10 +143,15 @@ def _publish(spark: SparkSession, journal: str, output_dir: str) -> None:
         writer = rows.hint("rebalance", "seen_date").write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(f"{output_dir}/{name}", mode="overwrite", partitionBy="seen_date")
 
-    receipts = _stored(spark, journal, _ARCHIVED)
+    rows, came_once = _stored(spark, journal, _JOURNALED), F.col("came_once").eqNullSafe(True)
+    single, receipts = rows.where(came_once).drop("came_once"), rows.where(~came_once).drop("came_once")
     totals = F.min("received_at").alias("received_at"), F.sum("copies").alias("copies")
-    once_each = receipts.groupBy(*_IDENTITY).agg(*totals)
-    repeated = join_back(receipts, once_each.where("copies > 1"), "digest", "left_semi")
+    summed = receipts.groupBy(*_IDENTITY).agg(*totals)
+    once_each = single.unionByName(summed)
+    # Within a struct, null equals null.
+    sighting = F.struct(*_IDENTITY).alias("sighting")
+    copied = summed.where("copies > 1").select(sighting)
+    repeated = join_back(receipts.select("*", sighting), copied, "sighting", "left_semi").drop("sighting")
     run_together(
         spark, lambda: replace_dates(once_each, "archive"), lambda: replace_dates(repeated, "archive_receipts")
     )

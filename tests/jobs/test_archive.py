@@ -1,13 +1,14 @@
 """The archive through late rows, replays and stops. The corrupted values are made up for the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from storetide.jobs import archive
 from storetide.jobs.archive import read_archive, run_archive
 from storetide.rules import DAY
 from tests.brute_force import grouped
-from tests.builders import MONDAY, at, probe_log, table
-from tests.support import files_in, rows_of
+from tests.builders import MONDAY, at, heard, probe_log, table
+from tests.support import files_in, most_shuffled, rows_of
 
 
 def test_a_late_row_joins_its_date_and_other_dates_keep_their_files(spark, tmp_path):
@@ -54,3 +55,48 @@ def test_reading_some_dates_of_the_archive_opens_no_other(spark, tmp_path):
     assert read_archive(spark, str(tmp_path)).count() == 2
     next((tmp_path / "archive" / "seen_date=2025-03-03").glob("part-*")).write_text("unreadable")
     assert rows_of(read_archive(spark, str(tmp_path), first=at(MONDAY + DAY).date()), "t") == [(MONDAY + DAY,)]
+
+
+def test_a_load_is_shuffled_twice_and_stored_in_little_more_than_its_own_size(spark, tmp_path, metrics_of):
+    rows = [heard(f"mac{n % 500}", MONDAY + n, received=MONDAY + n) for n in range(40_000)]
+    rows += [(*row[:-1], at(MONDAY + DAY)) for row in rows[::50]]
+    table("probe_log", rows).write.parquet(f"{tmp_path}/log")
+    tasks = metrics_of(lambda: run_archive(spark.read.parquet(f"{tmp_path}/log"), str(tmp_path)))
+    assert sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 2.6 * len(rows)
+    log, stored = (sum(file.stat().st_size for file in files_in(tmp_path / name)) for name in ("log", "archive"))
+    assert stored < 1.2 * log
+
+
+def test_a_flood_of_copies_is_spread_over_tasks_and_counted_exactly(wide, tmp_path, metrics_of):
+    rows = [heard("a", MONDAY, received=n % 2 * n) for n in range(40_000)]
+    rows += [heard("a", MONDAY + 1), heard("b", MONDAY)]
+    table("probe_log", rows).write.parquet(f"{tmp_path}/log")
+    tasks = metrics_of(lambda: run_archive(wide.read.parquet(f"{tmp_path}/log"), str(tmp_path)))
+    assert most_shuffled(task for task in tasks if not task["Output Metrics"]["Records Written"]) < len(rows) / 10
+    assert rows_of(read_archive(wide, str(tmp_path)), "mac", "copies") == [("a", 1), ("a", 40_000), ("b", 1)]
+    assert wide.read.parquet(f"{tmp_path}/archive_receipts").count() == 20_001
+
+
+def test_copies_are_equal_as_text_and_counted_once_whatever_their_times_of_receipt(spark, tmp_path):
+    spellings = ["3", "03", "0", "-0", "n/a", "", None]
+    rows = [heard("a", MONDAY, None, text, received) for text in spellings for received in (9, 5, 5)]
+    rows += [heard("b", 7), heard("b", "07"), heard("c", 7), heard("c", 7)[:-1], *[heard("d", 7)[:-1]] * 2]
+    expected = [*[("a", at(5), 3)] * 7, *[("b", at(0), 1)] * 2, ("c", at(0), 2), ("d", None, 2)]
+    for load in (rows, rows[::2], rows[1::2]):
+        run_archive(table("probe_log", load), str(tmp_path))
+        assert rows_of(read_archive(spark, str(tmp_path)), "mac", "received_at", "copies") == expected
+
+
+def test_an_archive_with_a_digest_in_every_row_recognises_its_copies(spark, tmp_path):
+    stored = table("probe_log", [heard("a", MONDAY), heard("a", MONDAY, range_m="03")]).selectExpr(
+        "probe_id",
+        "mac",
+        "bigint(seen_time) AS t",
+        "int(rssi)",
+        "int(range_m)",
+        "substr(unhex(sha2(to_json(struct(probe_id, mac, seen_time, rssi, range_m)), 256)), 1, 16) AS digest",
+        "received_at",
+    )
+    stored.withColumn("copies", F.lit(1).cast("bigint")).write.parquet(f"{tmp_path}/archive/seen_date=2025-03-03")
+    copies = [heard("a", MONDAY, range_m=text, received=9) for text in ("3", "03")]
+    assert rows_of(run_archive(table("probe_log", copies), str(tmp_path)), "kept", "dropped") == [(2, 2)]
