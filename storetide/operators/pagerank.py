@@ -3,6 +3,9 @@
 The scores are proportional to the solution of ``mass = 1 + damping * inflow(mass)``; scaling them to a sum of 1
 accounts for the nodes without outgoing links. A step joins the masses to the links and sums by target. The sum
 combines before its shuffle, which spreads the links into a hub, and Spark splits the join for those out of one.
+
+Every join asks for a shuffle. Left to itself, Spark broadcasts links or masses whose files are small, and so sends them
+through the driver again in every pass. The side that is hashed has one row per node, so no hub enlarges it.
 """
 
 import math
@@ -25,7 +28,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
     """
     if not (0 < damping < 1 and 0 < tolerance < 1):
         raise ValueError(f"damping and tolerance must lie between 0 and 1, got {damping} and {tolerance}")
-    leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    leaving = links.groupBy("source").agg(F.sum("weight").alias("leaving")).hint("shuffle_hash")
     share = (damping * F.col("weight") / F.col("leaving")).alias("share")
     # An empty link to itself keeps a node in the sums although nothing else leads to it.
     loops = nodes.select("node", "node", F.lit(0.0))
@@ -39,7 +42,8 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
         stepped = masses
         for _ in range(_STEPS_PER_PASS):
             stepped = _step(stepped, shares)
-        masses = passes.advance(stepped.join(masses.selectExpr("node", "mass AS before"), "node"))
+        before = masses.selectExpr("node", "mass AS before").hint("shuffle_hash")
+        masses = passes.advance(stepped.join(before, "node"))
         moved, total = masses.agg(F.sum(F.abs(F.col("mass") - F.col("before"))), F.sum("mass")).first()
         if total is None or moved * shrinkage / (1 - shrinkage) < tolerance * total:
             return masses.select("node", (F.col("mass") / total).alias("score"))
@@ -48,7 +52,7 @@ def pagerank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleranc
 
 def _step(masses: DataFrame, shares: DataFrame) -> DataFrame:
     return (
-        join_back(shares, masses.selectExpr("node AS source", "mass"), "source")
+        join_back(shares, masses.selectExpr("node AS source", "mass").hint("shuffle_hash"), "source")
         .groupBy(F.col("target").alias("node"))
         .agg((1 + F.sum(F.col("share") * F.col("mass"))).alias("mass"))
     )

@@ -120,6 +120,16 @@ def test_the_links_into_and_out_of_a_hub_are_spread_over_tasks(wide, metrics_of)
     assert most_shuffled(tasks) < 60_000 / 2
 
 
+def test_ranking_a_larger_graph_sends_no_more_to_the_driver(spark, metrics_of):
+    def largest_result(size):
+        nodes = spark.range(size).toDF("node")
+        links = nodes.selectExpr("node AS source", f"explode(array(node div 2, node * 7 % {size})) AS target")
+        tasks = metrics_of(lambda: pagerank(nodes, links.withColumn("weight", F.lit(1)), damping=0.1, tolerance=1e-3))
+        return max(task["Result Size"] for task in tasks)
+
+    assert largest_result(50_000) < 2 * largest_result(500)
+
+
 def nightly_report(inbox, output):
     run_shop_days(read_table_at(SparkSession.active(), inbox, "visit_records"), output)
     for delivered in Path(inbox).iterdir():
