shop_day_report_incremental: compare a batch with stored visits once

Symptom: Loading 1.5 million visit records read 13.2 million rows.
Evidence: Each batch was compared with the stored visits for the upsert, then read back and compared again for the report. The second batch was scanned three times, its commit four times and the stored dates twice, and one semi-join ran twice.
Fix: One cached comparison by visit key now feeds the visit table, the customers' dates and the report. A commit is read back only to recover from a stop. The stored tables keep their layout.
Effect: at 1 GB of input CPU 1203 -> 710 s, shuffle 3.96 -> 2.17 GB, spill 0.00 -> 0.00 GB, read 4.52 -> 4.10 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 218 -> 168 MB; at 6 GB of input CPU 3544 -> 2214 s, shuffle 24.16 -> 14.39 GB, spill 0.00 -> 0.00 GB, read 27.49 -> 24.78 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 705 -> 436 MB; with hot keys, at 1 GB of input CPU 979 -> 773 s, shuffle 3.61 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 4.21 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 201 -> 168 MB.

@@ -5,7 +5,8 @@ batch may have ended in the middle of that load, or been stopped before its note
 harmless, as only rows that differ are committed.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,10 +44,9 @@ def follow_loads(
         pending = records.where(loaded_at > moment(end))
 
 
-def _commit_if_any(table: KeyedTable, rows: DataFrame) -> None:
-    with persisted(rows):
-        if rows.count():
-            table.commit((table.version() or 0) + 1, rows)
+def _commit_if_any(table: KeyedTable, rows: DataFrame) -> bool:
+    """Commit ``rows`` as the next version; False if there are none. They are read twice, so they should be cached."""
+    return not rows.isEmpty() and table.commit((table.version() or 0) + 1, rows)
 
 
 class CustomerRegistry:
@@ -91,7 +91,8 @@ class CustomerRegistry:
                 F.max("stored").alias("stored"),
             )
         )
-        _commit_if_any(self.customers, merged.where(~facts.eqNullSafe(F.col("stored"))))
+        with persisted(merged.where(~facts.eqNullSafe(F.col("stored")))) as changed:
+            _commit_if_any(self.customers, changed)
 
 
 class ShopDayReport:
@@ -124,59 +125,76 @@ class ShopDayReport:
     def apply(self, batch: DataFrame) -> None:
         """Upsert one batch of visits, where the latest load and then the longest stay wins, and follow it."""
         self._follow_visits()
-        keys, statement = self.visits.keys, F.struct("loaded_at", "stay_time")
+        version = (self.visits.version() or 0) + 1
         usable = batch.dropna(subset=["mac", "in_time", "stay_time"])
         usable = usable.withColumn("visit_date", day_to_date(epoch_day("in_time")))
-        stored = self.visits.read(matching=usable.select("shop_id", "visit_date").distinct())
-        newer = (
-            usable.groupBy(*keys)
-            .agg(F.max(statement).alias("arrived"))
-            .join(stored.select(*keys, statement.alias("stored")), keys, "left")
-            .where(F.col("stored").isNull() | (F.col("arrived") > F.col("stored")))
-        )
-        _commit_if_any(self.visits, newer.select(*keys, "arrived.*"))
-        self._follow_visits()
+        with self._compared(usable, version) as visits:
+            if _commit_if_any(self.visits, visits.where("is_changed")):
+                self._follow_commit(version, visits)
 
     def read(self) -> DataFrame:
         """The published columns of the report table; ``customer_num`` counts visits."""
         return self.report.read().withColumn("customer_num", F.col("visit_num")).drop(*STAY_TOTALS)
 
+    @contextmanager
+    def _compared(self, arrived: DataFrame, version: int) -> Iterator[DataFrame]:
+        """Every visit of the shop days that ``arrived`` touches, as ``version`` leaves it; cached for the block.
+
+        ``former_stay`` is null for a new visit, and ``is_changed`` marks the rows that the version writes.
+        """
+        keys, statement = self.visits.keys, F.struct("loaded_at", "stay_time")
+        with persisted(arrived.select("shop_id", "visit_date").distinct()) as shop_days:
+            stored = self.visits.read(before=version, matching=shop_days)
+            visits = (
+                arrived.groupBy(*keys)
+                .agg(F.max(statement).alias("arrived"))
+                .join(stored.select(*keys, statement.alias("stored")), keys, "full")
+                .withColumn("newest", F.greatest("arrived", "stored"))
+                .withColumn("is_changed", ~F.col("newest").eqNullSafe(F.col("stored")))
+                .select(*keys, "newest.*", F.col("stored.stay_time").alias("former_stay"), "is_changed")
+            )
+            with persisted(visits):
+                yield visits
+
     def _follow_visits(self) -> None:
-        """Bring the other two tables to the version of the visit table, which is at most one commit ahead."""
+        """Bring the other two tables to the version of the visit table, which a stop may have left one commit ahead."""
         version = self.visits.version()
         if version is None or self.report.has(version):
             return
-        with persisted(self._device_day_changes(version)) as device_days:
-            self.customers.commit(version, self._changed_customers(device_days))
-            new_and_old = new_returning_changes(self.customers.changes(version), ["shop_id"])
-            differences = (
-                device_days.unionByName(new_and_old, allowMissingColumns=True)
-                .groupBy(*self.report.keys)
-                .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in self._COUNTERS))
-                .where(F.greatest(*(F.abs(name) for name in self._COUNTERS)) > 0)
-            )
-            self.report.add(version, differences, stay_rates())
-
-    def _device_day_changes(self, version: int) -> DataFrame:
-        """By how much a commit moves the stay totals of each shop, mac and date, and ``entered`` by 1, 0 or -1."""
-        changed, device_day = self.visits.changes(version).drop("deleted"), [*_CUSTOMER, "visit_date"]
-        before = self.visits.read(before=version, matching=changed.select(*device_day).distinct())
-        after = before.join(changed, self.visits.keys, "left_anti").unionByName(changed)
-        figures = [*STAY_TOTALS, "entered"]
-        return (
-            before.withColumn("sign", F.lit(-1))
-            .unionByName(after.withColumn("sign", F.lit(1)))
-            .groupBy(*device_day, "sign")
-            .agg(*stay_totals(), F.max(is_entry().cast("int")).alias("entered"))
-            .withColumns({name: F.col("sign") * F.col(name) for name in figures})
-            .groupBy(*device_day)
-            .agg(*sums(*figures))
+        with self._compared(self.visits.changes(version), version) as visits:
+            self._follow_commit(version, visits)
+
+    def _follow_commit(self, version: int, visits: DataFrame) -> None:
+        """Commit to the customers and the report what a version did to ``visits``, which come from ``_compared``."""
+        stays = self._device_day_changes(visits)
+        with persisted(self._date_flips(stays)) as flips:
+            self.customers.commit(version, self._changed_customers(flips))
+        new_and_old = new_returning_changes(self.customers.changes(version), ["shop_id"])
+        differences = (
+            stays.where("is_changed")
+            .groupBy(*self.report.keys, "sign")
+            .agg(*stay_totals())
+            .withColumns({name: F.col("sign") * F.col(name) for name in STAY_TOTALS})
+            .unionByName(new_and_old, allowMissingColumns=True)
+            .groupBy(*self.report.keys)
+            .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in self._COUNTERS))
+            .where(F.greatest(*(F.abs(name) for name in self._COUNTERS)) > 0)
         )
+        self.report.add(version, differences, stay_rates())
+
+    def _device_day_changes(self, visits: DataFrame) -> DataFrame:
+        """The stays of each shop, mac and date: taken out as they were with ``sign`` -1, and put back with 1."""
+        signed = "stack(2, former_stay, -1, stay_time, 1) AS (stay_time, sign)"
+        return visits.selectExpr(*_CUSTOMER, "visit_date", "is_changed", signed).dropna(subset=["stay_time"])
+
+    def _date_flips(self, stays: DataFrame) -> DataFrame:
+        """The customers that gain or lose a date; one that is in both lists is kept. The calendar bounds the lists."""
+        gained, lost = (F.sort_array(F.collect_set(F.when(F.col("sign") == n, F.col("visit_date")))) for n in (1, -1))
+        entries = stays.where(is_entry())
+        return entries.groupBy(*_CUSTOMER).agg(gained.alias("gained"), lost.alias("lost")).where("gained != lost")
 
-    def _changed_customers(self, device_days: DataFrame) -> DataFrame:
-        """The customers that gain or lose a date. The calendar bounds their lists."""
-        gained, lost = (F.collect_set(F.when(F.col("entered") == sign, F.col("visit_date"))) for sign in (1, -1))
-        flips = device_days.where("entered != 0").groupBy(*_CUSTOMER).agg(gained.alias("gained"), lost.alias("lost"))
+    def _changed_customers(self, flips: DataFrame) -> DataFrame:
+        """The customers in ``flips`` with their new and their former dates."""
         former = F.coalesce("dates", F.array().cast("array<date>"))
         dates = F.sort_array(F.array_union(F.array_except(former, "lost"), "gained"))
         with_former = flips.join(self.customers.read(matching=flips.select(*_CUSTOMER)), _CUSTOMER, "left")

@@ -12,8 +12,8 @@ from storetide.jobs.visit_upkeep import PooledVisitTable, run_merge, run_repair
 from storetide.plans.records import load_records
 from storetide.rules import DAY
 from tests.brute_force import grouped, visits_of
-from tests.builders import MONDAY, at, probe_log, record, sightings, table
-from tests.support import assert_matches_sql, assert_same_rows, files_in, rows_of
+from tests.builders import MONDAY, at, probe_log, record, sightings, table, write_data_folder
+from tests.support import assert_matches_sql, assert_same_rows, files_in, rows_of, rows_read
 
 
 def undo_last_commit(table_folder):
@@ -63,6 +63,33 @@ def test_a_late_visit_turns_a_later_days_new_customer_into_a_returning_one(tmp_p
     assert [new_and_old(loads) for loads in (1, 2, 3)] == [[(1, 0)], [(1, 0), (0, 1)], [(0, 0), (1, 0)]]
 
 
+def test_the_shop_day_report_does_not_read_back_the_visits_that_it_commits(spark, tmp_path, metrics_of):
+    records = [record(f"mac{n % 50}", 100 * n, 60, loaded=100 * n // DAY) for n in range(4 * DAY // 100)]
+    data_dir = write_data_folder(tmp_path, visit_records=records)
+    tasks = metrics_of(lambda: nightly.shop_day_report_incremental(spark, data_dir))
+    assert rows_read(tasks) < 4.2 * len(records)
+
+
+@pytest.mark.parametrize("unfinished", [[], ["shop_days", "shop_customers"]])
+def test_restated_repeated_and_incomplete_visits_move_the_report_with_or_without_a_stop(spark, tmp_path, unfinished):
+    first = [record("a", 0, 60), record("a", 900, 1200), record("b", 0, 60), record("c", 0, 300), record("d", 0, 0)]
+    restated = [record("a", 0, 0, loaded=1), record("b", 0, -20, loaded=1), record("d", 0, 20, loaded=1)]
+    outdated = [record("c", 0, 9000, loaded=-1), record("d", 0, 10, loaded=1)]
+    incomplete = [record(None, 0, 60), ("e", None, 9, 9, 1, at(1)), ("e", 0, 9, None, 1, at(1))]
+    no_shop = [record("f", 0, 60, shop_id=None)]
+    report = nightly.ShopDayReport(spark, str(tmp_path))
+    report.apply(table("visit_records", first + no_shop))
+    report.apply(table("visit_records", 2 * (restated + outdated + incomplete + no_shop)))
+    for name in unfinished:
+        undo_last_commit(tmp_path / name)
+    report.apply(table("visit_records", []))
+    expected = [(1, 0.6, 0.2, 300.0, 3, 0, 5), (None, 1.0, 0.0, 60.0, 1, 0, 1)]
+    assert rows_of(report.read().drop("visit_date")) == expected
+    assert report.visits.version() == 2
+    assert rows_of(report.visits.changes(2), "mac", "stay_time") == [("a", 0), ("b", -20), ("d", 20), ("f", 60)]
+    assert rows_of(report.customers.changes(2), "mac") == [("b",), ("d",), ("f",)]
+
+
 def test_merging_extends_joins_and_inserts_and_a_second_merge_changes_nothing(tmp_path):
     stored = [record("joined", 0, 100), record("joined", 700, 100), record("kept", 0, 100), record("longer", 500, 0)]
     log = probe_log(joined=[400], kept=[50], longer=[200], new=[9])
