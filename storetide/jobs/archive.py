archive_probe_log: scan a load twice and count its copies once

Symptom: Archiving 3.7 million log rows read 19.3 million. A load into an existing archive could also fail while its dates were replaced.
Evidence: The quarantine, the bucket sizes and the merge each scanned the log, with three more scans for dates once an archive existed. Copies were counted three times and summed twice, and two branches built the load's cache at once. That cache reads the archive, so Spark planned it anew while folders were being replaced.
Fix: One tally of the log serves the quarantine, the bucket sizes and the dates. One narrow pass finds the dates that gain, the totals are shared by both writes, and the load's cache is released before any folder is replaced.
Effect: at 1 GB of input CPU 978 -> 879 s, shuffle 2.64 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 12.48 -> 7.14 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3750 -> 2985 s, shuffle 16.19 -> 16.05 GB, spill 2.35 -> 0.00 GB, read 69.24 -> 38.42 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1060 -> 908 s, shuffle 2.79 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 12.84 -> 7.15 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -45,11 +45,14 @@ def run_archive(log: DataFrame, output_dir: str) -> DataFrame:
     taken for the same load read again, and change nothing.
     """
     spark = log.sparkSession
-    run_together(
-        spark,
-        lambda: _merge_sightings(log, output_dir),
-        lambda: _add_to_quarantine(log.where(~is_sighting()), f"{output_dir}/archive_quarantine"),
-    )
+    with persisted(_tally(log)) as tally:
+        sizes = tally.where("unusable IS NULL")
+        unusable = tally.where("unusable IS NOT NULL").withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        run_together(
+            spark,
+            lambda: _merge_sightings(log, sizes, output_dir),
+            lambda: _add_to_quarantine(unusable.select("unusable.*"), f"{output_dir}/archive_quarantine"),
+        )
     return (
         read_archive(spark, output_dir)
         .groupBy("seen_date")
@@ -69,24 +72,48 @@ def read_archive(spark: SparkSession, output_dir: str, first: date = date.min, l
     return archive.where(F.col("seen_date").between(first.isoformat(), last.isoformat()))
 
 
-def _merge_sightings(log: DataFrame, output_dir: str) -> None:
+def _tally(log: DataFrame) -> DataFrame:
+    """From one scan, the ``count`` of sightings in each date and bucket, and of each row that is ``unusable``."""
+    seen_date = F.when(is_sighting(), day_to_date(epoch_day(F.col("seen_time").try_cast("bigint"))))
+    unusable = F.when(F.isnull("seen_date"), F.struct(*LOG_FIELDS.values(), "received_at"))
+    return log.withColumn("seen_date", seen_date).groupBy("seen_date", _bucket(), unusable.alias("unusable")).count()
+
+
+def _merge_sightings(log: DataFrame, sizes: DataFrame, output_dir: str) -> None:
+    """Write the dates that gain from ``log``. ``sizes`` has the ``count`` of its sightings by date and bucket."""
     spark, journal = log.sparkSession, f"{output_dir}/archive_journal"
     if is_finished(spark, journal) and not _stored(spark, journal, _ARCHIVED).isEmpty():
         _publish(spark, journal, output_dir)
 
-    with persisted(_with_came_once(_with_stored_rows(_arrivals(log), output_dir))) as rows:
+    merged, merged_sizes = _with_stored_rows(_arrivals(log), sizes, output_dir)
+    with persisted(_with_came_once(merged, merged_sizes)) as rows:
         known, brought = F.zeroifnull(F.max("copies")), F.count_if(F.isnull("copies"))
         counted = (
             rows.where("NOT came_once")
             .groupBy(*_IDENTITY, "received_at", "came_once")
             .agg(F.greatest(known, brought).alias("copies"), (brought > known).alias("gains"))
         )
-        single = rows.where("came_once").withColumns({"gains": F.isnull("copies"), "copies": F.lit(1)})
-        receipts = counted.unionByName(single)
-        gains = receipts.where("gains")
-        if not gains.isEmpty():
-            write_table(receipts.where(_on_dates_of(gains, "seen_date")).drop("gains"), journal)
-            _publish(spark, journal, output_dir)
+        single = rows.where("came_once").withColumn("copies", F.lit(1))
+        on_gaining_dates = _on_gaining_dates(rows, counted)
+        if on_gaining_dates is None:
+            return
+        write_table(counted.drop("gains").unionByName(single).where(on_gaining_dates), journal)
+    # The cache must be gone by now: Spark plans it anew after a write to a table that it reads, amid the other write.
+    _publish(spark, journal, output_dir)
+
+
+def _on_gaining_dates(rows: DataFrame, counted: DataFrame) -> Column | None:
+    """A test for the dates that gain something, or None if there are none.
+
+    A new sighting that came once settles its date, so the ``counted`` copies are computed only for the other dates.
+    """
+    seen_date, is_new = F.col("seen_date"), F.col("came_once") & F.isnull("copies")
+    dates = rows.groupBy(seen_date).agg(F.bool_or(is_new)).collect()
+    settled = [day for day, has_new in dates if has_new]
+    further = counted.where(seen_date.isin([day for day, has_new in dates if not has_new])).where("gains")
+    if not settled and further.isEmpty():
+        return None
+    return seen_date.isin(settled) | _on_dates_of(further, "seen_date")
 
 
 def _arrivals(log: DataFrame) -> DataFrame:
@@ -96,36 +123,37 @@ def _arrivals(log: DataFrame) -> DataFrame:
     return sightings.withColumns({"digest": digest, "seen_date": day_to_date(epoch_day("t"))})
 
 
-def _with_stored_rows(arrived: DataFrame, output_dir: str) -> DataFrame:
-    """A load together with the receipts that its dates already hold. Only the stored rows have ``copies``."""
-    kept = _stored_on_dates_of(arrived, "seen_date", f"{output_dir}/archive", _ARCHIVED)
-    repeated = _stored_on_dates_of(arrived, "seen_date", f"{output_dir}/archive_receipts", _ARCHIVED)
+def _with_stored_rows(arrived: DataFrame, sizes: DataFrame, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """A load and its ``sizes``, both with the receipts that its dates already hold. Only those have ``copies``."""
+    kept = _stored_on_dates_of(sizes, "seen_date", f"{output_dir}/archive", _ARCHIVED)
+    repeated = _stored_on_dates_of(sizes, "seen_date", f"{output_dir}/archive_receipts", _ARCHIVED)
     # An archive may have a digest in every row, and those rows must still meet their copies.
     needed_digest = F.when(F.col("digest") != _digest(_typed_as_text()), F.col("digest"))
+    stored = kept.withColumn("copies", F.lit(1)).unionByName(repeated).withColumn("digest", needed_digest)
     return (
-        kept.withColumn("copies", F.lit(1))
-        .unionByName(repeated)
-        .withColumn("digest", needed_digest)
-        .unionByName(arrived, allowMissingColumns=True)
-        .select(*_IDENTITY, "received_at", "copies")
+        stored.unionByName(arrived, allowMissingColumns=True).select(*_IDENTITY, "received_at", "copies"),
+        stored.select(_bucket(), F.lit(1).alias("count")).unionByName(sizes.select("bucket", "count")),
     )
 
 
-def _with_came_once(rows: DataFrame) -> DataFrame:
+def _with_came_once(rows: DataFrame, sizes: DataFrame) -> DataFrame:
     """Mark rows that are certain to have no copy, so that only the others are shuffled again to count theirs.
 
     This leaves the rows of a device side by side, where they compress well. A crowded bucket, as of a flood of
     copies, would overload the window's task. Its rows stay unmarked, and are counted by sums that combine early.
     """
-    bucket = F.pmod(F.xxhash64(*_DEVICE_DAY), _BUCKETS)
-    sizes = dict(rows.groupBy(bucket).count().collect())
-    limit = max(_CROWDED_FACTOR * sum(sizes.values()) / _BUCKETS, _CROWDED_ROWS)
-    crowded = bucket.isin([number for number, size in sizes.items() if size > limit])
+    totals = dict(sizes.groupBy("bucket").sum("count").collect())
+    limit = max(_CROWDED_FACTOR * sum(totals.values()) / _BUCKETS, _CROWDED_ROWS)
+    crowded = _bucket().isin([number for number, size in totals.items() if size > limit])
     came_once = F.count("*").over(Window.partitionBy(*_IDENTITY)) == 1
     marked = rows.where(~crowded).repartition(*_DEVICE_DAY).withColumn("came_once", came_once)
     return marked.unionByName(rows.where(crowded).withColumn("came_once", F.lit(False)))
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64(*_DEVICE_DAY), _BUCKETS).alias("bucket")
+
+
 def _typed_as_text() -> Column:
     names = zip(SIGHTING_COLUMNS, LOG_FIELDS.values())
     return F.struct(*(F.col(column).cast("string").alias(field) for column, field in names))
@@ -146,22 +174,22 @@ def _publish(spark: SparkSession, journal: str, output_dir: str) -> None:
     rows, came_once = _stored(spark, journal, _JOURNALED), F.col("came_once").eqNullSafe(True)
     single, receipts = rows.where(came_once).drop("came_once"), rows.where(~came_once).drop("came_once")
     totals = F.min("received_at").alias("received_at"), F.sum("copies").alias("copies")
-    summed = receipts.groupBy(*_IDENTITY).agg(*totals)
-    once_each = single.unionByName(summed)
-    # Within a struct, null equals null.
-    sighting = F.struct(*_IDENTITY).alias("sighting")
-    copied = summed.where("copies > 1").select(sighting)
-    repeated = join_back(receipts.select("*", sighting), copied, "sighting", "left_semi").drop("sighting")
-    run_together(
-        spark, lambda: replace_dates(once_each, "archive"), lambda: replace_dates(repeated, "archive_receipts")
-    )
+    with persisted(receipts.groupBy(*_IDENTITY).agg(*totals)) as summed:
+        once_each = single.unionByName(summed)
+        # Within a struct, null equals null.
+        sighting = F.struct(*_IDENTITY).alias("sighting")
+        copied = summed.where("copies > 1").select(sighting)
+        repeated = join_back(receipts.select("*", sighting), copied, "sighting", "left_semi").drop("sighting")
+        run_together(
+            spark, lambda: replace_dates(once_each, "archive"), lambda: replace_dates(repeated, "archive_receipts")
+        )
     write_table(empty_table(spark, _ARCHIVED), journal)
 
 
 def _add_to_quarantine(unusable: DataFrame, path: str) -> None:
     arrived = unusable.select(*LOG_FIELDS.values(), "received_at", F.to_date("received_at").alias("received_date"))
     stored = _stored_on_dates_of(arrived, "received_date", path, _QUARANTINED)
-    with persisted(arrived.exceptAll(stored)) as missing:
+    with persisted(arrived.exceptAll(stored) if exists(unusable.sparkSession, path) else arrived) as missing:
         if not missing.isEmpty():
             missing.hint("rebalance", "received_date").write.parquet(path, mode="append", partitionBy="received_date")
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from storetide.jobs import archive
 from storetide.jobs.archive import read_archive, run_archive
 from storetide.rules import DAY
+from storetide.session import persisted
 from tests.brute_force import grouped
 from tests.builders import MONDAY, at, heard, probe_log, table
-from tests.support import files_in, most_shuffled, rows_of
+from tests.support import files_in, most_shuffled, rows_of, rows_read
 
 
 def test_a_late_row_joins_its_date_and_other_dates_keep_their_files(spark, tmp_path):
@@ -67,6 +68,49 @@ def test_a_load_is_shuffled_twice_and_stored_in_little_more_than_its_own_size(sp
     assert stored < 1.2 * log
 
 
+def test_a_load_is_scanned_twice_whether_or_not_there_is_an_archive(spark, tmp_path, metrics_of):
+    def passes_over(start):
+        rows = [heard(f"mac{n % 20}", start + n) for n in range(5000)] + [heard("mac0", start), heard("", start)]
+        table("probe_log", rows).write.parquet(f"{tmp_path}/log{start}")
+        log = spark.read.parquet(f"{tmp_path}/log{start}")
+        return rows_read(metrics_of(lambda: run_archive(log, str(tmp_path)))) / len(rows)
+
+    # The journal takes up to three more, as so small a file has no part to skip.
+    assert passes_over(MONDAY) < 5.1
+    assert passes_over(MONDAY + DAY) < 5.1
+
+
+def test_a_date_that_gains_only_a_copy_is_written_and_one_that_is_read_again_is_not(tmp_path):
+    run_archive(probe_log(a=[MONDAY, MONDAY + DAY]), str(tmp_path))
+    tuesday = files_in(tmp_path / "archive" / "seen_date=2025-03-04")
+    summary = run_archive(probe_log(a=[MONDAY, MONDAY, MONDAY + DAY, MONDAY + 2 * DAY]), str(tmp_path))
+    assert [row[1:] for row in rows_of(summary, "seen_date", "kept", "dropped")] == [(1, 1), (1, 0), (1, 0)]
+    assert tuesday and files_in(tmp_path / "archive" / "seen_date=2025-03-04") == tuesday
+
+
+def test_no_cache_reads_the_archive_while_its_dates_are_replaced(tmp_path, monkeypatch):
+    from_archive, cached_meanwhile = [], []
+
+    def persist_and_note(rows):
+        if any("/archive/" in file for file in rows.inputFiles()):
+            from_archive.append(rows)
+        return persisted(rows)
+
+    run_archive(probe_log(a=[MONDAY]), str(tmp_path))
+    monkeypatch.setattr(archive, "persisted", persist_and_note)
+    monkeypatch.setattr(archive, "_publish", lambda *_: cached_meanwhile.extend(x.is_cached for x in from_archive))
+    run_archive(probe_log(b=[MONDAY]), str(tmp_path))
+    assert cached_meanwhile == [False]
+
+
+def test_unusable_rows_are_quarantined_as_often_as_a_load_brings_them(spark, tmp_path):
+    unusable = [heard(None, MONDAY), heard("", MONDAY), heard("a", "9" * 18), heard("a", " 7"), (*[None] * 5, at(0))]
+    for load in ([], unusable, 3 * unusable, 2 * unusable):
+        assert rows_of(run_archive(table("probe_log", load), str(tmp_path))) == []
+    quarantined = spark.read.parquet(f"{tmp_path}/archive_quarantine").drop("received_date")
+    assert rows_of(quarantined) == rows_of(table("probe_log", 3 * unusable))
+
+
 def test_a_flood_of_copies_is_spread_over_tasks_and_counted_exactly(wide, tmp_path, metrics_of):
     rows = [heard("a", MONDAY, received=n % 2 * n) for n in range(40_000)]
     rows += [heard("a", MONDAY + 1), heard("b", MONDAY)]
